@@ -1 +1 @@
-"""Column expressions. All are Spark built-ins, so they run in generated JVM code."""
+"""Column expressions. All are Spark built-ins, so no row leaves the JVM."""

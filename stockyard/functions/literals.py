@@ -34,9 +34,10 @@ def convert_sql(literal: str, declared: ColumnType) -> str:
     those trailing spaces that run past its length.
     """
     if declared.kind == "text":
-        return f"if({too_long_sql(literal, declared.length)}, NULL, left({literal}, {declared.length}))"
-    if declared.kind == "time":
-        converted = f"rpad({literal}, 8, ':00')"
+        fits, converted = f"NOT {too_long_sql('x', declared.length)}", f"left(x, {declared.length})"
     else:
-        converted = f"try_cast({literal} AS {declared.sql})"
-    return rf"if({literal} RLIKE r'\A{_FORMS[declared.kind]}\z', {converted}, NULL)"
+        fits = rf"x RLIKE r'\A{_FORMS[declared.kind]}\z'"
+        converted = "rpad(x, 8, ':00')" if declared.kind == "time" else f"try_cast(x AS {declared.sql})"
+    # The lambda evaluates the literal once. It also stops Spark from fusing dozens of conversions
+    # into one generated method, which would be too large for the JVM to compile.
+    return f"transform(array({literal}), x -> if({fits}, {converted}, NULL))[0]"

@@ -32,20 +32,26 @@ def customer_segments(spark: SparkSession, source: Source, *, segments: int = 5,
         .withColumn("recency_days", F.datediff(relations.latest_order_date(t), "last_order_date"))
         .select("customer_id", *_MEASURES)
     )
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
-
     logs = [F.log1p(name) for name in _MEASURES]
     moments = customers.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     point = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
 
     # Customers with equal measures enter the fit as one weighted point.
-    points = customers.groupBy(*_MEASURES).count().withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-2).fit(points)
-    centres = sorted(model.clusterCenters(), key=lambda centre: centre[1] + centre[2] - centre[0])
+    points = customers.groupBy(*_MEASURES).count().select(F.array(*point).alias("point"), "count")
+    centres = sorted(_centres(points, segments, seed), key=lambda at: at[1] + at[2] - at[0])
     distances = F.array(
         *[sum(F.pow(axis - float(at), 2) for axis, at in zip(point, centre)) for centre in centres]
     )
     return customers.withColumn("distances", distances).selectExpr(
         *customers.columns, "int(array_position(distances, array_min(distances)) - 1) AS segment"
     )
+
+
+def _centres(points: DataFrame, segments: int, seed: int) -> list:
+    """The k-means centres; the points themselves if there are no more of them than segments."""
+    points = materialize(points)
+    first = points.take(segments + 1)
+    if len(first) <= segments:
+        return [row.point for row in first] or [[0.0] * len(_MEASURES)]
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-2)
+    return kmeans.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters()

@@ -6,58 +6,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators.components import with_groups
+from stockyard.operators.joins import attach
 from stockyard.operators.overlap import overlapping_sets, shares_at_least
 from stockyard.operators.packing import pour
+from stockyard.operators.relational import overall
 from stockyard.plans import relations
 from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import Source, Tables, open_tables
 
 
 def zone_reslotting_plan(
-    spark: SparkSession, source: Source, *, min_notes: int = 2, merges: int = 2
+    spark: SparkSession,
+    source: Source,
+    *,
+    min_notes: int = 2,
+    merges: int = 2,
+    staple_share: float = 0.1,
 ) -> DataFrame:
     """Reassign each warehouse's stock so that no zone is overfull and a note is picked from few.
 
     Products are clustered by how often they are on the same dispatch note. In each warehouse they
-    are then poured, cluster by cluster, into the zones from the largest down. No unit changes
-    warehouse or is lost.
+    are then poured, cluster by cluster, into the zones from the largest down. A staple, which is
+    on at least ``staple_share`` of all notes, is shared out among the other products instead, so
+    that it is at hand wherever they are picked. No unit changes warehouse or is lost.
 
     There is one row per zone and product that has units now or in the plan, with ``current_units``
     and ``planned_units``. Units for which a warehouse has no room are planned under a null zone.
     """
     t = open_tables(spark, source)
-    stock = relations.located_stock(t).where("quantity > 0")
-    products = (
-        relations.on_hand(t)
-        .where("on_hand > 0")
-        .join(_shelf_order(t, min_notes, merges), "product_ref", "left")
-        .withColumnRenamed("on_hand", "size")
+    picks = materialize(t.dispatch_note_lines.select("product_ref", "dispatch_id").distinct())
+    zones = t.physical_zones.selectExpr(
+        "warehouse_id", "physical_zone_id", "bigint(floor(capacity_volume)) AS size"
     )
-    zones = t.physical_zones.selectExpr("warehouse_id", "physical_zone_id", "bigint(floor(capacity_volume)) AS size")
+    lots = _lots(_holdings(t, picks, staple_share))
+    clusters = _clusters(picks, min_notes, merges).withColumnRenamed("product_ref", "beside")
     planned = pour(
-        products,
+        lots.join(clusters, "beside", "left"),
         zones.where("size > 0"),
         per="warehouse_id",
-        item_order=[F.asc_nulls_last("clusters"), "product_ref"],
+        item_order=[F.asc_nulls_last("clusters"), "beside", "product_ref"],
         bin_order=[F.desc("size"), "physical_zone_id"],
     )
     slot = ["warehouse_id", "physical_zone_id", "product_ref"]
     return (
-        stock.selectExpr(*slot, "quantity AS current", "0 AS planned")
+        relations.located_stock(t)
+        .where("quantity > 0")
+        .selectExpr(*slot, "quantity AS current", "0 AS planned")
         .unionByName(planned.selectExpr(*slot, "0 AS current", "size AS planned"))
         .groupBy(*slot)
         .agg(F.sum("current").alias("current_units"), F.sum("planned").alias("planned_units"))
     )
 
 
-def _shelf_order(t: Tables, min_notes: int, merges: int) -> DataFrame:
+def _holdings(t: Tables, picks: DataFrame, staple_share: float) -> DataFrame:
+    """Per warehouse and product: the units ``on_hand``, and whether it is a ``staple``."""
+    enough_notes = overall(picks, F.count_distinct("dispatch_id")) * staple_share
+    frequent = picks.groupBy("product_ref").count().where(F.col("count") >= enough_notes)
+    return materialize(
+        relations.on_hand(t)
+        .where("on_hand > 0")
+        .join(frequent, "product_ref", "left")
+        .selectExpr("warehouse_id", "product_ref", "on_hand", "count IS NOT NULL AS staple")
+    )
+
+
+def _lots(holdings: DataFrame) -> DataFrame:
+    """The lots to place: a ``size`` of a product, and the product that it should lie ``beside``.
+
+    Every other product gets a part of each staple in proportion to its own units.
+    """
+    others = holdings.where("NOT staple").selectExpr(
+        "warehouse_id", "product_ref AS beside", "CAST(on_hand AS DECIMAL(19)) AS weight"
+    )
+    weights = others.groupBy("warehouse_id").agg(F.sum("weight").alias("all_weight"))
+    position = ["warehouse_id", "product_ref"]
+    parts = attach(others, holdings.where("staple").join(weights, "warehouse_id"), "warehouse_id")
+    parts = parts.selectExpr(*position, "beside", "on_hand * weight div all_weight AS size")
+    shared_out = parts.groupBy(*position).agg(F.sum("size").alias("shared_out"))
+    rest = holdings.join(shared_out, position, "left").selectExpr(
+        *position, "product_ref AS beside", "on_hand - coalesce(shared_out, 0) AS size"
+    )
+    return parts.unionByName(rest).where("size > 0")
+
+
+def _clusters(picks: DataFrame, min_notes: int, merges: int) -> DataFrame:
     """Per product that is picked with others: its nested ``clusters``, the widest first.
 
     In each of the ``merges`` every cluster joins the one it is most strongly tied to (affinity
     clustering, Bateni et al., 2017). The tie between two products is the Jaccard similarity of
     their notes, so a product that is on every note pulls at none.
     """
-    picks = t.dispatch_note_lines.select("product_ref", "dispatch_id").distinct()
     pairs = overlapping_sets(picks, "product_ref", "dispatch_id", shares_at_least(min_notes))
     ties = materialize(
         pairs.selectExpr(

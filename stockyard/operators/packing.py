@@ -27,27 +27,26 @@ def pour(
     when the bins are full has null bin columns.
 
     Running totals lay items and bins along the same line. Every point at which either ends closes
-    a portion, and counting the earlier ends tells which item and bin that portion belongs to.
+    a portion, which belongs to the item and the bin that start where the previous ones ended.
     """
 
-    def lay_out(side: tuple[DataFrame, Sequence[Column | str], str]) -> DataFrame:
-        rows, order, name = side
-        laid = totals_ahead(rows, [per], order, {f"{name}_start": F.col("size"), f"{name}_number": F.lit(1)})
-        return materialize(laid.withColumn(f"{name}_end", F.col(f"{name}_start") + F.col("size")).drop("size"))
+    def lay_out(side: tuple[DataFrame, Sequence[Column | str]]) -> DataFrame:
+        rows, order = side
+        return materialize(totals_ahead(rows, [per], order, {"start": F.col("size")}))
 
-    laid_items, laid_bins = concurrently(
-        items.sparkSession, lay_out, [(items, item_order, "item"), (bins, bin_order, "bin")]
-    )
+    items, bins = concurrently(items.sparkSession, lay_out, [(items, item_order), (bins, bin_order)])
     ends = (
-        laid_items.selectExpr(per, "item_end AS point", "1 AS items", "0 AS bins")
-        .unionByName(laid_bins.selectExpr(per, "bin_end AS point", "0 AS items", "1 AS bins"))
+        items.selectExpr(per, "start + size AS point", "size AS item", "0 AS bin")
+        .unionByName(bins.selectExpr(per, "start + size AS point", "0 AS item", "size AS bin"))
         .groupBy(per, "point")
-        .agg(F.sum("items").alias("items"), F.sum("bins").alias("bins"))
+        .agg(F.sum("item").alias("item"), F.sum("bin").alias("bin"))
     )
-    portions = totals_ahead(ends, [per], ["point"], {"item_number": F.col("items"), "bin_number": F.col("bins")})
-    kept = [name for name in (*items.columns, *bins.columns) if name not in (per, "size")]
+    starts = {"item_start": F.col("item"), "bin_start": F.col("bin")}
+    kept = [name for name in (*items.columns, *bins.columns) if name not in (per, "size", "start")]
     return (
-        portions.join(laid_items, [per, "item_number"])
-        .join(laid_bins, [per, "bin_number"], "left")
-        .select(per, *kept, (F.col("point") - F.greatest("item_start", "bin_start")).alias("size"))
+        totals_ahead(ends, [per], ["point"], starts)
+        .select(per, "point", *starts)
+        .join(items.withColumnRenamed("start", "item_start"), [per, "item_start"])
+        .join(bins.withColumnRenamed("start", "bin_start"), [per, "bin_start"], "left")
+        .select(per, *kept, (F.col("point") - F.greatest(*starts)).alias("size"))
     )

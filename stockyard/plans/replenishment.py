@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.geo import distance_km
@@ -81,28 +81,31 @@ def stock_rebalancing_plan(
     however many stock rows it has. Warehouses without coordinates take no part.
     """
     t = open_tables(spark, source)
-    problems = _transport_problems(t)
     costs = F.flatten(
         F.transform(
             "givers",
             lambda giver: F.transform("takers", lambda taker: distance_km(giver.site, taker.site)),
         )
     )
-    moves = cheapest_moves(F.col("givers.units"), F.col("takers.units"), costs)
-    plans = materialize(
-        problems.withColumn("moves", moves).select(
-            "product_ref", "units_short", "units_spare", F.transform("moves", _transfer).alias("plan")
+    problems = _transport_problems(t).withColumn("costs", costs).hint("rebalance")
+    moves = cheapest_moves(F.col("givers.units"), F.col("takers.units"), F.col("costs"))
+    giver, taker = F.col("givers")[F.col("giver")], F.col("takers")[F.col("taker")]
+    totals = ["units_short", "units_spare"]
+    transfers = materialize(
+        problems.select("*", F.inline(moves)).select(
+            "product_ref",
+            giver.warehouse_id.alias("source_warehouse_id"),
+            taker.warehouse_id.alias("destination_warehouse_id"),
+            "units",
+            distance_km(giver.site, taker.site).alias("distance_km"),
+            *totals,
         )
     )
     with Editions(spark, output).publishing() as edition:
-        plans.select("product_ref", F.inline("plan")).write.parquet(f"{edition}/transfers")
-    unit_km = F.aggregate("plan", F.lit(0.0), lambda total, move: total + move.units * move.distance_km)
-    return plans.select(
-        "product_ref",
-        "units_short",
-        "units_spare",
-        F.least("units_short", "units_spare").alias("units_moved"),
-        unit_km.alias("unit_km"),
+        transfers.drop(*totals).write.parquet(f"{edition}/transfers")
+    return transfers.groupBy("product_ref", *totals).agg(
+        F.sum("units").alias("units_moved"),
+        F.sum(F.col("units") * F.col("distance_km")).alias("unit_km"),
     )
 
 
@@ -125,16 +128,6 @@ def _transport_problems(t: Tables) -> DataFrame:
     )
 
 
-def _transfer(move: Column) -> Column:
-    giver, taker = F.col("givers")[move.giver], F.col("takers")[move.taker]
-    return F.struct(
-        giver.warehouse_id.alias("source_warehouse_id"),
-        taker.warehouse_id.alias("destination_warehouse_id"),
-        move.units.alias("units"),
-        distance_km(giver.site, taker.site).alias("distance_km"),
-    )
-
-
 def pending_order_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Share out each warehouse's stock among the lines of its pending orders, oldest first."""
     t = open_tables(spark, source)

@@ -39,6 +39,11 @@ def omitted_sql(column: str) -> str:
     return f"NOT array_contains(column_names, '{column}')"
 
 
+def misfit_sql(column: str) -> str:
+    """Whether a typed row gave a literal for a column that did not fit its type."""
+    return f"{column} IS NULL AND {literal_sql(column)} IS NOT NULL"
+
+
 def default_sql(field: Field) -> str:
     """A column's default. The day of an insert is the day it was received, not the day of the job."""
     return "date(received_at)" if field.default == INSERT_DAY else field.default
@@ -57,17 +62,16 @@ def typed_rows(raw: DataFrame, *table_names: str) -> DataFrame:
     'malformed', 'type', 'not_null' and 'rule' that applies.
     """
     tables = [TABLES[name] for name in table_names] or LOAD_ORDER
-    if table_names:
-        raw = raw.where(F.col("table_name").isin(*table_names))
-    return (
-        raw.selectExpr("*", _computed_once(_well_formed_sql(tables), "well_formed"))
-        .selectExpr("*", *_typed_columns_sql(tables))
-        .selectExpr("*", _computed_once(_fault_sql(tables), "fault"))
-    )
+    return _typed(raw, table_names).selectExpr("*", _computed_once(_fault_sql(tables), "fault"))
 
 
 def well_formed_rows(raw: DataFrame, *table_names: str) -> DataFrame:
-    return typed_rows(raw, *table_names).where("well_formed")
+    """The well-formed ones of :func:`typed_rows`, whatever their faults, which are not worked out."""
+    return _typed(raw, table_names).where("well_formed")
+
+
+def malformed_rows(raw: DataFrame) -> DataFrame:
+    return raw.where(f"NOT {_well_formed_sql(LOAD_ORDER)}")
 
 
 def sound_rows(raw: DataFrame, table_name: str) -> DataFrame:
@@ -76,11 +80,25 @@ def sound_rows(raw: DataFrame, table_name: str) -> DataFrame:
     return sound.select(*ARRIVAL, *TABLES[table_name].columns)
 
 
+def entry_sql(condition: str = "true", **columns: str) -> str:
+    """An entry for :func:`entries_by_table`: named expressions, listed if the condition is true."""
+    named = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return f"if({condition}, struct({named}), NULL)"
+
+
 def entries_by_table(entries: Callable[[Table], Iterable[str]]) -> Column:
-    """A generator of one row for each entry of a row's table. An entry is a list of ``x AS name``."""
-    structs = {table.name: [f"struct({entry})" for entry in entries(table)] for table in LOAD_ORDER}
-    cases = [f"WHEN '{name}' THEN array({', '.join(found)})" for name, found in structs.items() if found]
-    return F.expr(f"inline(CASE table_name {' '.join(cases)} END)")
+    """A generator of one row for each entry, among those of a row's own table, that applies."""
+    lists = {table.name: ", ".join(entries(table)) for table in LOAD_ORDER}
+    cases = " ".join(f"WHEN '{name}' THEN array({found})" for name, found in lists.items() if found)
+    return F.expr(f"inline(array_compact(CASE table_name {cases} END))")
+
+
+def _typed(raw: DataFrame, table_names: Sequence[str]) -> DataFrame:
+    tables = [TABLES[name] for name in table_names] or LOAD_ORDER
+    if table_names:
+        raw = raw.where(F.col("table_name").isin(*table_names))
+    shaped = raw.selectExpr("*", _computed_once(_well_formed_sql(tables), "well_formed"))
+    return shaped.selectExpr("*", *_typed_columns_sql(tables))
 
 
 def _computed_once(expression: str, name: str) -> str:
@@ -117,14 +135,14 @@ def _typed_columns_sql(tables: Sequence[Table]) -> list[str]:
 
 
 def _fault_sql(tables: Sequence[Table]) -> str:
-    def first_fault(table: Table) -> str:
+    def faults(table: Table) -> str:
         tests = {
-            "type": [f"{name} IS NULL AND {literal_sql(name)} IS NOT NULL" for name in table.columns],
+            "type": [misfit_sql(name) for name in table.columns],
             "not_null": [f"{name} IS NULL" for name in table.required],
             "rule": [f"NOT ({field.rule})" for field in table.fields if field.rule],
         }
-        cases = [f"WHEN {' OR '.join(any_of)} THEN '{fault}'" for fault, any_of in tests.items() if any_of]
-        return f"CASE {' '.join(cases)} END"
+        found = [f"if({' OR '.join(any_of)}, '{fault}', NULL)" for fault, any_of in tests.items() if any_of]
+        return f"array({', '.join(found)})"
 
-    cases = " ".join(f"WHEN '{table.name}' THEN {first_fault(table)}" for table in tables)
-    return f"if(well_formed, CASE table_name {cases} END, 'malformed')"
+    cases = " ".join(f"WHEN '{table.name}' THEN {faults(table)}" for table in tables)
+    return f"if(well_formed, get(array_compact(CASE table_name {cases} END), 0), 'malformed')"

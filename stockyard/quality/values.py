@@ -1,10 +1,12 @@
 """Checks and conversions that look at one raw row at a time.
 
-Each is a single scan of ``incoming_rows``; only what it reports is shuffled, to drop redeliveries.
+They need no join, and shuffle only to drop redeliveries: the checks do so on their findings alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,30 +14,34 @@ from stockyard.quality.incoming import (
     default_sql,
     delivered_once,
     entries_by_table,
+    entry_sql,
     literal_sql,
+    malformed_rows,
+    misfit_sql,
     omitted_sql,
     typed_rows,
     well_formed_rows,
 )
-from stockyard.schema import LOAD_ORDER
+from stockyard.schema import LOAD_ORDER, Table
 from stockyard.sources.tables import Source, open_tables
 
+_ROW = ["row_id", "table_name"]
+
 
 def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Rows of the wrong shape, and literals that are too long, out of range or unreadable.
 
-    ``rule`` is the column's name, or 'malformed' for the one finding about a row of the wrong shape.
+    ``rule`` is the column's name, or 'malformed' for the one finding on a row of the wrong shape.
     """
-    rows = typed_rows(open_tables(spark, source).incoming_rows)
-    columns = entries_by_table(
-        lambda table: (
-            f"'{name}' AS rule, if({name} IS NULL, {literal_sql(name)}, NULL) AS raw_value"
-            for name in table.columns
-        )
-    )
-    misfits = rows.where("well_formed").select("row_id", "table_name", columns).dropna(subset="raw_value")
-    malformed = rows.where("NOT well_formed").select("row_id", "table_name", F.lit("malformed").alias("rule"))
-    return delivered_once(misfits.unionByName(malformed, allowMissingColumns=True))
+
+    def misfits(table: Table) -> Iterator[str]:
+        for name in table.columns:
+            yield entry_sql(misfit_sql(name), rule=repr(name), raw_value=literal_sql(name))
+
+    raw = open_tables(spark, source).incoming_rows
+    unfit = well_formed_rows(raw).select(*_ROW, entries_by_table(misfits))
+    malformed = malformed_rows(raw).select(*_ROW, F.lit("malformed").alias("rule"))
+    return delivered_once(unfit.unionByName(malformed, allowMissingColumns=True))
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,27 +49,27 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 
     A literal that does not fit its type is reported by :func:`check_type_bounds` instead.
     """
-    required = entries_by_table(
-        lambda table: (
-            f"'{name}' AS rule, {omitted_sql(name)} AS omitted, {literal_sql(name)} IS NULL AS offends"
-            for name in table.required
-        )
-    )
+
+    def lacking(table: Table) -> Iterator[str]:
+        for name in table.required:
+            is_null = f"{literal_sql(name)} IS NULL"
+            yield entry_sql(is_null, rule=repr(name), omitted=omitted_sql(name))
+
     rows = well_formed_rows(open_tables(spark, source).incoming_rows)
-    return delivered_once(rows.select("row_id", "table_name", required).where("offends").drop("offends"))
+    return delivered_once(rows.select(*_ROW, entries_by_table(lacking)))
 
 
 def check_row_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Well-formed rows whose typed values make a declared rule false. A null passes."""
-    rules = entries_by_table(
-        lambda table: (
-            f"'{field.name}' AS rule, {literal_sql(field.name)} AS raw_value, NOT ({field.rule}) AS offends"
-            for field in table.fields
-            if field.rule
-        )
-    )
+
+    def broken(table: Table) -> Iterator[str]:
+        for field in table.fields:
+            if field.rule:
+                literal = literal_sql(field.name)
+                yield entry_sql(f"NOT ({field.rule})", rule=repr(field.name), raw_value=literal)
+
     rows = well_formed_rows(open_tables(spark, source).incoming_rows)
-    return delivered_once(rows.select("row_id", "table_name", rules).where("offends").drop("offends"))
+    return delivered_once(rows.select(*_ROW, entries_by_table(broken)))
 
 
 def apply_defaults(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,18 +77,17 @@ def apply_defaults(spark: SparkSession, source: Source) -> DataFrame:
 
     Only an omitted column is ``defaulted``; an explicit null or an invalid literal stays as it is.
     """
-    defaults = entries_by_table(
-        lambda table: (
-            f"'{field.name}' AS column_name, "
-            f"if({omitted_sql(field.name)}, string({default_sql(field)}), {literal_sql(field.name)}) "
-            f"AS final_value, {omitted_sql(field.name)} AS defaulted"
-            for field in table.fields
-            if field.default
-        )
-    )
-    having_defaults = [table.name for table in LOAD_ORDER if any(f.default for f in table.fields)]
+
+    def defaults(table: Table) -> Iterator[str]:
+        for field in table.fields:
+            if field.default:
+                omitted = omitted_sql(field.name)
+                value = f"if({omitted}, string({default_sql(field)}), {literal_sql(field.name)})"
+                yield entry_sql(column_name=repr(field.name), final_value=value, defaulted=omitted)
+
+    having_defaults = [table.name for table in LOAD_ORDER if any(defaults(table))]
     rows = well_formed_rows(open_tables(spark, source).incoming_rows, *having_defaults)
-    return delivered_once(rows.select("row_id", "table_name", defaults))
+    return delivered_once(rows.select(*_ROW, entries_by_table(defaults)))
 
 
 def conform_types(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,8 +96,10 @@ def conform_types(spark: SparkSession, source: Source) -> DataFrame:
     This lists all tables together; :func:`stockyard.quality.incoming.sound_rows` gives the rows of
     one table with its declared columns and types.
     """
-    values = entries_by_table(
-        lambda table: (f"'{name}' AS column_name, string({name}) AS typed_value" for name in table.columns)
-    )
+
+    def values(table: Table) -> Iterator[str]:
+        for name in table.columns:
+            yield entry_sql(column_name=repr(name), typed_value=f"string({name})")
+
     rows = typed_rows(delivered_once(open_tables(spark, source).incoming_rows))
-    return rows.where("fault IS NULL").select("row_id", "table_name", values)
+    return rows.where("fault IS NULL").select(*_ROW, entries_by_table(values))

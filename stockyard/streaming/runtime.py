@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockyard.sources.editions import Editions
 from stockyard.sources.scratch import Steps
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 # Superseded editions stay this long, so that a reader who is still on one can finish.
 _EDITIONS_KEPT = 3
@@ -48,23 +50,26 @@ def stream_table(spark: SparkSession, folder: str | os.PathLike, name: str, pace
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Start or resume a query with its checkpoint under ``output``, and wait for it to end."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
-
-    # A query copies the session's settings when it starts, after which they can be taken back.
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        query = writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    query = _start(spark, writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings when it starts, after which they can be taken back."""
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def keep_current(
     updates: DataFrame, editions: Editions, publish: Callable[[DataFrame, str], None], pace: Pace
 ) -> None:
