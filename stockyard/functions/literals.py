@@ -1,6 +1,6 @@
 """Reading the text literals of insert statements as declared types.
 
-Spark's casts are too lenient to judge input: they accept padding, exponents and partial dates. A
+Spark's casts are too lenient to check input: they accept padding, exponents and partial dates. A
 literal is converted only if all of it has its type's form. These helpers build SQL text, because a
 row of any of the fifteen tables takes hundreds of expressions, which Spark then parses in one call.
 """

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators.chains import inherit_mark
-from stockyard.operators.joins import absent_from
+from stockyard.operators.joins import attach, mark_present
 from stockyard.quality.incoming import RAW_COLUMNS, delivered_once, typed_rows
-from stockyard.quality.keys import CLAIM, PARENT_KEYS, claims, contested, needs, stored_claims
+from stockyard.quality.keys import CLAIM, mentions, stored_claims
 from stockyard.schema import Table, generations
 from stockyard.session import concurrently
 from stockyard.sources.editions import Editions, WorkingCopy
@@ -32,8 +32,8 @@ def load_with_quarantine(spark: SparkSession, source: Source, *, output: str | N
     editions = Editions(spark, output)
     copy = WorkingCopy(editions, open_tables(spark, source))
     t = copy.tables()
-    fresh = absent_from(t.incoming_rows, editions.read_all("outcomes", _OUTCOMES), ["row_id"])
-    judged = judge_rows(materialize(typed_rows(delivered_once(fresh))), t)
+    fresh = t.incoming_rows.join(editions.read_all("outcomes", _OUTCOMES), "row_id", "left_anti")
+    judged = with_outcomes(materialize(typed_rows(delivered_once(fresh))), t)
 
     quarantined = judged.where("outcome != 'loaded'").select(*RAW_COLUMNS, "outcome")
     outcomes = judged.select("row_id", "table_name", "outcome")
@@ -47,50 +47,46 @@ def load_with_quarantine(spark: SparkSession, source: Source, *, output: str | N
     return editions.read_all("outcomes", _OUTCOMES)
 
 
-def judge_rows(rows: DataFrame, stored: Tables) -> DataFrame:
+def with_outcomes(rows: DataFrame, stored: Tables) -> DataFrame:
     """Distinct typed rows with their ``outcome``."""
-    sound = rows.where("fault IS NULL")
-    claimed = materialize(claims(sound, ["row_id"]))
-    duplicates = materialize(
-        contested(claimed, stored_claims(stored))
-        .where("stored OR row_id > first_row_id")
-        .select("row_id")
-        .distinct()
-    )
-    # With duplicates gone, each key is claimed by one row at most.
-    parents = claimed.join(duplicates, "row_id", "left_anti").withColumnRenamed("row_id", "parent")
-    needed = needs(sound.join(duplicates, "row_id", "left_anti"), ["row_id", "table_name"])
-    unmet = absent_from(materialize(needed), stored_claims(stored, PARENT_KEYS), CLAIM)
-    orphans = _orphans(materialize(unmet.join(parents, CLAIM, "left")))
-
-    refused = duplicates.withColumn("refusal", F.lit("duplicate")).unionByName(
-        orphans.withColumn("refusal", F.lit("orphan"))
+    keys = materialize(mentions(rows.where("fault IS NULL"), ["row_id", "table_name"]))
+    first_claimants = keys.groupBy(*CLAIM).agg(F.expr("min(if(is_claim, row_id, NULL)) AS holder"))
+    holders = mark_present(materialize(first_claimants), stored_claims(stored), CLAIM, "stored")
+    # What is left to settle: claims that came too late, and needs that only a new row can meet.
+    unsettled = materialize(
+        attach(keys, holders, CLAIM).where("if(is_claim, stored OR row_id > holder, NOT stored)")
     )
+    duplicates = unsettled.where("is_claim").select("row_id")
+    refused = _with_dependants(duplicates, links=unsettled.where("NOT is_claim"))
+    refusals = materialize(
+        refused.join(duplicates.distinct().withColumn("refusal", F.lit("duplicate")), "row_id", "left")
+    ).fillna("orphan")
     outcome = F.coalesce("fault", "refusal", F.lit("loaded"))
-    return rows.join(refused, "row_id", "left").withColumn("outcome", outcome)
+    return rows.join(refusals, "row_id", "left").withColumn("outcome", outcome)
 
 
-def _orphans(links: DataFrame) -> DataFrame:
-    """The ``row_id`` of each row that has a link without a ``parent`` row, or to an orphan.
+def _with_dependants(refused: DataFrame, links: DataFrame) -> DataFrame:
+    """Extend refused row ids by the rows with a link whose ``holder`` is missing or is refused.
 
     One pass per generation of tables settles the links between tables.
     """
-    orphans = links.where("parent IS NULL").select("row_id")
+    refused = refused.unionByName(links.where("holder IS NULL").select("row_id"))
     for generation in generations():
-        children = [table.name for table in generation if table.foreign_keys]
-        if not children:
-            continue
-        bereft = links.where(F.col("table_name").isin(children)).join(orphans.toDF("parent"), "parent", "left_semi")
-        orphans = materialize(orphans.unionByName(bereft.select("row_id")).distinct())
+        if children := [table.name for table in generation if table.parents]:
+            own_links = links.where(F.col("table_name").isin(children))
+            bereft = own_links.join(refused.toDF("holder"), "holder", "left_semi")
+            refused = materialize(refused.unionByName(bereft.select("row_id")).distinct())
         for table in generation:
             if table.points_at_itself:
-                orphans = orphans.unionByName(_below_orphans(table, links, orphans)).distinct()
-    return orphans
+                refused = refused.unionByName(_below_refused(table, links, refused)).distinct()
+    return refused
 
 
-def _below_orphans(table: Table, links: DataFrame, orphans: DataFrame) -> DataFrame:
-    """The rows from which a chain of links within the table, of any length, leads to an orphan."""
+def _below_refused(table: Table, links: DataFrame, refused: DataFrame) -> DataFrame:
+    """The rows from which links within the table lead, in any number of steps, to a refused row."""
     own_links = links.where((F.col("table_name") == table.name) & (F.col("domain") == table.name))
-    lost = orphans.selectExpr("row_id AS parent", "true AS lost")
-    nodes = own_links.join(lost, "parent", "left").selectExpr("row_id AS node", "parent", "lost IS NOT NULL AS marked")
+    lost = refused.selectExpr("row_id AS holder", "true AS lost")
+    nodes = own_links.join(lost, "holder", "left").selectExpr(
+        "row_id AS node", "holder AS parent", "lost IS NOT NULL AS marked"
+    )
     return inherit_mark(nodes).toDF("row_id")

@@ -46,12 +46,14 @@ def rebuild_and_report(
     *,
     database: str | None = None,
     output: str | None = None,
+    buckets: int | None = None,
     parameters: Mapping[str, Mapping[str, Any]] | None = None,
 ) -> DataFrame:
     """Drop, create and load the tables, then write the twelve standard reports and count their rows.
 
     ``parameters`` holds keyword arguments by report name. Each report gets its own folder in one
-    edition under ``output``, which is published only once all twelve are complete.
+    edition under ``output``, which is published only once all twelve are complete. For
+    ``buckets``, see :func:`stockyard.loading.tables.create_tables`.
     """
     parameters = parameters or {}
     _check_parameters(parameters)
@@ -62,7 +64,7 @@ def rebuild_and_report(
 
     target = Database(spark, database)
     target.drop_tables()
-    target.create_tables()
+    target.create_tables(buckets)
     for table in load_dataset(spark, offered, database=target.name).where("NOT accepted").collect():
         log.warning("%s was rejected and is empty; audit_stored_tables tells why.", table.table_name)
 

@@ -49,8 +49,8 @@ def unusual_order_detection(spark: SparkSession, source: Source, *, threshold: f
     return (
         union_all(findings)
         .where(F.col("finding.score") > threshold)
-        .groupBy("order_id", "customer_id")
-        .agg(F.max("finding").alias("finding"))
+        .groupBy("order_id")
+        .agg(F.max("customer_id").alias("customer_id"), F.max("finding").alias("finding"))
         .select("order_id", "customer_id", "finding.*")
     )
 

@@ -7,17 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.sources.scratch import is_small, materialize
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a summary that was just aggregated or joined by the same key.
+    """Join many rows to a derived table, such as an aggregate, whose size is not known in advance.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a
-    shuffle. Such a summary is partitioned by the key already and would get none, which leaves all
-    rows of a hot key in one task. Rebalancing the summary, the smaller side, restores the split.
+    Joined directly, ``rows`` would be shuffled before Spark learns that the summary is tiny. And
+    if it is not, a hot key would stay in one task, because adaptive execution splits a partition
+    only when both sides come straight from a shuffle. So unless ``rows`` is small itself, the
+    summary is written out first: Spark then broadcasts it if its measured size allows, and
+    otherwise shuffles it and splits hot keys.
     """
-    return rows.join(summary.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    measured = summary if is_small(rows) else materialize(summary)
+    return rows.join(measured, [on] if isinstance(on, str) else list(on), how)
 
 
 def mark_present(few: DataFrame, many: DataFrame, on: Sequence[str], name: str) -> DataFrame:
@@ -26,7 +31,7 @@ def mark_present(few: DataFrame, many: DataFrame, on: Sequence[str], name: str)
     An outer or anti join from ``few`` would always shuffle ``many``. Here ``many`` is first cut
     down to the keys asked for, which is a plain scan whenever those are few enough to broadcast.
     """
-    found = many.select(*on).join(few.select(*on).distinct(), list(on), "left_semi").distinct()
+    found = attach(many.select(*on), few.select(*on).distinct(), on, "left_semi").distinct()
     return attach(few, found.withColumn(name, F.lit(True)), on, "left").fillna(False, [name])
 
 
@@ -46,29 +51,3 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [on, "_salt"]).drop("_salt")
-
-
-def value_in_force(
-    rows: DataFrame,
-    intervals: DataFrame,
-    *,
-    key: str,
-    day: str,
-    value: str,
-    precedence: Sequence[str],
-) -> DataFrame:
-    """Add to each row the ``value`` of its key's interval that contains its ``day``, or null.
-
-    Intervals run from ``start_date`` to ``end_date``, both included; a null end is open. Where
-    several apply, the highest in the ``precedence`` columns wins. The range test is made once per
-    distinct key and day, so a hot key's many rows never meet its many intervals.
-    """
-    in_force = (
-        rows.select(key, day)
-        .distinct()
-        .join(intervals, key)
-        .where(F.col(day).between(F.col("start_date"), F.coalesce("end_date", day)))
-        .groupBy(key, day)
-        .agg(F.max_by(value, F.struct(*precedence)).alias(value))
-    )
-    return attach(rows, in_force, [key, day], "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.numbers import or_zero
 from stockyard.operators.joins import attach
-from stockyard.sources.scratch import materialize
+from stockyard.sources.scratch import is_small, materialize
 
 
 def totals_ahead(
@@ -20,44 +20,43 @@ def totals_ahead(
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum over the earlier rows of the ``per`` group.
 
-    ``order`` must leave no ties within a group. The first row gets 0, and with no ``per`` columns
-    all rows form one group.
+    ``order`` must leave no ties within a group, and the ``per`` columns must not be null. The
+    first row gets 0, and with no ``per`` columns all rows form one group.
 
-    A plain window would sort each group in one task. Here the sort order is cut into evenly sized
-    blocks, a window runs inside each block, and a group that began in earlier blocks gets their
-    subtotals added. The blocks are written out, so a retried task cannot cut them differently.
+    A plain window sorts each group in one task, and is used only for input known to be small.
+    Otherwise the sort order is cut into evenly sized blocks, the window runs inside each block,
+    and a group that began in earlier blocks gets their subtotals added. The blocks are written
+    out, so a retried task cannot cut them differently.
     """
+    if is_small(rows):
+        return rows.withColumns(_sums_ahead(per, order, totals))
+
     ranged = rows.repartitionByRange(*per, *order)
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-
-    earlier_blocks = (
-        Window.partitionBy(*per).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    carried_totals = {f"_carried_{name}": F.col(name) for name in totals}
     carried = (
         blocks.groupBy(*per, "_block")
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(
-            *per,
-            "_block",
-            F.count("*").over(earlier_blocks).alias("_earlier"),
-            *[F.sum(name).over(earlier_blocks).alias(f"_carried_{name}") for name in totals],
-        )
-        .where(F.col("_earlier") > 0)
-    )
-
-    earlier_rows = (
-        Window.partitionBy("_block", *per).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        .withColumns(_sums_ahead(per, ["_block"], carried_totals | {"_earlier": F.lit(1)}))
+        .where("_earlier > 0")
+        .select(*per, "_block", *carried_totals)
     )
-    # Only the first group of a block can have begun earlier: at most one row per block.
-    return blocks.join(F.broadcast(carried), [*per, "_block"], "left").select(
-        *rows.columns,
-        *[
-            (or_zero(f"_carried_{name}") + or_zero(F.sum(value).over(earlier_rows))).alias(name)
-            for name, value in totals.items()
-        ],
+    return (
+        blocks.withColumns(_sums_ahead(["_block", *per], order, totals))
+        # Only the first group of a block can have begun earlier: at most one row per block.
+        .join(F.broadcast(carried), [*per, "_block"], "left")
+        .withColumns({name: F.col(name) + or_zero(f"_carried_{name}") for name in totals})
+        .select(*rows.columns, *totals)
     )
 
 
+def _sums_ahead(
+    per: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
+) -> dict[str, Column]:
+    earlier = Window.partitionBy(*per).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {name: or_zero(F.sum(value).over(earlier)) for name, value in totals.items()}
+
+
 def with_rank(rows: DataFrame, per: Sequence[str], measure: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the ``per`` group with a higher ``measure``."""
     ties = rows.groupBy(*per, measure).agg(F.count("*").alias("_tied"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.dates import hour_of
-from stockyard.functions.numbers import Number, exact, money, or_zero, whole_mean
+from stockyard.functions.numbers import Number, money, or_zero, whole_mean
 from stockyard.functions.text import match_key, matches
 from stockyard.operators.relational import rows_at_peak
 from stockyard.plans import inventory, relations

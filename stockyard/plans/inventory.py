@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from stockyard.functions.dates import in_year
 from stockyard.functions.numbers import Number, money, money_total, or_zero, ratio
 from stockyard.functions.text import match_key, matches
+from stockyard.operators.joins import attach
 from stockyard.operators.relational import groups_containing, overall, rows_at_peak
 from stockyard.plans import relations
+from stockyard.sources.scratch import materialize_if_large
 from stockyard.sources.tables import Source, Tables, open_tables
 
 # What the company's reports print for "storage zone without stock".
@@ -89,8 +91,9 @@ def most_stocked_zones(spark: SparkSession, source: Source, *, warehouse: str =
     """
     t = open_tables(spark, source)
     named = t.warehouses.where(matches("name", warehouse))
-    zones = (
-        t.stock.join(t.physical_zones.join(named, "warehouse_id", "left_semi"), "physical_zone_id")
+    its_zones = t.physical_zones.join(named, "warehouse_id", "left_semi")
+    zones = materialize_if_large(
+        attach(t.stock, its_zones.select("physical_zone_id", "designation"), "physical_zone_id")
         .groupBy("physical_zone_id", "designation")
         .agg(F.sum("quantity").alias("units"))
         .where("units > 0")
@@ -240,7 +243,7 @@ def warehouse_range_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """
     t = open_tables(spark, source)
     bit = F.expr("shiftleft(1L, int(product_ref & 63))")
-    words = (
+    words = materialize_if_large(
         relations.located_stock(t)
         .groupBy("warehouse_id", F.shiftright("product_ref", 6).alias("word"))
         .agg(

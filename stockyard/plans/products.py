@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.numbers import Number, exact, money, or_zero
-from stockyard.operators.joins import value_in_force
+from stockyard.operators.intervals import join_period, timeline
 from stockyard.operators.relational import overall
 from stockyard.operators.running import totals_ahead
 from stockyard.plans import relations
@@ -54,19 +54,19 @@ def order_values_at_historic_prices(spark: SparkSession, source: Source) -> Data
     covers is counted as unpriced and adds nothing to the historic value.
     """
     t = open_tables(spark, source)
-    lines = value_in_force(
-        relations.ordered_lines(t).select("order_id", "product_ref", "quantity", "registration_date"),
-        t.price_history,
+    history = timeline(t.price_history, "product_ref", "sell_price", ["start_date", "history_id"])
+    lines = join_period(
+        relations.ordered_lines(t),
+        t.products.select("product_ref", "current_sell_price").join(history, "product_ref", "left"),
         key="product_ref",
         day="registration_date",
-        value="sell_price",
-        precedence=["start_date", "history_id"],
+        span=(relations.first_order_date(t), relations.latest_order_date(t)),
     )
-    values = relations.priced_lines(t, lines).groupBy("order_id").agg(
+    values = lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("sell_price").isNull()).alias("unpriced_lines"),
         money(F.sum(F.col("quantity") * F.col("sell_price"))).alias("historic_value"),
-        money(F.sum("line_value")).alias("current_value"),
+        money(F.sum(F.col("quantity") * F.col("current_sell_price"))).alias("current_value"),
     )
     orders = t.sales_orders.select("order_id")
     return orders.join(values, "order_id", "left").fillna(0, ["line_count", "unpriced_lines"])

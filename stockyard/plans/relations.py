@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.dates import in_year
 from stockyard.functions.numbers import Number, exact, or_zero
 from stockyard.functions.text import matches
+from stockyard.operators.joins import attach
 from stockyard.operators.relational import overall, top_group
 from stockyard.schema import CANCELLED, PENDING
 from stockyard.sources.tables import Tables
@@ -168,7 +169,7 @@ def with_size(orders: DataFrame, t: Tables) -> DataFrame:
 
 def lines_of(orders: DataFrame, t: Tables) -> DataFrame:
     """The lines of a selection of orders, so that only those have to be priced."""
-    return t.sales_order_lines.join(orders, "order_id", "left_semi")
+    return attach(t.sales_order_lines, orders.select("order_id"), "order_id", "left_semi")
 
 
 def big_orders(t: Tables, year: int, order_value: Number) -> DataFrame:
@@ -189,9 +190,9 @@ def sellers(orders: DataFrame) -> DataFrame:
 
 def sellers_of(t: Tables, product_name: str) -> DataFrame:
     """The distinct ``employee_id`` values who ever sold a product of that name."""
-    named = t.products.where(matches("name", product_name))
-    lines = t.sales_order_lines.join(named, "product_ref", "left_semi")
-    return sellers(t.sales_orders.join(lines, "order_id", "left_semi"))
+    named = t.products.where(matches("name", product_name)).select("product_ref")
+    lines = attach(t.sales_order_lines, named, "product_ref", "left_semi").select("order_id")
+    return sellers(attach(t.sales_orders, lines, "order_id", "left_semi"))
 
 
 def dispatch_delays(t: Tables) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.geo import distance_km
 from stockyard.functions.numbers import money, or_zero
+from stockyard.operators.joins import attach
+from stockyard.operators.relational import overall
 from stockyard.operators.running import totals_ahead
 from stockyard.operators.transport import cheapest_moves
 from stockyard.plans import relations
 from stockyard.sources.editions import Editions
-from stockyard.sources.scratch import materialize
+from stockyard.sources.scratch import materialize, materialize_if_large
 from stockyard.sources.tables import Source, Tables, open_tables
 
 _POSITION = ["warehouse_id", "product_ref"]
@@ -31,6 +35,37 @@ def stock_shortfalls(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def suggested_minimums(
+    spark: SparkSession,
+    source: Source,
+    *,
+    weeks: int = 52,
+    lead_weeks: float = 2.0,
+    safety_factor: float = 1.65,
+) -> DataFrame:
+    """A minimum stock for each warehouse and product picked in the last ``weeks``, beside the set one.
+
+    It covers the mean picking of ``lead_weeks``, the time a top-up takes, plus ``safety_factor``
+    standard deviations of it; 1.65 is enough nineteen times in twenty. Weeks are counted back from
+    the latest dispatch note, and those without picks count as 0.
+    """
+    t = open_tables(spark, source)
+    age = F.datediff(overall(t.dispatch_notes, F.max("creation_date")), "creation_date")
+    notes = t.dispatch_notes.select("dispatch_id", F.floor(age / 7).alias("week"))
+    total, squares = F.sum("units"), F.sum(F.pow("units", 2))
+    deviation = F.sqrt(F.greatest(weeks * squares - F.pow(total, 2), F.lit(0.0))) / weeks
+    needed = lead_weeks * total / weeks + safety_factor * math.sqrt(lead_weeks) * deviation
+    return (
+        t.dispatch_note_lines.join(notes.where(F.col("week") < weeks), "dispatch_id")
+        .join(t.physical_zones, "physical_zone_id")
+        .groupBy(*_POSITION, "week")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy(*_POSITION)
+        .agg((total / weeks).alias("weekly_units"), F.ceil(needed).alias("suggested_min"))
+        .join(t.stock_definitions, _POSITION, "left")
+    )
+
+
 def _sites(t: Tables) -> DataFrame:
     """The warehouses that have both coordinates, as the struct ``site``."""
     mapped = t.warehouses.dropna(subset=["latitude", "longitude"])
@@ -45,7 +80,7 @@ def nearest_surplus_source(spark: SparkSession, source: Source) -> DataFrame:
     warehouse has enough, or if coordinates are missing.
     """
     t = open_tables(spark, source)
-    balances = relations.stock_balances(t)
+    balances = materialize_if_large(relations.stock_balances(t))
     shortfalls = (
         balances.where("balance < 0")
         .select(*_POSITION, (-F.col("balance")).alias("shortfall"))
@@ -132,9 +167,8 @@ def pending_order_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Share out each warehouse's stock among the lines of its pending orders, oldest first."""
     t = open_tables(spark, source)
     pending = relations.with_warehouse(t.sales_orders.where(relations.is_pending()), t)
-    lines = t.sales_order_lines.join(pending, "order_id").select(
-        *_POSITION, "registration_date", "order_id", "quantity"
-    )
+    pending = pending.select("order_id", "warehouse_id", "registration_date")
+    lines = attach(t.sales_order_lines, pending, "order_id")
     # Stock heads its queue as an undated row, so a hot product's lines need no join to reach it.
     queue = totals_ahead(
         lines.unionByName(relations.on_hand(t), allowMissingColumns=True),
@@ -159,10 +193,11 @@ def single_warehouse_fillable_orders(spark: SparkSession, source: Source) -> Dat
     Orders are judged one by one and reserve nothing.
     """
     t = open_tables(spark, source)
-    lines = relations.lines_of(t.sales_orders.where(relations.is_pending()), t)
+    pending = t.sales_orders.where(relations.is_pending())
+    lines = materialize_if_large(relations.lines_of(pending, t))
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("line_count"))
     offers = (
-        lines.join(relations.on_hand(t), "product_ref")
+        attach(lines, relations.on_hand(t), "product_ref")
         .where("on_hand >= quantity")
         .groupBy("order_id", "warehouse_id")
         .agg(F.count("*").alias("line_count"))

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from stockyard.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import TIME_ZONE, write_export
+from tests.support import AS_IF_LARGE, TIME_ZONE, changed_settings, write_export
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -69,28 +71,10 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def settings(spark):
     """Changes session settings until the test ends."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
-def many_partitions(settings):
-    """Keeps even tiny inputs spread over several shuffled partitions, as large ones would be."""
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def as_if_large(settings):
+    settings(AS_IF_LARGE)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -20,6 +21,14 @@ from stockyard.sources.tables import FILE_SCHEMAS
 # A zone with daylight saving, to expose any dependence on the session's time zone.
 TIME_ZONE = "America/Sao_Paulo"
 
+# Settings under which tiny inputs are treated like large ones: never broadcast, and spread over
+# several shuffled partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_schema(name: str) -> pa.Schema:
     """The declared schema of an export file, worked out without a Spark session."""
@@ -120,6 +129,21 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def changed_settings(spark, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark, jobs: Mapping[str, Callable], folder: str) -> dict[str, Future]:
     """Run jobs side by side. A finished future holds its job's Arrow table or its error."""
     with ThreadPoolExecutor(6) as pool:
@@ -129,6 +153,12 @@ def run_together(spark, jobs: Mapping[str, Callable], folder: str) -> dict[str,
         }
 
 
+def plan_of(result) -> str:
+    """The formatted physical plan; the final one if the DataFrame has been collected."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
 def in_order(result) -> list[tuple]:
     """The rows of a DataFrame or Arrow table as tuples, in the order delivered."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

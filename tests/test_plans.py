@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from stockyard.jobs import JOBS
 from stockyard.loading.rebuild import STANDARD_REPORTS
 from stockyard.operators.joins import attach
-
-
-def plan_of(result) -> str:
-    """The formatted physical plan; the final one if the DataFrame has been collected."""
-    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(result._jdf.queryExecution(), "formatted")
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize("name", STANDARD_REPORTS)
-def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, sample, many_partitions, name):
+def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, sample, as_if_large, name):
     plan = plan_of(JOBS[name](spark, sample))
     assert not re.search("Python|Cartesian|NestedLoop|BroadcastExchange|Window", plan)
 

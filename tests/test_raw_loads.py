@@ -67,7 +67,7 @@ def test_batches_get_the_verdicts_of_sequential_inserts(spark, request, export_n
     assert rows(append_batches(spark, source)) == expected
 
 
-def test_batches_that_fight_over_keys_and_supervisors(spark, export, many_partitions):
+def test_batches_that_fight_over_keys_and_supervisors(spark, export, as_if_large):
     rng = random.Random(1)
     hires = [
         new_employee(
