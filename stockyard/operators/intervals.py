@@ -19,10 +19,11 @@ def timeline(intervals: DataFrame, key: str, value: str, precedence: Sequence[st
     """
     cuts = F.array(F.lit(None), "start_date", F.date_add("end_date", 1))
     covered = F.col("first_day").between(F.col("start_date"), F.coalesce("end_date", "first_day"))
-    # The window sees at most one row per calendar day.
+    # However many intervals a key has, the join and the window see one cut per calendar day at most.
     next_cut = F.lead("first_day").over(Window.partitionBy(key).orderBy("first_day"))
     return (
         intervals.select(key, F.explode(cuts).alias("first_day"))
+        .distinct()
         .join(intervals, key)
         .groupBy(key, "first_day")
         .agg(F.max_by(value, F.when(covered, F.struct(*precedence))).alias(value))

@@ -96,6 +96,7 @@ def nearest_surplus_source(spark: SparkSession, source: Source) -> DataFrame:
             "site AS source_site",
         )
     )
+    # A shortfall meets at most one surplus per warehouse, and those are reduced before the shuffle.
     can_supply = F.expr("product_ref = spare_product AND spare >= shortfall AND site IS NOT NULL")
     distance = F.when(F.col("spare").isNotNull(), distance_km(F.col("site"), F.col("source_site")))
     return (

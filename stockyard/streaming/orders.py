@@ -157,6 +157,7 @@ def stream_best_sellers(
         leaders = contenders.orderBy(*best_first).limit(top)
         products = open_tables(spark, source).products.selectExpr("product_ref", "name AS product_name")
         names = products.join(leaders, "product_ref", "left_semi")
+        # The window sees only the leaders.
         ranked = leaders.join(names, "product_ref", "left").select(
             F.row_number().over(Window.orderBy(*best_first)).alias("sales_rank"),
             "product_ref",
