@@ -37,7 +37,9 @@ def convert_sql(literal: str, declared: ColumnType) -> str:
         fits, converted = f"NOT {too_long_sql('x', declared.length)}", f"left(x, {declared.length})"
     else:
         fits = rf"x RLIKE r'\A{_FORMS[declared.kind]}\z'"
-        converted = "rpad(x, 8, ':00')" if declared.kind == "time" else f"try_cast(x AS {declared.sql})"
+        converted = (
+            "rpad(x, 8, ':00')" if declared.kind == "time" else f"try_cast(x AS {declared.sql})"
+        )
     # The lambda evaluates the literal once. It also stops Spark from fusing dozens of conversions
     # into one generated method, which would be too large for the JVM to compile.
     return f"transform(array({literal}), x -> if({fits}, {converted}, NULL))[0]"

@@ -21,7 +21,9 @@ from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import Source, Tables, open_tables
 
 
-def upsert_stock_counts(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def upsert_stock_counts(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
     """Merge stock counts: the latest count of a known zone and product becomes its balance.
 
     ``merge_action`` is 'inserted', 'updated' or, if the quantity is as it was, 'unchanged'.
@@ -33,11 +35,15 @@ def upsert_stock_counts(spark: SparkSession, source: Source, *, output: str | No
         .when(F.col("new.quantity") != F.col("old.quantity"), "updated")
         .otherwise("unchanged")
     )
-    merged = _old_and_new(t, table, counts).select(*table.key, "kept.*", action.alias("merge_action"))
+    merged = _old_and_new(t, table, counts).select(
+        *table.key, "kept.*", action.alias("merge_action")
+    )
     return _publish(Editions(spark, output), table, merged, counts)
 
 
-def upsert_sales_orders(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def upsert_sales_orders(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
     """Merge new orders and status changes: an order's latest version replaces all of it.
 
     A version needs a known salesperson. ``merge_action`` is 'inserted', 'replaced' or 'kept'.
@@ -45,13 +51,19 @@ def upsert_sales_orders(spark: SparkSession, source: Source, *, output: str | No
     t, table = open_tables(spark, source), TABLES["sales_orders"]
     versions = _screen(t, table, parents=["employees"])
     action = (
-        F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("replaced")
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "kept")
+        .otherwise("replaced")
+    )
+    merged = _old_and_new(t, table, versions).select(
+        *table.key, "kept.*", action.alias("merge_action")
     )
-    merged = _old_and_new(t, table, versions).select(*table.key, "kept.*", action.alias("merge_action"))
     return _publish(Editions(spark, output), table, merged, versions)
 
 
-def merge_price_changes(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def merge_price_changes(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
     """Merge new prices into the price history, ending each interval before the next one starts.
 
     Of intervals with the same product and start, the latest incoming one is kept, or else the
@@ -59,7 +71,9 @@ def merge_price_changes(spark: SparkSession, source: Source, *, output: str | No
     """
     t, table = open_tables(spark, source), TABLES["price_history"]
     changes = _screen(t, table, parents=["products"])
-    incoming = changes.where("reason IS NULL").selectExpr(*table.columns, *ARRIVAL, "true AS is_incoming")
+    incoming = changes.where("reason IS NULL").selectExpr(
+        *table.columns, *ARRIVAL, "true AS is_incoming"
+    )
     stored = t.price_history.selectExpr(*table.columns, "false AS is_incoming")
     kept = latest_per_key(
         stored.unionByName(incoming, allowMissingColumns=True),
@@ -74,18 +88,22 @@ def merge_price_changes(spark: SparkSession, source: Source, *, output: str | No
 
 
 def _screen(t: Tables, table: Table, parents: Sequence[str]) -> DataFrame:
-    """A table's raw rows, typed, with the ``reason`` why one is unusable: its fault, or 'orphan'."""
+    """A table's raw rows, typed, with the ``reason`` if one is unusable: a fault, or 'orphan'."""
     rows = materialize(typed_rows(t.incoming_rows, table.name).withColumnRenamed("fault", "reason"))
     for link in table.foreign_keys:
         if link.parent in parents:
             keys = t[link.parent].select(*TABLES[link.parent].key).toDF(*link.columns)
             reason = F.coalesce("reason", F.when(~F.col("known"), "orphan"))
-            rows = mark_present(rows, keys, link.columns, "known").withColumn("reason", reason).drop("known")
+            rows = (
+                mark_present(rows, keys, link.columns, "known")
+                .withColumn("reason", reason)
+                .drop("known")
+            )
     return materialize(rows)
 
 
 def _old_and_new(t: Tables, table: Table, screened: DataFrame) -> DataFrame:
-    """Per key, the other columns as the structs ``old``, ``new`` and ``kept``, which prefers the new.
+    """Per key, the other columns as the structs ``old``, ``new`` and ``kept``, the newer one.
 
     A full outer join would shuffle the whole stored table. This only scans it, as long as the
     changes are few enough to broadcast.
@@ -95,7 +113,9 @@ def _old_and_new(t: Tables, table: Table, screened: DataFrame) -> DataFrame:
     usable = screened.where("reason IS NULL").select(*key, *ARRIVAL, values.alias("new"))
     new = latest_per_key(usable, key, ARRIVAL).drop(*ARRIVAL)
     old = t[table.name].select(*key, values.alias("old"))
-    both = old.join(new, key, "left").unionByName(absent_from(new, old, key), allowMissingColumns=True)
+    both = old.join(new, key, "left").unionByName(
+        absent_from(new, old, key), allowMissingColumns=True
+    )
     return both.withColumn("kept", F.coalesce("new", "old"))
 
 

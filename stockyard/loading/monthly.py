@@ -25,7 +25,9 @@ _PRICED_LINES = (
     "customer_id bigint, salesperson_id bigint, warehouse_id bigint, status string, "
     "quantity int, line_value decimal(21,2), profit decimal(22,2)"
 )
-_VOLUME = "month_start date, product_ref bigint, units bigint, line_count bigint, added_lines bigint"
+_VOLUME = (
+    "month_start date, product_ref bigint, units bigint, line_count bigint, added_lines bigint"
+)
 
 
 def priced_lines_dataset(editions: Editions) -> MonthlyDataset:
@@ -48,8 +50,10 @@ def publish_priced_lines(
     editions = Editions(spark, output)
     dataset = priced_lines_dataset(editions)
 
-    orders = t.sales_orders.where(_in_months("registration_date", months)) if months else t.sales_orders
-    orders = orders.withColumn("order_month", F.col("registration_date").cast("string").substr(1, 7))
+    month = F.col("registration_date").cast("string").substr(1, 7)
+    orders = t.sales_orders.withColumn("order_month", month)
+    if months:
+        orders = orders.where(_in_months("registration_date", months))
     lines = (
         relations.priced_lines(t)
         .where("product_name IS NOT NULL")
@@ -68,7 +72,9 @@ def _in_months(column: str, months: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, map(F.col(column).between, firsts, lasts))
 
 
-def refresh_monthly_volume(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def refresh_monthly_volume(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
     """Keep the monthly units per product current as new and back-dated orders arrive.
 
     The first run totals the stored lines. Every run then adds the sound incoming lines whose key
@@ -92,7 +98,9 @@ def refresh_monthly_volume(spark: SparkSession, source: Source, *, output: str |
     if months or not new_orders.isEmpty():
         current = dataset.read().where(F.col("month_start").isin(months))
         added = new_orders.withColumn("table_name", F.lit("sales_orders")).unionByName(
-            new_lines.drop("registration_date").withColumn("table_name", F.lit("sales_order_lines")),
+            new_lines.drop("registration_date").withColumn(
+                "table_name", F.lit("sales_order_lines")
+            ),
             allowMissingColumns=True,
         )
         with editions.publishing() as edition:

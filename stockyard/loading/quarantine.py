@@ -18,7 +18,9 @@ from stockyard.sources.tables import Source, Tables, open_tables
 _OUTCOMES = "row_id bigint, table_name string, outcome string"
 
 
-def load_with_quarantine(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def load_with_quarantine(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
     """Load every good raw row, quarantine the others, and give each row's outcome.
 
     The outcome is the row's own fault if it has one. Otherwise it is 'duplicate' if its key or a
@@ -56,11 +58,9 @@ def with_outcomes(rows: DataFrame, stored: Tables) -> DataFrame:
     unsettled = materialize(
         attach(keys, holders, CLAIM).where("if(is_claim, stored OR row_id > holder, NOT stored)")
     )
-    duplicates = unsettled.where("is_claim").select("row_id")
-    refused = _with_dependants(duplicates, links=unsettled.where("NOT is_claim"))
-    refusals = materialize(
-        refused.join(duplicates.distinct().withColumn("refusal", F.lit("duplicate")), "row_id", "left")
-    ).fillna("orphan")
+    duplicates = unsettled.where("is_claim").selectExpr("row_id", "'duplicate' AS refusal")
+    refused = _with_dependants(duplicates.select("row_id"), links=unsettled.where("NOT is_claim"))
+    refusals = materialize(refused.join(duplicates.distinct(), "row_id", "left").fillna("orphan"))
     outcome = F.coalesce("fault", "refusal", F.lit("loaded"))
     return rows.join(refusals, "row_id", "left").withColumn("outcome", outcome)
 

@@ -49,7 +49,7 @@ def rebuild_and_report(
     buckets: int | None = None,
     parameters: Mapping[str, Mapping[str, Any]] | None = None,
 ) -> DataFrame:
-    """Drop, create and load the tables, then write the twelve standard reports and count their rows.
+    """Drop, create and load the tables, then write the standard reports and count their rows.
 
     ``parameters`` holds keyword arguments by report name. Each report gets its own folder in one
     edition under ``output``, which is published only once all twelve are complete. For
@@ -66,7 +66,9 @@ def rebuild_and_report(
     target.drop_tables()
     target.create_tables(buckets)
     for table in load_dataset(spark, offered, database=target.name).where("NOT accepted").collect():
-        log.warning("%s was rejected and is empty; audit_stored_tables tells why.", table.table_name)
+        log.warning(
+            "%s was rejected and is empty; audit_stored_tables tells why.", table.table_name
+        )
 
     loaded = target.tables()
     with Editions(spark, output).publishing() as edition:

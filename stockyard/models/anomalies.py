@@ -17,7 +17,9 @@ _PRIOR_ROWS_FOR_SPREAD = 20.0
 _LEAST_VARIANCE = 0.05
 
 
-def unusual_order_detection(spark: SparkSession, source: Source, *, threshold: float = 4.0) -> DataFrame:
+def unusual_order_detection(
+    spark: SparkSession, source: Source, *, threshold: float = 4.0
+) -> DataFrame:
     """Flag the orders that lie over ``threshold`` standard deviations from what is normal for them.
 
     Three things are tested, each on a logarithmic scale and named as the order's ``reason``:
@@ -34,7 +36,9 @@ def unusual_order_detection(spark: SparkSession, source: Source, *, threshold: f
     lines = materialize(
         relations.priced_lines(t, relations.ordered_lines(t))
         .where("quantity > 0")
-        .select("order_id", "customer_id", "product_ref", "quantity", F.col("line_value").cast("double"))
+        .select(
+            "order_id", "customer_id", "product_ref", "quantity", F.col("line_value").cast("double")
+        )
     )
     orders = materialize(
         lines.groupBy("order_id", "customer_id").agg(
@@ -42,10 +46,12 @@ def unusual_order_detection(spark: SparkSession, source: Source, *, threshold: f
         )
     )
     for_product = _deviations(lines, "product_ref", F.log("quantity"))
-    findings = [_finding(_deviations(for_product, "customer_id", F.col("deviation")), "quantity", F.abs("score"))]
+    for_both = _deviations(for_product, "customer_id", F.col("deviation"))
+    findings = [_finding(for_both, "quantity", F.abs("score"))]
+    orders = orders.withColumn("product_ref", F.lit(None).cast("bigint"))
     for measure in ("line_count", "order_value"):
-        measured = orders.where(F.col(measure) > 0).withColumn("product_ref", F.lit(None).cast("bigint"))
-        findings.append(_finding(_deviations(measured, "customer_id", F.log(measure)), measure, F.col("score")))
+        for_customer = _deviations(orders.where(F.col(measure) > 0), "customer_id", F.log(measure))
+        findings.append(_finding(for_customer, measure, F.col("score")))
     return (
         union_all(findings)
         .where(F.col("finding.score") > threshold)
@@ -67,7 +73,7 @@ def _finding(deviations: DataFrame, measure: str, score: Column) -> DataFrame:
 
 
 def _deviations(rows: DataFrame, key: str, value: Column) -> DataFrame:
-    """Set each row's ``deviation`` from the other rows of its key, and that in spreads, its ``score``.
+    """Set each row's ``deviation`` from its key's other rows, and its ``score`` in spreads.
 
     A row is taken out of its key's sums before it is compared with them, so a mistake cannot hide
     by dragging the norm along.
@@ -75,11 +81,15 @@ def _deviations(rows: DataFrame, key: str, value: Column) -> DataFrame:
     rows = rows.withColumn("value", value)
     x, count, total, squares = F.col("value"), F.col("count"), F.col("total"), F.col("squares")
     sums = materialize(
-        rows.groupBy(key).agg(F.count("*").alias("count"), F.sum(x).alias("total"), F.sum(x * x).alias("squares"))
+        rows.groupBy(key).agg(
+            F.count("*").alias("count"), F.sum(x).alias("total"), F.sum(x * x).alias("squares")
+        )
     )
     usual_level, usual_variance = sums.agg(
         F.coalesce(F.try_divide(F.sum(total), F.sum(count)), F.lit(0.0)),
-        F.coalesce(F.try_divide(F.sum(squares - total * total / count), F.sum(count - 1)), F.lit(1.0)),
+        F.coalesce(
+            F.try_divide(F.sum(squares - total * total / count), F.sum(count - 1)), F.lit(1.0)
+        ),
     ).first()
 
     others = count - 1
@@ -91,5 +101,7 @@ def _deviations(rows: DataFrame, key: str, value: Column) -> DataFrame:
     # The level is itself an estimate, and a poor one for a key with few rows.
     doubt = 1 + 1 / (others + _PRIOR_ROWS_FOR_LEVEL)
     spread = F.sqrt(F.greatest(variance, F.lit(_LEAST_VARIANCE)) * doubt)
-    scored = rows.join(sums, key).withColumns({"deviation": x - level, "score": (x - level) / spread})
+    scored = rows.join(sums, key).withColumns(
+        {"deviation": x - level, "score": (x - level) / spread}
+    )
     return scored.drop("value", "count", "total", "squares")

@@ -49,6 +49,7 @@ def demand_forecast(
     last_year = history.selectExpr("product_ref", "month + 12 AS month", "units AS last_year_units")
     in_horizon = F.col("month").between(0, months - 1)
     season = F.coalesce("season", F.lit(1.0))
+    forecast = _gamma_quantile(F.col("mean") * season, F.col("variance") * season, quantile)
     return (
         _rates(history, decay)
         .withColumn("month", F.explode(F.lit(list(range(months)))))
@@ -60,14 +61,18 @@ def demand_forecast(
             F.add_months(F.lit(cutoff), F.col("month")).alias("month_start"),
             or_zero("actual_units").alias("actual_units"),
             or_zero("last_year_units").alias("last_year_units"),
-            _gamma_quantile(F.col("mean") * season, F.col("variance") * season, quantile).alias("forecast_units"),
+            forecast.alias("forecast_units"),
         )
     )
 
 
-def _weight(months_ago: Column, decay: float) -> Column:
-    """The weight of a month, such that the weights of all months from 1 back add up to 1."""
-    return (1 - decay) * F.pow(decay, months_ago - 1)
+def _smoothed(column: str, decay: float) -> Column:
+    """Aggregates past months to a mean since the first, in which each counts ``decay`` times less.
+
+    Months without a row count as 0.
+    """
+    weight = (1 - decay) * F.pow(decay, -F.col("month") - 1)
+    return F.sum(weight * F.col(column)) / (1 - F.pow(decay, -F.min("month")))
 
 
 def _rates(history: DataFrame, decay: float) -> DataFrame:
@@ -75,16 +80,13 @@ def _rates(history: DataFrame, decay: float) -> DataFrame:
 
     Lines are taken to arrive independently, which makes the variance the sum of squared quantities.
     """
-    weight = _weight(-F.col("month"), decay)
-    lifetime_weight = 1 - F.pow(decay, -F.min("month"))
     return history.groupBy("product_ref").agg(
-        (F.sum(weight * F.col("units")) / lifetime_weight).alias("mean"),
-        (F.sum(weight * F.col("squares")) / lifetime_weight).alias("variance"),
+        _smoothed("units", decay).alias("mean"), _smoothed("squares", decay).alias("variance")
     )
 
 
 def _seasons(history: DataFrame, decay: float, years: int = 3) -> DataFrame:
-    """Per month ahead, the ``season``: the company's volume as a multiple of its rate at the cutoff.
+    """Per month ahead, the ``season``: company volume as a multiple of its rate at the cutoff.
 
     It is measured at the same cutoff in up to ``years`` earlier years that had a year of history
     behind them, so it carries growth as well as seasonality.
@@ -96,9 +98,8 @@ def _seasons(history: DataFrame, decay: float, years: int = 3) -> DataFrame:
         .where(F.col("origin") - 12 >= overall(history, F.min("month")))
         .withColumn("month", F.col("month") - F.col("origin"))
     )
-    rates = company.where("month < 0").groupBy("origin").agg(
-        (F.sum(_weight(-F.col("month"), decay) * F.col("units")) / (1 - F.pow(decay, -F.min("month")))).alias("rate")
-    )
+    rate = _smoothed("units", decay).alias("rate")
+    rates = company.where("month < 0").groupBy("origin").agg(rate)
     return (
         company.where("month BETWEEN 0 AND 11")
         .join(rates, "origin")

@@ -23,14 +23,18 @@ FOLDS = 5
 _PENALTY = 1e-4
 
 
-def with_effects(rows: DataFrame, keys: Sequence[str], fold_by: str, prior_rows: float = 20.0) -> DataFrame:
+def with_effects(
+    rows: DataFrame, keys: Sequence[str], fold_by: str, prior_rows: float = 20.0
+) -> DataFrame:
     """Add ``<key>_effect``: how far the labels of a row's key lie from the mean of all labels.
 
     This stands in for one feature per customer or carrier, of which there can be any number. It is
     shrunk toward 0 as if ``prior_rows`` average rows had been added, and is 0 for an unseen key.
     A labelled row's effect comes from the other folds only, so it never sees its own label.
     """
-    fold = F.when(F.col("label").isNull(), FOLDS).otherwise(F.pmod(F.xxhash64(fold_by), F.lit(FOLDS)))
+    fold = F.when(F.col("label").isNull(), FOLDS).otherwise(
+        F.pmod(F.xxhash64(fold_by), F.lit(FOLDS))
+    )
     rows = materialize(rows.withColumn("fold", fold))
     mean = rows.agg(F.avg("label")).first()[0] or 0.0
 
@@ -41,7 +45,10 @@ def with_effects(rows: DataFrame, keys: Sequence[str], fold_by: str, prior_rows:
         labelled = F.sum("labelled").over(all_folds) - F.col("labelled")
         effects = (
             rows.groupBy(key, "fold")
-            .agg(or_zero(F.sum(F.col("label") - mean)).alias("excess"), F.count("label").alias("labelled"))
+            .agg(
+                or_zero(F.sum(F.col("label") - mean)).alias("excess"),
+                F.count("label").alias("labelled"),
+            )
             .select(key, "fold", (excess / (labelled + prior_rows)).alias(f"{key}_effect"))
         )
         enriched = attach(enriched, effects, [key, "fold"], "left").fillna(0.0, [f"{key}_effect"])
@@ -58,17 +65,22 @@ def fit_linear(rows: DataFrame, features: Sequence[Column]) -> Column:
 
 
 def fit_probability(rows: DataFrame, features: Sequence[Column]) -> Column:
-    """The logistic probability that ``label`` is 1, as an expression; a constant if labels never vary."""
+    """The logistic probability that ``label`` is 1, as an expression."""
     labelled, positive = rows.agg(F.count("label"), or_zero(F.sum("label"))).first()
     if positive in (0, labelled):
         return F.lit((positive + 1) / (labelled + 2))
-    return 1 / (1 + F.exp(-_fitted(LogisticRegression(regParam=_PENALTY, tol=1e-5), rows, features)))
+    log_odds = _fitted(LogisticRegression(regParam=_PENALTY, tol=1e-5), rows, features)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _fitted(estimator, rows: DataFrame, features: Sequence[Column]) -> Column:
     """The linear score as plain arithmetic, so that scoring stays in generated code."""
     numbers = [feature.cast("double") for feature in features]
-    training = rows.where("label IS NOT NULL").select("label", array_to_vector(F.array(*numbers)).alias("features"))
+    training = rows.where("label IS NOT NULL").select(
+        "label", array_to_vector(F.array(*numbers)).alias("features")
+    )
     model = estimator.fit(training)
-    terms = (float(weight) * number for weight, number in zip(model.coefficients.toArray(), numbers))
+    terms = (
+        float(weight) * number for weight, number in zip(model.coefficients.toArray(), numbers)
+    )
     return sum(terms, F.lit(model.intercept))

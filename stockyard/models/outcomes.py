@@ -17,7 +17,9 @@ from stockyard.sources.tables import Source, Tables, open_tables
 
 def _orders_on_entry(t: Tables) -> DataFrame:
     """All orders with their size and, if the salesperson is known, their warehouse."""
-    return relations.with_size(t.sales_orders, t).join(relations.seller_warehouses(t), "salesperson_id", "left")
+    return relations.with_size(t.sales_orders, t).join(
+        relations.seller_warehouses(t), "salesperson_id", "left"
+    )
 
 
 def _log_duration(duration: Column) -> Column:
@@ -25,7 +27,9 @@ def _log_duration(duration: Column) -> Column:
     return F.log1p(F.when(duration < 0, 0).otherwise(duration))
 
 
-def cancellation_risk(spark: SparkSession, source: Source, *, cutoff: date = date(2019, 1, 1)) -> DataFrame:
+def cancellation_risk(
+    spark: SparkSession, source: Source, *, cutoff: date = date(2019, 1, 1)
+) -> DataFrame:
     """Score the orders from ``cutoff`` on with their probability of being cancelled.
 
     A logistic regression on the order's size and on the record of its customer, salesperson and
@@ -59,7 +63,9 @@ def dispatch_delay_forecast(
     earlier = F.col("registration_date") < cutoff
     label = F.when(earlier & (F.col("first_dispatch_date") < cutoff), _log_duration(waited))
     orders = with_effects(
-        relations.with_first_dispatch(_orders_on_entry(t), t).withColumns({"actual_days": waited, "label": label}),
+        relations.with_first_dispatch(_orders_on_entry(t), t).withColumns(
+            {"actual_days": waited, "label": label}
+        ),
         keys=["warehouse_id"],
         fold_by="order_id",
         prior_rows=3.0,
@@ -67,9 +73,18 @@ def dispatch_delay_forecast(
     pace, lines = F.col("warehouse_id_effect"), F.log1p("line_count")
     weekdays = [(F.weekday("registration_date") == day).cast("int") for day in range(1, 7)]
     # A weekend adds the same days everywhere, which weighs more where dispatch is otherwise quick.
-    features = [pace, lines, lines * lines, F.log1p("units"), *weekdays, *[pace * day for day in weekdays]]
+    features = [
+        pace,
+        lines,
+        lines * lines,
+        F.log1p("units"),
+        *weekdays,
+        *[pace * day for day in weekdays],
+    ]
     predicted = F.expm1(fit_linear(orders, features))
-    return orders.where(~earlier).select("order_id", "actual_days", predicted.alias("predicted_days"))
+    return orders.where(~earlier).select(
+        "order_id", "actual_days", predicted.alias("predicted_days")
+    )
 
 
 def transport_hours_estimate(

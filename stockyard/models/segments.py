@@ -14,7 +14,9 @@ from stockyard.sources.tables import Source, open_tables
 _MEASURES = ["recency_days", "order_count", "units"]
 
 
-def customer_segments(spark: SparkSession, source: Source, *, segments: int = 5, seed: int = 7) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source: Source, *, segments: int = 5, seed: int = 7
+) -> DataFrame:
     """Cluster customers by how recently, how often and how much they order.
 
     K-means runs on the standardised logarithms of the three measures, so that a few very large
@@ -34,7 +36,10 @@ def customer_segments(spark: SparkSession, source: Source, *, segments: int = 5,
     )
     logs = [F.log1p(name) for name in _MEASURES]
     moments = customers.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    point = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
+    point = [
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
+    ]
 
     # Customers with equal measures enter the fit as one weighted point.
     points = customers.groupBy(*_MEASURES).count().select(F.array(*point).alias("point"), "count")

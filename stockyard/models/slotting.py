@@ -105,12 +105,20 @@ def _clusters(picks: DataFrame, min_notes: int, merges: int) -> DataFrame:
     )
     products = ties.selectExpr("cluster AS product_ref", "array(cluster) AS clusters").distinct()
     for _ in range(merges):
-        closest = materialize(ties.groupBy("cluster").agg(F.max_by("other", F.struct("strength", "other"))).toDF("cluster", "other"))
-        merged = materialize(with_groups(closest.select("cluster"), "cluster", closest).drop("group_size"))
+        closest = materialize(
+            ties.groupBy("cluster")
+            .agg(F.max_by("other", F.struct("strength", "other")))
+            .toDF("cluster", "other")
+        )
+        merged = materialize(
+            with_groups(closest.select("cluster"), "cluster", closest).drop("group_size")
+        )
         products = (
             products.withColumn("cluster", F.col("clusters")[0])
             .join(merged, "cluster", "left")
-            .selectExpr("product_ref", "array_prepend(clusters, coalesce(group_id, cluster)) AS clusters")
+            .selectExpr(
+                "product_ref", "array_prepend(clusters, coalesce(group_id, cluster)) AS clusters"
+            )
         )
         ties = (
             ties.join(merged, "cluster")

@@ -71,7 +71,9 @@ def _jump_until_settled(state: DataFrame, weights: Sequence[str]) -> DataFrame:
     targets_before = None
     while True:
         state = steps.save(_jump(state, weights))
-        targets, relabelled = state.where("pointed_at").agg(F.count("*"), F.count_if("lowered")).first()
+        targets, relabelled = (
+            state.where("pointed_at").agg(F.count("*"), F.count_if("lowered")).first()
+        )
         if targets == targets_before and not relabelled:
             return state
         targets_before = targets
@@ -99,7 +101,10 @@ def _jump(state: DataFrame, weights: Sequence[str]) -> DataFrame:
             (F.col("ahead.lowest") < F.col("lowest")).alias("lowered"),
             F.col("pointers").isNotNull().alias("pointed_at"),
             *weights,
-            *[(F.col(f"gathered_{w}") + or_zero(f"handed_{w}")).alias(f"gathered_{w}") for w in weights],
+            *[
+                (F.col(f"gathered_{w}") + or_zero(f"handed_{w}")).alias(f"gathered_{w}")
+                for w in weights
+            ],
         )
     )
 
@@ -113,7 +118,9 @@ def inherit_mark(nodes: DataFrame) -> DataFrame:
     steps = Steps(nodes.sparkSession)
     state = steps.save(nodes.select("node", "parent", "marked"))
     while True:
-        above = state.select(F.col("node").alias("parent"), F.struct("parent", "marked").alias("up"))
+        above = state.select(
+            F.col("node").alias("parent"), F.struct("parent", "marked").alias("up")
+        )
         inherits = ~F.col("marked") & F.coalesce("up.marked", F.lit(False))
         state = steps.save(
             state.join(above, "parent", "left").select(

@@ -29,7 +29,7 @@ def with_groups(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    """Edges from every node (``high``) to the lowest of its component (``low``), but for that one."""
+    """An edge to the lowest node of each component (``low``) from every other one (``high``)."""
     ends = edges.columns
     steps = Steps(edges.sparkSession)
     edges = steps.save(

@@ -15,7 +15,7 @@ from stockyard.sources.scratch import materialize
 def find_copies(
     headers: DataFrame, lines: DataFrame, key: str, line_hash: Callable[..., Column] = F.xxhash64
 ) -> DataFrame:
-    """The ``key`` of each copy, with its ``original``, the lowest equal key, and its ``line_count``.
+    """Each copy's ``key``, its ``original``, which is the lowest equal key, and ``line_count``.
 
     Both inputs are without nulls, and a record's lines are distinct. Records without lines are
     never copies.

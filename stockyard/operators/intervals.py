@@ -19,7 +19,7 @@ def timeline(intervals: DataFrame, key: str, value: str, precedence: Sequence[st
     """
     cuts = F.array(F.lit(None), "start_date", F.date_add("end_date", 1))
     covered = F.col("first_day").between(F.col("start_date"), F.coalesce("end_date", "first_day"))
-    # However many intervals a key has, the join and the window see one cut per calendar day at most.
+    # However many intervals a key has, the join and the window see at most one cut per day.
     next_cut = F.lead("first_day").over(Window.partitionBy(key).orderBy("first_day"))
     return (
         intervals.select(key, F.explode(cuts).alias("first_day"))
@@ -46,6 +46,8 @@ def join_period(
         .where("first_day <= last_day")
         .withColumn("_year", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))))
     )
-    contains = F.expr(f"{key} = _key AND year({day}) = _year AND {day} BETWEEN first_day AND last_day")
+    contains = F.expr(
+        f"{key} = _key AND year({day}) = _year AND {day} BETWEEN first_day AND last_day"
+    )
     joined = rows.join(yearly if is_small(rows) else materialize(yearly), contains, "left")
     return joined.drop("_key", "_year", "first_day", "last_day")

@@ -20,7 +20,7 @@ def pour(
     item_order: Sequence[Column | str],
     bin_order: Sequence[Column | str],
 ) -> DataFrame:
-    """Pour each group's items into its bins one after another, splitting an item when a bin is full.
+    """Pour each group's items into its bins in order, splitting an item when a bin is full.
 
     Both inputs have the column ``per`` and a positive whole ``size``, and no other in common. A
     result row has an item's columns, a bin's columns and the ``size`` of that portion. What is left
@@ -34,7 +34,9 @@ def pour(
         rows, order = side
         return materialize(totals_ahead(rows, [per], order, {"start": F.col("size")}))
 
-    items, bins = concurrently(items.sparkSession, lay_out, [(items, item_order), (bins, bin_order)])
+    items, bins = concurrently(
+        items.sparkSession, lay_out, [(items, item_order), (bins, bin_order)]
+    )
     ends = (
         items.selectExpr(per, "start + size AS point", "size AS item", "0 AS bin")
         .unionByName(bins.selectExpr(per, "start + size AS point", "0 AS item", "size AS bin"))

@@ -22,7 +22,7 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 
 
 def top_group(rows: DataFrame, key: str, measure: Column) -> DataFrame:
-    """The ``key`` with the highest aggregate ``measure`` and that ``total``; the lowest in a tie."""
+    """The ``key`` with the highest aggregate ``measure``, as ``total``; the lowest in a tie."""
     return rows.groupBy(key).agg(measure.alias("total")).orderBy(F.desc("total"), key).limit(1)
 
 

@@ -19,12 +19,15 @@ def cheapest_moves(supply: Column, demand: Column, unit_costs: Column) -> Column
     """The moves that shift as many units as possible at the least total cost.
 
     ``supply`` and ``demand`` are arrays of positive units, and ``unit_costs`` is the cost matrix,
-    flattened giver by giver. A move is a ``giver`` and a ``taker``, as positions from 0, and ``units``.
+    flattened giver by giver. A move is a ``giver`` and a ``taker``, as positions from 0, and
+    ``units``.
     """
 
     @F.pandas_udf("array<struct<giver: int, taker: int, units: bigint>>")
     def solve_batch(supplies: pd.Series, demands: pd.Series, costs: pd.Series) -> pd.Series:
-        return pd.Series([solve(*problem) for problem in zip(supplies, demands, costs)], dtype=object)
+        return pd.Series(
+            [solve(*problem) for problem in zip(supplies, demands, costs)], dtype=object
+        )
 
     return solve_batch(supply, demand, unit_costs)
 
@@ -41,7 +44,7 @@ def solve(supply, demand, unit_costs) -> list[dict]:
 
 
 def _place_all(amounts: list[int], room: list[int], cost: list[list[float]]) -> list[tuple]:
-    """Place each row's amount in columns with enough room in total, by successive shortest paths."""
+    """Place all rows' amounts in columns that have enough room, by successive shortest paths."""
     placed: list[dict[int, int]] = [{} for _ in room]
     surcharge = [0.0] * len(room)
     for row, left in enumerate(amounts):
@@ -57,7 +60,9 @@ def _place_all(amounts: list[int], room: list[int], cost: list[list[float]]) ->
                         del placed[old][mover]
             room[end] -= units
             left -= units
-    return [(row, column, units) for column, rows in enumerate(placed) for row, units in rows.items()]
+    return [
+        (row, column, units) for column, rows in enumerate(placed) for row, units in rows.items()
+    ]
 
 
 def _cheapest_path(row, placed, room, cost, surcharge) -> list[tuple]:

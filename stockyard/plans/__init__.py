@@ -1,4 +1,4 @@
-"""The reports, by subject. Each declares a plan over the shared relations and leaves joins to Spark.
+"""The reports, by subject. Each declares a plan over the relations that they share.
 
 No table is broadcast by hint, since any of them may grow: Spark broadcasts a side when it has
 measured it to be small, and otherwise shuffles it and splits hot keys. Company-wide figures such

@@ -38,7 +38,9 @@ def best_selling_product(spark: SparkSession, source: Source) -> DataFrame:
 def best_seller_stock(spark: SparkSession, source: Source) -> DataFrame:
     """All stock rows of the best seller, also the empty ones."""
     t = open_tables(spark, source)
-    return t.stock.where(F.col("product_ref") == relations.best_seller(t).select("product_ref").scalar())
+    return t.stock.where(
+        F.col("product_ref") == relations.best_seller(t).select("product_ref").scalar()
+    )
 
 
 def largest_warehouse_range(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,7 +119,12 @@ def zones_without_room(spark: SparkSession, source: Source) -> DataFrame:
     return (
         t.physical_zones.join(relations.zone_totals(t), "physical_zone_id")
         .where("units >= capacity_volume")
-        .selectExpr("physical_zone_id", "units", "capacity_volume", "units = capacity_volume AS exactly_full")
+        .selectExpr(
+            "physical_zone_id",
+            "units",
+            "capacity_volume",
+            "units = capacity_volume AS exactly_full",
+        )
     )
 
 
@@ -152,7 +159,9 @@ def logistics_staff(
 ) -> DataFrame:
     """The employees of the categories that handle dispatches, however these are spelled."""
     employees = open_tables(spark, source).employees
-    return employees.where(matches("category", *categories)).select("employee_id", "name", "category")
+    return employees.where(matches("category", *categories)).select(
+        "employee_id", "name", "category"
+    )
 
 
 def orders_per_employee(spark: SparkSession, source: Source) -> DataFrame:
@@ -208,10 +217,16 @@ def orders_by_region(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def orders_in_period(
-    spark: SparkSession, source: Source, *, start: date = date(2018, 3, 1), end: date = date(2018, 10, 15)
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date = date(2018, 3, 1),
+    end: date = date(2018, 10, 15),
 ) -> DataFrame:
     """The orders registered from ``start`` to ``end``, both included."""
-    return open_tables(spark, source).sales_orders.where(F.col("registration_date").between(start, end))
+    return open_tables(spark, source).sales_orders.where(
+        F.col("registration_date").between(start, end)
+    )
 
 
 def backlogs_over_region_peak(
@@ -229,7 +244,9 @@ def backlogs_over_region_peak(
     return backlogs.select("warehouse_id", "order_count", peak).where("order_count > region_peak")
 
 
-def pending_order_ages(spark: SparkSession, source: Source, *, today: date | None = None) -> DataFrame:
+def pending_order_ages(
+    spark: SparkSession, source: Source, *, today: date | None = None
+) -> DataFrame:
     """How many days each pending order has been waiting, by default as of the current date."""
     pending = open_tables(spark, source).sales_orders.where(relations.is_pending())
     age = F.datediff(F.lit(today) if today else F.current_date(), "registration_date")
@@ -239,13 +256,17 @@ def pending_order_ages(spark: SparkSession, source: Source, *, today: date | Non
 def orders_per_year(spark: SparkSession, source: Source) -> DataFrame:
     """The number of orders registered in each year."""
     orders = open_tables(spark, source).sales_orders
-    return orders.groupBy(F.year("registration_date").alias("order_year")).agg(F.count("*").alias("order_count"))
+    return orders.groupBy(F.year("registration_date").alias("order_year")).agg(
+        F.count("*").alias("order_count")
+    )
 
 
 def orders_per_month_of_year(spark: SparkSession, source: Source) -> DataFrame:
     """The number of orders registered in each of the twelve months, over all years."""
     orders = open_tables(spark, source).sales_orders
-    return orders.groupBy(F.month("registration_date").alias("month")).agg(F.count("*").alias("order_count"))
+    return orders.groupBy(F.month("registration_date").alias("month")).agg(
+        F.count("*").alias("order_count")
+    )
 
 
 def seasonal_units(spark: SparkSession, source: Source) -> DataFrame:
@@ -285,7 +306,9 @@ def orders_above_value(
 
 def price_list(spark: SparkSession, source: Source) -> DataFrame:
     """All products sorted by name, namesakes by selling price descending."""
-    products = open_tables(spark, source).products.select("product_ref", "name", "current_sell_price")
+    products = open_tables(spark, source).products.select(
+        "product_ref", "name", "current_sell_price"
+    )
     return products.orderBy(match_key("name"), F.desc("current_sell_price"), "product_ref")
 
 
@@ -303,7 +326,8 @@ def notes_with_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The dispatch notes whose order exists."""
     t = open_tables(spark, source)
     notes = t.dispatch_notes.select(*TABLES["dispatch_notes"].columns).alias("note")
-    return notes.join(t.sales_orders.alias("sale"), F.expr("note.order_id = sale.order_id")).select("note.*")
+    orders = t.sales_orders.alias("sale")
+    return notes.join(orders, F.expr("note.order_id = sale.order_id")).select("note.*")
 
 
 def note_delays(spark: SparkSession, source: Source) -> DataFrame:
@@ -320,16 +344,22 @@ def delayed_notes(spark: SparkSession, source: Source, *, delay_days: int = 10)
 def notes_per_hour(spark: SparkSession, source: Source) -> DataFrame:
     """The number of dispatch notes raised in each hour of the day; a null hour for untimed ones."""
     notes = open_tables(spark, source).dispatch_notes
-    return notes.groupBy(hour_of("creation_time").alias("hour")).agg(F.count("*").alias("note_count"))
+    return notes.groupBy(hour_of("creation_time").alias("hour")).agg(
+        F.count("*").alias("note_count")
+    )
 
 
 def dated_notes_per_employee(spark: SparkSession, source: Source) -> DataFrame:
     """How many notes each responsible employee has, and how many of them have a date."""
     by_employee = open_tables(spark, source).dispatch_notes.groupBy("resp_employee_id")
-    return by_employee.agg(F.count("*").alias("note_count"), F.count("creation_date").alias("dated_notes"))
+    return by_employee.agg(
+        F.count("*").alias("note_count"), F.count("creation_date").alias("dated_notes")
+    )
 
 
 def mean_delay_per_employee(spark: SparkSession, source: Source) -> DataFrame:
     """Each responsible employee's mean whole days from order to note, with namesakes apart."""
     by_employee = relations.dispatch_delays(open_tables(spark, source)).groupBy("resp_employee_id")
-    return by_employee.agg(whole_mean(F.sum("delay_days"), F.count("delay_days")).alias("mean_days"))
+    return by_employee.agg(
+        whole_mean(F.sum("delay_days"), F.count("delay_days")).alias("mean_days")
+    )

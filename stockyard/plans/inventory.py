@@ -76,7 +76,9 @@ def warehouses_covering_largest(spark: SparkSession, source: Source) -> DataFram
     carry more. If the largest warehouse holds nothing, none qualifies.
     """
     t = open_tables(spark, source)
-    return t.warehouses.join(covering_largest(t), "warehouse_id").selectExpr("name AS WarehouseName")
+    return t.warehouses.join(covering_largest(t), "warehouse_id").selectExpr(
+        "name AS WarehouseName"
+    )
 
 
 def stocked_zones(t: Tables) -> DataFrame:
@@ -84,7 +86,9 @@ def stocked_zones(t: Tables) -> DataFrame:
     return t.physical_zones.join(relations.zone_totals(t).where("units > 0"), "physical_zone_id")
 
 
-def most_stocked_zones(spark: SparkSession, source: Source, *, warehouse: str = "XPTO") -> DataFrame:
+def most_stocked_zones(
+    spark: SparkSession, source: Source, *, warehouse: str = "XPTO"
+) -> DataFrame:
     """The zones with the most units in the warehouses of a name, or a message if they hold none.
 
     Each row has either a ``PhysicalZoneDesignation`` or the message as its ``Result``.
@@ -118,7 +122,7 @@ def most_stocked_zones_everywhere(spark: SparkSession, source: Source) -> DataFr
 
 
 def zones_at_capacity(spark: SparkSession, source: Source) -> DataFrame:
-    """The zones whose units equal their capacity, by name descending. Overfull ones are not listed."""
+    """The zones whose units equal their capacity exactly, by name descending."""
     t = open_tables(spark, source)
     return (
         t.physical_zones.join(relations.zone_totals(t), "physical_zone_id")
@@ -129,7 +133,7 @@ def zones_at_capacity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def zone_utilisation(spark: SparkSession, source: Source) -> DataFrame:
-    """How full every zone is: 'empty', 'has_room', 'full' or 'overfull'. A unit fills a volume of 1."""
+    """How full every zone is: 'empty', 'has_room', 'full' or 'overfull'. A unit has volume 1."""
     t = open_tables(spark, source)
     units, capacity = or_zero("units"), F.col("capacity_volume")
     state = (
@@ -261,17 +265,18 @@ def warehouse_range_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
     sizes = words.groupBy("warehouse_id").agg(F.sum(F.bit_count("held")).alias("range_size"))
     ranges = t.warehouses.select("warehouse_id").join(sizes, "warehouse_id", "left")
+    size, wider = F.col("range_size"), F.greatest("range_size", "other_range_size")
     return (
         _comparison_grid(ranges)
         .join(shared, ["warehouse_id", "other_warehouse_id"], "left")
         .fillna(0)
-        .selectExpr(
+        .select(
             "warehouse_id",
             "other_warehouse_id",
-            "range_size AS required_products",
+            size.alias("required_products"),
             "covered_products",
-            "range_size > 0 AND covered_products = range_size AS covers",
-            "range_size > 0 AND held_by_both = greatest(range_size, other_range_size) AS same_range",
+            ((size > 0) & (F.col("covered_products") == size)).alias("covers"),
+            ((size > 0) & (F.col("held_by_both") == wider)).alias("same_range"),
         )
     )
 
@@ -284,4 +289,6 @@ def _comparison_grid(warehouses: DataFrame, strips: int = 32) -> DataFrame:
     """The report's rows, one per warehouse and other warehouse, laid out in parallel strips."""
     rows = warehouses.withColumn("strip", F.pmod(F.hash("warehouse_id"), F.lit(strips)))
     others = warehouses.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
-    return rows.join(_as_other(others, but="strip"), "strip").where("warehouse_id != other_warehouse_id")
+    return rows.join(_as_other(others, but="strip"), "strip").where(
+        "warehouse_id != other_warehouse_id"
+    )

@@ -1,4 +1,4 @@
-"""Products and their prices: revenue classes, historic values and the soundness of price history."""
+"""Products and their prices: revenue classes, historic values and flaws in the price history."""
 
 from __future__ import annotations
 
@@ -27,7 +27,9 @@ def product_abc_classes(
     sold = t.sales_order_lines.groupBy("product_ref").agg(F.sum("quantity").alias("units"))
     revenue = money(or_zero(F.col("units") * F.col("current_sell_price")))
     ranked = totals_ahead(
-        t.products.join(sold, "product_ref", "left").select("product_ref", revenue.alias("revenue")),
+        t.products.join(sold, "product_ref", "left").select(
+            "product_ref", revenue.alias("revenue")
+        ),
         per=[],
         order=[F.desc("revenue"), "product_ref"],
         totals={"products_ahead": F.lit(1), "revenue_ahead": F.col("revenue")},
@@ -73,7 +75,11 @@ def order_values_at_historic_prices(spark: SparkSession, source: Source) -> Data
 
 
 def price_history_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Price intervals that 'overlap' an earlier one, follow a 'gap' or are last but 'not_current'."""
+    """Price intervals that 'overlap' an earlier one, follow a 'gap' or end as 'not_current'.
+
+    The last finding is for a product's latest interval, if it is closed or has another price than
+    the product. An interval can have two findings.
+    """
     t = open_tables(spark, source)
     # A product's history is one list value in the export, so it always fits in a task.
     history = Window.partitionBy("product_ref").orderBy("start_date", "history_id")
@@ -93,7 +99,9 @@ def price_history_audit(spark: SparkSession, source: Source) -> DataFrame:
         _finding(uncovered > 0, "gap", uncovered),
         _finding(outdated, "not_current"),
     )
-    return intervals.select("product_ref", "history_id", F.inline(findings)).dropna(subset="finding")
+    return (
+        intervals.select("product_ref", "history_id", F.inline(findings)).dropna(subset="finding")
+    )
 
 
 def _finding(applies: Column, name: str, gap_days: Column | None = None) -> Column:

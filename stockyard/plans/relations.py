@@ -39,7 +39,9 @@ def on_hand(t: Tables) -> DataFrame:
 def stock_balances(t: Tables) -> DataFrame:
     """Per warehouse and product: units on hand less the minimum. Either counts as 0 if absent."""
     held = located_stock(t).selectExpr("warehouse_id", "product_ref", "bigint(quantity) AS units")
-    wanted = t.stock_definitions.selectExpr("warehouse_id", "product_ref", "-bigint(min_stock) AS units")
+    wanted = t.stock_definitions.selectExpr(
+        "warehouse_id", "product_ref", "-bigint(min_stock) AS units"
+    )
     by_product = held.unionByName(wanted).groupBy("warehouse_id", "product_ref")
     return by_product.agg(F.sum("units").alias("balance"))
 
@@ -81,7 +83,7 @@ def seller_warehouses(t: Tables) -> DataFrame:
 
 
 def with_warehouse(orders: DataFrame, t: Tables) -> DataFrame:
-    """Add the salesperson's ``warehouse_id``, to which an order belongs. Unknown sellers drop out."""
+    """Add the ``warehouse_id`` of each order's salesperson. Orders of unknown ones drop out."""
     return orders.join(seller_warehouses(t), "salesperson_id")
 
 
@@ -118,7 +120,9 @@ def warehouse_backlogs(t: Tables, status: str, start: date, end: date) -> DataFr
 def worst_backlog(t: Tables, backlogs: DataFrame, region: str) -> Column:
     """The highest ``order_count`` of a warehouse in a region, or 0, as a scalar subquery."""
     regions = t.geographic_zones.where(matches("designation", region))
-    return overall(backlogs.join(regions, "id_geo_zone", "left_semi"), or_zero(F.max("order_count")))
+    return overall(
+        backlogs.join(regions, "id_geo_zone", "left_semi"), or_zero(F.max("order_count"))
+    )
 
 
 def ordered_lines(t: Tables) -> DataFrame:
@@ -129,7 +133,8 @@ def ordered_lines(t: Tables) -> DataFrame:
 def priced_lines(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     """Order lines with ``product_name``, ``line_value`` and ``profit`` at current prices.
 
-    Lines have no price of their own. An amount is null if the product or a price it needs is missing.
+    Lines have no price of their own. An amount is null if the product or a price it needs is
+    missing.
     """
     products = t.products.select(
         "product_ref", F.col("name").alias("product_name"), "current_sell_price", "purchase_price"
@@ -203,7 +208,9 @@ def dispatch_delays(t: Tables) -> DataFrame:
 
 def with_first_dispatch(orders: DataFrame, t: Tables) -> DataFrame:
     """Add each order's ``first_dispatch_date``, null without a dated note."""
-    first = t.dispatch_notes.groupBy("order_id").agg(F.min("creation_date").alias("first_dispatch_date"))
+    first = t.dispatch_notes.groupBy("order_id").agg(
+        F.min("creation_date").alias("first_dispatch_date")
+    )
     return orders.join(first, "order_id", "left")
 
 
@@ -214,7 +221,9 @@ def costed_transports(t: Tables) -> DataFrame:
     """
     transports = t.transports
     if "order_id" not in transports.columns:
-        transports = transports.join(t.dispatch_notes.select("dispatch_id", "order_id"), "dispatch_id")
+        transports = transports.join(
+            t.dispatch_notes.select("dispatch_id", "order_id"), "dispatch_id"
+        )
     if "cost_per_hour" not in transports.columns:
         rates = t.carriers.select("carrier_id", "cost_per_hour")
         transports = transports.join(rates, "carrier_id", "left")

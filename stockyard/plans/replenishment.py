@@ -43,7 +43,7 @@ def suggested_minimums(
     lead_weeks: float = 2.0,
     safety_factor: float = 1.65,
 ) -> DataFrame:
-    """A minimum stock for each warehouse and product picked in the last ``weeks``, beside the set one.
+    """Suggest a minimum stock for each warehouse and product picked in the last ``weeks``.
 
     It covers the mean picking of ``lead_weeks``, the time a top-up takes, plus ``safety_factor``
     standard deviations of it; 1.65 is enough nineteen times in twenty. Weeks are counted back from
@@ -189,7 +189,7 @@ def pending_order_allocation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def single_warehouse_fillable_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """For each pending order with lines, the warehouses that could ship it all from their own stock.
+    """For each pending order with lines, the warehouses that could ship all of it on their own.
 
     Orders are judged one by one and reserve nothing.
     """
@@ -206,5 +206,8 @@ def single_warehouse_fillable_orders(spark: SparkSession, source: Source) -> Dat
         .agg(F.count("*").alias("warehouses"), F.min("warehouse_id").alias("first_warehouse_id"))
     )
     return sizes.join(offers, ["order_id", "line_count"], "left").select(
-        "order_id", "line_count", or_zero("warehouses").alias("warehouse_count"), "first_warehouse_id"
+        "order_id",
+        "line_count",
+        or_zero("warehouses").alias("warehouse_count"),
+        "first_warehouse_id",
     )

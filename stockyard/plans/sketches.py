@@ -13,7 +13,9 @@ from stockyard.plans import relations
 from stockyard.sources.tables import Source, open_tables
 
 
-def approx_distinct_customers(spark: SparkSession, source: Source, *, precision: int = 13) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, source: Source, *, precision: int = 13
+) -> DataFrame:
     """Estimate how many different customers bought each product, per year and over 'all' years.
 
     Uses HyperLogLog sketches of 2 ** ``precision`` registers; 13 gives a standard error of about
@@ -22,7 +24,9 @@ def approx_distinct_customers(spark: SparkSession, source: Source, *, precision:
     yearly = (
         relations.ordered_lines(open_tables(spark, source))
         .groupBy("product_ref", F.year("registration_date").alias("year"))
-        .agg(F.count("*").alias("lines"), F.hll_sketch_agg("customer_id", precision).alias("sketch"))
+        .agg(
+            F.count("*").alias("lines"), F.hll_sketch_agg("customer_id", precision).alias("sketch")
+        )
     )
     periods = F.array(F.lpad(F.col("year").cast("string"), 4, "0"), F.lit("all"))
     return yearly.withColumn("period", F.explode(periods)).groupBy("product_ref", "period").agg(

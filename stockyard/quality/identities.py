@@ -48,9 +48,12 @@ def customer_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
     row with its number, so a number shared by millions makes as many links as rows.
     """
     sound = sound_rows(open_tables(spark, source).incoming_rows, "customers")
-    customers = materialize(delivered_once(sound.select("row_id", "customer_id", "tax_id", "mobile")))
+    customers = materialize(
+        delivered_once(sound.select("row_id", "customer_id", "tax_id", "mobile"))
+    )
     numbers = customers.select(
-        "row_id", F.posexplode(F.array(match_key("tax_id"), match_key("mobile"))).alias("kind", "number")
+        "row_id",
+        F.posexplode(F.array(match_key("tax_id"), match_key("mobile"))).alias("kind", "number"),
     ).where("number != ''")
     first_rows = numbers.groupBy("kind", "number").agg(F.min("row_id").alias("first_row_id"))
     links = attach(numbers, first_rows, ["kind", "number"]).select("row_id", "first_row_id")

@@ -45,7 +45,7 @@ def misfit_sql(column: str) -> str:
 
 
 def default_sql(field: Field) -> str:
-    """A column's default. The day of an insert is the day it was received, not the day of the job."""
+    """A column's default. The day of an insert is the day on which it was received."""
     return "date(received_at)" if field.default == INSERT_DAY else field.default
 
 
@@ -66,7 +66,7 @@ def typed_rows(raw: DataFrame, *table_names: str) -> DataFrame:
 
 
 def well_formed_rows(raw: DataFrame, *table_names: str) -> DataFrame:
-    """The well-formed ones of :func:`typed_rows`, whatever their faults, which are not worked out."""
+    """The well-formed ones of :func:`typed_rows`, without working out their faults."""
     return _typed(raw, table_names).where("well_formed")
 
 
@@ -75,7 +75,7 @@ def malformed_rows(raw: DataFrame) -> DataFrame:
 
 
 def sound_rows(raw: DataFrame, table_name: str) -> DataFrame:
-    """One table's sound rows, redeliveries included: when each arrived, and its declared columns."""
+    """One table's sound rows, redeliveries included: their arrival and declared columns."""
     sound = typed_rows(raw, table_name).where("fault IS NULL")
     return sound.select(*ARRIVAL, *TABLES[table_name].columns)
 
@@ -102,12 +102,14 @@ def _typed(raw: DataFrame, table_names: Sequence[str]) -> DataFrame:
 
 
 def _computed_once(expression: str, name: str) -> str:
-    """A column behind a one-element generator, so the optimiser cannot copy it into every filter."""
+    """A column behind a one-element generator, so the optimiser cannot copy it into filters."""
     return f"explode(array({expression})) AS {name}"
 
 
 def _well_formed_sql(tables: Sequence[Table]) -> str:
-    cases = " ".join(f"WHEN '{t.name}' THEN array({', '.join(map(repr, t.columns))})" for t in tables)
+    cases = " ".join(
+        f"WHEN '{t.name}' THEN array({', '.join(map(repr, t.columns))})" for t in tables
+    )
     # The intersection drops unknown, null and repeated names alike.
     recognised = f"array_size(array_intersect(column_names, CASE table_name {cases} END))"
     names, values = "array_size(column_names)", "array_size(column_values)"
@@ -141,7 +143,11 @@ def _fault_sql(tables: Sequence[Table]) -> str:
             "not_null": [f"{name} IS NULL" for name in table.required],
             "rule": [f"NOT ({field.rule})" for field in table.fields if field.rule],
         }
-        found = [f"if({' OR '.join(any_of)}, '{fault}', NULL)" for fault, any_of in tests.items() if any_of]
+        found = [
+            f"if({' OR '.join(any_of)}, '{fault}', NULL)"
+            for fault, any_of in tests.items()
+            if any_of
+        ]
         return f"array({', '.join(found)})"
 
     cases = " ".join(f"WHEN '{table.name}' THEN {faults(table)}" for table in tables)

@@ -100,7 +100,8 @@ class MonthlyDataset:
     def write(self, edition: str, rows: DataFrame, months: Iterable[str] = ()) -> None:
         """Replace the months that occur in ``rows``, and those in ``months`` even if left empty."""
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self._month).write.partitionBy(self._month).parquet(f"{edition}/months")
+        balanced = rows.hint("rebalance", self._month)
+        balanced.write.partitionBy(self._month).parquet(f"{edition}/months")
         for month in set(months):
             files.touch(self._spark, f"{edition}/months/{self._month}={month}/_REPLACED")
 
@@ -139,7 +140,8 @@ class WorkingCopy:
         """Append typed rows of any mix of tables, each to its ``table_name``, in a single pass."""
         declared = {name for table in TABLES.values() for name in table.columns}
         typed = rows.select("table_name", *[name for name in rows.columns if name in declared])
-        typed.hint("rebalance", "table_name").write.partitionBy("table_name").parquet(f"{edition}/rows")
+        balanced = typed.hint("rebalance", "table_name")
+        balanced.write.partitionBy("table_name").parquet(f"{edition}/rows")
 
     def tables(self) -> Tables:
         """The tables as they are now; editions published later do not show in them."""

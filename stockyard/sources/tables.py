@@ -95,5 +95,7 @@ def _known_keys(children: DataFrame, name: str) -> DataFrame:
     """The rows of table ``name`` that ``children`` point at, null in all but their key."""
     table = TABLES[name]
     keys = children.select(*table.key).dropna().distinct()
-    unknown = {f.name: F.lit(None).cast(f.type.sql) for f in table.fields if f.name not in table.key}
+    unknown = {
+        f.name: F.lit(None).cast(f.type.sql) for f in table.fields if f.name not in table.key
+    }
     return keys.withColumns(unknown).select(*table.columns)

@@ -45,7 +45,8 @@ def stream_ingest_rows(
     writer = routed.writeStream.format("parquet").partitionBy("area", "bin")
     run(spark, writer.option("path", f"{output}/rows"), output, pace)
 
-    return _ingested(spark, output).groupBy(F.to_date("received_at").alias("received_date"), "table_name").agg(
+    written = _ingested(spark, output).withColumn("received_date", F.to_date("received_at"))
+    return written.groupBy("received_date", "table_name").agg(
         F.count_if(F.col("area") == "staging").alias("staged_rows"),
         F.count_if(F.col("area") == "quarantine").alias("quarantined_rows"),
     )
@@ -59,13 +60,19 @@ def _ingested(spark: SparkSession, output: str, *more_columns: str) -> DataFrame
 def staged_rows(spark: SparkSession, output: str, table_name: str) -> DataFrame:
     """The rows that :func:`stream_ingest_rows` has staged for a table, with its declared types."""
     table = TABLES[table_name]
-    rows = _ingested(spark, output, table.ddl).where((F.col("area") == "staging") & (F.col("bin") == table.name))
+    rows = _ingested(spark, output, table.ddl).where(
+        (F.col("area") == "staging") & (F.col("bin") == table.name)
+    )
     return rows.select(*ARRIVAL, *table.columns)
 
 
 def quarantined_rows(spark: SparkSession, output: str) -> DataFrame:
     """The raw rows that :func:`stream_ingest_rows` has refused, each with its ``reason``."""
-    return _ingested(spark, output).where("area = 'quarantine'").selectExpr(*RAW_COLUMNS, "bin AS reason")
+    return (
+        _ingested(spark, output)
+        .where("area = 'quarantine'")
+        .selectExpr(*RAW_COLUMNS, "bin AS reason")
+    )
 
 
 def stream_low_stock(
@@ -81,7 +88,9 @@ def stream_low_stock(
 
     def publish(arrived: DataFrame, edition: str) -> None:
         known = editions.read("counts", arrived.schema).unionByName(arrived)
-        counts = write_and_read(latest_per_key(known, TABLES["stock"].key, ARRIVAL), f"{edition}/counts")
+        counts = write_and_read(
+            latest_per_key(known, TABLES["stock"].key, ARRIVAL), f"{edition}/counts"
+        )
         _low_stock(open_tables(spark, source), counts).write.parquet(f"{edition}/low_stock")
 
     counts = sound_rows(stream_table(spark, source, "incoming_rows", pace), "stock")

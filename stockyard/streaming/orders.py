@@ -17,7 +17,13 @@ from stockyard.streaming.runtime import Pace, keep_current, run, stream_table
 
 _BACKLOG = "warehouse_id bigint, window_start date, order_count bigint, pending_count bigint"
 _OVERDUE = "order_id bigint, salesperson_id bigint, due_date date, first_dispatch_date date"
-_BEST_SELLERS = "sales_rank int, product_ref bigint, product_name string, units bigint, line_count bigint"
+_BEST_SELLERS = (
+    "sales_rank int, product_ref bigint, product_name string, units bigint, line_count bigint"
+)
+
+
+def _dated_notes(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    return stream_table(spark, source, "dispatch_notes", pace).where("creation_date IS NOT NULL")
 
 
 def _updated(editions: Editions, name: str, changed: DataFrame, key: list[str]) -> DataFrame:
@@ -52,8 +58,13 @@ def stream_pending_backlog(
     window = F.window(registered, f"{7 * weeks} days", "7 days", startTime="4 days")
     counts = (
         orders.groupBy("warehouse_id", window)
-        .agg(F.count("*").alias("order_count"), F.count_if(relations.is_pending()).alias("pending_count"))
-        .selectExpr("warehouse_id", "date(window.start) AS window_start", "order_count", "pending_count")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(relations.is_pending()).alias("pending_count"),
+        )
+        .selectExpr(
+            "warehouse_id", "date(window.start) AS window_start", "order_count", "pending_count"
+        )
     )
 
     def publish(changed: DataFrame, edition: str) -> None:
@@ -81,9 +92,14 @@ def stream_delayed_dispatches(
     state; that number must stay the same for the life of a checkpoint.
     """
     output = output or scratch_path(spark, "output")
-    orders = stream_table(spark, source, "sales_orders", pace).select("order_id", "registration_date")
-    notes = stream_table(spark, source, "dispatch_notes", pace).where("creation_date IS NOT NULL").select(
-        "dispatch_id", "order_id", "creation_date", (hour_of("creation_time") < morning_ends).alias("in_morning")
+    orders = stream_table(spark, source, "sales_orders", pace).select(
+        "order_id", "registration_date"
+    )
+    notes = _dated_notes(spark, source, pace).select(
+        "dispatch_id",
+        "order_id",
+        "creation_date",
+        (hour_of("creation_time") < morning_ends).alias("in_morning"),
     )
     alerts = (
         salted_join(notes, orders, "order_id", spread_by="dispatch_id", salts=salts)
@@ -91,12 +107,18 @@ def stream_delayed_dispatches(
         .where(F.col("delay_days") > delay_days)
         .select("dispatch_id", "order_id", "delay_days", "in_morning")
     )
-    run(spark, alerts.writeStream.format("parquet").option("path", f"{output}/alerts"), output, pace)
+    writer = alerts.writeStream.format("parquet").option("path", f"{output}/alerts")
+    run(spark, writer, output, pace)
     return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
 
 
 def stream_overdue_orders(
-    spark: SparkSession, source: str, *, output: str | None = None, days: int = 10, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    days: int = 10,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the list of orders, other than cancelled ones, that were not dispatched within ``days``.
 
@@ -106,14 +128,20 @@ def stream_overdue_orders(
     """
     editions = Editions(spark, output)
     orders = stream_table(spark, source, "sales_orders", pace).select(
-        "order_id", "salesperson_id", "registration_date", relations.is_not_cancelled().alias("wanted")
+        "order_id",
+        "salesperson_id",
+        "registration_date",
+        relations.is_not_cancelled().alias("wanted"),
     )
-    notes = stream_table(spark, source, "dispatch_notes", pace).where("creation_date IS NOT NULL")
+    notes = _dated_notes(spark, source, pace).select("order_id", "creation_date")
     progress = (
-        orders.unionByName(notes.select("order_id", "creation_date"), allowMissingColumns=True)
+        orders.unionByName(notes, allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
-            *[F.max(name).alias(name) for name in ("salesperson_id", "registration_date", "wanted")],
+            *[
+                F.max(name).alias(name)
+                for name in ("salesperson_id", "registration_date", "wanted")
+            ],
             F.min("creation_date").alias("first_dispatch_date"),
         )
         .withColumn("due_date", F.date_add("registration_date", days))
@@ -121,7 +149,9 @@ def stream_overdue_orders(
 
     def publish(changed: DataFrame, edition: str) -> None:
         dates = changed.select("registration_date")
-        latest = editions.read("clock", dates.schema).unionByName(dates).agg(F.max("registration_date"))
+        latest = (
+            editions.read("clock", dates.schema).unionByName(dates).agg(F.max("registration_date"))
+        )
         clock = write_and_read(latest.toDF("registration_date"), f"{edition}/clock")
         waiting = _updated(editions, "waiting", changed, ["order_id"]).where(
             "wanted AND (first_dispatch_date IS NULL OR first_dispatch_date > due_date)"
@@ -137,9 +167,14 @@ def stream_overdue_orders(
 
 
 def stream_best_sellers(
-    spark: SparkSession, source: str, *, output: str | None = None, top: int = 10, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    top: int = 10,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the ``top`` products by units ordered, as the table ``best_sellers`` of the latest edition.
+    """Keep the ``top`` products by units ordered, as the latest edition's ``best_sellers``.
 
     Quantities are positive, so totals only grow, and the new leaders are always among the old ones
     and the products that just sold. A batch therefore never has to rank all products.
@@ -155,7 +190,9 @@ def stream_best_sellers(
     def publish(changed: DataFrame, edition: str) -> None:
         contenders = _updated(editions, "best_sellers", changed, ["product_ref"])
         leaders = contenders.orderBy(*best_first).limit(top)
-        products = open_tables(spark, source).products.selectExpr("product_ref", "name AS product_name")
+        products = open_tables(spark, source).products.selectExpr(
+            "product_ref", "name AS product_name"
+        )
         names = products.join(leaders, "product_ref", "left_semi")
         # The window sees only the leaders.
         ranked = leaders.join(names, "product_ref", "left").select(

@@ -40,7 +40,9 @@ class Pace:
     bytes_per_batch: int = 64 * 2**30
 
 
-def stream_table(spark: SparkSession, folder: str | os.PathLike, name: str, pace: Pace) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str | os.PathLike, name: str, pace: Pace
+) -> DataFrame:
     """A table of an export as a stream with its declared schema."""
     # A stream source must be a folder or a pattern. The braces make one that also fits a lone file.
     pattern = f"{os.fspath(folder).rstrip('/')}/{{{name}.parquet}}"
@@ -51,7 +53,9 @@ def stream_table(spark: SparkSession, folder: str | os.PathLike, name: str, pace
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Start or resume a query with its checkpoint under ``output``, and wait for it to end."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = _start(spark, writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger))
+    query = _start(
+        spark, writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    )
     try:
         query.awaitTermination()
     finally:
@@ -88,4 +92,5 @@ def keep_current(
             publish(changed, edition)
         editions.retire(keep=_EDITIONS_KEPT)
 
-    run(editions.spark, updates.writeStream.outputMode("update").foreachBatch(apply), editions.root, pace)
+    writer = updates.writeStream.outputMode("update").foreachBatch(apply)
+    run(editions.spark, writer, editions.root, pace)

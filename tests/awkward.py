@@ -87,14 +87,17 @@ def _stock(rng: random.Random) -> dict[str, list[tuple]]:
     names = {3: "Produto espetacular.", 4: "PRODUTO ESPETACULAR. ", 5: "Cabo", 6: "cabo "}
     return {
         "products": [
-            product(key, names.get(key), pick([None, 5, 150]), pick([None, 10, 250, 250]), history())
+            product(
+                key, names.get(key), pick([None, 5, 150]), pick([None, 10, 250, 250]), history()
+            )
             for key in range(-2, 15)
         ],
         "stock_definitions": [
             (*pair, pick([0, 5, 10])) for pair in _pairs(rng, range(1, 9), range(-2, 17), 0.5)
         ],
         "stock": [
-            (*pair, pick([0, 0, 5, 10, 15])) for pair in _pairs(rng, range(3, 27), range(-2, 17), 0.2)
+            (*pair, pick([0, 0, 5, 10, 15]))
+            for pair in _pairs(rng, range(3, 27), range(-2, 17), 0.2)
         ],
     }
 
@@ -105,7 +108,9 @@ def _sales(rng: random.Random) -> dict[str, list[tuple]]:
         order(key, rng.randint(1, 42), pick(ORDER_DAYS), pick(STATUSES), rng.randint(1, 25))
         for key in range(1, 201)
     ]
-    lines = [(*pair, pick([1, 2, 4, 5, 9])) for pair in _pairs(rng, range(1, 204), range(0, 17), 0.15)]
+    lines = [
+        (*pair, pick([1, 2, 4, 5, 9])) for pair in _pairs(rng, range(1, 204), range(0, 17), 0.15)
+    ]
     for key, (original, *header) in enumerate(rng.choices(orders[:6], k=12), start=300):
         orders.append((key, *header))
         lines += [(key, *line[1:]) for line in lines if line[0] == original and rng.random() < 0.9]
@@ -153,7 +158,9 @@ def raw_inserts(rng: random.Random, batches: int) -> list[tuple]:
 
 
 def _statement(rng: random.Random, table: Table) -> tuple:
-    fields = [f for f in table.fields if rng.random() > (0.01 if f.name in table.required else 0.25)]
+    fields = [
+        f for f in table.fields if rng.random() > (0.01 if f.name in table.required else 0.25)
+    ]
     rng.shuffle(fields)
     names, values = [field.name for field in fields], [_literal(rng, table, f) for f in fields]
     if rng.random() > 0.05:

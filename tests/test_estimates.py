@@ -14,7 +14,9 @@ from stockyard.plans import sketches
 from tests.support import assert_same_table, duck, order, rows, run_together
 
 ESTIMATES = {
-    name: job for name, job in JOBS.items() if ".models." in job.__module__ or name.startswith("approx_")
+    name: job
+    for name, job in JOBS.items()
+    if ".models." in job.__module__ or name.startswith("approx_")
 }
 LINES = "sales_order_lines JOIN sales_orders USING (order_id)"
 CUTOFF = date(2019, 1, 1)
@@ -93,7 +95,8 @@ def test_demand_forecast_beats_repeating_last_year(spark, sample):
         WHERE product_ref = r.product_ref AND date_trunc('month', registration_date) = {{}}), 0)"""
     result = connection.sql(f"""
         SELECT *, {units_in.format("month_start")} AS sold,
-               {units_in.format("month_start - INTERVAL 1 YEAR")} AS sold_before FROM result r""").df()
+               {units_in.format("month_start - INTERVAL 1 YEAR")} AS sold_before
+        FROM result r""").df()
     known = f"SELECT DISTINCT product_ref FROM {LINES} WHERE registration_date < '2020-01-01'"
     assert len(result) == 3 * len(connection.sql(known).fetchall())
     assert (result.actual_units == result.sold).all()
@@ -125,7 +128,8 @@ def test_delay_forecast_beats_the_median(spark, sample):
             GROUP BY order_id, registration_date
             HAVING greatest(min(creation_date), registration_date) < '{CUTOFF}')
         SELECT avg(abs(actual_days - predicted_days)),
-               avg(abs(actual_days - (SELECT median(days) FROM training))) FROM result""").fetchall()[0]
+               avg(abs(actual_days - (SELECT median(days) FROM training)))
+        FROM result""").fetchall()[0]
     assert error <= 0.85 * plain_error
 
 
@@ -147,17 +151,27 @@ def test_later_facts_do_not_change_predictions(spark, small_sample):
     later_orders = t.sales_orders.where(later)
     notes = t.dispatch_notes.join(later_orders, "order_id", "left_anti")
     lines = t.sales_order_lines.join(later_orders, "order_id", "left_anti")
-    statuses = t.sales_orders.withColumn("status", F.when(later, "Cancelada").otherwise(F.col("status")))
-    hours = t.transports.withColumn("hours_used", F.expr(f"if(transport_datetime < '{CUTOFF}', hours_used, 1)"))
+    statuses = t.sales_orders.withColumn(
+        "status", F.when(later, "Cancelada").otherwise(F.col("status"))
+    )
+    hours = t.transports.withColumn(
+        "hours_used", F.expr(f"if(transport_datetime < '{CUTOFF}', hours_used, 1)")
+    )
     cases = [
         (outcomes.cancellation_risk, t.replacing(sales_orders=statuses), "cancelled"),
         (outcomes.dispatch_delay_forecast, t.replacing(dispatch_notes=notes), "actual_days"),
         (outcomes.transport_hours_estimate, t.replacing(transports=hours), "hours_used"),
         (demand.demand_forecast, t.replacing(sales_order_lines=lines), "actual_units"),
-        (recommendations.product_recommendations, t.replacing(sales_order_lines=lines), "ordered_later"),
+        (
+            recommendations.product_recommendations,
+            t.replacing(sales_order_lines=lines),
+            "ordered_later",
+        ),
     ]
     for job, altered, outcome in cases:
-        both = [job(spark, tables, cutoff=CUTOFF).drop(outcome).toArrow() for tables in (t, altered)]
+        both = [
+            job(spark, tables, cutoff=CUTOFF).drop(outcome).toArrow() for tables in (t, altered)
+        ]
         assert both[0].num_rows
         assert_same_table(*both)
 
@@ -174,7 +188,9 @@ def test_segments_are_compact(spark, sample):
     points = np.log1p(customers[["recency_days", "order_count", "units"]])
     points = (points - points.mean()) / points.std(ddof=0)
     means = points.groupby(customers.segment).mean()
-    distances = pd.DataFrame({key: ((points - mean) ** 2).sum(axis=1) for key, mean in means.iterrows()})
+    distances = pd.DataFrame(
+        {key: ((points - mean) ** 2).sum(axis=1) for key, mean in means.iterrows()}
+    )
     own = distances.to_numpy()[np.arange(len(customers)), customers.segment]
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert (distances.idxmin(axis=1) == customers.segment).mean() >= 0.95
@@ -194,7 +210,8 @@ def test_recommendations_beat_the_most_popular_products(spark, sample):
         FROM (FROM (FROM (SELECT DISTINCT customer_id FROM owned),
                          (SELECT product_ref, count(*) AS n FROM owned GROUP BY ALL))
               ANTI JOIN owned USING (customer_id, product_ref)
-              QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, product_ref) <= 5)
+              QUALIFY 5 >= row_number() OVER (
+                  PARTITION BY customer_id ORDER BY n DESC, product_ref))
         NATURAL JOIN later""")
     suggestions = 5 * count("SELECT DISTINCT customer_id FROM owned")
     assert count("FROM result") == suggestions
@@ -212,7 +229,15 @@ def test_popular_products_fill_in_until_candidates_run_out(spark, export):
         sales_order_lines=[(n, pair[1], 1) for n, pair in enumerate(pairs)],
     )
     result = rows(recommendations.product_recommendations(spark, source))
-    assert [(row[0], row[2]) for row in result] == [(2, 9), (2, 10), (3, 2), (3, 4), (3, 5), (3, 6), (3, 7)]
+    assert [(row[0], row[2]) for row in result] == [
+        (2, 9),
+        (2, 10),
+        (3, 2),
+        (3, 4),
+        (3, 5),
+        (3, 6),
+        (3, 7),
+    ]
 
 
 def test_planted_quantity_mistakes_are_flagged(spark, sample):

@@ -58,7 +58,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_stock_counts_replace_balances_and_unusable_ones_are_set_aside(spark, export, output):
     def count(row_id, minute, zone_id, quantity):
-        return insert(row_id, "stock", 1, minute, physical_zone_id=zone_id, product_ref=1, quantity=quantity)
+        return insert(
+            row_id, "stock", 1, minute, physical_zone_id=zone_id, product_ref=1, quantity=quantity
+        )
 
     unknown_zone = count(5, 0, 9, 1)
     source = export(
@@ -101,7 +103,13 @@ def test_publishing_a_month_replaces_only_that_month(spark, export, output):
 
 def test_refresh_rewrites_only_the_months_that_gain_lines(spark, export, output):
     def line(row_id, order_id, product_ref, quantity):
-        return insert(row_id, "sales_order_lines", order_id=order_id, product_ref=product_ref, quantity=quantity)
+        return insert(
+            row_id,
+            "sales_order_lines",
+            order_id=order_id,
+            product_ref=product_ref,
+            quantity=quantity,
+        )
 
     source = export(
         sales_orders=[order(1, day="2019-01-31"), order(2, day="2019-02-01")],

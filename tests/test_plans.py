@@ -62,7 +62,9 @@ def test_a_hot_key_is_split_when_a_summary_is_attached(spark, settings):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    facts = spark.range(0, 90_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "hash(id) AS v")
+    facts = spark.range(0, 90_000, 1, 4).selectExpr(
+        "if(id % 3 = 0, 0, id % 999) AS key", "hash(id) AS v"
+    )
     joined = attach(facts, facts.groupBy("key").count(), "key").agg(F.max("count"), F.max("v"))
     assert joined.collect()[0][0] == 30_000
     assert "skew=true" in plan_of(joined)

@@ -155,7 +155,9 @@ def test_customers_link_through_others_but_not_through_blanks(spark, export):
     numbers = [("t1", "m1"), ("T1 ", "m2"), (" ", "m2"), ("", "t1"), (None, None)]
     source = export(
         incoming_rows=[
-            insert(key, "customers", customer_id=1, name="N", id_geo_zone=1, tax_id=tax, mobile=mobile)
+            insert(
+                key, "customers", customer_id=1, name="N", id_geo_zone=1, tax_id=tax, mobile=mobile
+            )
             for key, (tax, mobile) in enumerate(numbers)
         ]
     )

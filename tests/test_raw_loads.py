@@ -97,7 +97,9 @@ def test_a_rejected_batch_frees_its_keys_along_a_whole_chain(spark, export, outp
 
 
 @pytest.mark.parametrize("load", [append_batches, load_with_quarantine])
-def test_a_later_run_builds_on_the_copy_and_repeats_nothing(spark, export, output, monkeypatch, load):
+def test_a_later_run_builds_on_the_copy_and_repeats_nothing(
+    spark, export, output, monkeypatch, load
+):
     source = export(incoming_rows=[insert(1, "products", product_ref=1, name="First")])
     append = WorkingCopy.append
 
@@ -112,7 +114,10 @@ def test_a_later_run_builds_on_the_copy_and_repeats_nothing(spark, export, outpu
 
     load(spark, source, output=output)
     price = {"history_id": 1, "product_ref": 1, "sell_price": 5, "start_date": "2020-01-01"}
-    later = [insert(2, "products", product_ref=1, name="Again"), insert(3, "price_history", **price)]
+    later = [
+        insert(2, "products", product_ref=1, name="Again"),
+        insert(3, "price_history", **price),
+    ]
     add_file(source, "incoming_rows", later)
     assert load(spark, source, output=output).count() == 3
     copy = working_copy(spark, source, output)

@@ -65,7 +65,9 @@ def test_only_exactly_full_zones_are_listed_by_name_descending(spark, export):
     source = export(
         physical_zones=[zone(key, 1, name, 100) for key, name in enumerate("aBcDe")]
         + [zone(5, 1, "f", "100.50")],
-        stock=[(0, 1, 100), (1, 1, 100), (2, 1, 60), (2, 2, 40), (3, 1, 99), (4, 1, 101), (5, 1, 100)],
+        stock=[
+            (0, 1, 100), (1, 1, 100), (2, 1, 60), (2, 2, 40), (3, 1, 99), (4, 1, 101), (5, 1, 100)
+        ],
     )
     assert in_order(inventory.zones_at_capacity(spark, source)) == [("c", 1), ("B", 1), ("a", 1)]
 
@@ -96,7 +98,9 @@ def test_big_order_is_a_single_order_and_the_named_product_excludes_for_ever(spa
         employees=[employee(key, region=2) for key in range(1, 5)],
         products=[product(1, price=600), product(2, price=1000), product(3, price="1000.01")]
         + [product(4, "produto espetacular. ")],
-        sales_orders=[order(key, seller, "2015-12-31") for key, seller in enumerate([1, 1, 2, 3, 4])]
+        sales_orders=[
+            order(key, seller, "2015-12-31") for key, seller in enumerate([1, 1, 2, 3, 4])
+        ]
         + [order(5, 4, "2019-01-01", "Cancelada"), order(6, 1, "2016-01-01")],
         sales_order_lines=[(key, ref, 1) for key, ref in enumerate([1, 1, 2, 3, 3, 4, 3])],
     )
@@ -106,10 +110,14 @@ def test_big_order_is_a_single_order_and_the_named_product_excludes_for_ever(spa
 def test_overstock_counts_sales_once_and_merges_namesakes(spark, export):
     source = export(
         physical_zones=[zone(1, 1), zone(2, 1), zone(3, 2)],
-        products=[product(1, "Under"), product(2, "cabo"), product(3, "Cabo "), product(4, "anilha")],
+        products=[
+            product(1, "Under"), product(2, "cabo"), product(3, "Cabo "), product(4, "anilha")
+        ],
         stock_definitions=[(1, 1, 10), (1, 2, 10), (2, 2, 1), (1, 3, 0), (1, 4, 0)],
         stock=[(1, 1, 7), (2, 1, 7), (1, 2, 7), (2, 2, 8), (3, 2, 9), (1, 3, 0), (1, 4, 1)],
-        sales_orders=[order(1, day="2019-12-31"), order(2, day="2019-02-01"), order(3, day="2020-01-01")],
+        sales_orders=[
+            order(1, day="2019-12-31"), order(2, day="2019-02-01"), order(3, day="2020-01-01")
+        ],
         sales_order_lines=[(1, 1, 1), (1, 2, 2), (1, 3, 4), (1, 4, 1), (2, 2, 8), (3, 2, 16)],
     )
     result = in_order(inventory.overstock_monthly_sales(spark, source))
@@ -121,7 +129,9 @@ def test_salary_band_tests_the_person_supervised(spark, export):
     source = export(
         employees=[employee(1, salary=9000), employee(2, salary=2000)]
         + [employee(3, boss=1, salary=2000), employee(4, boss=2, salary=800)],
-        sales_orders=[order(10 * key + n, key) for key, count in orders.items() for n in range(count)],
+        sales_orders=[
+            order(10 * key + n, key) for key, count in orders.items() for n in range(count)
+        ],
     )
     assert rows(staff.staff_outselling_supervisors(spark, source)) == [("E3",)]
     assert len(rows(staff.staff_outselling_supervisors(spark, source, salary=(1, 2)))) == 2
@@ -160,7 +170,9 @@ def test_profit_lines_are_not_summed_or_merged(spark, export):
         employees=[employee(1, "Rui"), employee(2, "ana"), employee(3, category="Motorista")],
         products=[product(1, cost=100, price=200), product(2, cost=None, price=9000)],
         sales_orders=[order(key, seller) for key, seller in enumerate([1, 1, 1, 1, 1, 2, 3])],
-        sales_order_lines=[(0, 1, 5), (0, 2, 1), (1, 1, 6), (2, 1, 6), (3, 1, 7), (5, 1, 6), (6, 1, 9)],
+        sales_order_lines=[
+            (0, 1, 5), (0, 2, 1), (1, 1, 6), (2, 1, 6), (3, 1, 7), (5, 1, 6), (6, 1, 9)
+        ],
     )
     assert in_order(staff.largest_warehouse_profit_lines(spark, source)) == [
         ("ana", "W", "P1", Decimal(600), 1),

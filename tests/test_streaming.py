@@ -71,10 +71,14 @@ def test_an_order_falls_due_with_the_clock_and_a_late_note_clears_it(spark, expo
 
 
 def test_a_product_leaves_the_low_stock_list_only_on_a_newer_count(spark, export, output):
-    source = export(physical_zones=[zone(1), zone(2)], stock=[(2, 1, 3)], stock_definitions=[(1, 1, 10)])
+    source = export(
+        physical_zones=[zone(1), zone(2)], stock=[(2, 1, 3)], stock_definitions=[(1, 1, 10)]
+    )
 
     def on_hand_after(row_id, minute, quantity):
-        count = insert(row_id, "stock", 1, minute, physical_zone_id=1, product_ref=1, quantity=quantity)
+        count = insert(
+            row_id, "stock", 1, minute, physical_zone_id=1, product_ref=1, quantity=quantity
+        )
         add_file(source, "incoming_rows", [count])
         return rows(inserts.stream_low_stock(spark, source, output=output).select("on_hand"))
 
