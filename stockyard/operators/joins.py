@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from stockyard.sources.scratch import is_small, materialize
 
+# The largest Bloom filter has four million words, about 100 MB as a broadcast table.
+MAX_FILTER_KEYS = 32_000_000
+_KEYS_PER_WORD = 8
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,13 +29,39 @@ def attach(
     return rows.join(measured, [on] if isinstance(on, str) else list(on), how)
 
 
+def join_few(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that keeps a small part of ``many``, and avoids shuffling the rest.
+
+    If ``few`` turns out small enough, Spark broadcasts it. If not, a Bloom filter of its keys
+    discards most other rows during the scan. Only beyond ``MAX_FILTER_KEYS`` is all of it shuffled.
+    """
+    if not is_small(many):
+        few = materialize(few)
+        if not is_small(few) and (keys := few.count()) <= MAX_FILTER_KEYS:
+            many = _probably_among(many, few, on, words=keys // _KEYS_PER_WORD + 1)
+    return many.join(few, list(on))
+
+
+def _probably_among(many: DataFrame, few: DataFrame, on: Sequence[str], words: int) -> DataFrame:
+    """All rows whose key is in ``few``, and about 4% of the others. A key sets 3 bits of a word."""
+    types = dict(many.dtypes)
+    digest = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in on])
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+    place = {"_word": F.pmod(F.shiftright("_hash", 18), F.lit(words)), "_bits": F.expr(bits)}
+
+    placed_keys = few.withColumn("_hash", digest).withColumns(place)
+    filled = placed_keys.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    probed = many.withColumn("_hash", digest).withColumns(place).join(F.broadcast(filled), "_word")
+    return probed.where("_set & _bits = _bits").select(*many.columns)
+
+
 def mark_present(few: DataFrame, many: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add the flag ``name``: whether a row's key occurs in a table that may be far larger.
 
-    An outer or anti join from ``few`` would always shuffle ``many``. Here ``many`` is first cut
-    down to the keys asked for, which is a plain scan whenever those are few enough to broadcast.
+    An outer or anti join from ``few`` would always shuffle ``many``, so that is first cut down to
+    the keys asked for.
     """
-    found = attach(many.select(*on), few.select(*on).distinct(), on, "left_semi").distinct()
+    found = join_few(many.select(*on), few.select(*on).distinct(), on).distinct()
     return attach(few, found.withColumn(name, F.lit(True)), on, "left").fillna(False, [name])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.dates import in_year
 from stockyard.functions.numbers import Number, money, money_total, or_zero, ratio
 from stockyard.functions.text import match_key, matches
-from stockyard.operators.joins import attach
+from stockyard.operators.joins import join_few
 from stockyard.operators.relational import groups_containing, overall, rows_at_peak
 from stockyard.plans import relations
 from stockyard.sources.scratch import materialize_if_large
@@ -97,7 +97,7 @@ def most_stocked_zones(
     named = t.warehouses.where(matches("name", warehouse))
     its_zones = t.physical_zones.join(named, "warehouse_id", "left_semi")
     zones = materialize_if_large(
-        attach(t.stock, its_zones.select("physical_zone_id", "designation"), "physical_zone_id")
+        join_few(t.stock, its_zones.select("physical_zone_id", "designation"), ["physical_zone_id"])
         .groupBy("physical_zone_id", "designation")
         .agg(F.sum("quantity").alias("units"))
         .where("units > 0")
@@ -226,7 +226,7 @@ def days_of_cover(spark: SparkSession, source: Source, *, days: int = 90) -> Dat
     latest = overall(t.dispatch_notes, F.max("creation_date"))
     recent_notes = t.dispatch_notes.where(F.col("creation_date") > F.date_sub(latest, days))
     picked = (
-        t.dispatch_note_lines.join(recent_notes, "dispatch_id", "left_semi")
+        join_few(t.dispatch_note_lines, recent_notes.select("dispatch_id"), ["dispatch_id"])
         .join(t.physical_zones, "physical_zone_id")
         .groupBy("warehouse_id", "product_ref")
         .agg(F.sum("quantity").alias("picked_units"))

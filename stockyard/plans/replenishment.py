@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.geo import distance_km
 from stockyard.functions.numbers import money, or_zero
-from stockyard.operators.joins import attach
+from stockyard.operators.joins import attach, join_few
 from stockyard.operators.relational import overall
 from stockyard.operators.running import totals_ahead
 from stockyard.operators.transport import cheapest_moves
@@ -56,7 +56,7 @@ def suggested_minimums(
     deviation = F.sqrt(F.greatest(weeks * squares - F.pow(total, 2), F.lit(0.0))) / weeks
     needed = lead_weeks * total / weeks + safety_factor * math.sqrt(lead_weeks) * deviation
     return (
-        t.dispatch_note_lines.join(notes.where(F.col("week") < weeks), "dispatch_id")
+        join_few(t.dispatch_note_lines, notes.where(F.col("week") < weeks), ["dispatch_id"])
         .join(t.physical_zones, "physical_zone_id")
         .groupBy(*_POSITION, "week")
         .agg(F.sum("quantity").alias("units"))
@@ -169,7 +169,7 @@ def pending_order_allocation(spark: SparkSession, source: Source) -> DataFrame:
     t = open_tables(spark, source)
     pending = relations.with_warehouse(t.sales_orders.where(relations.is_pending()), t)
     pending = pending.select("order_id", "warehouse_id", "registration_date")
-    lines = attach(t.sales_order_lines, pending, "order_id")
+    lines = join_few(t.sales_order_lines, pending, ["order_id"])
     # Stock heads its queue as an undated row, so a hot product's lines need no join to reach it.
     queue = totals_ahead(
         lines.unionByName(relations.on_hand(t), allowMissingColumns=True),

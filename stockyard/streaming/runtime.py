@@ -46,7 +46,8 @@ def stream_table(
     """A table of an export as a stream with its declared schema."""
     # A stream source must be a folder or a pattern. The braces make one that also fits a lone file.
     pattern = f"{os.fspath(folder).rstrip('/')}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(FILE_SCHEMAS[name])
+    # By default Spark would skip a file that is moved in with a date over a week old.
+    reader = spark.readStream.schema(FILE_SCHEMAS[name]).option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).parquet(pattern)
 
 

@@ -56,13 +56,17 @@ def _typed(value, kind: pa.DataType):
     return value
 
 
-def add_file(folder: Path | str, name: str, table_rows: Iterable[Sequence]) -> None:
+def add_file(folder: Path | str, name: str, table_rows: Iterable[Sequence]) -> Path:
     """Add one Parquet file to a table. Dates and decimals may be given as text or plain numbers."""
     schema = SCHEMAS[name]
     records = [_typed(row, pa.struct(schema)) for row in table_rows]
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), table_folder / f"{uuid.uuid4()}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    file = table_folder / f"{uuid.uuid4()}.parquet"
+    hidden = file.with_name(f".{file.name}")
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    return hidden.rename(file)
 
 
 def write_export(folder: Path, **tables: Iterable[Sequence]) -> str:

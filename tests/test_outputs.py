@@ -113,7 +113,7 @@ def test_refresh_rewrites_only_the_months_that_gain_lines(spark, export, output)
 
     source = export(
         sales_orders=[order(1, day="2019-01-31"), order(2, day="2019-02-01")],
-        sales_order_lines=[(1, 1, 1), (2, 1, 2)],
+        sales_order_lines=[(1, 1, 1), (2, 1, 2), (3, 5, 7)],
         incoming_rows=[line(1, 1, 1, 99), line(2, 2, 2, 4), line(3, 2, 2, 99), line(4, 3, 1, 8)],
     )
     january, february = date(2019, 1, 1), date(2019, 2, 1)
@@ -128,5 +128,5 @@ def test_refresh_rewrites_only_the_months_that_gain_lines(spark, export, output)
 
     back_dated = {"registration_date": "2019-01-05", "customer_id": 1, "salesperson_id": 1}
     add_file(source, "incoming_rows", [insert(5, "sales_orders", order_id=3, **back_dated)])
-    assert refresh() == [(january, 1, 9, 2, 1), *later_months]
+    assert refresh() == [(january, 1, 9, 2, 1), (january, 5, 7, 1, 0), *later_months]
     assert month_folders(spark, output) == ["2019-01-01"]

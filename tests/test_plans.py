@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from stockyard.jobs import JOBS
 from stockyard.loading.rebuild import STANDARD_REPORTS
-from stockyard.operators.joins import attach
+from stockyard.operators import joins
 from tests.support import plan_of
 
 
 @pytest.mark.parametrize("name", STANDARD_REPORTS)
-def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, sample, as_if_large, name):
+def test_reports_stay_in_the_jvm_and_force_no_broadcast(
+    spark, sample, as_if_large, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", -1)
     plan = plan_of(JOBS[name](spark, sample))
     assert not re.search("Python|Cartesian|NestedLoop|BroadcastExchange|Window", plan)
 
@@ -65,6 +68,8 @@ def test_a_hot_key_is_split_when_a_summary_is_attached(spark, settings):
     facts = spark.range(0, 90_000, 1, 4).selectExpr(
         "if(id % 3 = 0, 0, id % 999) AS key", "hash(id) AS v"
     )
-    joined = attach(facts, facts.groupBy("key").count(), "key").agg(F.max("count"), F.max("v"))
+    joined = joins.attach(facts, facts.groupBy("key").count(), "key").agg(
+        F.max("count"), F.max("v")
+    )
     assert joined.collect()[0][0] == 30_000
     assert "skew=true" in plan_of(joined)

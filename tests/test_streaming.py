@@ -1,6 +1,9 @@
 """Streams reach the same result however their input is ordered, cut or interrupted."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,6 +60,35 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, export, output, monke
     assert rows(resumed) == [(1, 2, None, 7, 2)]
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, export, output):
+    source = export(sales_order_lines=[(1, 1, 5)])
+    orders.stream_best_sellers(spark, source, output=output)
+    os.utime(add_file(source, "sales_order_lines", [(2, 1, 3)]), (1, 1))
+    assert rows(orders.stream_best_sellers(spark, source, output=output)) == [(1, 1, None, 8, 2)]
+
+
+def test_a_paced_stream_keeps_running_until_it_is_stopped(spark, export, output):
+    source, editions = export(sales_order_lines=[(1, 1, 5)]), Editions(spark, output)
+
+    def wait_for(units):
+        deadline = time.monotonic() + 120
+        while rows(editions.read("best_sellers", "units bigint")) != [(units,)]:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="1 second")
+        running = pool.submit(orders.stream_best_sellers, spark, source, output=output, pace=pace)
+        try:
+            wait_for(5)
+            add_file(source, "sales_order_lines", [(2, 1, 3)])
+            wait_for(8)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+
 def test_an_order_falls_due_with_the_clock_and_a_late_note_clears_it(spark, export, output):
     source = export(sales_orders=[order(1, day="2019-01-01"), order(2, day="2019-01-11")])
 
