@@ -70,6 +70,15 @@ def absent_from(few: DataFrame, many: DataFrame, on: Sequence[str]) -> DataFrame
     return mark_present(few, many, on, "_present").where("NOT _present").select(*few.columns)
 
 
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Give all cores a share of rows that a join is about to multiply.
+
+    Spark sizes tasks by their input, so it would leave a small one to a single task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if is_small(rows) else rows
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str, salts: int
 ) -> DataFrame:

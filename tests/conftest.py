@@ -22,7 +22,11 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # These only trim the overhead of running thousands of tiny queries.
+            "spark.buffer.pageSize": "1m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -221,7 +221,7 @@ def test_recommendations_beat_the_most_popular_products(spark, sample):
     assert count("FROM result WHERE ordered_later") > popular_hits
 
 
-def test_popular_products_fill_in_until_candidates_run_out(spark, export):
+def test_popular_products_fill_in_until_candidates_run_out(spark, export, as_if_large):
     bought = {1: range(1, 11), 2: range(1, 9), 3: [1, 3]}
     pairs = [(customer, ref) for customer, refs in bought.items() for ref in refs]
     source = export(
