@@ -16,7 +16,8 @@ duplicates AS (
 offers AS (FROM sound JOIN incoming_keys USING (row_id) ANTI JOIN duplicates USING (row_id)),
 parents AS MATERIALIZED (
     SELECT p.row_id, o.row_id AS parent_row
-    FROM unstored_pointers p LEFT JOIN offers o ON o.table_name = p.parent AND o.row_key = p.parent_key
+    FROM unstored_pointers p
+    LEFT JOIN offers o ON o.table_name = p.parent AND o.row_key = p.parent_key
 ),
 orphans (row_id) AS (
     SELECT row_id FROM parents WHERE parent_row IS NULL

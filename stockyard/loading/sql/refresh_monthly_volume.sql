@@ -1,6 +1,7 @@
 -- include quality/typed_cells
 , firsts AS (
-    SELECT table_name, typed['order_id']::BIGINT AS order_id, typed['product_ref']::BIGINT AS product_ref,
+    SELECT table_name, typed['order_id']::BIGINT AS order_id,
+           typed['product_ref']::BIGINT AS product_ref,
            typed['quantity']::INT AS quantity, typed['registration_date']::DATE AS registration_date
     FROM judged
     WHERE table_name IN ('sales_orders', 'sales_order_lines') AND fault IS NULL
@@ -21,6 +22,7 @@ all_lines AS (
     WHERE table_name = 'sales_order_lines'
 )
 SELECT date_trunc('month', registration_date)::DATE AS month_start, product_ref,
-       sum(quantity)::BIGINT AS units, count(*) AS line_count, count(*) FILTER (added) AS added_lines
+       sum(quantity)::BIGINT AS units, count(*) AS line_count,
+       count(*) FILTER (added) AS added_lines
 FROM all_lines JOIN all_orders USING (order_id)
 GROUP BY ALL

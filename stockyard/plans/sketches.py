@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.numbers import money
+from stockyard.operators.joins import attach
 from stockyard.plans import relations
+from stockyard.sources.scratch import materialize_if_large
 from stockyard.sources.tables import Source, open_tables
 
 
@@ -49,15 +51,23 @@ def approx_order_value_quantiles(
     """
     t = open_tables(spark, source)
     valued = relations.with_totals(t.sales_orders, t).where("revenue IS NOT NULL")
+    orders = materialize_if_large(
+        relations.with_warehouse(valued, t).select("warehouse_id", "revenue")
+    ).withColumn("level", F.col("revenue").cast("double"))
+
     fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("revenue", fractions, math.ceil(1 / rank_error))
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
+    levels = F.percentile_approx("level", fractions, math.ceil(1 / rank_error))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "levels")
+    estimates = (
+        orders.groupBy("warehouse_id")
+        .agg(F.count("*").alias("order_count"), levels.alias("levels"))
+        .select("warehouse_id", "order_count", F.explode(by_percent).alias("pct", "level"))
+    )
+    # The sketch works in floating point, so the exact amount is fetched from an order.
     return (
-        relations.with_warehouse(valued, t)
-        .groupBy("warehouse_id")
-        .agg(F.count("*").alias("order_count"), estimates.alias("estimates"))
-        .select("*", F.explode(by_percent).alias("pct", "estimate"))
-        .select("warehouse_id", "pct", "order_count", money(F.col("estimate")).alias("order_value"))
+        attach(orders, estimates, ["warehouse_id", "level"])
+        .groupBy("warehouse_id", "pct", "order_count")
+        .agg(money(F.min("revenue")).alias("order_value"))
     )
 
 

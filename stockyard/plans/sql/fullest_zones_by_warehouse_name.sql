@@ -1,5 +1,7 @@
 WITH names AS (
-    SELECT lower(rtrim(name, ' ')) AS name_key, min(name) AS WarehouseName FROM warehouses GROUP BY ALL
+    SELECT lower(rtrim(name, ' ')) AS name_key, min(name) AS WarehouseName
+    FROM warehouses
+    GROUP BY ALL
 ),
 fullest AS (
     SELECT lower(rtrim(name, ' ')) AS name_key, designation, sum(quantity) AS total

@@ -3,7 +3,8 @@ WITH totals AS (
 ),
 months AS (
     SELECT unnest(generate_series(date_trunc('month', min(registration_date)),
-                                  max(registration_date)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month_start
+                                  max(registration_date)::TIMESTAMP,
+                                  INTERVAL 1 MONTH))::DATE AS month_start
     FROM sales_orders
 ),
 sales AS (

@@ -12,7 +12,8 @@ sources AS (
                  * sin(radians(there.longitude - here.longitude) / 2) ^ 2)) AS distance_km
     FROM shortfalls s
     JOIN held h ON h.product_ref = s.product_ref AND h.warehouse_id <> s.warehouse_id
-    LEFT JOIN stock_definitions d ON d.product_ref = h.product_ref AND d.warehouse_id = h.warehouse_id
+    LEFT JOIN stock_definitions d ON d.product_ref = h.product_ref
+        AND d.warehouse_id = h.warehouse_id
     JOIN warehouses here ON here.warehouse_id = s.warehouse_id
     JOIN warehouses there ON there.warehouse_id = h.warehouse_id
     WHERE h.on_hand - coalesce(d.min_stock, 0) >= s.shortfall AND distance_km IS NOT NULL

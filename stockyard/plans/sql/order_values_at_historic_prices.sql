@@ -12,6 +12,7 @@ lines AS (
         PARTITION BY order_id, l.product_ref ORDER BY start_date DESC, history_id DESC) = 1
 )
 SELECT order_id, count(product_ref) AS line_count, line_count - count(sell_price) AS unpriced_lines,
-       sum(quantity * sell_price) AS historic_value, sum(quantity * current_sell_price) AS current_value
+       sum(quantity * sell_price) AS historic_value,
+       sum(quantity * current_sell_price) AS current_value
 FROM lines
 GROUP BY order_id

@@ -12,9 +12,12 @@ earlier AS (
 ),
 newest AS (
     FROM history
-    QUALIFY row_number() OVER (PARTITION BY product_ref ORDER BY start_date DESC, history_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY product_ref
+        ORDER BY start_date DESC, history_id DESC) = 1
 )
-SELECT product_ref, history_id, 'overlap' AS finding, NULL::INT AS gap_days FROM earlier WHERE overlapping
+SELECT product_ref, history_id, 'overlap' AS finding, NULL::INT AS gap_days
+FROM earlier
+WHERE overlapping
 UNION ALL
 SELECT product_ref, history_id, 'gap', gap_days FROM earlier WHERE NOT overlapping AND gap_days > 0
 UNION ALL

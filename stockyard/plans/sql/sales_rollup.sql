@@ -1,5 +1,6 @@
 SELECT CASE grouping(w.id_geo_zone, w.warehouse_id, order_year)
-           WHEN 0 THEN 'year' WHEN 1 THEN 'warehouse' WHEN 3 THEN 'zone' ELSE 'total' END AS group_level,
+           WHEN 0 THEN 'year' WHEN 1 THEN 'warehouse' WHEN 3 THEN 'zone' ELSE 'total' END
+               AS group_level,
        w.id_geo_zone, w.warehouse_id, order_year,
        count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customer_count,
        coalesce(sum(quantity), 0)::BIGINT AS units,

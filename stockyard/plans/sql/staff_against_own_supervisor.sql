@@ -4,7 +4,9 @@ WITH totals AS (
 staff AS (
     SELECT employee_id, warehouse_id, supervisor_id, count(order_id) AS order_count,
            coalesce(sum(revenue), 0) AS revenue
-    FROM employees LEFT JOIN sales_orders ON salesperson_id = employee_id LEFT JOIN totals USING (order_id)
+    FROM employees
+    LEFT JOIN sales_orders ON salesperson_id = employee_id
+    LEFT JOIN totals USING (order_id)
     GROUP BY ALL
 )
 SELECT e.employee_id, e.warehouse_id, e.order_count, e.revenue,

@@ -1,9 +1,15 @@
 WITH picks AS (
     SELECT warehouse_id, product_ref, quantity,
            ((SELECT max(creation_date) FROM dispatch_notes) - creation_date) // 7 AS week
-    FROM dispatch_note_lines JOIN dispatch_notes USING (dispatch_id) JOIN physical_zones USING (physical_zone_id)
+    FROM dispatch_note_lines
+    JOIN dispatch_notes USING (dispatch_id)
+    JOIN physical_zones USING (physical_zone_id)
+),
+calendar AS (
+    SELECT DISTINCT warehouse_id, product_ref, unnest(range(52)) AS week
+    FROM picks
+    WHERE picks.week < 52
 ),
-calendar AS (SELECT DISTINCT warehouse_id, product_ref, unnest(range(52)) AS week FROM picks WHERE picks.week < 52),
 weekly AS (
     SELECT warehouse_id, product_ref, week, coalesce(sum(quantity), 0) AS units
     FROM calendar LEFT JOIN picks USING (warehouse_id, product_ref, week)

@@ -1 +1,4 @@
-SELECT supervisor_id AS employee_id FROM employees WHERE supervisor_id IS NOT NULL GROUP BY supervisor_id
+SELECT supervisor_id AS employee_id
+FROM employees
+WHERE supervisor_id IS NOT NULL
+GROUP BY supervisor_id

@@ -16,6 +16,7 @@ reached (row_id, origin) AS (
     UNION
     SELECT there, origin FROM reached JOIN links ON here = row_id WHERE there > origin
 )
-SELECT row_id, customer_id, min(origin) AS group_id, count(*) OVER (PARTITION BY group_id) AS group_size
+SELECT row_id, customer_id, min(origin) AS group_id,
+       count(*) OVER (PARTITION BY group_id) AS group_size
 FROM customers JOIN reached USING (row_id)
 GROUP BY row_id, customer_id

@@ -25,10 +25,13 @@ incoming_keys AS (
     HAVING count(typed_value) = count(*)
 ),
 parent_tables (column_name, parent) AS (
-    VALUES ('id_geo_zone', 'geographic_zones'), ('carrier_id', 'carriers'), ('warehouse_id', 'warehouses'),
+    VALUES ('id_geo_zone', 'geographic_zones'), ('carrier_id', 'carriers'),
+    ('warehouse_id', 'warehouses'),
            ('physical_zone_id', 'physical_zones'), ('supervisor_id', 'employees'),
-           ('salesperson_id', 'employees'), ('resp_employee_id', 'employees'), ('customer_id', 'customers'),
-           ('product_ref', 'products'), ('order_id', 'sales_orders'), ('dispatch_id', 'dispatch_notes')
+           ('salesperson_id', 'employees'), ('resp_employee_id', 'employees'),
+           ('customer_id', 'customers'),
+           ('product_ref', 'products'), ('order_id', 'sales_orders'),
+           ('dispatch_id', 'dispatch_notes')
 ),
 pointers AS (
     SELECT row_id, table_name, column_name AS rule, parent, typed_value AS parent_key

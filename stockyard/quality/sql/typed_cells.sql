@@ -1,48 +1,23 @@
 -- Opens a WITH list. `cells` has one row per well-formed raw row and declared column, with the
 -- typed value as canonical text; `judged` has one row per raw row, with its values as a map.
-WITH RECURSIVE declarations (table_name, columns) AS (
-    -- Each column is name:type, then * for a key column or ! for another required one.
-    VALUES
-    ('geographic_zones', 'id_geo_zone:id* designation:100!'),
-    ('carriers', 'carrier_id:id* name:100! nif:20! phone:20 cost_per_hour:money!'),
-    ('warehouses', 'warehouse_id:id* name:100! address:255! latitude:degrees longitude:degrees '
-        || 'id_geo_zone:id!'),
-    ('physical_zones', 'physical_zone_id:id* warehouse_id:id! designation:50! capacity_volume:money!'),
-    ('employees', 'employee_id:id* citizen_card:20! name:100! address:255 tax_id:20! monthly_salary:money '
-        || 'category:50! birth_date:date! warehouse_id:id! supervisor_id:id id_geo_zone:id!'),
-    ('customers', 'customer_id:id* name:100! address:255 zip_code:20 mobile:20 tax_id:20 type_class:50 '
-        || 'id_geo_zone:id!'),
-    ('products', 'product_ref:id* name:100! description:255 purchase_price:money current_sell_price:money '
-        || 'unit_type:20'),
-    ('price_history', 'history_id:id* product_ref:id! sell_price:money! start_date:date! end_date:date'),
-    ('stock_definitions', 'warehouse_id:id* product_ref:id* min_stock:int!'),
-    ('stock', 'physical_zone_id:id* product_ref:id* quantity:int!'),
-    ('sales_orders', 'order_id:id* registration_date:date! customer_id:id! salesperson_id:id! status:20'),
-    ('sales_order_lines', 'order_id:id* product_ref:id* quantity:int!'),
-    ('dispatch_notes', 'dispatch_id:id* creation_date:date creation_time:time resp_employee_id:id! '
-        || 'order_id:id!'),
-    ('dispatch_note_lines', 'dispatch_id:id* product_ref:id* physical_zone_id:id* quantity:int!'),
-    ('transports', 'transport_id:id* carrier_id:id! dispatch_id:id! transport_datetime:moment! '
-        || 'hours_used:hours')
-),
-declared AS (
-    SELECT table_name, place, split_part(spec, ':', 1) AS column_name,
-           rtrim(split_part(spec, ':', 2), '*!') AS kind,
-           spec[-1] = '*' AS in_key, spec[-1] IN ('*', '!') AS required
-    FROM declarations, unnest(string_split(columns, ' ')) WITH ORDINALITY AS listed (spec, place)
+WITH RECURSIVE declared AS (
+-- include quality/declared_columns
 ),
 raw AS (
     SELECT DISTINCT incoming_rows.*,
-           coalesce(len(column_names) = len(column_values) AND list_unique(column_names) = len(column_names)
+           coalesce(len(column_names) = len(column_values)
+                    AND list_unique(column_names) = len(column_names)
                     AND list_has_all(known, column_names), false) AS well_formed
     FROM incoming_rows
-    LEFT JOIN (SELECT table_name, list(column_name) AS known FROM declared GROUP BY ALL) USING (table_name)
+    LEFT JOIN (SELECT table_name, list(column_name) AS known
+        FROM declared GROUP BY ALL) USING (table_name)
 ),
 literals AS (
     SELECT row_id, declared.*, NOT list_contains(column_names, column_name) AS omitted,
            column_values[list_position(column_names, column_name)] AS x,
            CASE column_name WHEN 'status' THEN 'Pendente'
-                            WHEN 'creation_date' THEN received_at::DATE::VARCHAR END AS default_value
+                            WHEN 'creation_date' THEN received_at::DATE::VARCHAR END
+                                AS default_value
     FROM raw JOIN declared USING (table_name)
     WHERE well_formed
 ),
@@ -51,18 +26,21 @@ cells AS MATERIALIZED (
            if(x SIMILAR TO '-?[0-9]+', x, NULL) AS whole,
            if(x SIMILAR TO '-?[0-9]+(\.[0-9]+)?', x, NULL) AS number,
            CASE WHEN omitted THEN default_value
-                WHEN kind = 'id' THEN try_cast(whole AS BIGINT)::VARCHAR
+                WHEN kind = 'bigint' THEN try_cast(whole AS BIGINT)::VARCHAR
                 WHEN kind = 'int' THEN try_cast(whole AS INT)::VARCHAR
-                WHEN kind = 'money' THEN try_cast(try_cast(number AS DECIMAL(38, 2)) AS DECIMAL(10, 2))::VARCHAR
-                WHEN kind = 'hours' THEN try_cast(try_cast(number AS DECIMAL(38, 2)) AS DECIMAL(5, 2))::VARCHAR
-                WHEN kind = 'degrees' THEN try_cast(try_cast(number AS DECIMAL(38, 6)) AS DECIMAL(9, 6))::VARCHAR
+                WHEN kind = 'decimal(10,2)'
+                    THEN try_cast(try_cast(number AS DECIMAL(38, 2)) AS DECIMAL(10, 2))::VARCHAR
+                WHEN kind = 'decimal(5,2)'
+                    THEN try_cast(try_cast(number AS DECIMAL(38, 2)) AS DECIMAL(5, 2))::VARCHAR
+                WHEN kind = 'decimal(9,6)'
+                    THEN try_cast(try_cast(number AS DECIMAL(38, 6)) AS DECIMAL(9, 6))::VARCHAR
                 WHEN kind = 'date' AND x SIMILAR TO '\d{4}-\d\d-\d\d' AND x >= '0001'
                     THEN try_cast(x AS DATE)::VARCHAR
                 WHEN kind = 'time' AND x SIMILAR TO '\d\d:[0-5]\d(:[0-5]\d)?' AND x < '24'
                     THEN try_cast(x AS TIME)::VARCHAR
-                WHEN kind = 'moment' AND x SIMILAR TO '\d{4}-\d\d-\d\d \d\d:[0-5]\d(:[0-5]\d)?'
+                WHEN kind = 'timestamp' AND x SIMILAR TO '\d{4}-\d\d-\d\d \d\d:[0-5]\d(:[0-5]\d)?'
                     AND x >= '0001' AND x[12:] < '24' THEN try_cast(x AS TIMESTAMP)::VARCHAR
-                WHEN length(rtrim(x, ' ')) <= try_cast(kind AS INT) THEN left(x, try_cast(kind AS INT))
+                WHEN length(rtrim(x, ' ')) <= max_length THEN left(x, max_length)
            END AS typed_value
     FROM literals
 ),
@@ -78,12 +56,14 @@ broken_rules AS (
         WHEN column_name = 'status'
             THEN lower(rtrim(typed_value, ' ')) NOT IN ('pendente', 'processada', 'cancelada')
         WHEN column_name = 'end_date'
-            THEN typed_value < max(if(column_name = 'start_date', typed_value, NULL)) OVER (PARTITION BY row_id)
+            THEN typed_value < max(if(column_name = 'start_date', typed_value, NULL))
+                OVER (PARTITION BY row_id)
     END
 ),
 judged AS MATERIALIZED (
     SELECT row_id, batch_id, received_at, table_name, typed,
-           CASE WHEN NOT well_formed THEN 'malformed' WHEN misfit THEN 'type' WHEN lacking THEN 'not_null'
+           CASE WHEN NOT well_formed THEN 'malformed' WHEN misfit THEN 'type' WHEN lacking
+               THEN 'not_null'
                 WHEN row_id IN (SELECT row_id FROM broken_rules) THEN 'rule' END AS fault
     FROM raw
     LEFT JOIN (

@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from stockyard.schema import LOAD_ORDER, Field, Table
-from tests.support import employee, note, order, product, warehouse, zone
+from tests.support import employee, insert, note, order, product, warehouse, zone
 
 STATUSES = ["Pendente", "pendente  ", "Processada", "CANCELADA ", None]
 ORDER_DAYS = [
@@ -197,3 +197,38 @@ def _literal(rng: random.Random, table: Table, field: Field) -> str | None:
         key = rng.randint(1, rng.choice([30, 90, 400]) if own_key else highest)
         return str(key).zfill(rng.choice([1, 4]))
     return rng.choice(FITTING[kind])
+
+
+def extreme_tables() -> dict[str, list[tuple]]:
+    """A company whose ids, quantities, prices and price dates lie at the limits of their types."""
+    ids, most, dearest = [-(2**63), -1, 2**63 - 1], 2**31 - 1, "99999999.99"
+    pairs = [(a, b, most) for a in ids for b in ids]
+    places = [(90, 180), (-90, -180), (0, 0)]
+    days = ["2015-06-01", "2018-06-01", "2019-06-01"]
+
+    def history(key: int) -> list[tuple]:
+        return [(key, dearest, date.min, date.max), (key // 7 + 5, 1, date.max, None)]
+
+    return {
+        "geographic_zones": [(key, "Porto") for key in ids],
+        "warehouses": [warehouse(key, "XPTO", key, at) for key, at in zip(ids, places)],
+        "physical_zones": [zone(key, ids[0], "Z", dearest) for key in ids],
+        "employees": [
+            (key, str(n), *employee(key, None, key, ids[n - 1], dearest, region=key)[2:])
+            for n, key in enumerate(ids)
+        ],
+        "products": [product(key, None, f"-{dearest}", dearest, history(key)) for key in ids],
+        "stock_definitions": pairs,
+        "stock": pairs,
+        "sales_orders": [order(key, key, day, "Pendente", key) for key, day in zip(ids, days)],
+        "sales_order_lines": pairs,
+        "dispatch_notes": [
+            note(key, key, "2019-06-02", "00:00:00", key, [(key, key, day, "999.99", dearest)])
+            for key, day in zip(ids, days)
+        ],
+        "dispatch_note_lines": [(key, *pair) for key in ids for pair in pairs],
+        "incoming_rows": [
+            insert(key, "sales_order_lines", order_id=ids[0], product_ref=0, quantity=most - n)
+            for n, key in enumerate(ids)
+        ],
+    }

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from stockyard.session import build_session
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, extreme_tables
 from tests.support import AS_IF_LARGE, TIME_ZONE, changed_settings, write_export
 
 
@@ -56,6 +56,11 @@ def awkward(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))

@@ -58,14 +58,16 @@ def test_distinct_customers_are_within_their_error(spark, sample):
     assert (error <= np.maximum(0.20 * compared.exact, 5)).all()
 
 
-def test_order_value_quantiles_are_actual_values_near_their_rank(spark, sample):
-    values = dict(duck(sample).sql(f"""
+@pytest.mark.parametrize("export_name", ["sample", "extreme"])
+def test_order_value_quantiles_are_actual_values_near_their_rank(spark, request, export_name):
+    source = request.getfixturevalue(export_name)
+    values = dict(duck(source).sql(f"""
         SELECT warehouse_id, list(total ORDER BY total) FROM (
-            SELECT salesperson_id, sum(quantity * current_sell_price) AS total
+            SELECT salesperson_id, sum(quantity::BIGINT * current_sell_price) AS total
             FROM {LINES} JOIN products USING (product_ref) GROUP BY order_id, salesperson_id)
         JOIN employees ON employee_id = salesperson_id
         WHERE total IS NOT NULL GROUP BY warehouse_id""").fetchall())
-    result = rows(sketches.approx_order_value_quantiles(spark, sample))
+    result = rows(sketches.approx_order_value_quantiles(spark, source))
     assert len(result) == 3 * len(values)
     for warehouse_id, percent, count, estimate in result:
         ranks = [rank for rank, value in enumerate(values[warehouse_id], 1) if value == estimate]
