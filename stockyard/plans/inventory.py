@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.functions import bitmaps
 from stockyard.functions.dates import in_year
 from stockyard.functions.numbers import Number, money, money_total, or_zero, ratio
 from stockyard.functions.text import match_key, matches
@@ -246,10 +247,10 @@ def warehouse_range_coverage(spark: SparkSession, source: Source) -> DataFrame:
     Ranges are compared as bitmaps, 64 products at a time.
     """
     t = open_tables(spark, source)
-    bit = F.expr("shiftleft(1L, int(product_ref & 63))")
+    bit = bitmaps.bit_of("product_ref")
     words = materialize_if_large(
         relations.located_stock(t)
-        .groupBy("warehouse_id", F.shiftright("product_ref", 6).alias("word"))
+        .groupBy("warehouse_id", bitmaps.word_of("product_ref").alias("word"))
         .agg(
             F.bit_or(F.when(F.col("quantity") > 0, bit).otherwise(0)).alias("held"),
             F.bit_or(bit).alias("carried"),

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.functions import bitmaps
 from stockyard.functions.geo import distance_km
 from stockyard.functions.numbers import money, or_zero
 from stockyard.operators.joins import attach, join_few
@@ -191,23 +192,33 @@ def pending_order_allocation(spark: SparkSession, source: Source) -> DataFrame:
 def single_warehouse_fillable_orders(spark: SparkSession, source: Source) -> DataFrame:
     """For each pending order with lines, the warehouses that could ship all of it on their own.
 
-    Orders are judged one by one and reserve nothing.
+    Orders are judged one by one and reserve nothing. The warehouses that can serve a line are
+    bitmaps of 64 ids each, so a line is not repeated for every warehouse that has its product.
     """
     t = open_tables(spark, source)
     pending = t.sales_orders.where(relations.is_pending())
     lines = materialize_if_large(relations.lines_of(pending, t))
+    demand = ["product_ref", "quantity"]
+    able = (
+        lines.select(*demand)
+        .distinct()
+        .join(relations.on_hand(t), "product_ref")
+        .where("on_hand >= quantity")
+        .groupBy(*demand, bitmaps.word_of("warehouse_id").alias("word"))
+        .agg(F.bit_or(bitmaps.bit_of("warehouse_id")).alias("able"))
+    )
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("line_count"))
     offers = (
-        attach(lines, relations.on_hand(t), "product_ref")
-        .where("on_hand >= quantity")
-        .groupBy("order_id", "warehouse_id")
-        .agg(F.count("*").alias("line_count"))
-        .groupBy("order_id", "line_count")
-        .agg(F.count("*").alias("warehouses"), F.min("warehouse_id").alias("first_warehouse_id"))
+        attach(lines, able, demand)
+        .groupBy("order_id", "word")
+        .agg(F.count("*").alias("line_count"), F.bit_and("able").alias("able"))
+        .where("able != 0")
     )
-    return sizes.join(offers, ["order_id", "line_count"], "left").select(
-        "order_id",
-        "line_count",
-        or_zero("warehouses").alias("warehouse_count"),
-        "first_warehouse_id",
+    return (
+        sizes.join(offers, ["order_id", "line_count"], "left")
+        .groupBy("order_id", "line_count")
+        .agg(
+            or_zero(F.sum(F.bit_count("able"))).alias("warehouse_count"),
+            F.min(bitmaps.lowest_id("word", "able")).alias("first_warehouse_id"),
+        )
     )
