@@ -116,12 +116,13 @@ def test_a_later_run_builds_on_the_copy_and_repeats_nothing(
     price = {"history_id": 1, "product_ref": 1, "sell_price": 5, "start_date": "2020-01-01"}
     later = [
         insert(2, "products", product_ref=1, name="Again"),
-        insert(3, "price_history", **price),
+        insert(3, "price_history", batch=1, **price),
+        insert(4, "products", batch=1, product_ref=2, name="Straggler"),
     ]
     add_file(source, "incoming_rows", later)
-    assert load(spark, source, output=output).count() == 3
+    assert load(spark, source, output=output).count() == 4
     copy = working_copy(spark, source, output)
-    assert rows(copy.products.select("name")) == [("First",)]
+    assert rows(copy.products.select("name")) == [("First",), ("Straggler",)]
     assert copy.price_history.count() == 1
 
 
