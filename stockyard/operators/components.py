@@ -14,20 +14,30 @@ from stockyard.operators.joins import attach
 from stockyard.sources.scratch import Steps
 
 
-def with_groups(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``group_id``, the lowest node connected to a row's ``node``, and ``group_size``.
+def with_group_id(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``group_id``, the lowest node connected to a row's ``node``, which may be itself.
 
-    ``rows`` has one row per node; the two columns of ``edges`` are the ends of undirected edges.
+    The two columns of ``edges`` are the ends of undirected edges.
     """
+    return _labelled(rows, node, _contract(edges))
+
+
+def with_groups(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """As ``with_group_id``, and add ``group_size``, the number of nodes in the group."""
     stars = _contract(edges)
-    labels = stars.select(F.col("high").alias(node), F.col("low").alias("group_id"))
-    sizes = labels.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    labelled = rows.join(labels, node, "left").withColumn("group_id", F.coalesce("group_id", node))
-    return attach(labelled, sizes, "group_id", "left").select(
+    sizes = stars.groupBy(F.col("low").alias("group_id")).agg(
+        (F.count("*") + 1).alias("group_size")
+    )
+    return attach(_labelled(rows, node, stars), sizes, "group_id", "left").select(
         *rows.columns, "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
 
+def _labelled(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:
+    labels = stars.select(F.col("high").alias(node), F.col("low").alias("group_id"))
+    return rows.join(labels, node, "left").withColumn("group_id", F.coalesce("group_id", node))
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     """An edge to the lowest node of each component (``low``) from every other one (``high``)."""
     ends = edges.columns

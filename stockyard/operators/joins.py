@@ -21,12 +21,10 @@ def attach(
 
     Joined directly, ``rows`` would be shuffled before Spark learns that the summary is tiny. And
     if it is not, a hot key would stay in one task, because adaptive execution splits a partition
-    only when both sides come straight from a shuffle. So unless ``rows`` is small itself, the
-    summary is written out first: Spark then broadcasts it if its measured size allows, and
-    otherwise shuffles it and splits hot keys.
+    only when both sides come straight from a shuffle. So the summary is written out first: Spark
+    then broadcasts it if its measured size allows, and otherwise shuffles it and splits hot keys.
     """
-    measured = summary if is_small(rows) else materialize(summary)
-    return rows.join(measured, [on] if isinstance(on, str) else list(on), how)
+    return rows.join(materialize(summary), [on] if isinstance(on, str) else list(on), how)
 
 
 def join_few(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:

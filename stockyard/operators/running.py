@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.numbers import or_zero
 from stockyard.operators.joins import attach
-from stockyard.sources.scratch import is_small, materialize
+from stockyard.sources.scratch import materialize
 
 
 def totals_ahead(
@@ -23,14 +23,10 @@ def totals_ahead(
     ``order`` must leave no ties within a group, and the ``per`` columns must not be null. The
     first row gets 0, and with no ``per`` columns all rows form one group.
 
-    A plain window sorts each group in one task, and is used only for input known to be small.
-    Otherwise the sort order is cut into evenly sized blocks, the window runs inside each block,
-    and a group that began in earlier blocks gets their subtotals added. The blocks are written
-    out, so a retried task cannot cut them differently.
+    A plain window would sort each group in one task. Here the sort order is cut into evenly sized
+    blocks, the window runs inside each block, and a group that began in earlier blocks gets their
+    subtotals added. The blocks are written out, so a retried task cannot cut them differently.
     """
-    if is_small(rows):
-        return rows.withColumns(_sums_ahead(per, order, totals))
-
     ranged = rows.repartitionByRange(*per, *order)
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
     carried_totals = {f"_carried_{name}": F.col(name) for name in totals}

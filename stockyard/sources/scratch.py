@@ -9,11 +9,15 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.sources.files import OwnFolder, write_and_read
 
+_INTERMEDIATES: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,9 +41,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, scratch_path(spark, "table"))
+    _INTERMEDIATES.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as a scan of a scratch table."""
-    return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    return write_and_read(rows, f"{_new_folder(rows.sparkSession).path}/rows")
+
+
+def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator write its result, and then free the scratch tables it used on the way."""
+
+    @functools.wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        used: list[OwnFolder] = []
+        outer = _INTERMEDIATES.set(used)
+        try:
+            plan = operator(*arguments, **options)
+        finally:
+            _INTERMEDIATES.reset(outer)
+        result = materialize(plan)
+        for folder in used:
+            folder.remove()
+        return result
+
+    return run
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -62,9 +91,9 @@ class Steps:
         self._current: OwnFolder | None = None
 
     def save(self, state: DataFrame) -> DataFrame:
-        folder = OwnFolder(self._spark, scratch_path(self._spark, "step"))
-        state.write.parquet(f"{folder.path}/state")
+        folder = _new_folder(self._spark)
+        saved = write_and_read(state, f"{folder.path}/rows")
         if self._current:
             self._current.remove()
         self._current = folder
-        return self._spark.read.schema(state.schema).parquet(f"{folder.path}/state")
+        return saved
