@@ -15,7 +15,8 @@ _INCLUDE = re.compile(r"^-- include (\w+)/(\w+)$", re.MULTILINE)
 
 def plain_sql(job: Callable) -> str | None:
     """The SQL for a job with its default parameters, over the export's files as views, if any."""
-    return _read(job.__module__.rpartition(".")[0], job.__name__)
+    package = job.__module__.rpartition(".")[0]
+    return _read(package, job.__name__) if package else None
 
 
 def _read(package: str, name: str) -> str | None:
