@@ -21,7 +21,7 @@ TERMS = (
 )
 
 # Every known sentence holds one of these word stems, so no other sentence is examined.
-KEYWORDS = ("licen", "right", "under", "distribut", "permission", "domain", "software")
+KEYWORDS = "licen right under subject governed distribut permission domain software".split()
 
 
 class LicenceRule(NamedTuple):
