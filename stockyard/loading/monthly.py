@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.dates import month_start
-from stockyard.operators.joins import absent_from, join_few
+from stockyard.operators.joins import absent_from, attach
 from stockyard.operators.relational import latest_per_key
 from stockyard.plans import relations
 from stockyard.quality.incoming import sound_rows
@@ -91,9 +91,9 @@ def refresh_monthly_volume(
 
     new_orders = materialize(_new_rows(t, "sales_orders"))
     orders = t.sales_orders.unionByName(new_orders).select("order_id", "registration_date")
-    new_lines = materialize(join_few(orders, _new_rows(t, "sales_order_lines"), ["order_id"]))
+    new_lines = materialize(attach(orders, _new_rows(t, "sales_order_lines"), ["order_id"]))
     # A line that was stored without its order starts to count when the order arrives.
-    adopted = join_few(t.sales_order_lines, new_orders, ["order_id"])
+    adopted = attach(t.sales_order_lines, new_orders, ["order_id"])
     gains = materialize(_volume(new_lines, added=True).unionByName(_volume(adopted, added=False)))
     # At most one value per calendar month; as literals they prune the folders that are read.
     months = [row.month_start for row in gains.select("month_start").distinct().collect()]

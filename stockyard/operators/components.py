@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.operators.joins import attach
-from stockyard.sources.scratch import Steps
+from stockyard.sources.scratch import Steps, materialized
 
 
 def with_group_id(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def _labelled(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:
     return rows.join(labels, node, "left").withColumn("group_id", F.coalesce("group_id", node))
 
 
+@materialized
 def _contract(edges: DataFrame) -> DataFrame:
     """An edge to the lowest node of each component (``low``) from every other one (``high``)."""
     ends = edges.columns

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.sources.scratch import is_small, materialize
+from stockyard.sources.scratch import materialize
 
 
 def timeline(intervals: DataFrame, key: str, value: str, precedence: Sequence[str]) -> DataFrame:
@@ -49,5 +49,5 @@ def join_period(
     contains = F.expr(
         f"{key} = _key AND year({day}) = _year AND {day} BETWEEN first_day AND last_day"
     )
-    joined = rows.join(yearly if is_small(rows) else materialize(yearly), contains, "left")
+    joined = rows.join(materialize(yearly), contains, "left")
     return joined.drop("_key", "_year", "first_day", "last_day")

@@ -7,11 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.sources.scratch import is_small, materialize
-
-# The largest Bloom filter has four million words, about 100 MB as a broadcast table.
-MAX_FILTER_KEYS = 32_000_000
-_KEYS_PER_WORD = 8
+from stockyard.sources.scratch import materialize
 
 
 def attach(
@@ -27,30 +23,12 @@ def attach(
     return rows.join(materialize(summary), [on] if isinstance(on, str) else list(on), how)
 
 
-def join_few(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join that keeps a small part of ``many``, and avoids shuffling the rest.
+def attach_lazily(rows: DataFrame, summary: DataFrame, on: str) -> DataFrame:
+    """An inner join like ``attach`` on an integer key, for plans that must write nothing.
 
-    If ``few`` turns out small enough, Spark broadcasts it. If not, a Bloom filter of its keys
-    discards most other rows during the scan. Only beyond ``MAX_FILTER_KEYS`` is all of it shuffled.
+    Joining on a computed key gives the summary a shuffle of its own, so hot keys can be split.
     """
-    if not is_small(many):
-        few = materialize(few)
-        if not is_small(few) and (keys := few.count()) <= MAX_FILTER_KEYS:
-            many = _probably_among(many, few, on, words=keys // _KEYS_PER_WORD + 1)
-    return many.join(few, list(on))
-
-
-def _probably_among(many: DataFrame, few: DataFrame, on: Sequence[str], words: int) -> DataFrame:
-    """All rows whose key is in ``few``, and about 4% of the others. A key sets 3 bits of a word."""
-    types = dict(many.dtypes)
-    digest = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in on])
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
-    place = {"_word": F.pmod(F.shiftright("_hash", 18), F.lit(words)), "_bits": F.expr(bits)}
-
-    placed_keys = few.withColumn("_hash", digest).withColumns(place)
-    filled = placed_keys.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    probed = many.withColumn("_hash", digest).withColumns(place).join(F.broadcast(filled), "_word")
-    return probed.where("_set & _bits = _bits").select(*many.columns)
+    return rows.join(summary.withColumn(on, F.shiftleft(on, 0)), on)
 
 
 def mark_present(few: DataFrame, many: DataFrame, on: Sequence[str], name: str) -> DataFrame:
@@ -59,7 +37,7 @@ def mark_present(few: DataFrame, many: DataFrame, on: Sequence[str], name: str)
     An outer or anti join from ``few`` would always shuffle ``many``, so that is first cut down to
     the keys asked for.
     """
-    found = join_few(many.select(*on), few.select(*on).distinct(), on).distinct()
+    found = attach(many.select(*on), few.select(*on).distinct(), on, "left_semi").distinct()
     return attach(few, found.withColumn(name, F.lit(True)), on, "left").fillna(False, [name])
 
 
@@ -68,15 +46,6 @@ def absent_from(few: DataFrame, many: DataFrame, on: Sequence[str]) -> DataFrame
     return mark_present(few, many, on, "_present").where("NOT _present").select(*few.columns)
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Give all cores a share of rows that a join is about to multiply.
-
-    Spark sizes tasks by their input, so it would leave a small one to a single task.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if is_small(rows) else rows
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: str, salts: int
 ) -> DataFrame:

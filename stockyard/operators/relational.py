@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.operators.joins import attach
-from stockyard.sources.scratch import materialize_if_large
+from stockyard.sources.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,7 +28,7 @@ def top_group(rows: DataFrame, key: str, measure: Column) -> DataFrame:
 
 def rows_at_peak(rows: DataFrame, measure: str, per: Sequence[str] = ()) -> DataFrame:
     """All rows that reach the highest ``measure`` of their ``per`` group."""
-    rows = materialize_if_large(rows)
+    rows = materialize(rows)
     peaks = rows.groupBy(*per).agg(F.max(measure).alias(measure))
     return attach(rows, peaks, [*per, measure], "left_semi").select(*rows.columns)
 
@@ -49,7 +49,6 @@ def groups_containing(rows: DataFrame, group: str, required: DataFrame) -> DataF
     ``required`` has distinct rows, and columns that ``rows`` has too. If it is empty, no group
     qualifies.
     """
-    required = materialize_if_large(required)
     members = rows.select(group, *required.columns).join(required, required.columns, "left_semi")
     found = members.distinct().groupBy(group).count()
     return found.where(F.col("count") == overall(required, F.count("*"))).select(group)

@@ -11,10 +11,9 @@ from stockyard.functions import bitmaps
 from stockyard.functions.dates import in_year
 from stockyard.functions.numbers import Number, money, money_total, or_zero, ratio
 from stockyard.functions.text import match_key, matches
-from stockyard.operators.joins import join_few
 from stockyard.operators.relational import groups_containing, overall, rows_at_peak
 from stockyard.plans import relations
-from stockyard.sources.scratch import materialize_if_large
+from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import Source, Tables, open_tables
 
 # What the company's reports print for "storage zone without stock".
@@ -97,12 +96,7 @@ def most_stocked_zones(
     t = open_tables(spark, source)
     named = t.warehouses.where(matches("name", warehouse))
     its_zones = t.physical_zones.join(named, "warehouse_id", "left_semi")
-    zones = materialize_if_large(
-        join_few(t.stock, its_zones.select("physical_zone_id", "designation"), ["physical_zone_id"])
-        .groupBy("physical_zone_id", "designation")
-        .agg(F.sum("quantity").alias("units"))
-        .where("units > 0")
-    )
+    zones = stocked_zones(t.replacing(physical_zones=its_zones))
     peak = zones.agg(F.max("units").alias("units"))
     fullest = zones.join(peak, "units").selectExpr("designation AS PhysicalZoneDesignation")
     message = peak.where("units IS NULL").select(F.lit(NO_STOCK_MESSAGE).alias("Result"))
@@ -244,11 +238,12 @@ def warehouse_range_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """For each two warehouses, how much of the first one's product range the second one carries.
 
     A range is the products with units in stock; a product is carried even with an empty stock row.
-    Ranges are compared as bitmaps, 64 products at a time.
+    Ranges are compared as bitmaps, 64 products at a time. The result is a full grid, so it grows
+    with the square of the number of warehouses.
     """
     t = open_tables(spark, source)
     bit = bitmaps.bit_of("product_ref")
-    words = materialize_if_large(
+    words = materialize(
         relations.located_stock(t)
         .groupBy("warehouse_id", bitmaps.word_of("product_ref").alias("word"))
         .agg(
@@ -268,7 +263,8 @@ def warehouse_range_coverage(spark: SparkSession, source: Source) -> DataFrame:
     ranges = t.warehouses.select("warehouse_id").join(sizes, "warehouse_id", "left")
     size, wider = F.col("range_size"), F.greatest("range_size", "other_range_size")
     return (
-        _comparison_grid(ranges)
+        ranges.crossJoin(_as_other(ranges))
+        .where("warehouse_id != other_warehouse_id")
         .join(shared, ["warehouse_id", "other_warehouse_id"], "left")
         .fillna(0)
         .select(
@@ -282,14 +278,5 @@ def warehouse_range_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _as_other(rows: DataFrame, but: str) -> DataFrame:
+def _as_other(rows: DataFrame, but: str | None = None) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != but})
-
-
-def _comparison_grid(warehouses: DataFrame, strips: int = 32) -> DataFrame:
-    """The report's rows, one per warehouse and other warehouse, laid out in parallel strips."""
-    rows = warehouses.withColumn("strip", F.pmod(F.hash("warehouse_id"), F.lit(strips)))
-    others = warehouses.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
-    return rows.join(_as_other(others, but="strip"), "strip").where(
-        "warehouse_id != other_warehouse_id"
-    )

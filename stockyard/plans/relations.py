@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stockyard.functions.dates import in_year
 from stockyard.functions.numbers import Number, exact, or_zero
 from stockyard.functions.text import matches
-from stockyard.operators.joins import join_few
 from stockyard.operators.relational import overall, top_group
 from stockyard.schema import CANCELLED, PENDING
 from stockyard.sources.tables import Tables
@@ -174,18 +173,19 @@ def with_size(orders: DataFrame, t: Tables) -> DataFrame:
 
 def lines_of(orders: DataFrame, t: Tables) -> DataFrame:
     """The lines of a selection of orders, so that only those have to be priced."""
-    return join_few(t.sales_order_lines, orders.select("order_id"), ["order_id"])
+    return t.sales_order_lines.join(orders.select("order_id"), "order_id")
 
 
 def big_orders(t: Tables, year: int, order_value: Number) -> DataFrame:
     """A year's orders whose ``revenue`` is above a value."""
     orders = t.sales_orders.where(in_year("registration_date", year))
-    lines = join_few(t.sales_order_lines, orders.select("order_id", "salesperson_id"), ["order_id"])
+    lines = priced_lines(t, t.sales_order_lines.join(orders, "order_id"))
+    # Grouped by a struct, the sums do not tie the join to its partitions, so it can split a hot order.
     return (
-        priced_lines(t, lines)
-        .groupBy("order_id", "salesperson_id")
+        lines.groupBy(F.struct("order_id", "salesperson_id").alias("sale"))
         .agg(F.sum("line_value").alias("revenue"))
         .where(F.col("revenue") > exact(order_value))
+        .select("sale.*", "revenue")
     )
 
 
@@ -197,8 +197,8 @@ def sellers(orders: DataFrame) -> DataFrame:
 def sellers_of(t: Tables, product_name: str) -> DataFrame:
     """The distinct ``employee_id`` values who ever sold a product of that name."""
     named = t.products.where(matches("name", product_name)).select("product_ref")
-    lines = join_few(t.sales_order_lines, named, ["product_ref"]).select("order_id")
-    return sellers(join_few(t.sales_orders, lines, ["order_id"]))
+    lines = t.sales_order_lines.join(named, "product_ref")
+    return sellers(t.sales_orders.join(lines, "order_id", "left_semi"))
 
 
 def dispatch_delays(t: Tables) -> DataFrame:

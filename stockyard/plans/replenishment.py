@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from stockyard.functions import bitmaps
 from stockyard.functions.geo import distance_km
 from stockyard.functions.numbers import money, or_zero
-from stockyard.operators.joins import attach, join_few
+from stockyard.operators.joins import attach
 from stockyard.operators.relational import overall
 from stockyard.operators.running import totals_ahead
 from stockyard.operators.transport import cheapest_moves
 from stockyard.plans import relations
 from stockyard.sources.editions import Editions
-from stockyard.sources.scratch import materialize, materialize_if_large
+from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import Source, Tables, open_tables
 
 _POSITION = ["warehouse_id", "product_ref"]
@@ -57,7 +57,7 @@ def suggested_minimums(
     deviation = F.sqrt(F.greatest(weeks * squares - F.pow(total, 2), F.lit(0.0))) / weeks
     needed = lead_weeks * total / weeks + safety_factor * math.sqrt(lead_weeks) * deviation
     return (
-        join_few(t.dispatch_note_lines, notes.where(F.col("week") < weeks), ["dispatch_id"])
+        t.dispatch_note_lines.join(notes.where(F.col("week") < weeks), "dispatch_id")
         .join(t.physical_zones, "physical_zone_id")
         .groupBy(*_POSITION, "week")
         .agg(F.sum("quantity").alias("units"))
@@ -81,7 +81,7 @@ def nearest_surplus_source(spark: SparkSession, source: Source) -> DataFrame:
     warehouse has enough, or if coordinates are missing.
     """
     t = open_tables(spark, source)
-    balances = materialize_if_large(relations.stock_balances(t))
+    balances = materialize(relations.stock_balances(t))
     shortfalls = (
         balances.where("balance < 0")
         .select(*_POSITION, (-F.col("balance")).alias("shortfall"))
@@ -170,7 +170,7 @@ def pending_order_allocation(spark: SparkSession, source: Source) -> DataFrame:
     t = open_tables(spark, source)
     pending = relations.with_warehouse(t.sales_orders.where(relations.is_pending()), t)
     pending = pending.select("order_id", "warehouse_id", "registration_date")
-    lines = join_few(t.sales_order_lines, pending, ["order_id"])
+    lines = t.sales_order_lines.join(pending, "order_id")
     # Stock heads its queue as an undated row, so a hot product's lines need no join to reach it.
     queue = totals_ahead(
         lines.unionByName(relations.on_hand(t), allowMissingColumns=True),
@@ -197,7 +197,7 @@ def single_warehouse_fillable_orders(spark: SparkSession, source: Source) -> Dat
     """
     t = open_tables(spark, source)
     pending = t.sales_orders.where(relations.is_pending())
-    lines = materialize_if_large(relations.lines_of(pending, t))
+    lines = materialize(relations.lines_of(pending, t))
     demand = ["product_ref", "quantity"]
     able = (
         lines.select(*demand)

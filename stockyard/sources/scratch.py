@@ -71,18 +71,6 @@ def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind a DataFrame together are within Spark's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size())) <= limit
-
-
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """For rows that a plan uses more than once; small ones are cheaper to compute again."""
-    return rows if is_small(rows) else materialize(rows)
-
-
 class Steps:
     """The successive states of a loop. Saving a state frees the one before it."""
 

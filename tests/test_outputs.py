@@ -8,7 +8,7 @@ import pytest
 
 from stockyard import open_tables
 from stockyard.loading import merges, monthly
-from stockyard.sources import scratch
+from stockyard.sources import files, scratch
 from stockyard.sources.editions import Editions
 from stockyard.sources.files import OwnFolder
 from tests.support import add_file, employee, insert, order, product, rows, zone
@@ -130,3 +130,18 @@ def test_refresh_rewrites_only_the_months_that_gain_lines(spark, export, output)
     add_file(source, "incoming_rows", [insert(5, "sales_orders", order_id=3, **back_dated)])
     assert refresh() == [(january, 1, 9, 2, 1), (january, 5, 7, 1, 0), *later_months]
     assert month_folders(spark, output) == ["2019-01-01"]
+
+
+def test_an_operator_frees_its_scratch_tables_and_no_others(spark):
+    given, used = scratch.materialize(spark.range(3)), []
+
+    @scratch.materialized
+    def doubled(numbers):
+        used.append(scratch.materialize(numbers.selectExpr("2 * id AS id")))
+        return used[0]
+
+    def is_stored(table):
+        return files.exists(spark, table.inputFiles()[0])
+
+    assert rows(doubled(given)) == [(0,), (2,), (4,)]
+    assert is_stored(given) and not is_stored(used[0])

@@ -5,21 +5,48 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stockyard import open_tables
 from stockyard.jobs import JOBS
 from stockyard.loading.rebuild import STANDARD_REPORTS
 from stockyard.operators import joins
+from stockyard.plans import relations
+from stockyard.sources import scratch
 from tests.support import plan_of
 
+SPLITTING_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "40",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 @pytest.mark.parametrize("name", STANDARD_REPORTS)
-def test_reports_stay_in_the_jvm_and_force_no_broadcast(
-    spark, sample, as_if_large, monkeypatch, name
-):
-    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", -1)
+def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, sample, as_if_large, name):
     plan = plan_of(JOBS[name](spark, sample))
     assert not re.search("Python|Cartesian|NestedLoop|BroadcastExchange|Window", plan)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_calling_a_report_runs_and_writes_nothing(spark, sample, settings, monkeypatch, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr(scratch, "_session_folder", lambda _: pytest.fail("Scratch space was used."))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    for report in STANDARD_REPORTS.values():
+        report(spark, sample)
+    assert scheduler.numTotalJobs() == jobs_before
+
+
+@pytest.mark.parametrize(
+    "name", ["big_order_sellers", "overstock_monthly_sales", "late_morning_dispatches"]
+)
+def test_a_date_filter_thins_out_the_other_side_of_its_join(spark, sample, as_if_large, settings, name):
+    settings({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"})
+    assert "might_contain" in plan_of(JOBS[name](spark, sample))
+
+
 @pytest.mark.parametrize(
     "name, pushed",
     [
@@ -56,20 +83,24 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, sample, settin
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
-def test_a_hot_key_is_split_when_a_summary_is_attached(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "40",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        }
-    )
+@pytest.mark.parametrize("attach", [joins.attach, joins.attach_lazily])
+def test_a_hot_key_is_split_when_a_summary_is_attached(spark, settings, attach):
+    settings(SPLITTING_SMALL_PARTITIONS)
     facts = spark.range(0, 90_000, 1, 4).selectExpr(
         "if(id % 3 = 0, 0, id % 999) AS key", "hash(id) AS v"
     )
-    joined = joins.attach(facts, facts.groupBy("key").count(), "key").agg(
-        F.max("count"), F.max("v")
-    )
+    joined = attach(facts, facts.groupBy("key").count(), "key").agg(F.max("count"), F.max("v"))
     assert joined.collect()[0][0] == 30_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_giant_order_is_split_before_it_is_valued(spark, sample, settings):
+    settings(SPLITTING_SMALL_PARTITIONS)
+    lines = spark.range(0, 90_000, 1, 4).selectExpr(
+        "if(id % 3 = 0, 0, id) AS order_id", "xxhash64(id) AS product_ref", "1 AS quantity"
+    )
+    t = open_tables(spark, sample)
+    t = t.replacing(sales_order_lines=lines, products=F.broadcast(t.products))
+    orders = relations.big_orders(t, 2015, 0)
+    orders.collect()
+    assert "skew=true" in plan_of(orders)
