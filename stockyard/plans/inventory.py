@@ -221,7 +221,7 @@ def days_of_cover(spark: SparkSession, source: Source, *, days: int = 90) -> Dat
     latest = overall(t.dispatch_notes, F.max("creation_date"))
     recent_notes = t.dispatch_notes.where(F.col("creation_date") > F.date_sub(latest, days))
     picked = (
-        join_few(t.dispatch_note_lines, recent_notes.select("dispatch_id"), ["dispatch_id"])
+        t.dispatch_note_lines.join(recent_notes.select("dispatch_id"), "dispatch_id")
         .join(t.physical_zones, "physical_zone_id")
         .groupBy("warehouse_id", "product_ref")
         .agg(F.sum("quantity").alias("picked_units"))

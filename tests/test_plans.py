@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stockyard import open_tables
+from stockyard import Tables
 from stockyard.jobs import JOBS
 from stockyard.loading.rebuild import STANDARD_REPORTS
 from stockyard.operators import joins
@@ -94,13 +94,22 @@ def test_a_hot_key_is_split_when_a_summary_is_attached(spark, settings, attach):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_giant_order_is_split_before_it_is_valued(spark, sample, settings):
+def test_a_giant_order_is_split_before_it_is_valued(spark, settings):
     settings(SPLITTING_SMALL_PARTITIONS)
-    lines = spark.range(0, 90_000, 1, 4).selectExpr(
-        "if(id % 3 = 0, 0, id) AS order_id", "xxhash64(id) AS product_ref", "1 AS quantity"
+    ids = spark.range(0, 90_000, 1, 4)
+    t = Tables.of(
+        sales_orders=ids.selectExpr(
+            "id AS order_id", "id % 7 AS salesperson_id", "DATE'2015-01-01' AS registration_date"
+        ),
+        sales_order_lines=ids.selectExpr(
+            "if(id % 3 = 0, 0, id) AS order_id", "id AS product_ref", "1 AS quantity"
+        ),
+        products=F.broadcast(
+            ids.selectExpr(
+                "id AS product_ref", "'' AS name", "2 AS current_sell_price", "1 AS purchase_price"
+            )
+        ),
     )
-    t = open_tables(spark, sample)
-    t = t.replacing(sales_order_lines=lines, products=F.broadcast(t.products))
-    orders = relations.big_orders(t, 2015, 0)
-    orders.collect()
+    orders = relations.big_orders(t, 2015, 2)
+    assert orders.collect() == [(0, 0, 60_000)]
     assert "skew=true" in plan_of(orders)
