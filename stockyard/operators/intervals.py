@@ -16,19 +16,48 @@ def timeline(intervals: DataFrame, key: str, value: str, precedence: Sequence[st
     Intervals run from ``start_date`` to ``end_date``. All ends are included, and null ones are
     open. A period has the ``value`` of the interval that is highest in the ``precedence`` columns
     among those that cover it, or null if none does.
+
+    A key's periods are numbered, and an interval is filed under the few aligned runs of 1, 2, 4 and
+    so on periods that make it up. A period then finds its winner among the runs that contain it, so
+    intervals and periods are never paired up.
     """
-    cuts = F.array(F.lit(None), "start_date", F.date_add("end_date", 1))
-    covered = F.col("first_day").between(F.col("start_date"), F.coalesce("end_date", "first_day"))
-    # However many intervals a key has, the join and the window see at most one cut per day.
-    next_cut = F.lead("first_day").over(Window.partitionBy(key).orderBy("first_day"))
-    return (
-        intervals.select(key, F.explode(cuts).alias("first_day"))
+    intervals = intervals.withColumn("day_after", F.date_add("end_date", 1))
+    # However many intervals a key has, these windows see at most one cut per day.
+    in_order = Window.partitionBy(key).orderBy("first_day")
+    periods = materialize(
+        intervals.select(key, F.explode(F.array(F.lit(None), "start_date", "day_after")))
+        .toDF(key, "first_day")
         .distinct()
-        .join(intervals, key)
-        .groupBy(key, "first_day")
-        .agg(F.max_by(value, F.when(covered, F.struct(*precedence))).alias(value))
-        .withColumn("last_day", F.date_sub(next_cut, 1))
+        .withColumn("last_day", F.date_sub(F.lead("first_day").over(in_order), 1))
+        .withColumn("number", F.row_number().over(in_order) - 1)
+        .withColumn("total", F.count("*").over(Window.partitionBy(key)))
     )
+    starts = periods.selectExpr(key, "first_day AS start_date", "number AS low", "total")
+    ends = periods.selectExpr(key, "first_day AS day_after", "number AS high")
+    winners = (
+        intervals.join(starts, [key, "start_date"])
+        .join(ends, [key, "day_after"], "left")
+        .withColumn("high", F.coalesce("high", "total"))
+        .where("low < high")
+        .withColumn("length", _run_lengths(F.col("high") - F.col("low")))
+        .selectExpr("*", "explode(array((low + length - 1) div length, high div length - 1)) AS run")
+        .where("run * length >= low AND (run + 1) * length <= high")
+        .groupBy(key, "length", "run")
+        .agg(F.max(F.struct(*precedence, value)).alias("winner"))
+    )
+    return (
+        periods.withColumn("length", _run_lengths(F.col("total")))
+        .withColumn("run", F.expr("number div length"))
+        .join(winners, [key, "length", "run"], "left")
+        .groupBy(key, "first_day", "last_day")
+        .agg(F.max("winner")[value].alias(value))
+    )
+
+
+def _run_lengths(limit: Column) -> Column:
+    """A generator of the powers of two up to ``limit``."""
+    exponents = F.sequence(F.lit(0), F.length(F.bin(limit)) - 1)
+    return F.explode(F.transform(exponents, lambda n: F.pow(2, n).cast("bigint")))
 
 
 def join_period(

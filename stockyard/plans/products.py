@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockyard.functions.numbers import Number, exact, money, or_zero
@@ -81,16 +81,27 @@ def price_history_audit(spark: SparkSession, source: Source) -> DataFrame:
     the product. An interval can have two findings.
     """
     t = open_tables(spark, source)
-    # A product's history is one list value in the export, so it always fits in a task.
-    history = Window.partitionBy("product_ref").orderBy("start_date", "history_id")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    key = ["product_ref", "start_date"]
     last_day = F.coalesce(F.unix_date("end_date").cast("bigint"), F.lit(2**31))
-    intervals = t.price_history.withColumns(
-        {
-            "uncovered": F.unix_date("start_date") - F.max(last_day).over(earlier) - 1,
-            "is_last": F.lead("history_id").over(history).isNull(),
-        }
-    ).join(t.products.select("product_ref", "current_sell_price"), "product_ref")
+    history = t.price_history.withColumn("last_day", last_day)
+    # One window sees a product's distinct start dates, the other its intervals of one such date.
+    by_day = Window.partitionBy("product_ref").orderBy("start_date")
+    in_day = Window.partitionBy(*key).orderBy("history_id")
+
+    def reach(window: WindowSpec) -> Column:
+        return F.max("last_day").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    days = (
+        history.groupBy(*key)
+        .agg(F.max("last_day").alias("last_day"))
+        .select(*key, reach(by_day).alias("reach"), F.lead("start_date").over(by_day).alias("next"))
+    )
+    intervals = (
+        history.join(days, key)
+        .withColumn("uncovered", F.unix_date("start_date") - F.greatest("reach", reach(in_day)) - 1)
+        .withColumn("is_last", F.isnull("next") & F.lead("history_id").over(in_day).isNull())
+        .join(t.products.select("product_ref", "current_sell_price"), "product_ref")
+    )
 
     uncovered = F.col("uncovered")
     outdated = F.expr("is_last AND (end_date IS NOT NULL OR sell_price != current_sell_price)")
