@@ -1,4 +1,4 @@
-"""Run one job on a Parquet export. Each of the job's parameters is an option."""
+"""Run one job on a Parquet export or a database. Each of the job's parameters is an option."""
 
 from __future__ import annotations
 
@@ -9,12 +9,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
+
 from stockyard.jobs import JOBS
 from stockyard.loading.tables import drop_tables
 from stockyard.session import build_session
-from stockyard.sources.editions import Editions
+from stockyard.sources.database import Database
+from stockyard.sources.editions import Editions, WorkingCopy
+from stockyard.sources.tables import Source, open_tables
 from stockyard.streaming.runtime import Pace
 
+_DATABASE_PREFIX = "database:"
+
 # How an option is read, by the annotation of its parameter.
 _OPTIONS = {
     "str": {},
@@ -50,7 +56,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        if name == "source":
+        if name == "source" and parameter.annotation == "Source":
+            command.add_argument("source", help=f"export folder, or {_DATABASE_PREFIX}NAME")
+            command.add_argument(
+                "--changes", metavar="FOLDER", help="output of a load or merge to apply to it"
+            )
+        elif name == "source":
             command.add_argument("source", help="folder of the Parquet export")
         elif parameter.kind is parameter.KEYWORD_ONLY:
             required = parameter.default is parameter.empty
@@ -63,10 +74,25 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
+def _open_source(spark: SparkSession, name: str, changes: str | None) -> Source:
+    source: Source = name
+    if name.startswith(_DATABASE_PREFIX):
+        source = Database(spark, name.removeprefix(_DATABASE_PREFIX)).tables().with_implied_rows()
+    if changes is None:
+        return source
+    editions = Editions(spark, changes)
+    if editions.latest() is None:
+        raise FileNotFoundError(f"Nothing has been published in {changes}.")
+    return WorkingCopy(editions, open_tables(spark, source)).tables()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parameters = vars(build_parser().parse_args(arguments))
     job, save, show = parameters.pop("job"), parameters.pop("save"), parameters.pop("show")
     spark = build_session(f"stockyard {job.__name__}")
+    if "source" in parameters:
+        changes = parameters.pop("changes", None)
+        parameters["source"] = _open_source(spark, parameters["source"], changes)
     result = job(spark, **parameters)
     if save:
         with Editions(spark, save).publishing() as edition:

@@ -1,18 +1,20 @@
 """Merging raw inserts into stored tables, where a later row replaces an earlier one.
 
 Each job publishes one edition under ``output`` that holds the merged table, under its own name,
-and ``set_aside``, the unusable raw rows with a ``reason``. The stored table is never changed.
+and ``set_aside``, the unusable raw rows with a ``reason``. The stored table is never changed; read
+the result through :class:`stockyard.sources.editions.WorkingCopy`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.operators.joins import absent_from, mark_present
-from stockyard.operators.relational import latest_per_key
+from stockyard.operators.relational import latest_per_key, union_all
 from stockyard.quality.incoming import ARRIVAL, RAW_COLUMNS, delivered_once, typed_rows
 from stockyard.schema import TABLES, Table
 from stockyard.sources.editions import Editions
@@ -21,6 +23,14 @@ from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import Source, Tables, open_tables
 
 
+class Merge(NamedTuple):
+    """A table's merged ``rows``, with all declared columns, and the raw rows ``set_aside``."""
+
+    table: Table
+    rows: DataFrame
+    set_aside: DataFrame
+
+
 def upsert_stock_counts(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
@@ -28,7 +38,11 @@ def upsert_stock_counts(
 
     ``merge_action`` is 'inserted', 'updated' or, if the quantity is as it was, 'unchanged'.
     """
-    t, table = open_tables(spark, source), TABLES["stock"]
+    return publish(Editions(spark, output), merged_stock(open_tables(spark, source)))[0]
+
+
+def merged_stock(t: Tables) -> Merge:
+    table = TABLES["stock"]
     counts = _screen(t, table, parents=["physical_zones", "products"])
     action = (
         F.when(F.col("old").isNull(), "inserted")
@@ -38,7 +52,7 @@ def upsert_stock_counts(
     merged = _old_and_new(t, table, counts).select(
         *table.key, "kept.*", action.alias("merge_action")
     )
-    return _publish(Editions(spark, output), table, merged, counts)
+    return Merge(table, merged, _unusable(counts))
 
 
 def upsert_sales_orders(
@@ -48,7 +62,11 @@ def upsert_sales_orders(
 
     A version needs a known salesperson. ``merge_action`` is 'inserted', 'replaced' or 'kept'.
     """
-    t, table = open_tables(spark, source), TABLES["sales_orders"]
+    return publish(Editions(spark, output), merged_orders(open_tables(spark, source)))[0]
+
+
+def merged_orders(t: Tables) -> Merge:
+    table = TABLES["sales_orders"]
     versions = _screen(t, table, parents=["employees"])
     action = (
         F.when(F.col("old").isNull(), "inserted")
@@ -58,7 +76,7 @@ def upsert_sales_orders(
     merged = _old_and_new(t, table, versions).select(
         *table.key, "kept.*", action.alias("merge_action")
     )
-    return _publish(Editions(spark, output), table, merged, versions)
+    return Merge(table, merged, _unusable(versions))
 
 
 def merge_price_changes(
@@ -67,9 +85,15 @@ def merge_price_changes(
     """Merge new prices into the price history, ending each interval before the next one starts.
 
     Of intervals with the same product and start, the latest incoming one is kept, or else the
-    stored one with the highest id. Gaps stay, and neighbours with equal prices stay apart.
+    stored one with the highest id. Gaps stay, and neighbours with equal prices stay apart. The
+    published table also has each interval's ``history_id``.
     """
-    t, table = open_tables(spark, source), TABLES["price_history"]
+    [history] = publish(Editions(spark, output), merged_prices(open_tables(spark, source)))
+    return history.select("product_ref", "start_date", "end_date", "sell_price", "is_incoming")
+
+
+def merged_prices(t: Tables) -> Merge:
+    table = TABLES["price_history"]
     changes = _screen(t, table, parents=["products"])
     incoming = changes.where("reason IS NULL").selectExpr(
         *table.columns, *ARRIVAL, "true AS is_incoming"
@@ -82,9 +106,9 @@ def merge_price_changes(
     )
     # The window sees at most one row per calendar day.
     next_start = F.lead("start_date").over(Window.partitionBy("product_ref").orderBy("start_date"))
-    end_date = F.least("end_date", F.date_sub(next_start, 1)).alias("end_date")
-    merged = kept.select("product_ref", "start_date", end_date, "sell_price", "is_incoming")
-    return _publish(Editions(spark, output), table, merged, changes)
+    end_date = F.least("end_date", F.date_sub(next_start, 1))
+    merged = kept.withColumn("end_date", end_date).select(*table.columns, "is_incoming")
+    return Merge(table, merged, _unusable(changes))
 
 
 def _screen(t: Tables, table: Table, parents: Sequence[str]) -> DataFrame:
@@ -119,8 +143,12 @@ def _old_and_new(t: Tables, table: Table, screened: DataFrame) -> DataFrame:
     return both.withColumn("kept", F.coalesce("new", "old"))
 
 
-def _publish(editions: Editions, table: Table, merged: DataFrame, screened: DataFrame) -> DataFrame:
-    set_aside = delivered_once(screened.where("reason IS NOT NULL").select(*RAW_COLUMNS, "reason"))
+def _unusable(screened: DataFrame) -> DataFrame:
+    return delivered_once(screened.where("reason IS NOT NULL").select(*RAW_COLUMNS, "reason"))
+
+
+def publish(editions: Editions, *merges: Merge) -> list[DataFrame]:
+    """Publish merged tables together as one edition, and return them as written."""
     with editions.publishing() as edition:
-        set_aside.write.parquet(f"{edition}/set_aside")
-        return write_and_read(merged, f"{edition}/{table.name}")
+        union_all(merge.set_aside for merge in merges).write.parquet(f"{edition}/set_aside")
+        return [write_and_read(merge.rows, f"{edition}/{merge.table.name}") for merge in merges]

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.dates import month_start
-from stockyard.operators.joins import absent_from, attach
+from stockyard.operators.joins import absent_from
 from stockyard.operators.relational import latest_per_key
 from stockyard.plans import relations
 from stockyard.quality.incoming import sound_rows
 from stockyard.schema import TABLES
-from stockyard.sources.editions import Editions, MonthlyDataset, WorkingCopy
+from stockyard.sources.editions import Editions, PartitionedTable, WorkingCopy
 from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import Source, Tables, open_tables
 
@@ -28,14 +28,16 @@ _PRICED_LINES = (
 _VOLUME = (
     "month_start date, product_ref bigint, units bigint, line_count bigint, added_lines bigint"
 )
+_TOTALS = ("units", "line_count", "added_lines")
+_COUNTED = ("sales_orders", "sales_order_lines")
 
 
-def priced_lines_dataset(editions: Editions) -> MonthlyDataset:
-    return MonthlyDataset(editions, _PRICED_LINES, "order_month")
+def priced_lines_dataset(editions: Editions) -> PartitionedTable:
+    return PartitionedTable(editions, "months", _PRICED_LINES, "order_month")
 
 
-def monthly_volume_dataset(editions: Editions) -> MonthlyDataset:
-    return MonthlyDataset(editions, _VOLUME, "month_start")
+def monthly_volume_dataset(editions: Editions) -> PartitionedTable:
+    return PartitionedTable(editions, "months", _VOLUME, "month_start")
 
 
 def publish_priced_lines(
@@ -61,7 +63,7 @@ def publish_priced_lines(
         .drop("product_name", "current_sell_price", "purchase_price")
     )
     with editions.publishing() as edition:
-        dataset.write(edition, lines, months or dataset.months())
+        dataset.write(edition, lines, months or dataset.partitions())
     return dataset.read()
 
 
@@ -77,46 +79,54 @@ def refresh_monthly_volume(
 ) -> DataFrame:
     """Keep the monthly units per product current as new and back-dated orders arrive.
 
-    The first run totals the stored lines. Every run then adds the sound incoming lines whose key
-    is new and whose order is known, rewriting only the months that gain any. The added orders and
-    lines are recorded in the same edition as those months, so no line is ever counted twice.
+    The first run totals the stored lines. To these come the sound incoming orders and lines whose
+    key is not stored; of several with one key, the lowest ``row_id`` counts, whenever it arrives.
+    Each edition records those rows and what they add. A run rewrites only the months in which that
+    differs from the edition before, so no line is ever counted twice.
     """
-    editions = Editions(spark, output)
+    editions, t = Editions(spark, output), open_tables(spark, source)
     dataset = monthly_volume_dataset(editions)
-    copy = WorkingCopy(editions, open_tables(spark, source))
-    t = copy.tables()
     if editions.latest() is None:
         with editions.publishing() as edition:
             dataset.write(edition, _summed(_volume(relations.ordered_lines(t), added=False)))
 
-    new_orders = materialize(_new_rows(t, "sales_orders"))
-    orders = t.sales_orders.unionByName(new_orders).select("order_id", "registration_date")
-    new_lines = materialize(attach(orders, _new_rows(t, "sales_order_lines"), ["order_id"]))
-    # A line that was stored without its order starts to count when the order arrives.
-    adopted = attach(t.sales_order_lines, new_orders, ["order_id"])
-    gains = materialize(_volume(new_lines, added=True).unionByName(_volume(adopted, added=False)))
-    # At most one value per calendar month; as literals they prune the folders that are read.
-    months = [row.month_start for row in gains.select("month_start").distinct().collect()]
-    if months or not new_orders.isEmpty():
-        current = dataset.read().where(F.col("month_start").isin(months))
-        added = new_orders.withColumn("table_name", F.lit("sales_orders")).unionByName(
-            new_lines.drop("registration_date").withColumn(
-                "table_name", F.lit("sales_order_lines")
-            ),
-            allowMissingColumns=True,
-        )
+    counted = {name: _counted_rows(editions, t, name) for name in _COUNTED}
+    additions = materialize(_additions(t, *counted.values()))
+    withdrawn = editions.read("additions", _VOLUME).withColumns({n: -F.col(n) for n in _TOTALS})
+    changes = materialize(
+        _summed(additions.unionByName(withdrawn)).where(" OR ".join(f"{n} != 0" for n in _TOTALS))
+    )
+    # At most one value per calendar month.
+    months = [row.month_start for row in changes.select("month_start").distinct().collect()]
+    news = (
+        rows.join(editions.read(f"counted_{name}", rows.schema), "row_id", "left_anti")
+        for name, rows in counted.items()
+    )
+    if months or not all(rows.isEmpty() for rows in news):
+        refreshed = _summed(dataset.read(months).unionByName(changes)).where("line_count > 0")
         with editions.publishing() as edition:
-            dataset.write(edition, _summed(current.unionByName(gains)))
-            copy.append(edition, added)
+            dataset.write(edition, refreshed, months)
+            additions.write.parquet(f"{edition}/additions")
+            for name, rows in counted.items():
+                rows.write.parquet(f"{edition}/counted_{name}")
     return dataset.read()
 
 
-def _new_rows(t: Tables, name: str) -> DataFrame:
-    """For each incoming key that the table lacks, the sound row with the lowest ``row_id``."""
+def _counted_rows(editions: Editions, t: Tables, name: str) -> DataFrame:
+    """For each key that the stored table lacks, the sound row with the lowest ``row_id`` so far."""
     table = TABLES[name]
-    rows = sound_rows(t.incoming_rows, name).selectExpr("~row_id AS seniority", *table.columns)
-    first = materialize(latest_per_key(rows, table.key, ["seniority"]).drop("seniority"))
-    return absent_from(first, t[name], table.key)
+    incoming = sound_rows(t.incoming_rows, name).select("row_id", *table.columns)
+    rows = incoming.unionByName(editions.read(f"counted_{name}", incoming.schema))
+    first = latest_per_key(rows.selectExpr("*", "~row_id AS seniority"), table.key, ["seniority"])
+    return materialize(absent_from(materialize(first.drop("seniority")), t[name], table.key))
+
+
+def _additions(t: Tables, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
+    orders = t.sales_orders.unionByName(new_orders.drop("row_id"))
+    added = orders.join(new_lines, "order_id")
+    # A line that was stored without its order starts to count when the order arrives.
+    adopted = t.sales_order_lines.join(new_orders, "order_id")
+    return _summed(_volume(added, added=True).unionByName(_volume(adopted, added=False)))
 
 
 def _volume(lines: DataFrame, added: bool) -> DataFrame:
@@ -130,5 +140,5 @@ def _volume(lines: DataFrame, added: bool) -> DataFrame:
 
 
 def _summed(volume: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in ("units", "line_count", "added_lines")]
+    totals = [F.sum(name).alias(name) for name in _TOTALS]
     return volume.groupBy("month_start", "product_ref").agg(*totals)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators.chains import inherit_mark
 from stockyard.operators.joins import attach, mark_present
-from stockyard.quality.incoming import RAW_COLUMNS, delivered_once, typed_rows
+from stockyard.quality.incoming import RAW_COLUMNS, typed_rows
 from stockyard.quality.keys import CLAIM, mentions, stored_claims
 from stockyard.schema import Table, generations
 from stockyard.session import concurrently
@@ -15,8 +15,6 @@ from stockyard.sources.editions import Editions, WorkingCopy
 from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import Source, Tables, open_tables
 
-_OUTCOMES = "row_id bigint, table_name string, outcome string"
-
 
 def load_with_quarantine(
     spark: SparkSession, source: Source, *, output: str | None = None
@@ -28,25 +26,23 @@ def load_with_quarantine(
     loaded, and else 'loaded'. A parent may arrive after its child.
 
     Loaded rows go to a :class:`WorkingCopy` under ``output``, and the others, unchanged, to the
-    table ``quarantine`` of the same edition. A later run builds on that copy and skips the rows
-    that have an outcome.
+    table ``quarantine`` of the same edition. A late row can free an orphan or be the earlier of two
+    duplicates. Every run therefore judges all rows received so far, and its edition supersedes the
+    earlier ones.
     """
-    editions = Editions(spark, output)
-    copy = WorkingCopy(editions, open_tables(spark, source))
-    t = copy.tables()
-    fresh = t.incoming_rows.join(editions.read_all("outcomes", _OUTCOMES), "row_id", "left_anti")
-    judged = with_outcomes(materialize(typed_rows(delivered_once(fresh))), t)
-
-    quarantined = judged.where("outcome != 'loaded'").select(*RAW_COLUMNS, "outcome")
-    outcomes = judged.select("row_id", "table_name", "outcome")
+    editions, t = Editions(spark, output), open_tables(spark, source)
+    copy = WorkingCopy(editions, t)
     with editions.publishing() as edition:
+        judged = with_outcomes(materialize(typed_rows(copy.receive(edition, t.incoming_rows))), t)
+        quarantined = judged.where("outcome != 'loaded'").select(*RAW_COLUMNS, "outcome")
+        outcomes = judged.select("row_id", "table_name", "outcome")
         writes = [
             lambda: copy.append(edition, judged.where("outcome = 'loaded'")),
             lambda: quarantined.write.parquet(f"{edition}/quarantine"),
             lambda: outcomes.write.parquet(f"{edition}/outcomes"),
         ]
         concurrently(spark, lambda write: write(), writes)
-    return editions.read_all("outcomes", _OUTCOMES)
+    return editions.read("outcomes", outcomes.schema)
 
 
 def with_outcomes(rows: DataFrame, stored: Tables) -> DataFrame:

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import inspect
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.loading.tables import load_dataset, row_counts
 from stockyard.plans import inventory, logistics, sales, staff
-from stockyard.quality.constraints import EXPORTED
 from stockyard.session import concurrently
 from stockyard.sources.database import Database
 from stockyard.sources.editions import Editions
 from stockyard.sources.files import write_and_read
 from stockyard.sources.frames import small_frame
-from stockyard.sources.tables import Source, open_tables
+from stockyard.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +58,7 @@ def rebuild_and_report(
     _check_parameters(parameters)
     offered = open_tables(spark, source)
     # A mistyped folder has to fail here, while the old tables still stand.
-    for table in EXPORTED:
+    for table in offered.listed():
         offered[table.name].select(*table.columns)
 
     target = Database(spark, database)
@@ -70,15 +69,25 @@ def rebuild_and_report(
             "%s was rejected and is empty; audit_stored_tables tells why.", table.table_name
         )
 
-    loaded = target.tables()
     with Editions(spark, output).publishing() as edition:
+        written = write_reports(spark, STANDARD_REPORTS, target.tables(), edition, parameters)
+    return small_frame(spark, row_counts(written).items(), "report string, row_count bigint")
 
-        def write(name: str) -> DataFrame:
-            rows = STANDARD_REPORTS[name](spark, loaded, **parameters.get(name, {}))
-            return write_and_read(rows, f"{edition}/{name}")
 
-        written = dict(zip(STANDARD_REPORTS, concurrently(spark, write, STANDARD_REPORTS)))
-    return small_frame(spark, row_counts(written).items(), "report string, row_count bigint")
+def write_reports(
+    spark: SparkSession,
+    reports: Mapping[str, Callable[..., DataFrame]],
+    tables: Tables,
+    folder: str,
+    parameters: Mapping[str, Mapping[str, Any]] | None = None,
+) -> dict[str, DataFrame]:
+    """Write each report to a subfolder of its name, and return them as written."""
+
+    def write(name: str) -> DataFrame:
+        rows = reports[name](spark, tables, **(parameters or {}).get(name, {}))
+        return write_and_read(rows, f"{folder}/{name}")
+
+    return dict(zip(reports, concurrently(spark, write, reports)))
 
 
 def _check_parameters(parameters: Mapping[str, Mapping[str, Any]]) -> None:

@@ -50,23 +50,22 @@ class Editions:
         return next(self.newest_first(), None)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table of the latest edition. Given its schema, it is empty before the first edition."""
-        latest = self.latest()
-        if latest is None:
-            if schema is None:
-                raise FileNotFoundError(f"Nothing has been published in {self.root}.")
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{latest}/{name}")
-
-    def folders(self, name: str) -> list[str]:
+        """A table from the newest edition that has it. Given its schema, it is empty until then."""
+        if folder := next(self.folders(name), None):
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(folder)
+        if schema is None:
+            raise FileNotFoundError(f"No {name} has been published in {self.root}.")
+        return small_frame(self.spark, [], schema)
+
+    def folders(self, name: str) -> Iterator[str]:
         """The folder ``name`` of each published edition that has one, newest first."""
-        folders = [f"{edition}/{name}" for edition in self.newest_first()]
-        return [folder for folder in folders if files.exists(self.spark, folder)]
+        folders = (f"{edition}/{name}" for edition in self.newest_first())
+        return (folder for folder in folders if files.exists(self.spark, folder))
 
     def read_all(self, name: str, schema: StructType | str) -> DataFrame:
         """A table to which each edition adds rows."""
-        if folders := self.folders(name):
+        if folders := list(self.folders(name)):
             return self.spark.read.schema(schema).parquet(*folders)
         return small_frame(self.spark, [], schema)
 
@@ -80,45 +79,65 @@ class Editions:
         self._own.append(folder)
 
     def retire(self, keep: int) -> None:
-        """Remove all but the newest ``keep`` of the editions that this object published."""
-        while len(self._own) > keep:
-            self._own.pop(0).remove()
-
-
-class MonthlyDataset:
-    """A table with one folder per month, of which any set of months can be replaced at once.
-
-    An edition holds only the months it replaces. Each month is read from the newest that has it.
+        """Remove the editions that this object published and its newest ``keep`` do not need.
+
+        An edition is needed as long as it holds the current copy of a partition.
+        """
+        replaced: set[str] = set()
+        for age, folder in enumerate(self._own[::-1][keep - 1 :]):
+            held = self._partitions(folder.path)
+            if age and held <= replaced:
+                self._own.remove(folder)
+                folder.remove()
+            replaced |= held
+
+    def _partitions(self, edition: str) -> set[str]:
+        return {
+            f"{table}/{part}"
+            for table in files.children(self.spark, edition)
+            for part in files.children(self.spark, f"{edition}/{table}")
+            if "=" in part
+        }
+
+
+class PartitionedTable:
+    """A table with one folder per value of ``column``, any set of which can be replaced at once.
+
+    An edition holds only the partitions it replaces. Each is read from the newest that has it.
+    Values are numbers, dates or plain texts, and never null.
     """
 
-    def __init__(self, editions: Editions, schema: str, month_column: str):
+    def __init__(self, editions: Editions, name: str, schema: str, column: str):
         self._editions = editions
         self._spark = editions.spark
+        self._name = name
         self._schema = schema
-        self._month = month_column
-
-    def write(self, edition: str, rows: DataFrame, months: Iterable[str] = ()) -> None:
-        """Replace the months that occur in ``rows``, and those in ``months`` even if left empty."""
-        # Rebalancing gives a small month one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self._month)
-        balanced.write.partitionBy(self._month).parquet(f"{edition}/months")
-        for month in set(months):
-            files.touch(self._spark, f"{edition}/months/{self._month}={month}/_REPLACED")
-
-    def months(self) -> dict[str, str]:
-        """Each month, and the folder that holds its current month folder."""
-        prefix = f"{self._month}="
+        self._column = column
+
+    def write(self, edition: str, rows: DataFrame, values: Iterable = ()) -> None:
+        """Replace the partitions that occur in ``rows``, and those of ``values`` even if emptied."""
+        folder = f"{edition}/{self._name}"
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows.hint("rebalance", self._column).write.partitionBy(self._column).parquet(folder)
+        wanted = {f"{self._column}={value}" for value in values}
+        for emptied in wanted.difference(files.children(self._spark, folder)):
+            files.touch(self._spark, f"{folder}/{emptied}/_REPLACED")
+
+    def partitions(self) -> dict[str, str]:
+        """Each value, as text, and the folder that holds its current partition."""
+        prefix = f"{self._column}="
         found: dict[str, str] = {}
-        for base in self._editions.folders("months"):
+        for base in self._editions.folders(self._name):
             for name in files.children(self._spark, base):
                 if name.startswith(prefix):
                     found.setdefault(name.removeprefix(prefix), base)
         return found
 
-    def read(self) -> DataFrame:
-        folders = defaultdict(list)
-        for month, base in self.months().items():
-            folders[base].append(f"{base}/{self._month}={month}")
+    def read(self, values: Iterable | None = None) -> DataFrame:
+        """The whole table, or only the partitions of ``values``."""
+        partitions, folders = self.partitions(), defaultdict(list)
+        for value in partitions if values is None else partitions.keys() & map(str, values):
+            folders[partitions[value]].append(f"{partitions[value]}/{self._column}={value}")
         parts = [
             self._spark.read.schema(self._schema).option("basePath", base).parquet(*paths)
             for base, paths in folders.items()
@@ -127,15 +146,25 @@ class MonthlyDataset:
 
 
 class WorkingCopy:
-    """The stored tables plus the rows that loads have appended to them, edition by edition.
+    """The stored tables as the latest edition of a load or a merge has left them.
 
-    Stored rows are neither copied nor changed, so an append costs only what it adds.
+    An edition may hold whole tables, under their own names, and ``rows`` that it appends. Tables
+    that it leaves alone are not copied. Each edition supersedes those before it.
     """
 
     def __init__(self, editions: Editions, stored: Tables):
         self._editions = editions
         self._stored = stored
 
+    def receive(self, edition: str, raw: DataFrame) -> DataFrame:
+        """Record the raw rows that are new, and return all that were ever received, each once.
+
+        A load can thus revise its decisions even after the files of earlier rows are gone.
+        """
+        earlier = self._editions.read_all("received", raw.schema)
+        new = raw.join(earlier, "row_id", "left_anti").distinct()
+        return earlier.unionByName(files.write_and_read(new, f"{edition}/received"))
+
     def append(self, edition: str, rows: DataFrame) -> None:
         """Append typed rows of any mix of tables, each to its ``table_name``, in a single pass."""
         declared = {name for table in TABLES.values() for name in table.columns}
@@ -143,17 +172,23 @@ class WorkingCopy:
         balanced = typed.hint("rebalance", "table_name")
         balanced.write.partitionBy("table_name").parquet(f"{edition}/rows")
 
+    def appended(self) -> dict[str, DataFrame]:
+        """The appended rows of each table that has any."""
+        return self._find("rows/table_name=")
+
     def tables(self) -> Tables:
         """The tables as they are now; editions published later do not show in them."""
-        spark = self._editions.spark
-        appends = self._editions.folders("rows")
-
-        def read(name: str) -> DataFrame:
-            folders = [f"{rows}/table_name={name}" for rows in appends]
-            folders = [folder for folder in folders if files.exists(spark, folder)]
-            if not folders:
-                return self._stored[name]
-            appended = spark.read.schema(TABLES[name].ddl).parquet(*folders)
-            return self._stored[name].select(*appended.columns).unionByName(appended)
-
-        return Tables(read)
+        tables = self._stored.replacing(**self._find(""))
+        extended = {
+            name: tables[name].select(*rows.columns).unionByName(rows)
+            for name, rows in self.appended().items()
+        }
+        return tables.replacing(**extended)
+
+    def _find(self, prefix: str) -> dict[str, DataFrame]:
+        spark, edition = self._editions.spark, self._editions.latest()
+        return {
+            name: spark.read.schema(table.ddl).parquet(folder)
+            for name, table in TABLES.items()
+            if edition and files.exists(spark, folder := f"{edition}/{prefix}{name}")
+        }

@@ -43,8 +43,16 @@ class OwnFolder:
         if self._system.exists(self._located):
             raise FileExistsError(path)
         self._system.mkdirs(self._located)
+        self._spark = spark
         self.path = path
 
+    def move_into(self, folder: str) -> None:
+        """Become a child of ``folder`` by a single rename."""
+        _, parent = _resolve(self._spark, folder)
+        self._system.mkdirs(parent)
+        if not self._system.rename(self._located, parent.suffix(f"/{self._located.getName()}")):
+            raise OSError(f"Could not move {self.path} into {folder}.")
+
     def remove(self) -> None:
         self._system.delete(self._located, True)
 

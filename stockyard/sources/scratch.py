@@ -9,8 +9,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,21 +53,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, f"{_new_folder(rows.sparkSession).path}/rows")
 
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Free the scratch tables that this thread writes within the block, once the block ends."""
+    used: list[OwnFolder] = []
+    outer = _INTERMEDIATES.set(used)
+    try:
+        yield
+    finally:
+        _INTERMEDIATES.reset(outer)
+        for folder in used:
+            folder.remove()
+
+
 def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator write its result, and then free the scratch tables it used on the way."""
 
     @functools.wraps(operator)
     def run(*arguments, **options) -> DataFrame:
-        used: list[OwnFolder] = []
-        outer = _INTERMEDIATES.set(used)
-        try:
-            plan = operator(*arguments, **options)
-        finally:
-            _INTERMEDIATES.reset(outer)
-        result = materialize(plan)
-        for folder in used:
-            folder.remove()
-        return result
+        caller = copy_context()
+        with freeing_scratch():
+            return caller.run(materialize, operator(*arguments, **options))
 
     return run
 

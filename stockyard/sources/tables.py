@@ -1,7 +1,7 @@
 """The company's tables as DataFrames, and the Parquet export they usually come from.
 
 An export is a folder with one ``<table>.parquet`` file or folder per stored table. It nests price
-history in products and transports in dispatch notes, leaves out customers and carriers, and adds
+history in products and transports in dispatch notes, may leave out customers and carriers, and adds
 ``incoming_rows``, the raw inserts that nobody has checked yet.
 """
 
@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.schema import TABLES
+from stockyard.schema import LOAD_ORDER, TABLES, Table
+from stockyard.sources import files
 
 _PRICE_HISTORY = (
     "price_history array<struct<"
@@ -29,7 +30,7 @@ _INCOMING_ROWS = (
     "column_names array<string>, column_values array<string>"
 )
 
-# Tables that are not exported, and the table whose rows reveal their keys.
+# Tables that an export need not have, and the table whose rows reveal their keys.
 KEYS_ONLY = {"carriers": "transports", "customers": "sales_orders"}
 # Tables exported as a list column: the table that holds it, and that table's columns to keep.
 NESTED = {
@@ -45,18 +46,42 @@ FILE_SCHEMAS = {
 
 
 class Tables:
-    """DataFrames by table name, as ``tables["stock"]`` or ``tables.stock``, opened on first use."""
+    """DataFrames by table name, as ``tables["stock"]`` or ``tables.stock``, opened on first use.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    ``is_listed`` tells for customers and carriers whether the source has a row for every one.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], is_listed: Callable[[str], bool]):
         self._read = functools.cache(read)
+        self._is_listed = functools.cache(is_listed)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Tables:
-        return cls(frames.__getitem__)
+        return cls(frames.__getitem__, frames.__contains__)
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables, with some swapped for other DataFrames."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        return Tables(lambda name: frames[name] if name in frames else self[name], self._is_listed)
+
+    def unlisted(self) -> set[str]:
+        """The tables that are known only by the keys that point at them."""
+        return {name for name in KEYS_ONLY if not self._is_listed(name)}
+
+    def listed(self) -> list[Table]:
+        """The declarations of all other tables, parents first."""
+        return [table for table in LOAD_ORDER if table.name not in self.unlisted()]
+
+    def with_implied_rows(self) -> Tables:
+        """These tables, with a row of nulls for each unlisted customer or carrier in use."""
+
+        def read(name: str) -> DataFrame:
+            if name not in self.unlisted():
+                return self[name]
+            in_use = _known_keys(self[KEYS_ONLY[name]], name)
+            missing = in_use.join(self[name], list(TABLES[name].key), "left_anti")
+            return self[name].unionByName(missing)
+
+        return Tables(read, self._is_listed)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
@@ -83,11 +108,12 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         if name in NESTED:
             holder, kept = NESTED[name]
             return tables[holder].select(*kept, F.inline(name))
-        if name in KEYS_ONLY:
+        if name in KEYS_ONLY and name in tables.unlisted():
             return _known_keys(tables[KEYS_ONLY[name]], name)
-        return spark.read.schema(FILE_SCHEMAS[name]).parquet(export_path(source, name))
+        schema = FILE_SCHEMAS.get(name) or TABLES[name].ddl
+        return spark.read.schema(schema).parquet(export_path(source, name))
 
-    tables = Tables(read)
+    tables = Tables(read, lambda name: files.exists(spark, export_path(source, name)))
     return tables
 
 

@@ -9,7 +9,7 @@ import pytest
 from stockyard import open_tables
 from stockyard.loading import merges, monthly
 from stockyard.sources import files, scratch
-from stockyard.sources.editions import Editions
+from stockyard.sources.editions import Editions, PartitionedTable
 from stockyard.sources.files import OwnFolder
 from tests.support import add_file, employee, insert, order, product, rows, zone
 
@@ -41,6 +41,17 @@ def test_only_own_editions_are_retired(spark, output):
     assert [folder[-1] for folder in this_run.newest_first()] == ["3", "1"]
 
 
+def test_an_edition_stays_while_it_holds_a_current_partition(spark, output):
+    editions = Editions(spark, output)
+    table = PartitionedTable(editions, "numbers", "id bigint, part int", "part")
+    for number, part in enumerate([0, 1, 1, 1]):
+        with editions.publishing() as edition:
+            table.write(edition, spark.range(number, number + 1).selectExpr("id", f"{part} AS part"))
+    editions.retire(keep=2)
+    assert [folder[-1] for folder in editions.newest_first()] == ["4", "3", "1"]
+    assert rows(table.read()) == [(0, 0), (3, 1)]
+
+
 def test_an_existing_folder_cannot_be_owned(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
@@ -132,6 +143,17 @@ def test_refresh_rewrites_only_the_months_that_gain_lines(spark, export, output)
     assert month_folders(spark, output) == ["2019-01-01"]
 
 
+def test_a_lower_row_id_wins_however_late_it_arrives(spark, export, output):
+    def refresh(row_id, day, quantity):
+        sale = {"order_id": 1, "registration_date": day, "customer_id": 1, "salesperson_id": 1}
+        line = insert(row_id + 1, "sales_order_lines", order_id=1, product_ref=1, quantity=quantity)
+        source = export(incoming_rows=[insert(row_id, "sales_orders", **sale), line])
+        return rows(monthly.refresh_monthly_volume(spark, source, output=output))
+
+    assert refresh(9, "2019-01-05", 99) == [(date(2019, 1, 1), 1, 99, 1, 1)]
+    assert refresh(3, "2019-02-05", 4) == [(date(2019, 2, 1), 1, 4, 1, 1)]
+
+
 def test_an_operator_frees_its_scratch_tables_and_no_others(spark):
     given, used = scratch.materialize(spark.range(3)), []
 

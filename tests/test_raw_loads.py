@@ -7,6 +7,7 @@ import pytest
 
 from stockyard import open_tables
 from stockyard.loading.batches import append_batches
+from stockyard.loading.monthly import refresh_monthly_volume
 from stockyard.loading.quarantine import load_with_quarantine
 from stockyard.plain_sql import plain_sql
 from stockyard.quality.constraints import audit_stored_tables
@@ -14,6 +15,7 @@ from stockyard.quality.incoming import RAW_COLUMNS
 from stockyard.quality.values import conform_types
 from stockyard.schema import LOAD_ORDER
 from stockyard.sources.editions import Editions, WorkingCopy
+from tests.awkward import awkward_tables
 from tests.support import add_file, duck, insert, new_employee, rows, warehouse
 
 HOME = {"geographic_zones": [(1, "Porto")], "warehouses": [warehouse(1)]}
@@ -96,9 +98,15 @@ def test_a_rejected_batch_frees_its_keys_along_a_whole_chain(spark, export, outp
     assert rows(products) == [(key, f"batch {key - key % 2}") for key in range(8)]
 
 
-@pytest.mark.parametrize("load", [append_batches, load_with_quarantine])
+@pytest.mark.parametrize(
+    "load, verdicts",
+    [
+        (append_batches, [(1, "price_history", 1, True), (1, "products", 2, True), (2, "products", 1, False)]),
+        (load_with_quarantine, [(1, "products", "loaded"), (2, "products", "duplicate"), (3, "price_history", "loaded"), (4, "products", "loaded")]),
+    ],
+)
 def test_a_later_run_builds_on_the_copy_and_repeats_nothing(
-    spark, export, output, monkeypatch, load
+    spark, export, output, monkeypatch, load, verdicts
 ):
     source = export(incoming_rows=[insert(1, "products", product_ref=1, name="First")])
     append = WorkingCopy.append
@@ -120,12 +128,37 @@ def test_a_later_run_builds_on_the_copy_and_repeats_nothing(
         insert(4, "products", batch=1, product_ref=2, name="Straggler"),
     ]
     add_file(source, "incoming_rows", later)
-    assert load(spark, source, output=output).count() == 4
+    assert rows(load(spark, source, output=output)) == verdicts
     copy = working_copy(spark, source, output)
     assert rows(copy.products.select("name")) == [("First",), ("Straggler",)]
     assert copy.price_history.count() == 1
 
 
+@pytest.mark.parametrize("load", [append_batches, load_with_quarantine, refresh_monthly_volume])
+def test_input_cut_over_several_runs_ends_like_one_run(spark, export, tmp_path, load):
+    tables = awkward_tables(seed=3)
+    raw, stored = tables["incoming_rows"], export(**tables)
+    random.Random(1).shuffle(raw)
+    at_once, in_parts = str(tmp_path / "at_once"), str(tmp_path / "in_parts")
+    for part in range(3):
+        result = load(spark, export(**tables | {"incoming_rows": raw[part::3]}), output=in_parts)
+    assert rows(result) == rows(load(spark, stored, output=at_once))
+
+    def appended(output):
+        copy = WorkingCopy(Editions(spark, output), open_tables(spark, stored))
+        return {name: rows(table) for name, table in copy.appended().items()}
+
+    assert appended(in_parts) == appended(at_once)
+
+
+def test_a_late_bad_row_takes_its_batch_back(spark, export, output):
+    source = export(incoming_rows=[insert(1, "products", batch=7, product_ref=1, name="Good")])
+    assert rows(append_batches(spark, source, output=output)) == [(7, "products", 1, True)]
+    add_file(source, "incoming_rows", [insert(2, "products", batch=7, product_ref=2, name=None)])
+    assert rows(append_batches(spark, source, output=output)) == [(7, "products", 2, False)]
+    assert working_copy(spark, source, output).products.isEmpty()
+
+
 def test_orphans_cascade_through_tables_and_supervisors(spark, export):
     chain = [new_employee(100 + n, 100 + n, supervisor_id=101 + n) for n in range(40)]
     sale = {"order_id": 1, "registration_date": "2020-01-01", "customer_id": 1}
