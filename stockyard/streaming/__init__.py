@@ -4,5 +4,6 @@ A job keeps its checkpoint under ``output``, and a later call with the same fold
 By default a call works off what has arrived and returns the current result; see :class:`Pace`.
 
 Orders are entered months late and rows are redelivered at any time, so no job uses a watermark:
-none drops a row for being late. State therefore grows with the data, and is kept in RocksDB.
+none drops a row for being late. State therefore grows with the data. It is kept in RocksDB, or in
+tables of which a micro-batch rewrites only the partitions that it touches.
 """

@@ -10,16 +10,19 @@ from stockyard.operators.relational import latest_per_key
 from stockyard.plans import relations
 from stockyard.quality.incoming import ARRIVAL, RAW_COLUMNS, sound_rows, typed_rows
 from stockyard.schema import TABLES
-from stockyard.sources.editions import Editions
-from stockyard.sources.files import write_and_read
-from stockyard.sources.scratch import scratch_path
-from stockyard.sources.tables import FILE_SCHEMAS, Tables, open_tables
+from stockyard.sources.editions import Editions, PartitionedTable
+from stockyard.sources.scratch import materialize, scratch_path
+from stockyard.sources.tables import FILE_SCHEMAS, open_tables
 from stockyard.streaming.runtime import Pace, keep_current, run, stream_table
 
-_LOW_STOCK = (
-    "warehouse_id bigint, product_ref bigint, min_stock int, "
-    "on_hand bigint, stored_on_hand bigint, last_count_at timestamp_ntz"
-)
+_POSITION = ["shard", "warehouse_id", "product_ref"]
+_POSITION_TYPES = "shard int, warehouse_id bigint, product_ref bigint"
+# The other columns of the tables that the low-stock stream keeps for each position.
+_LOW_STOCK_TABLES = {
+    "stored": "physical_zone_id bigint, stored int, min_stock int",
+    "counts": "physical_zone_id bigint, quantity int, received_at timestamp_ntz, row_id bigint",
+    "low_stock": "min_stock int, on_hand bigint, stored_on_hand bigint, last_count_at timestamp_ntz",
+}
 
 
 def stream_ingest_rows(
@@ -76,47 +79,64 @@ def quarantined_rows(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_low_stock(
-    spark: SparkSession, source: str, *, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    shards: int = 32,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Follow stock counts and keep the list of recounted products that are below their minimum.
 
-    Each edition holds ``counts``, the latest count per zone and product, and the list
-    ``low_stock``. A zone without a count keeps its stored quantity, and a count that arrives after
-    a newer one replaces nothing.
-    """
-    editions = Editions(spark, output)
+    A zone without a count keeps its stored quantity, and a count that arrives after a newer one
+    replaces nothing.
 
-    def publish(arrived: DataFrame, edition: str) -> None:
-        known = editions.read("counts", arrived.schema).unionByName(arrived)
-        counts = write_and_read(
-            latest_per_key(known, TABLES["stock"].key, ARRIVAL), f"{edition}/counts"
-        )
-        _low_stock(open_tables(spark, source), counts).write.parquet(f"{edition}/low_stock")
+    The first run copies stock and minimums into the table ``stored``. Like the latest ``counts``
+    and the list ``low_stock``, it is divided into ``shards`` by warehouse and product, and a
+    micro-batch reads and rewrites only the shards that it has counts for. That number must stay the
+    same for the life of the output folder.
+    """
+    editions, t = Editions(spark, output), open_tables(spark, source)
+    stored, counts, low_stock = (
+        PartitionedTable(editions, name, f"{_POSITION_TYPES}, {columns}", "shard")
+        for name, columns in _LOW_STOCK_TABLES.items()
+    )
+    shard = F.pmod(F.hash("warehouse_id", "product_ref"), F.lit(shards))
 
-    counts = sound_rows(stream_table(spark, source, "incoming_rows", pace), "stock")
-    keep_current(counts, editions, publish, pace)
-    return editions.read("low_stock", _LOW_STOCK)
+    def located(stock: DataFrame) -> DataFrame:
+        return relations.located_stock(t.replacing(stock=stock)).drop("designation")
 
+    if editions.latest() is None:
+        held = located(t.stock).withColumnRenamed("quantity", "stored")
+        with editions.publishing() as edition:
+            both = held.unionByName(t.stock_definitions, allowMissingColumns=True)
+            stored.write(edition, both.withColumn("shard", shard))
 
-def _low_stock(t: Tables, counts: DataFrame) -> DataFrame:
-    position = ["warehouse_id", "product_ref"]
-    counted = relations.located_stock(t.replacing(stock=counts))
-    stored = (
-        relations.located_stock(t)
-        .join(counted.select(*position).distinct(), position, "left_semi")
-        .join(counts.select(*TABLES["stock"].key, "row_id"), list(TABLES["stock"].key), "left")
-        .selectExpr(*position, "if(row_id IS NULL, quantity, 0) AS quantity", "quantity AS stored")
+    def publish(arrived: DataFrame, edition: str) -> None:
+        arrived = materialize(located(arrived).withColumn("shard", shard))
+        touched = [row.shard for row in arrived.select("shard").distinct().collect()]
+        known = counts.read(touched).unionByName(arrived)
+        latest = materialize(latest_per_key(known, TABLES["stock"].key, ARRIVAL))
+        counts.write(edition, latest)
+        low_stock.write(edition, _low_stock(stored.read(touched), latest), touched)
+
+    keep_current(
+        sound_rows(stream_table(spark, source, "incoming_rows", pace), "stock"), editions, publish, pace
     )
+    return low_stock.read().drop("shard")
+
+
+def _low_stock(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """``stored`` has a row for each stock row, and one without a zone for each minimum."""
     return (
-        counted.select(*position, "quantity", "received_at")
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy(*position)
+        stored.join(counts, _POSITION, "left_semi")
+        .join(counts, [*_POSITION, "physical_zone_id"], "full")
+        .groupBy(*_POSITION)
         .agg(
-            F.sum("quantity").alias("on_hand"),
+            F.max("min_stock").alias("min_stock"),
+            F.sum(F.coalesce("quantity", "stored")).alias("on_hand"),
             or_zero(F.sum("stored")).alias("stored_on_hand"),
             F.max("received_at").alias("last_count_at"),
         )
-        .join(t.stock_definitions, position)
         .where("on_hand < min_stock")
-        .select(*position, "min_stock", "on_hand", "stored_on_hand", "last_count_at")
     )

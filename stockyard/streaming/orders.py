@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockyard.functions.dates import hour_of
+from stockyard.functions.dates import hour_of, month_start
 from stockyard.operators.joins import salted_join
 from stockyard.operators.relational import overall
 from stockyard.plans import relations
-from stockyard.sources.editions import Editions
+from stockyard.sources.editions import Editions, PartitionedTable
 from stockyard.sources.files import write_and_read
-from stockyard.sources.scratch import scratch_path
+from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import open_tables
 from stockyard.streaming.runtime import Pace, keep_current, run, stream_table
 
 _BACKLOG = "warehouse_id bigint, window_start date, order_count bigint, pending_count bigint"
-_OVERDUE = "order_id bigint, salesperson_id bigint, due_date date, first_dispatch_date date"
+_ORDER_DATES = "order_id bigint, registration_date date"
+_ALERTS = "dispatch_id bigint, order_id bigint, delay_days int, in_morning boolean"
+_WAITING = (
+    "order_id bigint, salesperson_id bigint, due_date date, first_dispatch_date date, "
+    "overdue boolean, due_month string"
+)
 _BEST_SELLERS = (
     "sales_rank int, product_ref bigint, product_name string, units bigint, line_count bigint"
 )
@@ -82,16 +87,17 @@ def stream_delayed_dispatches(
     output: str | None = None,
     delay_days: int = 10,
     morning_ends: int = 10,
-    salts: int = 2,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Raise an alert for each dispatch note that comes more than ``delay_days`` after its order.
 
-    Either may arrive first. Alerts are appended once each to the folder ``alerts``. The notes of
-    one order are spread over ``salts`` tasks, at the price of as many copies of each order in the
-    state; that number must stay the same for the life of a checkpoint.
+    Either may arrive first. Each micro-batch adds a partition to ``order_dates`` and to ``alerts``.
+    A note is kept, in ``unmatched``, only until its order arrives. Matching is an ordinary join, so
+    the notes of a hot order are shared among tasks.
     """
-    output = output or scratch_path(spark, "output")
+    editions = Editions(spark, output)
+    alerts = PartitionedTable(editions, "alerts", f"{_ALERTS}, edition string", "edition")
+    dates = PartitionedTable(editions, "order_dates", f"{_ORDER_DATES}, edition string", "edition")
     orders = stream_table(spark, source, "sales_orders", pace).select(
         "order_id", "registration_date"
     )
@@ -101,15 +107,26 @@ def stream_delayed_dispatches(
         "creation_date",
         (hour_of("creation_time") < morning_ends).alias("in_morning"),
     )
-    alerts = (
-        salted_join(notes, orders, "order_id", spread_by="dispatch_id", salts=salts)
-        .withColumn("delay_days", F.datediff("creation_date", "registration_date"))
-        .where(F.col("delay_days") > delay_days)
-        .select("dispatch_id", "order_id", "delay_days", "in_morning")
-    )
-    writer = alerts.writeStream.format("parquet").option("path", f"{output}/alerts")
-    run(spark, writer, output, pace)
-    return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
+
+    def publish(arrived: DataFrame, edition: str) -> None:
+        stamp = F.lit(edition.rpartition("/")[2])
+        new_orders = arrived.where("creation_date IS NULL").select(*orders.columns)
+        new_notes = arrived.where("creation_date IS NOT NULL").select(*notes.columns)
+        open_notes = editions.read("unmatched", notes.schema).unionByName(new_notes)
+        # As literals, the range of ids lets the scan skip the files of orders that no note names.
+        wanted = F.col("order_id").between(*new_notes.agg(F.min("order_id"), F.max("order_id")).first())
+        known = dates.read().where(wanted).drop("edition").unionByName(new_orders)
+        matched = materialize(open_notes.join(known, "order_id", "left"))
+        late = matched.withColumn("delay_days", F.datediff("creation_date", "registration_date"))
+        late = late.where(F.col("delay_days") > delay_days).drop("creation_date", "registration_date")
+
+        alerts.write(edition, late.withColumn("edition", stamp))
+        dates.write(edition, new_orders.withColumn("edition", stamp))
+        unmatched = matched.where("registration_date IS NULL").select(*notes.columns)
+        unmatched.write.parquet(f"{edition}/unmatched")
+
+    keep_current(orders.unionByName(notes, allowMissingColumns=True), editions, publish, pace)
+    return alerts.read().drop("edition")
 
 
 def stream_overdue_orders(
@@ -123,10 +140,12 @@ def stream_overdue_orders(
     """Keep the list of orders, other than cancelled ones, that were not dispatched within ``days``.
 
     Time is told by the latest order date seen. A timely note clears its order however late it
-    arrives. Besides the list ``overdue``, each edition holds that date as ``clock`` and the orders
-    without a timely note as ``waiting``, so that these fall due without any news of their own.
+    arrives. The table ``waiting`` has the orders without a timely note, by due month, and marks
+    those that are ``overdue``. A micro-batch rewrites only the months in which an order changed or
+    through which the ``clock`` moved.
     """
     editions = Editions(spark, output)
+    waiting = PartitionedTable(editions, "waiting", _WAITING, "due_month")
     orders = stream_table(spark, source, "sales_orders", pace).select(
         "order_id",
         "salesperson_id",
@@ -145,25 +164,29 @@ def stream_overdue_orders(
             F.min("creation_date").alias("first_dispatch_date"),
         )
         .withColumn("due_date", F.date_add("registration_date", days))
+        .withColumn("due_month", month_start("due_date").cast("string"))
     )
+    listed = ["order_id", "salesperson_id", "due_date", "first_dispatch_date"]
 
     def publish(changed: DataFrame, edition: str) -> None:
-        dates = changed.select("registration_date")
-        latest = (
-            editions.read("clock", dates.schema).unionByName(dates).agg(F.max("registration_date"))
-        )
-        clock = write_and_read(latest.toDF("registration_date"), f"{edition}/clock")
-        waiting = _updated(editions, "waiting", changed, ["order_id"]).where(
-            "wanted AND (first_dispatch_date IS NULL OR first_dispatch_date > due_date)"
-        )
-        overdue = write_and_read(waiting, f"{edition}/waiting").where(
-            F.col("due_date") < overall(clock, F.max("registration_date"))
+        before = editions.read("clock", "today date")
+        dates = before.union(changed.select("registration_date"))
+        clock = write_and_read(dates.agg(F.max("today").alias("today")), f"{edition}/clock")
+        today = overall(clock, F.max("today"))
+        passed = before.select(F.sequence(month_start("today"), today, F.expr("INTERVAL 1 MONTH")))
+        touched = passed.toDF("months").select(F.explode(F.col("months").cast("array<string>")))
+        touched = touched.union(changed.select("due_month")).dropna().distinct()
+        months = [month for (month,) in touched.collect()]
+
+        unserved = changed.where(
+            "wanted AND due_date IS NOT NULL AND coalesce(first_dispatch_date > due_date, true)"
         )
-        listed = overdue.select("order_id", "salesperson_id", "due_date", "first_dispatch_date")
-        listed.write.parquet(f"{edition}/overdue")
+        unchanged = waiting.read(months).drop("overdue").join(changed, "order_id", "left_anti")
+        current = unchanged.unionByName(unserved.select(*listed, "due_month"))
+        waiting.write(edition, current.withColumn("overdue", F.col("due_date") < today), months)
 
     keep_current(progress, editions, publish, pace)
-    return editions.read("overdue", _OVERDUE)
+    return waiting.read().where("overdue").select(*listed)
 
 
 def stream_best_sellers(

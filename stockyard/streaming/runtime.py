@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stockyard.sources import files
 from stockyard.sources.editions import Editions
-from stockyard.sources.scratch import Steps
+from stockyard.sources.scratch import Steps, freeing_scratch
 from stockyard.sources.tables import FILE_SCHEMAS
 
 # Used unless the session has made its own choice. State on local disk, saved as a log of changes.
@@ -81,16 +82,20 @@ def keep_current(
 ) -> None:
     """For each micro-batch of a stream, have ``publish(changed_rows, edition)`` write an edition.
 
-    After a stop the last batch may come again, so applying a batch twice must change nothing.
+    After a stop the last batch may come again. An edition names its batch, so it is then skipped.
     """
     batches = Steps(editions.spark)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         # Written out, the batch runs its stateful step once. Read back in the job's own session,
         # it has a known size and adaptive execution, which a stateful query's session switches off.
         changed = batches.save(batch)
-        with editions.publishing() as edition:
+        latest, marker = editions.latest(), f"_BATCH-{batch_id}"
+        if latest and files.exists(editions.spark, f"{latest}/{marker}"):
+            return
+        with editions.publishing() as edition, freeing_scratch():
             publish(changed, edition)
+            files.touch(editions.spark, f"{edition}/{marker}")
         editions.retire(keep=_EDITIONS_KEPT)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)

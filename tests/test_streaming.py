@@ -4,6 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -119,6 +120,52 @@ def test_a_product_leaves_the_low_stock_list_only_on_a_newer_count(spark, export
     assert on_hand_after(3, minute=6, quantity=7) == []
 
 
+def rewritten(spark, output, table) -> list[str]:
+    """The partitions of a table that the latest micro-batch wrote."""
+    return sorted(part.name for part in Path(Editions(spark, output).latest(), table).glob("*=*"))
+
+
+def test_one_note_rewrites_only_its_month_and_that_of_the_clock(spark, export, output):
+    source = export(sales_orders=[order(month, day=f"2019-{month:02}-01") for month in range(1, 13)])
+    assert orders.stream_overdue_orders(spark, source, output=output).count() == 11
+    add_file(source, "dispatch_notes", [note(1, 3, "2019-03-02")])
+    assert orders.stream_overdue_orders(spark, source, output=output).count() == 10
+    assert rewritten(spark, output, "waiting") == ["due_month=2019-03-01", "due_month=2019-12-01"]
+
+
+def test_one_count_rewrites_only_its_shard(spark, export, output):
+    def count(row_id, ref, quantity):
+        return insert(row_id, "stock", physical_zone_id=1, product_ref=ref, quantity=quantity)
+
+    source = export(
+        physical_zones=[zone(1)],
+        stock_definitions=[(1, ref, 10) for ref in range(20)],
+        incoming_rows=[count(ref, ref, 9) for ref in range(20)],
+    )
+    assert inserts.stream_low_stock(spark, source, output=output).count() == 20
+    add_file(source, "incoming_rows", [count(99, 5, 10)])
+    assert inserts.stream_low_stock(spark, source, output=output).count() == 19
+    shards = [len(rewritten(spark, output, table)) for table in ("stored", "counts", "low_stock")]
+    assert shards == [0, 1, 1]
+
+
+def test_a_note_waits_only_until_its_order_arrives_and_alerts_once(spark, export, output, monkeypatch):
+    source = export(dispatch_notes=[note(1, 1, "2019-01-12"), note(2, 2, "2019-01-12")])
+    assert orders.stream_delayed_dispatches(spark, source, output=output).isEmpty()
+    add_file(source, "sales_orders", [order(1)])
+
+    def crash_after_publishing(self, keep):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Editions, "retire", crash_after_publishing)
+        orders.stream_delayed_dispatches(spark, source, output=output)
+    add_file(source, "dispatch_notes", [note(3, 1, "2019-01-13")])
+    alerts = orders.stream_delayed_dispatches(spark, source, output=output)
+    assert rows(alerts) == [(1, 1, 11, None), (3, 1, 12, None)]
+    assert rows(Editions(spark, output).read("unmatched").select("dispatch_id")) == [(2,)]
+
+
 def test_staged_rows_are_typed_and_quarantined_rows_unchanged(spark, awkward, output):
     inserts.stream_ingest_rows(spark, awkward, output=output)
     raw = open_tables(spark, awkward).incoming_rows.distinct()
