@@ -2,130 +2,157 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators.components import with_groups
+from stockyard.functions.numbers import Number, exact, or_zero
+from stockyard.operators.companions import companions
+from stockyard.operators.components import with_group_id
 from stockyard.operators.joins import attach
-from stockyard.operators.overlap import overlapping_sets, shares_at_least
 from stockyard.operators.packing import pour
-from stockyard.operators.relational import overall
+from stockyard.operators.relational import overall, union_all
+from stockyard.operators.running import totals_ahead
 from stockyard.plans import relations
-from stockyard.sources.scratch import materialize
-from stockyard.sources.tables import Source, Tables, open_tables
+from stockyard.sources.scratch import materialize, materialized
+from stockyard.sources.tables import Source, open_tables
+
+_POSITION = ["warehouse_id", "product_ref"]
+_ZONE = ["warehouse_id", "physical_zone_id"]
+_SLOT = [*_ZONE, "product_ref"]
 
 
+@materialized
 def zone_reslotting_plan(
     spark: SparkSession,
     source: Source,
     *,
     min_notes: int = 2,
     merges: int = 2,
+    face_share: Number = Decimal("0.25"),
     staple_share: float = 0.1,
 ) -> DataFrame:
-    """Reassign each warehouse's stock so that no zone is overfull and a note is picked from few.
+    """Move a part of each warehouse's stock so that no zone is overfull and notes need few zones.
 
-    Products are clustered by how often they are on the same dispatch note. In each warehouse they
-    are then poured, cluster by cluster, into the zones from the largest down. A staple, which is
-    on at least ``staple_share`` of all notes, is shared out among the other products instead, so
-    that it is at hand wherever they are picked. No unit changes warehouse or is lost.
+    Products are clustered by how often they share a dispatch note, if at least ``min_notes``
+    times. A cluster's home is the zone that already holds most of it, and each of its products gets
+    a pick face there, ``face_share`` of its units. The face of a staple, which is on at least
+    ``staple_share`` of all notes, is shared among the homes. All other units stay where they are,
+    unless their zone has no room left; those fill the emptiest zones. No unit changes warehouse.
 
     There is one row per zone and product that has units now or in the plan, with ``current_units``
     and ``planned_units``. Units for which a warehouse has no room are planned under a null zone.
     """
     t = open_tables(spark, source)
     picks = materialize(t.dispatch_note_lines.select("product_ref", "dispatch_id").distinct())
-    zones = t.physical_zones.selectExpr(
-        "warehouse_id", "physical_zone_id", "bigint(floor(capacity_volume)) AS size"
-    )
-    lots = _lots(_holdings(t, picks, staple_share))
-    clusters = _clusters(picks, min_notes, merges).withColumnRenamed("product_ref", "beside")
-    planned = pour(
-        lots.join(clusters, "beside", "left"),
-        zones.where("size > 0"),
-        per="warehouse_id",
-        item_order=[F.asc_nulls_last("clusters"), "beside", "product_ref"],
-        bin_order=[F.desc("size"), "physical_zone_id"],
-    )
-    slot = ["warehouse_id", "physical_zone_id", "product_ref"]
-    return (
+    enough_notes = overall(picks, F.count_distinct("dispatch_id")) * staple_share
+    products = picks.groupBy("product_ref").agg(F.count("*").alias("notes"))
+    products = materialize(products.withColumn("staple", F.col("notes") >= enough_notes))
+    clusters = _clusters(picks, products.where("NOT staple"), min_notes, merges)
+    stock = materialize(
         relations.located_stock(t)
         .where("quantity > 0")
-        .selectExpr(*slot, "quantity AS current", "0 AS planned")
-        .unionByName(planned.selectExpr(*slot, "0 AS current", "size AS planned"))
-        .groupBy(*slot)
+        .join(products, "product_ref", "left")
+        .join(clusters, "product_ref", "left")
+        .selectExpr(*_SLOT, "quantity", "notes", "staple", "coalesce(cluster, product_ref) AS cluster")
+    )
+    zones = t.physical_zones.selectExpr(*_ZONE, "bigint(floor(capacity_volume)) AS capacity")
+    planned = _within_capacity(_wanted_lots(stock, _faces(stock, face_share)), zones)
+    return (
+        stock.selectExpr(*_SLOT, "quantity AS current", "0 AS planned")
+        .unionByName(planned.selectExpr(*_SLOT, "0 AS current", "size AS planned"))
+        .groupBy(*_SLOT)
         .agg(F.sum("current").alias("current_units"), F.sum("planned").alias("planned_units"))
     )
 
 
-def _holdings(t: Tables, picks: DataFrame, staple_share: float) -> DataFrame:
-    """Per warehouse and product: the units ``on_hand``, and whether it is a ``staple``."""
-    enough_notes = overall(picks, F.count_distinct("dispatch_id")) * staple_share
-    frequent = picks.groupBy("product_ref").count().where(F.col("count") >= enough_notes)
-    return materialize(
-        relations.on_hand(t)
-        .where("on_hand > 0")
-        .join(frequent, "product_ref", "left")
-        .selectExpr("warehouse_id", "product_ref", "on_hand", "count IS NOT NULL AS staple")
-    )
+def _clusters(picks: DataFrame, products: DataFrame, min_notes: int, merges: int) -> DataFrame:
+    """Each product's ``cluster``, after every cluster has joined its closest one ``merges`` times.
 
+    This is affinity clustering (Bateni et al., 2017). Ties are relative to the products' own notes.
+    """
+    notes = products.select("product_ref", "notes")
+    ties = materialize(
+        companions(picks, "dispatch_id", "product_ref")
+        .where(F.col("meetings") >= min_notes)
+        .join(notes.toDF("item", "own"), "item")
+        .join(notes.toDF("companion", "theirs"), "companion")
+        .selectExpr("item", "companion", "votes div (own + theirs) AS strength")
+    )
+    clusters = products.selectExpr("product_ref", "product_ref AS cluster")
+    for _ in range(merges):
+        closest = (
+            ties.join(clusters.toDF("item", "cluster"), "item")
+            .join(clusters.toDF("companion", "other"), "companion")
+            .where("cluster != other")
+            .groupBy("cluster", "other")
+            .agg(F.sum("strength").alias("strength"))
+            .groupBy("cluster")
+            .agg(F.expr("max_by(other, (strength, other)) AS other"))
+        )
+        merged = with_group_id(clusters, "cluster", closest)
+        clusters = materialize(merged.selectExpr("product_ref", "group_id AS cluster"))
+    return clusters
 
-def _lots(holdings: DataFrame) -> DataFrame:
-    """The lots to place: a ``size`` of a product, and the product that it should lie ``beside``.
 
-    Every other product gets a part of each staple in proportion to its own units.
-    """
-    others = holdings.where("NOT staple").selectExpr(
-        "warehouse_id", "product_ref AS beside", "CAST(on_hand AS DECIMAL(19)) AS weight"
+def _faces(stock: DataFrame, face_share: Number) -> DataFrame:
+    """The units, ``face``, that a zone should have of a product for picking."""
+    homes = (
+        stock.where("NOT staple")
+        .groupBy(*_ZONE, "cluster")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("warehouse_id", "cluster")
+        .agg(F.expr("max_by(physical_zone_id, (units, ~physical_zone_id)) AS physical_zone_id"))
     )
-    weights = others.groupBy("warehouse_id").agg(F.sum("weight").alias("all_weight"))
-    position = ["warehouse_id", "product_ref"]
-    parts = attach(others, holdings.where("staple").join(weights, "warehouse_id"), "warehouse_id")
-    parts = parts.selectExpr(*position, "beside", "on_hand * weight div all_weight AS size")
-    shared_out = parts.groupBy(*position).agg(F.sum("size").alias("shared_out"))
-    rest = holdings.join(shared_out, position, "left").selectExpr(
-        *position, "product_ref AS beside", "on_hand - coalesce(shared_out, 0) AS size"
+    holdings = (
+        stock.groupBy(*_POSITION, "cluster", "staple", "notes")
+        .agg(F.sum("quantity").alias("on_hand"))
+        .withColumn("face", F.ceil(F.col("on_hand") * exact(face_share)).cast("bigint"))
     )
-    return parts.unionByName(rest).where("size > 0")
+    at_home = materialize(holdings.where("NOT staple").join(homes, ["warehouse_id", "cluster"]))
 
+    # A staple with too few units for all homes goes to the busiest.
+    hosts = at_home.groupBy(*_ZONE).agg(F.sum("notes").alias("visits"))
+    busiest_first = [F.desc("visits"), "physical_zone_id"]
+    ranked = totals_ahead(hosts, ["warehouse_id"], busiest_first, {"place": F.lit(1)})
+    staples = holdings.where("staple").join(hosts.groupBy("warehouse_id").count(), "warehouse_id")
+    shared = attach(ranked, staples, "warehouse_id").where("place < on_hand")
+    return at_home.select(*_SLOT, "cluster", "face").unionByName(
+        shared.selectExpr(*_SLOT, "cluster", "greatest(face div count, 1) AS face")
+    )
 
-def _clusters(picks: DataFrame, min_notes: int, merges: int) -> DataFrame:
-    """Per product that is picked with others: its nested ``clusters``, the widest first.
 
-    In each of the ``merges`` every cluster joins the one it is most strongly tied to (affinity
-    clustering, Bateni et al., 2017). The tie between two products is the Jaccard similarity of
-    their notes, so a product that is on every note pulls at none.
-    """
-    pairs = overlapping_sets(picks, "product_ref", "dispatch_id", shares_at_least(min_notes))
-    ties = materialize(
-        pairs.selectExpr(
-            "stack(2, set_a, set_b, set_b, set_a) AS (cluster, other)",
-            "shared * 1000000 div (size_a + size_b - shared) AS strength",
-        )
+def _wanted_lots(stock: DataFrame, faces: DataFrame) -> DataFrame:
+    """Faces, and the ``reserve`` that is left in each zone once the smallest have filled them."""
+    slots = materialize(
+        stock.unionByName(faces, allowMissingColumns=True)
+        .groupBy(*_SLOT, "cluster")
+        .agg(or_zero(F.sum("quantity")).alias("held"), or_zero(F.sum("face")).alias("face"))
+        .selectExpr("*", "held - face AS spare")
     )
-    products = ties.selectExpr("cluster AS product_ref", "array(cluster) AS clusters").distinct()
-    for _ in range(merges):
-        closest = materialize(
-            ties.groupBy("cluster")
-            .agg(F.max_by("other", F.struct("strength", "other")))
-            .toDF("cluster", "other")
-        )
-        merged = materialize(
-            with_groups(closest.select("cluster"), "cluster", closest).drop("group_size")
-        )
-        products = (
-            products.withColumn("cluster", F.col("clusters")[0])
-            .join(merged, "cluster", "left")
-            .selectExpr(
-                "product_ref", "array_prepend(clusters, coalesce(group_id, cluster)) AS clusters"
-            )
-        )
-        ties = (
-            ties.join(merged, "cluster")
-            .join(merged.toDF("other", "other_group_id"), "other")
-            .where("group_id != other_group_id")
-            .groupBy("group_id", "other_group_id")
-            .agg(F.sum("strength"))
-            .toDF("cluster", "other", "strength")
-        )
-    return products
+    # Shortages sort first, so a negative total ahead is what the faces still lack.
+    drawn = totals_ahead(slots, _POSITION, ["spare", "physical_zone_id"], {"ahead": F.col("spare")})
+    left = "greatest(spare + least(ahead, 0), 0)"
+    lots = drawn.selectExpr(*_SLOT, "cluster", f"stack(2, false, face, true, {left}) AS (reserve, size)")
+    return lots.where("size > 0")
+
+
+def _within_capacity(lots: DataFrame, zones: DataFrame) -> DataFrame:
+    """Admit lots to their zones, faces first, and pour what does not fit into the room left."""
+    order = ["reserve", "cluster", "product_ref"]
+    admitted = materialize(
+        totals_ahead(materialize(lots), _ZONE, order, {"ahead": F.col("size")})
+        .join(zones, _ZONE)
+        .withColumn("fits", F.expr("least(size, greatest(capacity - ahead, 0))"))
+    )
+    room = zones.join(admitted.groupBy(*_ZONE).agg(F.sum("fits").alias("used")), _ZONE, "left")
+    moved = pour(
+        admitted.where("fits < size").groupBy("warehouse_id", *order).agg(F.expr("sum(size - fits) AS size")),
+        room.selectExpr(*_ZONE, "capacity - coalesce(used, 0) AS size").where("size > 0"),
+        per=["warehouse_id"],
+        item_order=order,
+        bin_order=[F.desc("size"), "physical_zone_id"],
+    )
+    staying = admitted.where("fits > 0").withColumn("size", F.col("fits"))
+    return union_all(part.select(*_SLOT, "size") for part in (staying, moved))

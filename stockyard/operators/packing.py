@@ -16,15 +16,15 @@ def pour(
     items: DataFrame,
     bins: DataFrame,
     *,
-    per: str,
+    per: Sequence[str],
     item_order: Sequence[Column | str],
     bin_order: Sequence[Column | str],
 ) -> DataFrame:
     """Pour each group's items into its bins in order, splitting an item when a bin is full.
 
-    Both inputs have the column ``per`` and a positive whole ``size``, and no other in common. A
-    result row has an item's columns, a bin's columns and the ``size`` of that portion. What is left
-    when the bins are full has null bin columns.
+    Both inputs have the ``per`` columns and a positive whole ``size``, and no other in common. A
+    result row has an item's columns, a bin's columns, the ``size`` of that portion and the ``room``
+    then left in the bin. What remains when the bins are full has null for the bin and its room.
 
     Running totals lay items and bins along the same line. Every point at which either ends closes
     a portion, which belongs to the item and the bin that start where the previous ones ended.
@@ -32,23 +32,24 @@ def pour(
 
     def lay_out(side: tuple[DataFrame, Sequence[Column | str]]) -> DataFrame:
         rows, order = side
-        return materialize(totals_ahead(rows, [per], order, {"start": F.col("size")}))
+        return materialize(totals_ahead(rows, per, order, {"start": F.col("size")}))
 
     items, bins = concurrently(
         items.sparkSession, lay_out, [(items, item_order), (bins, bin_order)]
     )
     ends = (
-        items.selectExpr(per, "start + size AS point", "size AS item", "0 AS bin")
-        .unionByName(bins.selectExpr(per, "start + size AS point", "0 AS item", "size AS bin"))
-        .groupBy(per, "point")
+        items.selectExpr(*per, "start + size AS point", "size AS item", "0 AS bin")
+        .unionByName(bins.selectExpr(*per, "start + size AS point", "0 AS item", "size AS bin"))
+        .groupBy(*per, "point")
         .agg(F.sum("item").alias("item"), F.sum("bin").alias("bin"))
     )
     starts = {"item_start": F.col("item"), "bin_start": F.col("bin")}
-    kept = [name for name in (*items.columns, *bins.columns) if name not in (per, "size", "start")]
+    kept = [name for name in (*items.columns, *bins.columns) if name not in (*per, "size", "start")]
     return (
-        totals_ahead(ends, [per], ["point"], starts)
-        .select(per, "point", *starts)
-        .join(items.withColumnRenamed("start", "item_start"), [per, "item_start"])
-        .join(bins.withColumnRenamed("start", "bin_start"), [per, "bin_start"], "left")
-        .select(per, *kept, (F.col("point") - F.greatest(*starts)).alias("size"))
+        totals_ahead(ends, per, ["point"], starts)
+        .select(*per, "point", *starts)
+        .join(items.drop("size").withColumnRenamed("start", "item_start"), [*per, "item_start"])
+        .join(bins.withColumnRenamed("start", "bin_start"), [*per, "bin_start"], "left")
+        .withColumn("room", F.expr("bin_start + size - point"))
+        .select(*per, *kept, (F.col("point") - F.greatest(*starts)).alias("size"), "room")
     )

@@ -11,7 +11,7 @@ from stockyard import open_tables
 from stockyard.jobs import JOBS
 from stockyard.models import anomalies, demand, outcomes, recommendations, segments
 from stockyard.plans import sketches
-from tests.support import assert_same_table, duck, order, rows, run_together
+from tests.support import assert_same_table, duck, order, product, rows, run_together
 
 ESTIMATES = {
     name: job
@@ -253,3 +253,18 @@ def test_planted_quantity_mistakes_are_flagged(spark, sample):
     assert len(set(flagged)) == len(flagged)
     assert len(planted & set(flagged)) >= 0.9 * len(planted) > 0
     assert len(set(flagged) - planted) <= 0.01 * t.sales_orders.count()
+
+
+def test_too_many_lines_and_too_high_a_value_are_flagged(spark, export):
+    # Made-up entry mistakes: order 0 lists thirty cheap products, order 1 a very dear one.
+    usual = [(key, 1 + key % 2, 1) for key in range(2, 60)]
+    source = export(
+        products=[product(ref, price={1: 30, 2: 30, 3: 90_000}.get(ref, 1)) for ref in range(1, 40)],
+        sales_orders=[order(key) for key in range(60)],
+        sales_order_lines=[*[(0, ref, 1) for ref in range(10, 40)], (1, 3, 1), *usual],
+    )
+    flagged = anomalies.unusual_order_detection(spark, source)
+    assert rows(flagged.select("order_id", "reason", "observed")) == [
+        (0, "line_count", 30),
+        (1, "order_value", 90_000),
+    ]
