@@ -7,8 +7,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stockyard.loading import batches, merges, monthly, quarantine, rebuild, tables
-from stockyard.models import anomalies, demand, outcomes, recommendations, segments, slotting
+from stockyard.loading import (
+    archive,
+    batches,
+    extracts,
+    merges,
+    monthly,
+    picking,
+    quarantine,
+    rebuild,
+    tables,
+    updates,
+)
+from stockyard.models import (
+    anomalies,
+    billing,
+    demand,
+    outcomes,
+    recommendations,
+    segments,
+    slotting,
+)
 from stockyard.plans import (
     baskets,
     drilldowns,
@@ -25,10 +44,11 @@ from stockyard.streaming import inserts, orders
 
 _MODULES = [
     *(rebuild, tables, batches, quarantine, merges, monthly),
+    *(updates, picking, archive, extracts),
     *(values, keys, constraints, identities),
     *(inventory, replenishment, sales, products, staff, logistics, baskets, sketches, drilldowns),
     *(inserts, orders),
-    *(demand, outcomes, segments, recommendations, anomalies, slotting),
+    *(demand, outcomes, segments, recommendations, anomalies, billing, slotting),
 ]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
