@@ -183,7 +183,9 @@ def _turn_items(turn: Column, flattener: PartVisitor, loss_roles: Sequence[str])
         return F.array(record(item=_item("text", text=F.concat(*texts)), learnt=F.lit(False)))
 
     learnt = turn.role.isin(*loss_roles)
-    content = F.transform(turn.parts, lambda part: record(item=flattener.visit(part), learnt=learnt))
+    content = F.transform(
+        turn.parts, lambda part: record(item=flattener.visit(part), learnt=learnt)
+    )
     opening = marker(F.lit(_TURN), escape(turn.role), F.lit(_BODY))
     return F.concat(opening, content, marker(F.lit(_END)))
 

@@ -37,7 +37,9 @@ def running_sums(values: Column) -> Column:
 
     def sweep(sums: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     def all_sweeps(start: Column) -> Column:
         last_step = F.log2(F.greatest(F.size(start), F.lit(1))).cast("int")

@@ -113,4 +113,6 @@ def _match_rules(sequence: Column, rules: Sequence[LicenceRule]) -> Column:
         )
 
     written = F.concat(F.lit("<"), F.array_join(sequence, "><"), F.lit(">"))
-    return F.transform(F.regexp_extract_all(written, F.lit("|".join(map(pattern, rules))), 0), finding)
+    return F.transform(
+        F.regexp_extract_all(written, F.lit("|".join(map(pattern, rules))), 0), finding
+    )

@@ -52,7 +52,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Repeated rows queue as one entry: they give one row, with their number in ``copies`` and their
     common identity in ``entry``. An empty table gives no rows.
     """
-    sized = docs.select(_entry().alias("entry"), F.size(words_of("text")).cast("long").alias("size"))
+    sized = docs.select(
+        _entry().alias("entry"), F.size(words_of("text")).cast("long").alias("size")
+    )
     entries = materialize(
         sized.groupBy("entry", "size")
         .agg(F.count("*").alias("copies"))
@@ -101,7 +103,7 @@ def _source_targets(entries: DataFrame, recipe: Recipe) -> DataFrame:
 
     Every source gets ``level`` words per unit of weight, or its limit if that is less. Sources
     reach their limits in the order of limit per weight. Supposing that just those ahead of some
-    source are at their limits never overstates the level, so the highest such level is the true one.
+    source are at their limits never overstates the level, so the highest such level is right.
     """
     sizes = entries.groupBy("entry.source").agg(F.sum("words").alias("source_size"))
     numbered = totals_ahead(sizes, [], [F.asc_nulls_last("source")], {"queue": F.lit(1)})

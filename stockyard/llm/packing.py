@@ -61,9 +61,9 @@ def pack_documents(
     32-bit integers, its ``sequence_id``, and its ``offset`` there; offsets leave no gaps.
 
     A null text is empty and packs as ``end_id`` alone. A long text spreads over many shards.
-    Repeated rows are each packed, apart from one another where possible, and a null id is an id like
-    any other. Pieces of equal length are placed by a hash of their origin, so the result does not
-    depend on partitioning. An empty table gives no rows.
+    Repeated rows are each packed, apart from one another where possible, and a null id is an id
+    like any other. Pieces of equal length are placed by a hash of their origin, so the result does
+    not depend on partitioning. An empty table gives no rows.
     """
     shards = docs.count() // documents_per_shard + 1
     lot = F.xxhash64("doc_id", "doc_tokens", "start")

@@ -128,7 +128,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     read_back = (
         segments.groupBy("conv_id")
         .agg(in_order)
-        .withColumns({"formatted": F.array_join("segments.text", ""), "loss": F.array_join(loss, "")})
+        .withColumns(
+            {"formatted": F.array_join("segments.text", ""), "loss": F.array_join(loss, "")}
+        )
         .withColumn("turns", chat.read_turns(formatted))
     )
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))

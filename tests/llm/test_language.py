@@ -97,7 +97,9 @@ def test_a_tie_goes_to_the_first_language(corpus):
 def test_held_out_accuracy(spark, sample):
     result = language_predictions(spark, sample).join(read_table(spark, sample), "doc_id")
     right, rejected = (
-        result.where("held_out").selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
+        result.where("held_out").selectExpr(
+            "avg(int(lang = lang_pred))", "avg(int(rejected))"
+        ).first()
     )
     assert right > 0.98 and rejected < 0.02
 

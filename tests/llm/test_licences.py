@@ -16,7 +16,8 @@ BSD_NAME = """ * 3. Neither the name of Nobody, Inc. nor the names of its contri
  *    to endorse or promote products derived from this software without permission.
 """
 MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy.\n"
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = """The above copyright notice and this permission notice
+shall be included in all copies."""
 GPL_HEADER = """// This program is free software; you can redistribute it and/or modify
 // it under the terms of the GNU General Public License as published by
 // the Free Software Foundation; either version 2 of the License, or
@@ -29,7 +30,9 @@ NOTICES = {
     "Available under a Creative Commons Attribution-ShareAlike licence.": ("CC-BY-SA", "copyleft"),
     "It is licensed under the GNU General Public License, version 3.": ("GPL-3.0-only", "copyleft"),
     "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ("LGPL-2.1-or-later", "weak_copyleft"),
-    "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ("MPL-2.0", "weak_copyleft"),
+    "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (
+        "MPL-2.0", "weak_copyleft"
+    ),
     "Its use is governed by the GPL.": ("GPL", "copyleft"),
     GPL_HEADER: ("GPL-2.0-or-later", "copyleft"),
     MIT_GRANT + MIT_NOTICE: ("MIT", "permissive"),
@@ -39,7 +42,9 @@ NOTICES = {
     MIT_GRANT + "It shall be used on Mondays only. " + MIT_NOTICE: ("Unknown", "unknown"),
     "Licensed under the House Rules.": ("Unknown", "unknown"),
     "All rights reserved.": ("All-Rights-Reserved", "reserved"),
-    "Released under CC0. Photo by me. All rights reserved.": ("All-Rights-Reserved,CC0-1.0", "reserved"),
+    "Released under CC0. Photo by me. All rights reserved.": (
+        "All-Rights-Reserved,CC0-1.0", "reserved"
+    ),
     "We compared the MIT License with the Apache License, Version 2.0.": ("", None),
     "This is not licensed under the GPL.": ("", None),
     "The report was published under Mitterrand.": ("", None),
@@ -64,7 +69,9 @@ def test_rules_name_only_known_sentences_and_terms():
 
 def test_every_notice_in_the_sample_is_found(spark, sample):
     found = licence_findings(spark, sample).where("n_findings > 0 AND terms != 'unknown'")
-    with_notice = read_table(spark, sample).where("text RLIKE 'icensed under|MIT License|rights reserved'")
+    with_notice = (
+        read_table(spark, sample).where("text RLIKE 'icensed under|MIT License|rights reserved'")
+    )
     assert rows(found.select("doc_id")) == rows(with_notice.select("doc_id")) != []
 
 

@@ -40,7 +40,9 @@ def test_sources_come_within_one_document_of_their_targets(spark, corpus, as_if_
     result = source_mix(spark, corpus(data).folder).collect()
     assert ordered(r[:2] for r in result) == ordered((r[0], len(words(r[1]))) for r in data)
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= largest[source] for source in sizes)

@@ -33,7 +33,9 @@ def subwords():
 
 
 @hypothesis_settings(deadline=None, database=None, max_examples=1000)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(
+    st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
+)
 def test_encoding_by_pieces_gives_the_ids_of_whole_texts(encode, subwords, texts):
     ids, offsets = subwords.encode(pa.array(["skipped", *texts], pa.string())[1:], end_id=1)
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
@@ -89,8 +91,12 @@ def test_a_bin_of_class_k_holds_k_pieces_whatever_the_partitions(corpus):
 def test_sequences_are_padded_unless_at_a_power_of_two(corpus, encode, length, padding):
     text = " a" * (16 + length)
     pieces = pack_documents(corpus([(1, text)]).docs, bins=Bins(capacity=16))
-    sequences = sorted(assemble_sequences(pieces, capacity=16).collect(), key=lambda s: s[2][0].start)
-    assert [s.input_ids for s in sequences] == [encode(text)[:16], encode(text)[16:] + [0] * padding]
+    sequences = sorted(
+        assemble_sequences(pieces, capacity=16).collect(), key=lambda s: s[2][0].start
+    )
+    assert [s.input_ids for s in sequences] == [
+        encode(text)[:16], encode(text)[16:] + [0] * padding
+    ]
 
 
 def test_padding_is_low(spark, sample):

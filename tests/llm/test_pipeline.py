@@ -55,10 +55,13 @@ def test_columns_pass_through(source, results):
 
 
 def test_the_packed_ids_are_those_of_the_mix(results):
-    tokenizer, mixed = Tokenizer.from_file(str(default_tokenizer())), results["source_mixing"].collect()
+    tokenizer = Tokenizer.from_file(str(default_tokenizer()))
+    mixed = results["source_mixing"].collect()
     assert set(ids_of(mixed).values()) == {1, 2}
     expected = Counter(
-        (row.doc_id, *placed) for row in mixed for placed in enumerate(tokenizer.encode(row.text).ids + [1])
+        (row.doc_id, *placed)
+        for row in mixed
+        for placed in enumerate(tokenizer.encode(row.text).ids + [1])
     )
     assert expected == Counter(
         (piece.doc_id, *placed)

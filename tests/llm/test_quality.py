@@ -51,7 +51,9 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 
 def test_the_posterior_follows_bayes_rule(spark):
-    model = quality.LabelModel(0.5, accuracy_on_good=[0.9, 0.8, 0.7], accuracy_on_bad=[0.6, 0.5, 0.9])
+    model = quality.LabelModel(
+        0.5, accuracy_on_good=[0.9, 0.8, 0.7], accuracy_on_bad=[0.6, 0.5, 0.9]
+    )
     [(posterior,)] = rows(spark.range(1).select(model.probability(F.lit([1, -1, 0]))))
     assert posterior == pytest.approx(0.9 * 0.2 / (0.9 * 0.2 + 0.4 * 0.5))
 

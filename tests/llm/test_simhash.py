@@ -44,12 +44,16 @@ def test_components_match_comparing_all_pairs(spark, corpus):
 @pytest.mark.parametrize(
     "max_distance, segment_bits, cell_size", [(3, 2, 256), (3, 2, 60), (2, 8, 4), (5, 4, 100)]
 )
-def test_the_grid_loses_no_pair_however_cells_are_divided(spark, max_distance, segment_bits, cell_size):
+def test_the_grid_loses_no_pair_however_cells_are_divided(
+    spark, max_distance, segment_bits, cell_size
+):
     rng = random.Random(1)
     centres = [rng.getrandbits(64)] * 4 + [0, 2**64 - 1]
     values = sorted(
         {
-            signed(rng.choice(centres) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))))
+            signed(
+                rng.choice(centres) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4)))
+            )
             for _ in range(400)
         }
     )

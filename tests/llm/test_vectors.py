@@ -38,16 +38,17 @@ def test_families_of_every_tightness_match_comparing_all_pairs(spark, tmp_path,
     matrix = rng.permutation(np.vstack([*families, on_the_edge, rng.normal(size=(100, 16))]))
     matrix *= rng.uniform(0.1, 50, (len(matrix), 1))
     folder = write_table(tmp_path, "embeddings", EMBEDDINGS, enumerate(matrix.tolist()))
-    found = near_duplicate_vectors(
-        read_table(spark, folder, "embeddings"), recall=1 - 1e-9, bucket_size=64, tile_size=tile_size
-    )
+    vectors = read_table(spark, folder, "embeddings")
+    found = near_duplicate_vectors(vectors, recall=1 - 1e-9, bucket_size=64, tile_size=tile_size)
     assert rows(found) == all_pairs(matrix)
 
 
 def test_recall_just_above_the_threshold_and_nothing_just_below(spark, tmp_path):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(3000, 64))
-    matrix = np.vstack([base, turned(base[:2000], 0.9000001, rng), turned(base[2000:], 0.8999999, rng)])
+    matrix = np.vstack(
+        [base, turned(base[:2000], 0.9000001, rng), turned(base[2000:], 0.8999999, rng)]
+    )
     folder = write_table(tmp_path, "embeddings", EMBEDDINGS, enumerate(matrix.tolist()))
     links = np.array(rows(embedding_duplicates(spark, folder)))[:, 1]
     assert links[:2000].mean() > 0.99 and links.max() == 1 and not links[2000:3000].any()
@@ -73,4 +74,6 @@ def test_tables_keep_their_recall_and_bucket_size_at_every_scale(vectors):
 
 
 def test_no_vectors(spark, tmp_path):
-    assert embedding_duplicates(spark, write_table(tmp_path, "embeddings", EMBEDDINGS, [])).isEmpty()
+    assert embedding_duplicates(
+        spark, write_table(tmp_path, "embeddings", EMBEDDINGS, [])
+    ).isEmpty()
