@@ -28,9 +28,9 @@ _FOLLOWS = {
 
 
 class Archive:
-    """The folder that ``archive_closed_orders`` keeps. Its tables have one more column, ``order_year``.
+    """The folder that ``archive_closed_orders`` keeps.
 
-    An edition has all rows that are still live and those that its run archived.
+    An edition has all rows that are still live and those that its run archived, by ``order_year``.
     """
 
     def __init__(self, editions: Editions):
@@ -50,12 +50,16 @@ class Archive:
 
 
 def archive_closed_orders(
-    spark: SparkSession, source: Source, *, cutoff: date = date(2019, 1, 1), output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date = date(2019, 1, 1),
+    output: str | None = None,
 ) -> DataFrame:
     """Move closed orders with their lines, notes, picks and transports to an archive.
 
     An order is closed if it is processed or cancelled, and it and all its notes and transports are
-    dated before ``cutoff``. An undated note keeps it live, and so do rows without an order or note.
+    dated before ``cutoff``. An undated note keeps it live. Rows whose parent is missing stay live.
     Returns the live and archived rows per table and order year; read them with :class:`Archive`.
 
     The first run copies the five tables from the source, which is never changed. Later runs go on
@@ -69,19 +73,11 @@ def archive_closed_orders(
     with freeing_scratch():
         orders = materialize(_order_places(live, cutoff))
         if is_first or not orders.where("place = 'archived'").isEmpty():
-            notes = live.dispatch_notes.select("dispatch_id", "order_id").join(orders, "order_id")
-            places = {"order_id": orders, "dispatch_id": materialize(notes.drop("order_id"))}
             with editions.publishing() as edition:
-
-                def write(name: str) -> None:
-                    placed = live[name].join(places[_FOLLOWS[name]], _FOLLOWS[name], "left")
-                    writer = placed.fillna("live", ["place"]).write.partitionBy("place", "order_year")
-                    writer.parquet(f"{edition}/tables/{name}")
-
-                concurrently(spark, write, _FOLLOWS)
+                _write_placed(live, orders, edition)
 
     written = union_all(
-        read(name).select(F.lit(name).alias("table_name"), "order_year", F.lit(is_live).alias("live"))
+        read(name).selectExpr(f"'{name}' AS table_name", "order_year", f"{is_live} AS live")
         for name in _FOLLOWS
         for read, is_live in ((archive.live, True), (archive.archived, False))
     )
@@ -90,10 +86,24 @@ def archive_closed_orders(
     )
 
 
+def _write_placed(t: Tables, orders: DataFrame, edition: str) -> None:
+    notes = t.dispatch_notes.select("dispatch_id", "order_id").join(orders, "order_id")
+    places = {"order_id": orders, "dispatch_id": materialize(notes.drop("order_id"))}
+
+    def write(name: str) -> None:
+        key = _FOLLOWS[name]
+        placed = t[name].join(places[key], key, "left").fillna("live", ["place"])
+        placed.write.partitionBy("place", "order_year").parquet(f"{edition}/tables/{name}")
+
+    concurrently(orders.sparkSession, write, _FOLLOWS)
+
+
 def _order_places(t: Tables, cutoff: date) -> DataFrame:
     """Each order's ``order_year``, and its ``place``: 'archived' or 'live'."""
     notes, early = t.dispatch_notes, F.col("creation_date") < cutoff
-    late_transports = t.transports.where(~(F.to_date("transport_datetime") < cutoff).eqNullSafe(True))
+    late_transports = t.transports.where(
+        ~(F.to_date("transport_datetime") < cutoff).eqNullSafe(True)
+    )
     active = notes.where(~early.eqNullSafe(True)).unionByName(
         notes.where(early).join(late_transports, "dispatch_id", "left_semi")
     )

@@ -68,8 +68,9 @@ def read_extract(editions: Editions, warehouse_id: int) -> Tables:
 
     def read(name: str) -> DataFrame:
         folder, schema = f"{root}/{name}/extract={warehouse_id}", TABLES[name].ddl
-        has_rows = files.exists(spark, folder)
-        return spark.read.schema(schema).parquet(folder) if has_rows else small_frame(spark, [], schema)
+        if files.exists(spark, folder):
+            return spark.read.schema(schema).parquet(folder)
+        return small_frame(spark, [], schema)
 
     return Tables(read, is_listed=lambda name: False)
 
@@ -90,7 +91,9 @@ def _own_rows(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
     return {name: rows.withColumn("is_own", F.lit(True)) for name, rows in own.items()}
 
 
-def _with_borrowed(spark: SparkSession, t: Tables, own: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _with_borrowed(
+    spark: SparkSession, t: Tables, own: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
     """Complete the tables children first, so that all references to one are known by its turn."""
     wanted: dict[str, list[DataFrame]] = defaultdict(list)
 
@@ -100,7 +103,9 @@ def _with_borrowed(spark: SparkSession, t: Tables, own: dict[str, DataFrame]) ->
         rows, key = t[table.name].select(*table.columns), list(table.key)
         keys = union_all(wanted[table.name]).dropna().distinct()
         if table.points_at_itself:
-            keys = _with_ancestors(keys.unionByName(own[table.name].select(*keys.columns)), rows, table)
+            keys = _with_ancestors(
+                keys.unionByName(own[table.name].select(*keys.columns)), rows, table
+            )
         if table.name in own:
             keys = keys.join(own[table.name], keys.columns, "left_anti")
         borrowed = materialize(rows.join(keys, key).withColumn("is_own", F.lit(False)))
@@ -121,7 +126,7 @@ def _with_borrowed(spark: SparkSession, t: Tables, own: dict[str, DataFrame]) ->
 
 
 def _with_ancestors(keys: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
-    """Add to each extract's keys all that they lead to within the table. Each pass reaches twice as far."""
+    """Add to each extract's keys all that they lead to, each pass reaching twice as far."""
     [link] = [link for link in table.foreign_keys if link.parent == table.name]
     reached, doubled = Steps(rows.sparkSession), Steps(rows.sparkSession)
     jumps = rows.select(*table.key, *link.columns).toDF("node", "to").dropna()

@@ -41,15 +41,18 @@ def pick_and_post_stock(
             bin_order=["physical_zone_id"],
         )
         picks = portions.where("physical_zone_id IS NOT NULL").selectExpr(
-            *_LINE, "physical_zone_id", "warehouse_id", "size AS picked_units", "room AS left_in_zone"
+            *(*_LINE, "physical_zone_id", "warehouse_id"),
+            "size AS picked_units",
+            "room AS left_in_zone",
         )
         by_warehouse = picks.hint("rebalance", "warehouse_id").write.partitionBy("warehouse_id")
         by_warehouse.parquet(f"{edition}/picks")
         picks = spark.read.schema(picks.schema).parquet(f"{edition}/picks").select(*picks.columns)
 
         left = picks.groupBy(*slot).agg(F.min("left_in_zone").cast("int").alias("left"))
-        stock = t.stock.join(left, slot, "left")
-        stock.selectExpr(*slot, "coalesce(left, quantity) AS quantity").write.parquet(f"{edition}/stock")
+        booked = t.stock.join(left, slot, "left")
+        stock = booked.selectExpr(*slot, "coalesce(left, quantity) AS quantity")
+        stock.write.parquet(f"{edition}/stock")
     return picks
 
 

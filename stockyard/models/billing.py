@@ -17,7 +17,9 @@ from stockyard.sources.tables import Source, open_tables
 _ENOUGH_PEERS = 30
 
 
-def transport_billing_audit(spark: SparkSession, source: Source, *, factor: float = 3.0) -> DataFrame:
+def transport_billing_audit(
+    spark: SparkSession, source: Source, *, factor: float = 3.0
+) -> DataFrame:
     """Transports billed for over ``factor`` times their estimated hours, and the money at stake.
 
     A transport's peers have its carrier and its band of ``note_units``: 0, 1, 2-3, 4-7 and so on.
@@ -30,7 +32,9 @@ def transport_billing_audit(spark: SparkSession, source: Source, *, factor: floa
     transports = materialize(
         attach(relations.costed_transports(t).where("hours_used > 0"), units, "dispatch_id", "left")
         .fillna(0, ["note_units"])
-        .select("dispatch_id", "transport_id", "carrier_id", "note_units", "hours_used", "cost_per_hour")
+        .select(
+            "dispatch_id", "transport_id", "carrier_id", "note_units", "hours_used", "cost_per_hour"
+        )
     )
     banded = transports.withColumn("band", F.expr("if(note_units > 0, length(bin(note_units)), 0)"))
     groups = materialize(

@@ -55,7 +55,9 @@ def zone_reslotting_plan(
         .where("quantity > 0")
         .join(products, "product_ref", "left")
         .join(clusters, "product_ref", "left")
-        .selectExpr(*_SLOT, "quantity", "notes", "staple", "coalesce(cluster, product_ref) AS cluster")
+        .selectExpr(
+            *_SLOT, "quantity", "notes", "staple", "coalesce(cluster, product_ref) AS cluster"
+        )
     )
     zones = t.physical_zones.selectExpr(*_ZONE, "bigint(floor(capacity_volume)) AS capacity")
     planned = _within_capacity(_wanted_lots(stock, _faces(stock, face_share)), zones)
@@ -134,7 +136,9 @@ def _wanted_lots(stock: DataFrame, faces: DataFrame) -> DataFrame:
     # Shortages sort first, so a negative total ahead is what the faces still lack.
     drawn = totals_ahead(slots, _POSITION, ["spare", "physical_zone_id"], {"ahead": F.col("spare")})
     left = "greatest(spare + least(ahead, 0), 0)"
-    lots = drawn.selectExpr(*_SLOT, "cluster", f"stack(2, false, face, true, {left}) AS (reserve, size)")
+    lots = drawn.selectExpr(
+        *_SLOT, "cluster", f"stack(2, false, face, true, {left}) AS (reserve, size)"
+    )
     return lots.where("size > 0")
 
 
@@ -148,7 +152,9 @@ def _within_capacity(lots: DataFrame, zones: DataFrame) -> DataFrame:
     )
     room = zones.join(admitted.groupBy(*_ZONE).agg(F.sum("fits").alias("used")), _ZONE, "left")
     moved = pour(
-        admitted.where("fits < size").groupBy("warehouse_id", *order).agg(F.expr("sum(size - fits) AS size")),
+        admitted.where("fits < size").groupBy("warehouse_id", *order).agg(
+            F.expr("sum(size - fits) AS size")
+        ),
         room.selectExpr(*_ZONE, "capacity - coalesce(used, 0) AS size").where("size > 0"),
         per=["warehouse_id"],
         item_order=order,

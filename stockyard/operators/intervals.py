@@ -40,7 +40,9 @@ def timeline(intervals: DataFrame, key: str, value: str, precedence: Sequence[st
         .withColumn("high", F.coalesce("high", "total"))
         .where("low < high")
         .withColumn("length", _run_lengths(F.col("high") - F.col("low")))
-        .selectExpr("*", "explode(array((low + length - 1) div length, high div length - 1)) AS run")
+        .selectExpr(
+            "*", "explode(array((low + length - 1) div length, high div length - 1)) AS run"
+        )
         .where("run * length >= low AND (run + 1) * length <= high")
         .groupBy(key, "length", "run")
         .agg(F.max(F.struct(*precedence, value)).alias("winner"))

@@ -180,7 +180,7 @@ def big_orders(t: Tables, year: int, order_value: Number) -> DataFrame:
     """A year's orders whose ``revenue`` is above a value."""
     orders = t.sales_orders.where(in_year("registration_date", year))
     lines = priced_lines(t, t.sales_order_lines.join(orders, "order_id"))
-    # Grouped by a struct, the sums do not tie the join to its partitions, so it can split a hot order.
+    # Grouping by a struct leaves the join free to split a hot order's partition.
     return (
         lines.groupBy(F.struct("order_id", "salesperson_id").alias("sale"))
         .agg(F.sum("line_value").alias("revenue"))

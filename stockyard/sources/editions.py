@@ -115,7 +115,7 @@ class PartitionedTable:
         self._column = column
 
     def write(self, edition: str, rows: DataFrame, values: Iterable = ()) -> None:
-        """Replace the partitions that occur in ``rows``, and those of ``values`` even if emptied."""
+        """Replace the partitions in ``rows``, and those of ``values`` even if emptied."""
         folder = f"{edition}/{self._name}"
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows.hint("rebalance", self._column).write.partitionBy(self._column).parquet(folder)

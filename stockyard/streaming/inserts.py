@@ -21,7 +21,9 @@ _POSITION_TYPES = "shard int, warehouse_id bigint, product_ref bigint"
 _LOW_STOCK_TABLES = {
     "stored": "physical_zone_id bigint, stored int, min_stock int",
     "counts": "physical_zone_id bigint, quantity int, received_at timestamp_ntz, row_id bigint",
-    "low_stock": "min_stock int, on_hand bigint, stored_on_hand bigint, last_count_at timestamp_ntz",
+    "low_stock": (
+        "min_stock int, on_hand bigint, stored_on_hand bigint, last_count_at timestamp_ntz"
+    ),
 }
 
 
@@ -120,9 +122,8 @@ def stream_low_stock(
         counts.write(edition, latest)
         low_stock.write(edition, _low_stock(stored.read(touched), latest), touched)
 
-    keep_current(
-        sound_rows(stream_table(spark, source, "incoming_rows", pace), "stock"), editions, publish, pace
-    )
+    arriving = sound_rows(stream_table(spark, source, "incoming_rows", pace), "stock")
+    keep_current(arriving, editions, publish, pace)
     return low_stock.read().drop("shard")
 
 

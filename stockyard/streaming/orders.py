@@ -13,7 +13,7 @@ from stockyard.sources.editions import Editions, PartitionedTable
 from stockyard.sources.files import write_and_read
 from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import open_tables
-from stockyard.streaming.runtime import Pace, keep_current, run, stream_table
+from stockyard.streaming.runtime import Pace, keep_current, stream_table
 
 _BACKLOG = "warehouse_id bigint, window_start date, order_count bigint, pending_count bigint"
 _ORDER_DATES = "order_id bigint, registration_date date"
@@ -114,12 +114,14 @@ def stream_delayed_dispatches(
         new_notes = arrived.where("creation_date IS NOT NULL").select(*notes.columns)
         open_notes = editions.read("unmatched", notes.schema).unionByName(new_notes)
         # As literals, the range of ids lets the scan skip the files of orders that no note names.
-        wanted = F.col("order_id").between(*new_notes.agg(F.min("order_id"), F.max("order_id")).first())
-        known = dates.read().where(wanted).drop("edition").unionByName(new_orders)
-        matched = materialize(open_notes.join(known, "order_id", "left"))
-        late = matched.withColumn("delay_days", F.datediff("creation_date", "registration_date"))
-        late = late.where(F.col("delay_days") > delay_days).drop("creation_date", "registration_date")
-
+        lowest, highest = new_notes.agg(F.min("order_id"), F.max("order_id")).first()
+        earlier = dates.read().where(F.col("order_id").between(lowest, highest)).drop("edition")
+        matched = materialize(open_notes.join(earlier.unionByName(new_orders), "order_id", "left"))
+        late = (
+            matched.withColumn("delay_days", F.datediff("creation_date", "registration_date"))
+            .where(F.col("delay_days") > delay_days)
+            .drop("creation_date", "registration_date")
+        )
         alerts.write(edition, late.withColumn("edition", stamp))
         dates.write(edition, new_orders.withColumn("edition", stamp))
         unmatched = matched.where("registration_date IS NULL").select(*notes.columns)

@@ -259,7 +259,9 @@ def test_too_many_lines_and_too_high_a_value_are_flagged(spark, export):
     # Made-up entry mistakes: order 0 lists thirty cheap products, order 1 a very dear one.
     usual = [(key, 1 + key % 2, 1) for key in range(2, 60)]
     source = export(
-        products=[product(ref, price={1: 30, 2: 30, 3: 90_000}.get(ref, 1)) for ref in range(1, 40)],
+        products=[
+            product(ref, price={1: 30, 2: 30, 3: 90_000}.get(ref, 1)) for ref in range(1, 40)
+        ],
         sales_orders=[order(key) for key in range(60)],
         sales_order_lines=[*[(0, ref, 1) for ref in range(10, 40)], (1, 3, 1), *usual],
     )

@@ -46,7 +46,9 @@ def test_an_edition_stays_while_it_holds_a_current_partition(spark, output):
     table = PartitionedTable(editions, "numbers", "id bigint, part int", "part")
     for number, part in enumerate([0, 1, 1, 1]):
         with editions.publishing() as edition:
-            table.write(edition, spark.range(number, number + 1).selectExpr("id", f"{part} AS part"))
+            table.write(
+                edition, spark.range(number, number + 1).selectExpr("id", f"{part} AS part")
+            )
     editions.retire(keep=2)
     assert [folder[-1] for folder in editions.newest_first()] == ["4", "3", "1"]
     assert rows(table.read()) == [(0, 0), (3, 1)]

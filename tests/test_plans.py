@@ -29,9 +29,13 @@ def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, sample, as_if_lar
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_calling_a_report_runs_and_writes_nothing(spark, sample, settings, monkeypatch, broadcast_limit):
+def test_calling_a_report_runs_and_writes_nothing(
+    spark, sample, settings, monkeypatch, broadcast_limit
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    monkeypatch.setattr(scratch, "_session_folder", lambda _: pytest.fail("Scratch space was used."))
+    monkeypatch.setattr(
+        scratch, "_session_folder", lambda _: pytest.fail("Scratch space was used.")
+    )
     scheduler = spark.sparkContext._jsc.sc().dagScheduler()
     jobs_before = scheduler.numTotalJobs()
     for report in STANDARD_REPORTS.values():
@@ -42,7 +46,9 @@ def test_calling_a_report_runs_and_writes_nothing(spark, sample, settings, monke
 @pytest.mark.parametrize(
     "name", ["big_order_sellers", "overstock_monthly_sales", "late_morning_dispatches"]
 )
-def test_a_date_filter_thins_out_the_other_side_of_its_join(spark, sample, as_if_large, settings, name):
+def test_a_date_filter_thins_out_the_other_side_of_its_join(
+    spark, sample, as_if_large, settings, name
+):
     settings({"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"})
     assert "might_contain" in plan_of(JOBS[name](spark, sample))
 

@@ -101,8 +101,19 @@ def test_a_rejected_batch_frees_its_keys_along_a_whole_chain(spark, export, outp
 @pytest.mark.parametrize(
     "load, verdicts",
     [
-        (append_batches, [(1, "price_history", 1, True), (1, "products", 2, True), (2, "products", 1, False)]),
-        (load_with_quarantine, [(1, "products", "loaded"), (2, "products", "duplicate"), (3, "price_history", "loaded"), (4, "products", "loaded")]),
+        (
+            append_batches,
+            [(1, "price_history", 1, True), (1, "products", 2, True), (2, "products", 1, False)],
+        ),
+        (
+            load_with_quarantine,
+            [
+                (1, "products", "loaded"),
+                (2, "products", "duplicate"),
+                (3, "price_history", "loaded"),
+                (4, "products", "loaded"),
+            ],
+        ),
     ],
 )
 def test_a_later_run_builds_on_the_copy_and_repeats_nothing(

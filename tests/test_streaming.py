@@ -126,7 +126,9 @@ def rewritten(spark, output, table) -> list[str]:
 
 
 def test_one_note_rewrites_only_its_month_and_that_of_the_clock(spark, export, output):
-    source = export(sales_orders=[order(month, day=f"2019-{month:02}-01") for month in range(1, 13)])
+    source = export(
+        sales_orders=[order(month, day=f"2019-{month:02}-01") for month in range(1, 13)]
+    )
     assert orders.stream_overdue_orders(spark, source, output=output).count() == 11
     add_file(source, "dispatch_notes", [note(1, 3, "2019-03-02")])
     assert orders.stream_overdue_orders(spark, source, output=output).count() == 10
@@ -149,7 +151,9 @@ def test_one_count_rewrites_only_its_shard(spark, export, output):
     assert shards == [0, 1, 1]
 
 
-def test_a_note_waits_only_until_its_order_arrives_and_alerts_once(spark, export, output, monkeypatch):
+def test_a_note_waits_only_until_its_order_arrives_and_alerts_once(
+    spark, export, output, monkeypatch
+):
     source = export(dispatch_notes=[note(1, 1, "2019-01-12"), note(2, 2, "2019-01-12")])
     assert orders.stream_delayed_dispatches(spark, source, output=output).isEmpty()
     add_file(source, "sales_orders", [order(1)])

@@ -35,7 +35,9 @@ COMPANY = {
         employee(3, warehouse_id=2, boss=1),
     ],
     "products": [
-        product(1, "b", 60, 100, [(1, 90, "2015-01-01", "2018-10-15"), (2, 95, "2018-10-16", None)]),
+        product(
+            1, "b", 60, 100, [(1, 90, "2015-01-01", "2018-10-15"), (2, 95, "2018-10-16", None)]
+        ),
         product(2, SPECIAL, None, "0.01", [(3, 1, "2015-01-01", "2018-10-16")]),
         product(3, "B", 5, None),
     ],
@@ -64,8 +66,22 @@ COMPANY = {
         insert(3, "sales_orders", order_id=6, **SALE),
         insert(4, "sales_orders", order_id=7, **SALE, status=" Pendente"),
         insert(5, "sales_orders", order_id=None, customer_id=1, salesperson_id=1, status=None),
-        insert(6, "price_history", **PRICE, sell_price=7, start_date="2016-03-01", end_date="2016-03-01"),
-        insert(7, "price_history", **PRICE, sell_price=7, start_date="2016-03-02", end_date="2016-03-01"),
+        insert(
+            6,
+            "price_history",
+            **PRICE,
+            sell_price=7,
+            start_date="2016-03-01",
+            end_date="2016-03-01",
+        ),
+        insert(
+            7,
+            "price_history",
+            **PRICE,
+            sell_price=7,
+            start_date="2016-03-02",
+            end_date="2016-03-01",
+        ),
         insert(8, "price_history", **PRICE, sell_price=8, start_date="2018-10-16"),
     ],
 }
@@ -79,11 +95,15 @@ EXPECTED = {
     "covering_warehouse_ids": [(2,)],
     "stock_outside_largest": [(2, 2, 3, 15)],
     "products_per_warehouse": [(1, 2), (2, 2)],
-    "zone_contents": [(1, "Z1", 1, 15), (1, "Z1", 2, 0), (2, "Z2", 1, 0), (2, "Z2", 3, 15), (3, "Z3", None, None)],
+    "zone_contents": [
+        (1, "Z1", 1, 15), (1, "Z1", 2, 0), (2, "Z2", 1, 0), (2, "Z2", 3, 15), (3, "Z3", None, None)
+    ],
     "zone_units": [(1, 15), (2, 15), (3, 0)],
     "highest_zone_units": [(15,)],
     "fullest_zones": [(1, 15), (2, 15)],
-    "fullest_zones_by_warehouse_name": [("A", "Z1", None), ("B", "Z2", None), ("C", None, NO_STOCK)],
+    "fullest_zones_by_warehouse_name": [
+        ("A", "Z1", None), ("B", "Z2", None), ("C", None, NO_STOCK)
+    ],
     "empty_zone_notices": [(3, NO_STOCK)],
     "zones_without_room": [(1, 15, 15, True), (2, 15, 14.5, False)],
     "overstocked_positions": [(1, 1, 10, 15)],
@@ -95,20 +115,41 @@ EXPECTED = {
     "staff_with_big_orders": [(1, "E1"), (3, "E3")],
     "staff_who_never_sold": [(1, "E1"), (2, "E2")],
     "big_seller_ids": [(1,)],
-    "orders_by_region": [(1, 1, "A", "PORTO "), (2, 2, "B", "Faro"), (3, 2, "B", "Faro"), (4, 1, "A", "PORTO "), (5, 1, "A", "PORTO ")],
+    "orders_by_region": [
+        (1, 1, "A", "PORTO "),
+        (2, 2, "B", "Faro"),
+        (3, 2, "B", "Faro"),
+        (4, 1, "A", "PORTO "),
+        (5, 1, "A", "PORTO "),
+    ],
     "orders_in_period": [(3, day("2018-03-01"), 2, 3, "Pendente")],
     "backlogs_over_region_peak": [(2, 1, 0)],
     "pending_order_ages": [(3, day("2018-03-01"), 365), (4, day("2018-10-16"), 136)],
     "orders_per_year": [(2015, 3), (2018, 2)],
     "orders_per_month_of_year": [(1, 2), (3, 1), (10, 1), (12, 1)],
     "seasonal_units": [(1, 1, 21), (1, 12, 10), (2, 1, 1), (3, 1, 2)],
-    "line_amounts": [(1, 1, 1000, 400), (2, 1, 1000, 400), (2, 2, CENT, None), (5, 1, 1100, 440), (5, 3, None, None)],
-    "seller_line_profits": [(1, "B", None), (1, "b", 400), (1, "b", 440), (3, SPECIAL, None), (3, "b", 400)],
+    "line_amounts": [
+        (1, 1, 1000, 400),
+        (2, 1, 1000, 400),
+        (2, 2, CENT, None),
+        (5, 1, 1100, 440),
+        (5, 3, None, None),
+    ],
+    "seller_line_profits": [
+        (1, "B", None), (1, "b", 400), (1, "b", 440), (3, SPECIAL, None), (3, "b", 400)
+    ],
     "order_totals": [(1, 10, 1000), (2, 11, OVER), (3, None, None), (4, None, None), (5, 13, 1100)],
     "orders_above_value": [(2, 3, OVER), (5, 1, 1100)],
     "price_list": [(1, "b", 100), (2, SPECIAL, CENT), (3, "B", None)],
-    "unexpired_prices": [(2, 1, 95, day("2018-10-16"), None), (3, 2, 1, day("2015-01-01"), day("2018-10-16"))],
-    "notes_with_orders": [(1, day("2016-01-10"), "09:59:59", 2, 1), (2, day("2016-01-11"), "09:00:00", 2, 1), (3, day("2014-12-31"), None, 1, 5), (4, None, None, 2, 2)],
+    "unexpired_prices": [
+        (2, 1, 95, day("2018-10-16"), None), (3, 2, 1, day("2015-01-01"), day("2018-10-16"))
+    ],
+    "notes_with_orders": [
+        (1, day("2016-01-10"), "09:59:59", 2, 1),
+        (2, day("2016-01-11"), "09:00:00", 2, 1),
+        (3, day("2014-12-31"), None, 1, 5),
+        (4, None, None, 2, 2),
+    ],
     "note_delays": [(1, 1, 10), (2, 1, 11), (3, 5, -1), (4, 2, None)],
     "delayed_notes": [(2, 1, 11)],
     "notes_per_hour": [(9, 2), (None, 3)],
@@ -128,8 +169,12 @@ EXPECTED = {
         (1, day("2018-10-16"), None, 8, True),
         (2, day("2015-01-01"), day("2018-10-16"), 1, False),
     ],
-    "check_not_null": [(5, "sales_orders", "order_id", False), (5, "sales_orders", "registration_date", True)],
-    "check_row_rules": [(4, "sales_orders", "status", " Pendente"), (7, "price_history", "end_date", "2016-03-01")],
+    "check_not_null": [
+        (5, "sales_orders", "order_id", False), (5, "sales_orders", "registration_date", True)
+    ],
+    "check_row_rules": [
+        (4, "sales_orders", "status", " Pendente"), (7, "price_history", "end_date", "2016-03-01")
+    ],
     "sales_rollup": [
         ("total", None, None, None, 5, 2, 34, 2100 + OVER, 1240),
         ("warehouse", 1, 1, None, 3, 1, 23, 2100, 840),
@@ -141,16 +186,24 @@ EXPECTED = {
         ("zone", 1, None, None, 3, 1, 23, 2100, 840),
         ("zone", 2, None, None, 2, 2, 11, OVER, 400),
     ],
-    "product_abc_classes": [(1, 3100, 1, 0, "A"), (2, CENT, 2, 3100, "C"), (3, 0, 3, 3100 + CENT, "C")],
+    "product_abc_classes": [
+        (1, 3100, 1, 0, "A"), (2, CENT, 2, 3100, "C"), (3, 0, 3, 3100 + CENT, "C")
+    ],
     "lead_time_distribution": [(1, 2015, 3, 1, 10, 11, 11, 20 / 3)],
     "dead_stock": [(1, 15, day("2015-12-31"), 900), (3, 15, day("2015-01-01"), 75)],
     "days_of_cover": [(1, 1, 10, 15, 135.0)],
-    "backlog_ageing": [(1, "0-10", 1, day("2018-10-16"), 0), (2, "91-365", 1, day("2018-03-01"), 0)],
+    "backlog_ageing": [
+        (1, "0-10", 1, day("2018-10-16"), 0), (2, "91-365", 1, day("2018-03-01"), 0)
+    ],
     # Ten units in one of two weeks: a mean of 5 and a deviation of 5, so 2 * 5 + 1.65 * 1.41 * 5.
     "suggested_minimums": [(1, 1, 5.0, 22, 10)],
-    "dispatch_sequence_audit": [(2, 1, "transport_before_note"), (3, 5, "before_order"), (3, 5, "order_cancelled")],
+    "dispatch_sequence_audit": [
+        (2, 1, "transport_before_note"), (3, 5, "before_order"), (3, 5, "order_cancelled")
+    ],
+}
+PARAMETERS = {
+    "pending_order_ages": {"today": day("2019-03-01")}, "suggested_minimums": {"weeks": 2}
 }
-PARAMETERS = {"pending_order_ages": {"today": day("2019-03-01")}, "suggested_minimums": {"weeks": 2}}
 
 
 @pytest.fixture(scope="module")
@@ -181,5 +234,7 @@ def test_monthly_growth_covers_every_month_and_starts_each_year_anew(spark, comp
 
 
 @pytest.mark.parametrize("days, products", [(1020, [(1,), (3,)]), (1021, [(3,)])])
-def test_stock_is_dead_from_the_day_its_last_order_leaves_the_period(spark, company, days, products):
+def test_stock_is_dead_from_the_day_its_last_order_leaves_the_period(
+    spark, company, days, products
+):
     assert rows(JOBS["dead_stock"](spark, company, days=days).select("product_ref")) == products

@@ -67,14 +67,18 @@ def test_inserts_survive_a_stop_and_show_in_the_reports(spark, export, output, m
         "zones_at_capacity": (1, 0, 0, 1),
         "largest_warehouse_workload": (1, 1, 1, 1),
     }
-    assert rows(Editions(spark, output).read("after/largest_warehouse_workload")) == [("E1", "W", 2)]
+    assert rows(Editions(spark, output).read("after/largest_warehouse_workload")) == [
+        ("E1", "W", 2)
+    ]
 
 
 def test_three_merges_are_one_edition_and_show_in_the_reports(spark, export, output):
     raw = [
         insert(1, "stock", physical_zone_id=1, product_ref=1, quantity=8),
         new_order(2, key=1, status="PENDENTE"),
-        insert(3, "price_history", history_id=1, product_ref=1, sell_price=6, start_date="2019-01-01"),
+        insert(
+            3, "price_history", history_id=1, product_ref=1, sell_price=6, start_date="2019-01-01"
+        ),
         insert(4, "stock", physical_zone_id=9, product_ref=1, quantity=1),
     ]
     result = merge_and_report(spark, export(**COMPANY, incoming_rows=raw), output=output)
@@ -123,7 +127,9 @@ def test_the_oldest_order_is_picked_first_and_stock_is_booked_once(spark, export
     expected = [(1, 1, 3, 1, 4, 0), (2, 1, 1, 1, 3, 0), (2, 1, 3, 1, 2, 4)]
     for _ in range(2):
         assert rows(pick_and_post_stock(spark, source, output=output)) == expected
-    assert rows(Editions(spark, output).read("stock")) == [(1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 50)]
+    assert rows(Editions(spark, output).read("stock")) == [
+        (1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 50)
+    ]
 
 
 def test_orders_move_to_the_archive_as_the_cutoff_passes_their_last_date(spark, export, output):
