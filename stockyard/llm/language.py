@@ -9,7 +9,7 @@ then held as sorted arrays of n-gram hashes, of a size that does not depend on t
 prediction is a scan without a shuffle.
 
 Rejection is calibrated on labelled texts left out of a trial fit. Under each model, its own
-language shows what a true match costs, and the other languages stand in for unknown ones. Two
+language shows what a true match costs, and the nearest other one stands in for unknown ones. Two
 normal distributions of equal variance, fitted to these costs, give the probability of a true match.
 """
 
@@ -75,10 +75,18 @@ class CharacterModel:
 
 
 def fit_languages(
-    labelled: DataFrame, *, order: int = 4, max_grams: int = 250_000, max_languages: int = 256
+    labelled: DataFrame,
+    *,
+    order: int = 4,
+    unknown_share: float = 0.02,
+    max_grams: int = 250_000,
+    max_languages: int = 256,
 ) -> list[CharacterModel]:
     """Learn calibrated models from all rows of ``(text, lang)`` that have a label and a letter.
 
+    ``unknown_share`` is the share of texts expected to be in none of these languages. The lower it
+    is, the worse a text must fit to be rejected.
+
     A model holds at most ``max_grams`` n-grams of each length: one with less than that fraction of
     the counts hands its probability to the shorter context. Repeated rows count each time. More
     than ``max_languages`` labels are an error, since every task holds all models.
@@ -90,8 +98,9 @@ def fit_languages(
         raise ValueError(f"The labels name more than {max_languages} languages.")
 
     trial = _estimate(counts.where("NOT left_out"), order, max_grams)
-    costs = _costs_by_match(texts.where("left_out"), trial)
-    return [_calibrated(model, costs) for model in _estimate(counts, order, max_grams)]
+    costs = _costs_by_language(texts.where("left_out"), trial)
+    models = _estimate(counts, order, max_grams)
+    return [_calibrated(model, costs, unknown_share) for model in models]
 
 
 def language_of(text: Column, models: Sequence[CharacterModel], min_score: float = 0.5) -> Column:
@@ -270,24 +279,26 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> list[CharacterMo
     ]
 
 
-_Costs = dict[tuple[str, bool], tuple[float, float]]
+_Costs = dict[tuple[str, str], tuple[float, float]]
 
 
-def _costs_by_match(texts: DataFrame, models: Sequence[CharacterModel]) -> _Costs:
-    """Mean and variance of the cost, by model and by whether the text is in its language."""
+def _costs_by_language(texts: DataFrame, models: Sequence[CharacterModel]) -> _Costs:
+    """Mean and variance of the cost, by model and by the language of the text."""
     names = F.lit([model.language for model in models]).cast("array<string>")
     costs = texts.select(
         "lang", F.posexplode(cross_entropies(F.col("text"), models)).alias("at", "bits")
     ).withColumn("model", F.get(names, "at"))
-    moments = costs.groupBy("model", F.col("model") == F.col("lang")).agg(
+    moments = costs.groupBy("model", "lang").agg(
         F.round(F.avg("bits"), 6), F.round(F.var_pop("bits"), 6)
     )
-    return {(model, own): (mean, variance) for model, own, mean, variance in moments.collect()}
+    return {(model, lang): (mean, variance) for model, lang, mean, variance in moments.collect()}
 
 
-def _calibrated(model: CharacterModel, costs: _Costs) -> CharacterModel:
-    own, own_variance = costs.get((model.language, True), (_DEFAULT_OWN_BITS, 0.0))
-    foreign, foreign_variance = costs.get((model.language, False), (0.0, 0.0))
+def _calibrated(model: CharacterModel, costs: _Costs, unknown_share: float) -> CharacterModel:
+    by_language = {lang: cost for (name, lang), cost in costs.items() if name == model.language}
+    own, own_variance = by_language.pop(model.language, (_DEFAULT_OWN_BITS, 0.0))
+    foreign, foreign_variance = min(by_language.values(), default=(0.0, 0.0))
     gap = max(foreign - own, _MIN_GAP_BITS)
-    variance = max((own_variance + foreign_variance) / 2, _MIN_VARIANCE)
-    return replace(model, limit=own + gap / 2, slope=gap / variance)
+    slope = gap / max((own_variance + foreign_variance) / 2, _MIN_VARIANCE)
+    prior_log_odds = math.log((1 - unknown_share) / unknown_share)
+    return replace(model, limit=own + gap / 2 + prior_log_odds / slope, slope=slope)

@@ -104,6 +104,14 @@ def test_held_out_accuracy(spark, sample):
     assert right > 0.98 and rejected < 0.02
 
 
+def test_a_language_that_was_never_learnt_is_rejected(spark, sample):
+    docs = read_table(spark, sample)
+    found = language.identify_languages(
+        docs.where("lang = 'de'"), language.fit_languages(docs.where("lang != 'de'"))
+    )
+    assert found.selectExpr("avg(int(rejected))").first()[0] > 0.9
+
+
 def test_without_labels_or_documents(spark, corpus):
     unlabelled = language_predictions(spark, corpus([(0, "text")]).folder)
     assert rows(unlabelled.select("lang_pred", "score", "rejected")) == [("und", 0.0, True)]
