@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, ``spark.checkpoint.dir``.
 
 A written table cuts lineage, outlives any executor and tells the planner its true size. All of a
-session's scratch tables lie in one folder that is removed when the application ends.
+session's scratch tables lie in one folder; those not freed earlier go when the application ends.
 """
 
 from __future__ import annotations
@@ -20,12 +20,16 @@ from stockyard.sources.files import OwnFolder, write_and_read
 _INTERMEDIATES: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] == "local":
+    if on_one_machine(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from stockyard import open_tables
+from stockyard import Database, open_tables
 from stockyard.loading import merges, monthly
 from stockyard.sources import files, scratch
 from stockyard.sources.editions import Editions, PartitionedTable
@@ -67,6 +67,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch._shared_folder(session({"spark.checkpoint.dir": "hdfs:/work/"})) == "hdfs:/work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch._shared_folder(session({}))
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        Database(session({"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}), "depot")
 
 
 def test_stock_counts_replace_balances_and_unusable_ones_are_set_aside(spark, export, output):
