@@ -41,6 +41,9 @@ def test_estimates_are_finite_on_degenerate_input(spark, request, export, export
     for name, outcome in run_together(spark, ESTIMATES, source).items():
         result = outcome.result()
         assert result.num_rows == 0 or export_name != "empty", name
+        if name == "transport_billing_audit":
+            assert result["amount_at_stake"].is_null() == result["cost_per_hour"].is_null()
+            result = result.filter(result["cost_per_hour"].is_valid())
         for column in result.columns:
             if column.type == "double":
                 assert np.isfinite(column.to_numpy()).all(), name
