@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.columns import record, words_of
+from stockyard.operators.relational import overall
 from stockyard.operators.running import totals_ahead
 from stockyard.sources.scratch import materialize, materialized
 
@@ -60,13 +61,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .withColumn("words", F.col("size") * F.col("copies"))
     )
-    sources = _source_targets(entries, recipe)
+    sizes = materialize(entries.groupBy("entry.source").agg(F.sum("words").alias("source_size")))
+    budget = (sizes.agg(F.sum("source_size")).first()[0] or 0) * float(recipe.budget)
+    sources = _source_targets(sizes, budget, recipe)
     entries = entries.join(sources, F.col("entry.source").eqNullSafe(F.col("source")))
 
     served = totals_ahead(
         _queue(entries, recipe), [], ["finish", "queue", "ahead"], {"position": F.col("words")}
     )
-    budget = sources.agg(F.round(F.sum("target"))).scalar()
     taken = (
         served.where(F.col("position") < budget)
         .groupBy("entry")
@@ -98,14 +100,13 @@ def _entry() -> Column:
     return record(doc_id=F.col("doc_id"), source=F.col("source"), text_hash=F.xxhash64("text"))
 
 
-def _source_targets(entries: DataFrame, recipe: Recipe) -> DataFrame:
+def _source_targets(sizes: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
     """Per source: its ``queue`` number, ``source_size`` and ``target`` in words.
 
     Every source gets ``level`` words per unit of weight, or its limit if that is less. Sources
     reach their limits in the order of limit per weight. Supposing that just those ahead of some
     source are at their limits never overstates the level, so the highest such level is right.
     """
-    sizes = entries.groupBy("entry.source").agg(F.sum("words").alias("source_size"))
     numbered = totals_ahead(sizes, [], [F.asc_nulls_last("source")], {"queue": F.lit(1)})
     weight, limit = F.col("weight"), F.col("source_size") * recipe.max_epochs
     sources = materialize(
@@ -116,10 +117,11 @@ def _source_targets(entries: DataFrame, recipe: Recipe) -> DataFrame:
             {"limits_ahead": limit, "weight_ahead": weight},
         )
     )
-    words, all_weight = sources.agg(F.sum("source_size"), F.sum(weight)).first()
-    left_over = F.lit((words or 0) * float(recipe.budget)) - F.col("limits_ahead")
-    levels = F.try_divide(left_over, F.lit(all_weight) - F.col("weight_ahead"))
-    level = sources.where(weight > 0).agg(F.max(levels)).first()[0] or 0.0
+    weight_left = overall(sources, F.sum(weight)) - F.col("weight_ahead")
+    levels = sources.select(
+        F.try_divide(budget - F.col("limits_ahead"), weight_left).alias("level")
+    )
+    level = levels.agg(F.max("level")).first()[0] or 0.0
     target = F.least(limit.cast("double"), weight * level)
     return sources.select("source", "queue", "source_size", target.alias("target"))
 
