@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. All but the last return
-the columns they were given. ``run`` writes each result as Parquet and reads it back for the next
-stage, so a lost executor costs a few tasks of one stage at most.
+the columns they were given, whatever their names. Texts of any length are read whole, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.llm.columns import or_empty
 from stockyard.llm.language import drop_rejected
 from stockyard.llm.mixing import mix_sources
 from stockyard.llm.packing import pack_documents
@@ -20,27 +21,47 @@ from stockyard.sources.scratch import Steps
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the labelled languages, or have no letter."""
+    """Drop the documents that are in none of the labelled languages.
+
+    Null, empty and letterless texts go. A null label or id is no reason to; repeated rows share
+    their fate, and a tie between languages does not matter.
+    """
     return drop_rejected(docs, language_models(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near duplicates, keep the document with the lowest id."""
+    """Of every group of near duplicates, keep the document with the lowest id.
+
+    A null id counts as the highest, and a repeated row stays once. Texts without a word, null
+    included, are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask, and keep ``n_chars`` true. No document is dropped."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a mask, and move ``n_chars`` along.
+
+    No row is dropped or merged, and one without secrets, or with a null text, is unchanged.
+    """
+    n_chars, length = F.col("n_chars"), F.length(or_empty("text"))
+    masked = redact_secrets(docs.withColumn("n_chars", n_chars - length))
+    return masked.withColumn("n_chars", n_chars + length)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share: a document appears never, once, or twice under the same id."""
+    """Give each source its share: a document appears never, once, or twice under the same id.
+
+    Null is a source and an id like any other. Texts without a word go, and repeated rows are taken
+    equally often.
+    """
     return mix_sources(docs, RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and return its pieces with their ids and their places in the sequences."""
+    """Tokenise every row and return its pieces with their ids and their places in the sequences.
+
+    Each repeat of a row is packed. A null or empty text is the end id alone.
+    """
     return with_checksums(pack_documents(docs))
 
 
@@ -56,8 +77,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in the folder ``sf_dir``.
 
-    Null and empty texts leave at the first stage and repeated rows at the second. Nulls in other
-    columns, long texts and extra columns pass through. An empty table gives no pieces.
+    Each result is written as Parquet and read back for the next stage, so a lost executor costs a
+    few tasks of one stage at most.
     """
     docs, steps = read_table(spark, sf_dir), Steps(spark)
     for _, stage in STAGES:
