@@ -63,10 +63,15 @@ class Editions:
         folders = (f"{edition}/{name}" for edition in self.newest_first())
         return (folder for folder in folders if files.exists(self.spark, folder))
 
+    def add(self, edition: str, name: str, rows: DataFrame) -> DataFrame:
+        """Write an edition's own partition of a table that only grows, and return it."""
+        number = edition.rpartition(_PREFIX)[2]
+        return files.write_and_read(rows, f"{edition}/{name}/added={number}")
+
     def read_all(self, name: str, schema: StructType | str) -> DataFrame:
-        """A table to which each edition adds rows."""
+        """All rows that editions have added to a table."""
         if folders := list(self.folders(name)):
-            return self.spark.read.schema(schema).parquet(*folders)
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
         return small_frame(self.spark, [], schema)
 
     @contextmanager
@@ -163,7 +168,7 @@ class WorkingCopy:
         """
         earlier = self._editions.read_all("received", raw.schema)
         new = raw.join(earlier, "row_id", "left_anti").distinct()
-        return earlier.unionByName(files.write_and_read(new, f"{edition}/received"))
+        return earlier.unionByName(self._editions.add(edition, "received", new))
 
     def append(self, edition: str, rows: DataFrame) -> None:
         """Append typed rows of any mix of tables, each to its ``table_name``, in a single pass."""

@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def freeing_scratch() -> Iterator[None]:
-    """Free the scratch tables that this thread writes within the block, once the block ends."""
+    """Free the scratch tables that are written within the block, once the block ends."""
     used: list[OwnFolder] = []
     outer = _INTERMEDIATES.set(used)
     try:
@@ -91,8 +91,8 @@ class Steps:
 
     def save(self, state: DataFrame) -> DataFrame:
         folder = _new_folder(self._spark)
-        saved = write_and_read(state, f"{folder.path}/rows")
+        state.write.parquet(f"{folder.path}/rows")
         if self._current:
             self._current.remove()
         self._current = folder
-        return saved
+        return self._spark.read.schema(state.schema).parquet(f"{folder.path}/rows")

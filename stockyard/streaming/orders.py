@@ -16,7 +16,6 @@ from stockyard.sources.tables import open_tables
 from stockyard.streaming.runtime import Pace, keep_current, stream_table
 
 _BACKLOG = "warehouse_id bigint, window_start date, order_count bigint, pending_count bigint"
-_ORDER_DATES = "order_id bigint, registration_date date"
 _ALERTS = "dispatch_id bigint, order_id bigint, delay_days int, in_morning boolean"
 _WAITING = (
     "order_id bigint, salesperson_id bigint, due_date date, first_dispatch_date date, "
@@ -96,8 +95,6 @@ def stream_delayed_dispatches(
     the notes of a hot order are shared among tasks.
     """
     editions = Editions(spark, output)
-    alerts = PartitionedTable(editions, "alerts", f"{_ALERTS}, edition string", "edition")
-    dates = PartitionedTable(editions, "order_dates", f"{_ORDER_DATES}, edition string", "edition")
     orders = stream_table(spark, source, "sales_orders", pace).select(
         "order_id", "registration_date"
     )
@@ -109,26 +106,26 @@ def stream_delayed_dispatches(
     )
 
     def publish(arrived: DataFrame, edition: str) -> None:
-        stamp = F.lit(edition.rpartition("/")[2])
         new_orders = arrived.where("creation_date IS NULL").select(*orders.columns)
         new_notes = arrived.where("creation_date IS NOT NULL").select(*notes.columns)
         open_notes = editions.read("unmatched", notes.schema).unionByName(new_notes)
         # As literals, the range of ids lets the scan skip the files of orders that no note names.
         lowest, highest = new_notes.agg(F.min("order_id"), F.max("order_id")).first()
-        earlier = dates.read().where(F.col("order_id").between(lowest, highest)).drop("edition")
+        named = F.col("order_id").between(lowest, highest)
+        earlier = editions.read_all("order_dates", orders.schema).where(named)
         matched = materialize(open_notes.join(earlier.unionByName(new_orders), "order_id", "left"))
         late = (
             matched.withColumn("delay_days", F.datediff("creation_date", "registration_date"))
             .where(F.col("delay_days") > delay_days)
             .drop("creation_date", "registration_date")
         )
-        alerts.write(edition, late.withColumn("edition", stamp))
-        dates.write(edition, new_orders.withColumn("edition", stamp))
+        editions.add(edition, "alerts", late)
+        editions.add(edition, "order_dates", new_orders)
         unmatched = matched.where("registration_date IS NULL").select(*notes.columns)
         unmatched.write.parquet(f"{edition}/unmatched")
 
     keep_current(orders.unionByName(notes, allowMissingColumns=True), editions, publish, pace)
-    return alerts.read().drop("edition")
+    return editions.read_all("alerts", _ALERTS)
 
 
 def stream_overdue_orders(

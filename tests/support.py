@@ -29,6 +29,15 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Settings under which a few thousand rows of one key are hot enough for a join to split them.
+SPLITTING_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "40",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def arrow_schema(name: str) -> pa.Schema:
     """The declared schema of an export file, worked out without a Spark session."""

@@ -11,15 +11,7 @@ from stockyard.loading.rebuild import STANDARD_REPORTS
 from stockyard.operators import joins
 from stockyard.plans import relations
 from stockyard.sources import scratch
-from tests.support import plan_of
-
-SPLITTING_SMALL_PARTITIONS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "40",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+from tests.support import SPLITTING_SMALL_PARTITIONS, plan_of
 
 
 @pytest.mark.parametrize("name", STANDARD_REPORTS)

@@ -17,7 +17,18 @@ from stockyard.sources.editions import Editions
 from stockyard.streaming import inserts, orders
 from stockyard.streaming.runtime import Pace
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_table, duck, insert, note, order, rows, zone
+from tests.support import (
+    SPLITTING_SMALL_PARTITIONS,
+    add_file,
+    assert_same_table,
+    duck,
+    insert,
+    note,
+    order,
+    plan_of,
+    rows,
+    zone,
+)
 
 STREAMED = {
     "stream_ingest_rows": ["incoming_rows"],
@@ -170,6 +181,23 @@ def test_a_note_waits_only_until_its_order_arrives_and_alerts_once(
     assert rows(Editions(spark, output).read("unmatched").select("dispatch_id")) == [(2,)]
 
 
+def test_the_notes_of_a_hot_order_are_matched_by_many_tasks(spark, export, settings, monkeypatch):
+    settings(SPLITTING_SMALL_PARTITIONS)
+    source, plans, materialize = export(sales_orders=map(order, range(999))), [], orders.materialize
+    for part in range(3):
+        notes = [note(n, n % 2 and n % 999, "2019-02-01") for n in range(part, 30_000, 3)]
+        add_file(source, "dispatch_notes", notes)
+
+    def watched(matches):
+        matches.collect()
+        plans.append(plan_of(matches))
+        return materialize(matches)
+
+    monkeypatch.setattr(orders, "materialize", watched)
+    assert orders.stream_delayed_dispatches(spark, source).count() == 30_000
+    assert "skew=true" in plans[0]
+
+
 def test_staged_rows_are_typed_and_quarantined_rows_unchanged(spark, awkward, output):
     inserts.stream_ingest_rows(spark, awkward, output=output)
     raw = open_tables(spark, awkward).incoming_rows.distinct()
