@@ -11,12 +11,15 @@ hashed again. For two colliding centres the triangle inequality on angles mostly
 members link, or none; only in between are members compared one by one. A bucket that is still
 crowded is cut into tiles for different tasks. Tasks report link counts and a spanning forest, never
 the pairs themselves.
+
+Every table needs its own shuffle, but not of the vectors. The signs of a few more projections go
+first, and a vector follows only into those tiles where they show that it may have a partner.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +38,8 @@ _STEP_PER_RADIUS = 3.5
 _BALL_PROJECTIONS = 48
 # Angles this close to the limit, in radians, are left to the exact check.
 _ANGLE_MARGIN = 1e-6
+# Signs per vector, and the standard deviations by which those of a linked pair may exceed the mean.
+_SIGNS, _SIGN_DEVIATIONS = 128, 5
 _ROWS_PER_CALL = 1024
 
 
@@ -69,17 +74,34 @@ class HashTables:
             mixed = (cells * 2 + 1) * random.integers(-(2**63), 2**63, count)
             return mixed.reshape(len(matrix), self.tables, -1).sum(axis=2)
 
-        @F.arrow_udf("array<long>")
-        def bucket_keys(vectors: pa.Array) -> pa.Array:
-            dimensions = vectors.value_lengths().fill_null(0).to_numpy()
-            keys = np.zeros((len(vectors), self.tables), np.int64)
-            for dimension in np.unique(dimensions[dimensions > 0]):
-                alike = dimensions == dimension
-                keys[alike] = of_matrix(_matrix(vectors.filter(alike)))
-            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * self.tables
-            return pa.ListArray.from_arrays(offsets, keys.ravel(), mask=pa.array(dimensions == 0))
+        return _hashed(vector, of_matrix, self.tables)
+
+    def signs(self, vector: Column) -> Column:
+        """Packed signs of projections; the share in which vectors differ is their angle / pi."""
+
+        def of_matrix(matrix: np.ndarray) -> np.ndarray:
+            random = np.random.default_rng([self.seed, 0, matrix.shape[1]])
+            is_positive = _unit(matrix) @ random.normal(size=(matrix.shape[1], _SIGNS)) > 0
+            return np.packbits(is_positive, axis=1).view(np.int64)
+
+        return _hashed(vector, of_matrix, _SIGNS // 64)
+
 
-        return bucket_keys(vector)
+def _hashed(vector: Column, of_matrix: Callable[[np.ndarray], np.ndarray], size: int) -> Column:
+    """``size`` numbers per vector, computed for all vectors of one dimension at a time."""
+
+    @F.arrow_udf("array<long>")
+    def hashes(vectors: pa.Array) -> pa.Array:
+        dimensions = vectors.value_lengths().fill_null(0).to_numpy()
+        numbers = np.zeros((len(vectors), size), np.int64)
+        for dimension in np.unique(dimensions[dimensions > 0]):
+            alike = np.flatnonzero(dimensions == dimension)
+            for rows in np.array_split(alike, math.ceil(len(alike) / _ROWS_PER_CALL)):
+                numbers[rows] = of_matrix(_matrix(vectors.take(rows)))
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * size
+        return pa.ListArray.from_arrays(offsets, numbers.ravel(), mask=pa.array(dimensions == 0))
+
+    return hashes(vector)
 
 
 def collision_chance(distance: float, step: float) -> float:
@@ -194,38 +216,73 @@ def _gather_balls(rows: DataFrame, max_radius: float) -> tuple[DataFrame, DataFr
 def _compare_balls(balls: DataFrame, tables: HashTables, limit: float, tile_size: int) -> DataFrame:
     """Rows ``(ball, other, links)``: each member of ``ball`` gains ``links``, and is connected with
     ``other``. Where ``links`` is null, the members of the two balls have yet to be compared."""
-    hashed = materialize(balls.drop("lowest_id").withColumn("keys", tables.keys(F.col("vector"))))
-    entries = (
-        hashed.select("*", F.posexplode("keys").alias("table", "bucket"))
-        .withColumn("earlier", F.slice("keys", 1, F.col("table")))
-        .drop("keys", "table")
+    vector = F.col("vector")
+    hashed = materialize(
+        balls.withColumns({"keys": tables.keys(vector), "signs": tables.signs(vector)})
+    )
+    entries = hashed.select(
+        "ball", "radius", "signs", F.posexplode("keys").alias("table", "bucket")
     )
     crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    calls = hashed.count() * tables.tables // _ROWS_PER_CALL + 1
     tiled = (
         attach(entries, crowded.where("blocks > 1"), "bucket", "left")
         .withColumn("block", F.pmod(F.xxhash64("ball"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            *("ball", "vector", "radius", "weight", "earlier"),
-            tile.alias("tile"),
-            F.signum(F.col("block") - F.col("partner")).cast("byte").alias("side"),
-            F.pmod(tile, F.lit(calls)).alias("call"),
-        )
+        .withColumns({"tile": tile, "side": F.expr("bigint(signum(block - partner))")})
+        .select("tile", "side", "table", "ball", "radius", "signs")
+    )
+    calls = hashed.count() * tables.tables // _ROWS_PER_CALL + 1
+    suspects = materialize(
+        _per_tile(tiled, calls, _screen_tile, limit, ["tile", "side", "table", "ball"])
     )
+    loaded = suspects.join(hashed, "ball").selectExpr(
+        "tile", "side", "ball", "vector", "radius", "weight", "slice(keys, 1, table) AS earlier"
+    )
+    calls = suspects.count() // _ROWS_PER_CALL + 1
+    found = _per_tile(loaded, calls, _compare_tile, limit, ["ball", "other", "links"])
+    return found.withColumn("links", F.nullif("links", F.lit(0)))
+
 
-    def compare(tiles: pa.Table) -> pa.Table:
+def _per_tile(
+    rows: DataFrame,
+    calls: int,
+    kernel: Callable[[pa.RecordBatch, float], Iterator[np.ndarray]],
+    limit: float,
+    columns: list[str],
+) -> DataFrame:
+    """Apply a kernel to each tile of two rows or more. Its arrays have a row per column."""
+
+    def apply(tiles: pa.Table) -> pa.Table:
         batch = tiles.sort_by("tile").combine_chunks().to_batches()[0]
         _, starts, sizes = np.unique(batch["tile"], return_index=True, return_counts=True)
-        found = [np.empty((3, 0), np.int64)]
+        found = [np.empty((len(columns), 0), np.int64)]
         for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
-            found.extend(_compare_tile(batch.slice(start, size), limit))
-        ball, other, links = np.hstack(found)
-        return pa.table({"ball": ball, "other": other, "links": pa.array(links, mask=links == 0)})
+            found.extend(kernel(batch.slice(start, size), limit))
+        return pa.table(list(np.hstack(found)), columns)
+
+    # Most tiles are tiny, so several share one call.
+    by_call = rows.withColumn("call", F.pmod("tile", F.lit(calls))).groupBy("call")
+    return by_call.applyInArrow(apply, ", ".join(f"{name} long" for name in columns))
+
+
+def _screen_tile(tile: pa.RecordBatch, limit: float) -> Iterator[np.ndarray]:
+    """The entries whose signs are near enough to another's for their balls to hold a link."""
+    entries = np.stack([tile[name].to_numpy() for name in ("tile", "side", "table", "ball")])
+    left, right = np.flatnonzero(entries[1] <= 0), np.flatnonzero(entries[1] >= 0)
+    differing = np.zeros((len(left), len(right)), np.uint8)
+    for word in _matrix(tile["signs"]).view(np.uint64).T:
+        differing += np.bitwise_count(word[left, None] ^ word[right])
+
+    def allowed(reach: np.ndarray) -> np.ndarray:
+        mean = _SIGNS * (limit + reach) / math.pi
+        return mean + _SIGN_DEVIATIONS * np.sqrt(mean * (1 - mean / _SIGNS) + 1)
 
-    return tiled.groupBy("call").applyInArrow(compare, "ball long, other long, links long")
+    radius = tile["radius"].to_numpy()
+    a, b = np.nonzero(differing <= int(allowed(2 * radius.max())))
+    near = (left[a] != right[b]) & (differing[a, b] <= allowed(radius[left[a]] + radius[right[b]]))
+    yield entries[:, np.bincount(np.r_[left[a[near]], right[b[near]]], minlength=len(tile)) > 0]
 
 
 def _compare_tile(tile: pa.RecordBatch, limit: float) -> Iterator[np.ndarray]:
@@ -259,7 +316,7 @@ def _compare_tile(tile: pa.RecordBatch, limit: float) -> Iterator[np.ndarray]:
 def _compare_members(
     doubts: DataFrame, balls: DataFrame, members: DataFrame, threshold: float, tile_size: int
 ) -> DataFrame:
-    """Per ``row`` of a ``ball``, its number of ``links`` into the ``other`` ball, block by block."""
+    """Per ``row`` of a ``ball``, its ``links`` into the ``other`` ball, block by block."""
     both_ways = doubts.union(doubts.select("other", "ball"))
     sizes = balls.select("ball", F.ceil(F.col("weight") / tile_size).alias("blocks"))
     sizes = materialize(sizes.join(both_ways, "ball", "left_semi"))
