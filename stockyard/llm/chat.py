@@ -30,6 +30,7 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
+TURNS_PER_SEGMENT = 1024
 _TURN, _BODY, _END = "<turn>", "<body>", "</turn>\n"
 _ESCAPES = {"&": "&amp;", "<": "&lt;"}
 
@@ -115,7 +116,7 @@ def format_conversations(
     *,
     flattener: PartVisitor = Flattener(),
     loss_roles: Sequence[str] = ("assistant",),
-    turns_per_segment: int = 1024,
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
     """Format rows of ``(conv_id, turn, role, parts)``, one result per ``conv_id`` and ``segment``.
 
@@ -129,7 +130,7 @@ def format_conversations(
     are repeated turns. A null role, text, part or list of parts is empty, and a null ``conv_id`` is
     one conversation. Texts of any length are kept whole. An empty table gives no rows.
     """
-    segment = F.expr(f"turn div {turns_per_segment:d}").alias("segment")
+    segment = segment_of_turn(turns_per_segment).alias("segment")
     turn = record(turn=F.col("turn"), role=or_empty("role"), parts=F.coalesce("parts", F.array()))
     gathered = (
         turns.select("conv_id", segment, turn.alias("turn"))
@@ -151,6 +152,10 @@ def format_conversations(
     )
 
 
+def segment_of_turn(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    return F.expr(f"turn div {turns_per_segment:d}")
+
+
 def read_turns(formatted: Column) -> Column:
     """The ``(role, text)`` of every turn in a formatted text; placeholders stay as they are."""
     pattern = f"(?s){_TURN}([^<]*){_BODY}(.*?){_END}"

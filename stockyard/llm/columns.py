@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -69,11 +70,15 @@ def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 
 def excerpts(text: Column, spans: Column) -> Column:
-    """The text of each ``(start, end)``. ``substring`` would walk the text anew for every span."""
+    """The text of each ``(start, end)``.
 
-    def cut(characters: Column) -> Column:
-        return F.transform(
-            spans, lambda s: F.array_join(F.slice(characters, s.start + 1, s.end - s.start), "")
-        )
+    ``substring`` would walk the text anew for every span, but UTF-32 can be cut at once.
+    """
+    # Decoding swallows one byte order mark, which must not be the excerpt's own.
+    mark = F.lit(codecs.BOM_UTF32_BE)
+
+    def cut(wide: Column, span: Column) -> Column:
+        part = F.substring(wide, 4 * span.start + 1, 4 * (span.end - span.start))
+        return F.decode(F.concat(mark, part), "UTF-32")
 
-    return let(F.split(text, ""), cut)
+    return let(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda s: cut(wide, s)))

@@ -21,6 +21,7 @@ from stockyard.llm.scoring import score_documents
 from stockyard.llm.secret_scan import KNOWN_FORMS, RANDOM, scan_secrets
 from stockyard.llm.simhash import near_duplicate_texts
 from stockyard.llm.vectors import near_duplicate_vectors
+from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import export_path
 
 RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -116,22 +117,25 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers the role and the text of each turn, each followed by a line break, and
     ``loss_sha256`` all text under the loss mask. SHA-256 cannot be computed in parts, so this
-    check, unlike the formatting, needs each conversation in one task.
+    check, unlike the formatting, has to gather the segments of a conversation that has several.
     """
-    formatted = F.col("formatted")
-    segments = chat.format_conversations(chat.as_text_parts(turns))
+    formatted, key = F.col("formatted"), F.struct("conv_id").alias("key")
     segment = record(
         last=F.isnull("segment"), at=F.col("segment"), text=formatted, spans=F.col("loss_spans")
     )
-    in_order = F.sort_array(F.collect_list(segment)).alias("segments")
+    segments = chat.format_conversations(chat.as_text_parts(turns)).withColumn("key", key)
+    divided = materialize(turns.where(~chat.segment_of_turn().eqNullSafe(0)).select(key).distinct())
+    whole = segments.join(divided, "key", "left_anti").select("conv_id", F.array(segment))
+    gathered = (
+        segments.join(divided, "key", "left_semi")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+    )
     loss = F.transform("segments", lambda part: chat.read_loss_text(part.text, part.spans))
     read_back = (
-        segments.groupBy("conv_id")
-        .agg(in_order)
-        .withColumns(
-            {"formatted": F.array_join("segments.text", ""), "loss": F.array_join(loss, "")}
-        )
-        .withColumn("turns", chat.read_turns(formatted))
+        gathered.union(whole)
+        .withColumn("formatted", F.array_join("segments.text", ""))
+        .withColumns({"turns": chat.read_turns(formatted), "loss": F.array_join(loss, "")})
     )
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     return read_back.select(

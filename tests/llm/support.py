@@ -32,6 +32,7 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r ",
     "one",
+    "\ufeffmarked \ufffe",
     "Two WORDS",
     "Ünï cödé İ 😀 漢字 \x00 \x1c x\u0085y",
     "a b c a b c a b c",
