@@ -54,11 +54,11 @@ class HashTables:
 
     @classmethod
     def sized(
-        cls, vectors: int, radius: float, recall: float, bucket_size: int, seed: int
+        cls, vectors: int, radius: float, far: float, recall: float, bucket_size: int, seed: int
     ) -> HashTables:
-        """Tables with ``bucket_size`` unrelated vectors per bucket and ``recall`` at ``radius``."""
+        """Tables with ``recall`` at ``radius``, and ``bucket_size`` of vectors ``far`` apart."""
         step = _STEP_PER_RADIUS * radius
-        thinning = -math.log(collision_chance(math.sqrt(2), step))
+        thinning = -math.log(collision_chance(far, step))
         projections = max(1, math.ceil(math.log(max(vectors, 1) / bucket_size) / thinning))
         miss = 1 - collision_chance(radius, step) ** projections
         return cls(math.ceil(math.log(1 - recall, miss)), projections, step, seed)
@@ -135,6 +135,7 @@ def near_duplicate_vectors(
     *,
     threshold: float = 0.9,
     recall: float = 0.999,
+    usual_cosine: float = 0.0,
     bucket_size: int = 512,
     tile_size: int = 1024,
     seed: int = 0,
@@ -143,15 +144,17 @@ def near_duplicate_vectors(
 
     No pair with a cosine below ``threshold`` links. A pair exactly at it is found with probability
     ``recall``, and a closer one more surely. ``component_id`` is the lowest id that links lead to,
-    and ``kept`` says that it is the row's own. ``bucket_size`` and ``tile_size`` divide the work.
+    and ``kept`` says that it is the row's own. ``bucket_size`` and ``tile_size`` divide the work;
+    the former holds if unrelated vectors have about ``usual_cosine``, which depends on their model.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different dimensions. Repeated rows link with each other. A null id is
     its component's lowest only if there is no other. An empty table gives no rows.
     """
-    if not 0 < threshold < 1 or not 0 < recall < 1:
-        raise ValueError("The threshold and the recall must lie strictly between 0 and 1.")
-    radius, limit = math.sqrt(2 - 2 * threshold), math.acos(threshold)
+    if not (0 <= usual_cosine < threshold < 1 and 0 < recall < 1):
+        raise ValueError("Expected 0 <= usual_cosine < threshold < 1 and 0 < recall < 1.")
+    radius, far = math.sqrt(2 - 2 * threshold), math.sqrt(2 - 2 * usual_cosine)
+    limit = math.acos(threshold)
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.when(finite & F.exists("embedding", lambda x: x != 0), F.col("embedding"))
     fine = HashTables(1, _BALL_PROJECTIONS, _STEP_PER_RADIUS * radius, seed)
@@ -162,7 +165,7 @@ def near_duplicate_vectors(
     )
     members, balls = _gather_balls(rows.where("cell IS NOT NULL"), limit / 4)
 
-    tables = HashTables.sized(balls.count(), radius, recall, bucket_size, seed)
+    tables = HashTables.sized(balls.count(), radius, far, recall, bucket_size, seed)
     found = materialize(_compare_balls(balls, tables, limit, tile_size))
     sure = found.where("links IS NOT NULL")
     doubts = found.where("links IS NULL").select("ball", "other")

@@ -70,7 +70,7 @@ def test_one_failed_rule_does_not_condemn_a_document(corpus):
     assert rows(judged.where("NOT is_good").select("doc_id")) == [(key,) for key, _ in shouted]
 
 
-def test_verdicts_agree_with_labels_that_were_never_seen(spark, sample):
+def test_verdicts_agree_with_labels_that_the_model_never_reads(spark, sample):
     labels = read_table(spark, sample, "labels").selectExpr("doc_id", "quality = 1 AS good")
     judged = quality_verdicts(spark, sample).where("NOT base_failed").join(labels, "doc_id")
     kept = dict(rows(judged.groupBy("good").agg(F.avg(F.col("kept").cast("int")))))

@@ -68,8 +68,8 @@ def test_odd_vectors(spark, tmp_path):
 
 @pytest.mark.parametrize("vectors", [0, 10**4, 10**9])
 def test_tables_keep_their_recall_and_bucket_size_at_every_scale(vectors):
-    sized = HashTables.sized(vectors, radius=0.45, recall=0.99, bucket_size=100, seed=0)
-    near, far = (collision_chance(d, sized.step) ** sized.projections for d in (0.45, math.sqrt(2)))
+    sized = HashTables.sized(vectors, radius=0.45, far=1.2, recall=0.99, bucket_size=100, seed=0)
+    near, far = (collision_chance(d, sized.step) ** sized.projections for d in (0.45, 1.2))
     assert 1 - (1 - near) ** sized.tables >= 0.99 and vectors * far <= 100
 
 
