@@ -14,6 +14,7 @@ bounded as the corpus or a family of near copies grows. Equal fingerprints are o
 from __future__ import annotations
 
 import functools
+import json
 from collections.abc import Sequence
 from itertools import combinations, islice, repeat
 
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from stockyard.llm.columns import record
 from stockyard.operators.components import with_group_id
 from stockyard.operators.joins import attach
-from stockyard.sources.frames import small_frame
 from stockyard.sources.scratch import materialize, materialized
 
 _BITS = 64
@@ -95,9 +95,9 @@ def drop_near_duplicates(
     """One unchanged row for each component of ``near_duplicate_texts``, even if it is repeated."""
     found = near_duplicate_texts(docs, shingle_words=shingle_words, max_distance=max_distance)
     rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
-    repeats = materialize(found.where("kept").groupBy("identity").count())
-    single = rows.join(repeats.where("count = 1"), "identity", "left_semi")
-    repeated = attach(rows, repeats.where("count > 1"), "identity", "left_semi")
+    fates = materialize(found.groupBy("identity").agg(F.count_if("kept").alias("kept")))
+    single = attach(rows, fates.where("kept != 1"), "identity", "left_anti")
+    repeated = attach(rows, fates.where("kept > 1"), "identity", "left_semi")
     return single.union(repeated.dropDuplicates(["identity"])).select("row.*")
 
 
@@ -133,33 +133,31 @@ def close_fingerprints(
         raise ValueError("That distance needs more segments; choose a lower segment_bits.")
     point = segment_counts(F.col("fingerprint"), segment_bits).alias("point")
     pending = points.select("fingerprint", point, F.lit(0).cast("long").alias("grid"))
-    divisions, links = _finer_grids([0], axes, max_distance), []
-    while divisions:
-        finer = small_frame(points.sparkSession, divisions, "grid long, finer long, last boolean")
-        placed = pending.join(F.broadcast(finer), "grid").selectExpr(
-            "fingerprint", "point", "finer AS grid", "point & finer AS cell", "last"
-        )
+    grids, links = [0], []
+    while grids:
+        finer = _finer_grids(grids, axes, max_distance)[F.col("grid").cast("string")]
+        placed = pending.select("fingerprint", "point", F.inline(finer))
+        placed = placed.withColumn("cell", F.expr("point & grid"))
         sizes = placed.where("NOT last").groupBy("grid", "cell").count()
         crowded = materialize(sizes.where(F.col("count") > cell_size))
         links.append(_compare(placed.join(crowded, ["grid", "cell"], "left_anti"), max_distance))
         pending = placed.join(crowded, ["grid", "cell"], "left_semi")
         pending = pending.select("fingerprint", "point", "grid").distinct()
         grids = [row.grid for row in crowded.select("grid").distinct().collect()]
-        divisions = _finer_grids(grids, axes, max_distance)
     return functools.reduce(DataFrame.union, links).distinct()
 
 
-def _finer_grids(
-    grids: Sequence[int], axes: Sequence[int], max_distance: int
-) -> list[tuple[int, int, bool]]:
-    """Each grid, as the bit mask of its axes, with its finer ones and whether they are the last."""
-    n_groups, divisions = max_distance + 2, []
-    for grid in grids:
+def _finer_grids(grids: Sequence[int], axes: Sequence[int], max_distance: int) -> Column:
+    """A map from each grid, the bit mask of its axes, to its finer ones as ``(grid, last)``."""
+    n_groups, divisions = max_distance + 2, {grid: [] for grid in grids}
+    for grid, finer in divisions.items():
         free = [axis for axis in axes if not axis & grid]
         for one, other in combinations([free[n::n_groups] for n in range(n_groups)], 2):
             signed = ((grid | sum(one + other)) + 2 ** (_BITS - 1)) % 2**_BITS - 2 ** (_BITS - 1)
-            divisions.append((grid, signed, len(free) - len(one + other) < n_groups))
-    return divisions
+            finer.append({"grid": signed, "last": len(free) - len(one + other) < n_groups})
+    return F.from_json(
+        F.lit(json.dumps(divisions)), "map<string, array<struct<grid long, last boolean>>>"
+    )
 
 
 def _compare(placed: DataFrame, max_distance: int) -> DataFrame:
