@@ -22,11 +22,10 @@ TUNING = {
     # Hash instead of sorting when every measured partition of one join side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let a filtered table of up to this size thin out the other side of a join before the shuffle.
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
-    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "32000000",
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "32000000",
-    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**28),
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**28),
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "8000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "8000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**26),
 }
 
 MAX_CONCURRENT_ACTIONS = 8
