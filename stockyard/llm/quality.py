@@ -12,7 +12,7 @@ of documents per pattern of votes, at most ``3 ** len(rules)`` rows for any corp
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -165,20 +165,34 @@ def text_signals(docs: DataFrame) -> DataFrame:
 
 
 def _words_in_repeated_phrases(words: Column, length: int) -> Column:
-    """How many words lie in a phrase that occurs twice. Sorting puts equal phrases side by side."""
-    phrases = F.transform(
-        F.sequence(F.lit(0), F.size(words) - length),
-        lambda at: record(text=F.concat_ws(" ", *[words[at + n] for n in range(length)]), at=at),
-    )
+    """How many words lie in a phrase that occurs twice. Sorting puts equal phrases side by side.
+
+    Numbers sort much faster than texts, so a first pass on hashes leaves few texts to compare.
+    """
+
+    def words_from(at: Column) -> list[Column]:
+        return [words[at + n] for n in range(length)]
+
+    def phrase(hashed: Column) -> Column:
+        at = hashed.bitwiseAND(2**31 - 1).cast("int")
+        return record(text=F.concat_ws(" ", *words_from(at)), at=at)
+
+    starts = F.sequence(F.lit(0), F.size(words) - length)
+    hashes = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(*words_from(at)), 31) + at)
+    suspects = F.transform(_with_twin(hashes, lambda hashed: F.shiftright(hashed, 31)), phrase)
+    repeated = _with_twin(suspects, lambda suspect: suspect.text)
+    covered = F.transform(repeated, lambda twin: F.sequence(twin.at, twin.at + length - 1))
+    count = F.size(F.array_distinct(F.flatten(covered)))
+    return F.when(F.size(words) > length, count).otherwise(0)
+
 
-    def with_twin(ordered: Column) -> Column:
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that have the same ``key`` as one next to them in sorted order."""
+
+    def keep(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda phrase, n: (phrase.text == F.get(ordered, n - 1).text)
-            | (phrase.text == F.get(ordered, n + 1).text),
+            lambda own, n: key(own).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))),
         )
 
-    repeated = let(F.sort_array(phrases), with_twin)
-    covered = F.transform(repeated, lambda phrase: F.sequence(phrase.at, phrase.at + length - 1))
-    count = F.size(F.array_distinct(F.flatten(covered)))
-    return F.when(F.size(words) > length, count).otherwise(0)
+    return let(F.sort_array(values), keep)
