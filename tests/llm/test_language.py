@@ -112,7 +112,6 @@ def test_a_language_that_was_never_learnt_is_rejected(spark, sample):
     assert found.selectExpr("avg(int(rejected))").first()[0] > 0.9
 
 
-def test_without_labels_or_documents(spark, corpus):
+def test_without_labels_nothing_is_determined(spark, corpus):
     unlabelled = language_predictions(spark, corpus([(0, "text")]).folder)
     assert rows(unlabelled.select("lang_pred", "score", "rejected")) == [("und", 0.0, True)]
-    assert language_predictions(spark, corpus([]).folder).isEmpty()

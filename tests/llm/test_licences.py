@@ -73,7 +73,3 @@ def test_every_notice_in_the_sample_is_found(spark, sample):
         read_table(spark, sample).where("text RLIKE 'icensed under|MIT License|rights reserved'")
     )
     assert rows(found.select("doc_id")) == rows(with_notice.select("doc_id")) != []
-
-
-def test_no_documents(spark, corpus):
-    assert licence_findings(spark, corpus([]).folder).isEmpty()

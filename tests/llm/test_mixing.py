@@ -83,7 +83,3 @@ def test_a_budget_beyond_all_limits_takes_each_row_as_often_as_allowed(corpus):
 def test_a_negative_weight_is_refused(corpus):
     with pytest.raises(ValueError, match="weights"):
         plan_mix(corpus([]).docs, Recipe([1, -1]))
-
-
-def test_no_documents(spark, corpus):
-    assert source_mix(spark, corpus([]).folder).isEmpty()

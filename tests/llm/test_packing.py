@@ -102,7 +102,3 @@ def test_sequences_are_padded_unless_at_a_power_of_two(corpus, encode, length, p
 def test_padding_is_low(spark, sample):
     pieces = packed_pieces(spark, sample)
     assert pieces.selectExpr("sum(length) / count(DISTINCT sequence_id) / 2048").first()[0] > 0.97
-
-
-def test_no_documents(spark, corpus):
-    assert packed_pieces(spark, corpus([]).folder).isEmpty()

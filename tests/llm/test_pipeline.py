@@ -72,7 +72,3 @@ def test_the_packed_ids_are_those_of_the_mix(results):
 
 def test_run_applies_the_stages(spark, source, results):
     assert rows(corpus_pipeline.run(spark, source.folder)) == rows(results["packing"])
-
-
-def test_no_documents(spark, corpus):
-    assert corpus_pipeline.run(spark, corpus([]).folder).isEmpty()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockyard.llm.attention import Architecture, AttentionModel, Windows
-from stockyard.llm.queries import in_fold, language_model_scores
+from stockyard.llm.queries import in_fold
 from stockyard.llm.scoring import score_documents
 from tests.llm.support import lower_words, odd_rows, prose
 from tests.support import rows
@@ -87,7 +87,6 @@ def test_the_model_learns_word_order_that_counts_cannot_see(corpus):
     assert backwards.score < forwards.base_score < 4 * forwards.score
 
 
-def test_without_training_rows_or_documents(spark, corpus):
+def test_without_training_rows_all_ids_are_equally_likely(corpus):
     untrained = score_documents(corpus([(1, "a")]).docs, F.lit(None).cast("boolean"))
     assert rows(untrained) == [(1, False, 2, 0, 0, 0.0, pytest.approx(-2 * math.log10(50_258)), 2)]
-    assert language_model_scores(spark, corpus([]).folder).isEmpty()

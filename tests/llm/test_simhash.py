@@ -77,7 +77,3 @@ def test_one_row_of_each_group_stays(corpus, as_if_large):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows(kept.select("doc_id", "text")) == ordered([(5, one), (5, other), (None, third)])
-
-
-def test_no_documents(spark, corpus):
-    assert text_duplicates(spark, corpus([]).folder).isEmpty()

@@ -73,7 +73,7 @@ def test_tables_keep_their_recall_and_bucket_size_at_every_scale(vectors):
     assert 1 - (1 - near) ** sized.tables >= 0.99 and vectors * far <= 100
 
 
-def test_no_vectors(spark, tmp_path):
-    assert embedding_duplicates(
-        spark, write_table(tmp_path, "embeddings", EMBEDDINGS, [])
-    ).isEmpty()
+@pytest.mark.parametrize("given", [0, 1])
+def test_no_usable_vector(spark, tmp_path, given):
+    folder = write_table(tmp_path, "embeddings", EMBEDDINGS, [(None, None)] * given)
+    assert rows(embedding_duplicates(spark, folder)) == [(None, 0, None, True)] * given
