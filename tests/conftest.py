@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # These only trim the overhead of running thousands of tiny queries.
             "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "4",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.explainMode": "simple",
