@@ -39,7 +39,7 @@ _BALL_PROJECTIONS = 48
 # Angles this close to the limit, in radians, are left to the exact check.
 _ANGLE_MARGIN = 1e-6
 # Signs per vector, and the standard deviations by which those of a linked pair may exceed the mean.
-_SIGNS, _SIGN_DEVIATIONS = 128, 5
+_SIGNS, _SIGN_DEVIATIONS = 256, 5
 _ROWS_PER_CALL = 1024
 
 
@@ -274,18 +274,18 @@ def _screen_tile(tile: pa.RecordBatch, limit: float) -> Iterator[np.ndarray]:
     """The entries whose signs are near enough to another's for their balls to hold a link."""
     entries = np.stack([tile[name].to_numpy() for name in ("tile", "side", "table", "ball")])
     left, right = np.flatnonzero(entries[1] <= 0), np.flatnonzero(entries[1] >= 0)
-    differing = np.zeros((len(left), len(right)), np.uint8)
+    differing = np.zeros((len(left), len(right)), np.uint16)
     for word in _matrix(tile["signs"]).view(np.uint64).T:
         differing += np.bitwise_count(word[left, None] ^ word[right])
-
-    def allowed(reach: np.ndarray) -> np.ndarray:
-        mean = _SIGNS * (limit + reach) / math.pi
-        return mean + _SIGN_DEVIATIONS * np.sqrt(mean * (1 - mean / _SIGNS) + 1)
+    if not entries[1].any():
+        np.fill_diagonal(differing, _SIGNS)
+    fewest = np.empty(len(tile))
+    fewest[left] = differing.min(axis=1, initial=_SIGNS)
+    fewest[right] = differing.min(axis=0, initial=_SIGNS)
 
     radius = tile["radius"].to_numpy()
-    a, b = np.nonzero(differing <= int(allowed(2 * radius.max())))
-    near = (left[a] != right[b]) & (differing[a, b] <= allowed(radius[left[a]] + radius[right[b]]))
-    yield entries[:, np.bincount(np.r_[left[a[near]], right[b[near]]], minlength=len(tile)) > 0]
+    mean = _SIGNS * (limit + radius + radius.max()) / math.pi
+    yield entries[:, fewest <= mean + _SIGN_DEVIATIONS * np.sqrt(mean * (1 - mean / _SIGNS) + 1)]
 
 
 def _compare_tile(tile: pa.RecordBatch, limit: float) -> Iterator[np.ndarray]:
@@ -298,10 +298,10 @@ def _compare_tile(tile: pa.RecordBatch, limit: float) -> Iterator[np.ndarray]:
     a, b = left[hits // max(len(right), 1)], right[hits % max(len(right), 1)]
 
     # A pair counts once: in one order, and in the first table in which it collides.
-    is_new = (a < b) | (side[a] != side[b])
-    for keys in _matrix(tile["earlier"]).T if is_new.any() else ():
-        is_new &= keys[a] != keys[b]
-    a, b, angle = a[is_new], b[is_new], np.arccos(np.minimum(cosines.ravel()[hits[is_new]], 1))
+    new = np.flatnonzero((a < b) | (side[a] != side[b]))
+    for keys in _matrix(tile["earlier"]).T:
+        new = new[keys[a[new]] != keys[b[new]]]
+    a, b, angle = a[new], b[new], np.arccos(np.minimum(cosines.ravel()[hits[new]], 1))
     reach = radius[a] + radius[b] + _ANGLE_MARGIN
     sure = angle + reach <= limit
     doubtful = ~sure & (angle - reach <= limit)
