@@ -46,8 +46,12 @@ def zone_reslotting_plan(
     """
     t = open_tables(spark, source)
     picks = materialize(t.dispatch_note_lines.select("product_ref", "dispatch_id").distinct())
-    enough_notes = overall(picks, F.count_distinct("dispatch_id")) * staple_share
     products = picks.groupBy("product_ref").agg(F.count("*").alias("notes"))
+    # In a narrow range every product has a large share, so a staple must also stand out.
+    enough_notes = F.greatest(
+        overall(picks, F.count_distinct("dispatch_id")) * staple_share,
+        overall(products, F.avg("notes")) * 2,
+    )
     products = materialize(products.withColumn("staple", F.col("notes") >= enough_notes))
     clusters = _clusters(picks, products.where("NOT staple"), min_notes, merges)
     stock = materialize(
