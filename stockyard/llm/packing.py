@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.columns import record
+from stockyard.llm.crowds import crowded_keys, with_place
 from stockyard.llm.subwords import Subwords, binary_values, flat_values, small_batches
 
 _ID_BYTES = 4
@@ -62,14 +63,18 @@ def pack_documents(
 
     A null text is empty and packs as ``end_id`` alone. A long text spreads over many shards.
     Repeated rows are each packed, apart from one another where possible, and a null id is an id
-    like any other. Pieces of equal length are placed by a hash of their origin, so the result does
-    not depend on partitioning. An empty table gives no rows.
+    like any other; more rows with one id than a shard is meant for are dealt over all shards.
+    Pieces of equal length are placed by a hash of their origin, so the result does not depend on
+    partitioning. An empty table gives no rows.
     """
     shards = docs.count() // documents_per_shard + 1
-    lot = F.xxhash64("doc_id", "doc_tokens", "start")
+    keyed = docs.select(F.struct("doc_id").alias("key"), "text")
+    crowded = crowded_keys(keyed, "key", documents_per_shard)
+    salted = with_place(keyed, crowded, [F.xxhash64("text")], "salt")
+    lot = F.xxhash64("doc_id", "doc_tokens", "start", "salt")
     twins = Window.partitionBy("shard", "lot").orderBy("doc_id", "doc_tokens", "start", "ids")
     pieces = (
-        _cut_pieces(docs, Subwords(tokenizer), end_id, bins)
+        _cut_pieces(salted.select("key.doc_id", "salt", "text"), Subwords(tokenizer), end_id, bins)
         .withColumns({"lot": lot, "shard": F.pmod(lot, F.lit(shards))})
         .repartition("shard")
         .withColumn("copy", F.row_number().over(twins))
@@ -117,6 +122,7 @@ def _cut_pieces(docs: DataFrame, subwords: Subwords, end_id: int, bins: Bins) ->
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
+                    "salt": batch["salt"].take(rows),
                     "doc_tokens": doc_tokens[rows],
                     "start": bounds[:-1] - offsets[rows],
                     "length": np.diff(bounds),
@@ -124,9 +130,9 @@ def _cut_pieces(docs: DataFrame, subwords: Subwords, end_id: int, bins: Bins) ->
                 }
             )
 
-    id_type = docs.select("doc_id").schema[0].dataType.simpleString()
-    schema = f"doc_id {id_type}, doc_tokens long, start long, length long, ids binary"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    id_type = docs.schema[0].dataType.simpleString()
+    schema = f"doc_id {id_type}, salt long, doc_tokens long, start long, length long, ids binary"
+    return docs.mapInArrow(cut, schema)
 
 
 def _whole(dividend: Column, divisor: Column | int) -> Column:

@@ -87,6 +87,13 @@ def test_a_bin_of_class_k_holds_k_pieces_whatever_the_partitions(corpus):
     assert rows(pieces) == rows(pack(docs.repartition(7)))
 
 
+def test_many_rows_with_one_id_spread_over_all_shards(corpus, as_if_large):
+    pieces = pack_documents(corpus([(None, " a" * 9)] * 400).docs, documents_per_shard=50)
+    shards = pieces.selectExpr("shiftright(sequence_id, 32) AS shard", "length").groupBy("shard")
+    loads = [ids for _, ids in rows(shards.sum("length"))]
+    assert sum(loads) == 4000 and max(loads) < 800
+
+
 @pytest.mark.parametrize("length, padding", [(3, 0), (4, 11)])
 def test_sequences_are_padded_unless_at_a_power_of_two(corpus, encode, length, padding):
     text = " a" * (16 + length)
