@@ -51,8 +51,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source its share: a document appears never, once, or twice under the same id.
 
-    Null is a source and an id like any other. Texts without a word go, and repeated rows are taken
-    equally often.
+    Null is a source and an id like any other. Texts without a word go, and each repeat of a row is
+    a document of its own.
     """
     return mix_sources(docs, RECIPE)
 

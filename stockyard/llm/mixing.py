@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.columns import record, words_of
+from stockyard.llm.crowds import crowded_keys, with_place
 from stockyard.operators.relational import overall
 from stockyard.operators.running import totals_ahead
 from stockyard.sources.scratch import materialize, materialized
@@ -50,24 +51,19 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     on partitioning; equal finish times go by source.
 
     Null is a source and an id like any other. A null or empty text has size 0 and is never taken.
-    Repeated rows queue as one entry: they give one row, with their number in ``copies`` and their
-    common identity in ``entry``. An empty table gives no rows.
+    Repeated rows queue one by one, so any number of them is mixed like other documents; ``entry``
+    is a row's identity, with a ``copy`` number for each repeat. An empty table gives no rows.
     """
-    sized = docs.select(
-        _entry().alias("entry"), F.size(words_of("text")).cast("long").alias("size")
-    )
-    entries = materialize(
-        sized.groupBy("entry", "size")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("words", F.col("size") * F.col("copies"))
-    )
-    sizes = materialize(entries.groupBy("entry.source").agg(F.sum("words").alias("source_size")))
+    size = F.size(words_of("text")).cast("long").alias("size")
+    sized = materialize(docs.select(_content().alias("content"), size))
+    entries = _with_entry(sized, crowded_keys(sized, "content", 1), [])
+    sizes = materialize(sized.groupBy("content.source").agg(F.sum("size").alias("source_size")))
     budget = (sizes.agg(F.sum("source_size")).first()[0] or 0) * float(recipe.budget)
     sources = _source_targets(sizes, budget, recipe)
     entries = entries.join(sources, F.col("entry.source").eqNullSafe(F.col("source")))
 
     served = totals_ahead(
-        _queue(entries, recipe), [], ["finish", "queue", "ahead"], {"position": F.col("words")}
+        _queue(entries, recipe), [], ["finish", "queue", "ahead"], {"position": F.col("size")}
     )
     taken = (
         served.where(F.col("position") < budget)
@@ -75,7 +71,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))
     )
     return entries.join(taken, "entry", "left").select(
-        *("entry.doc_id", "source", "size", "source_size", "target", "copies", "entry"),
+        *("entry.doc_id", "source", "size", "source_size", "target", "entry"),
         F.coalesce("positions", F.array()).alias("positions"),
     )
 
@@ -84,11 +80,15 @@ def mix_sources(docs: DataFrame, recipe: Recipe, *, position: str | None = None)
     """The rows of ``docs``, each as often as ``plan_mix`` takes it.
 
     If ``position`` is given, that column is added or replaced; sorting by it gives the mix's order.
+    Repeats that differ only in other columns get their copy numbers by a hash of the whole row.
     """
-    plan = plan_mix(docs, recipe).where(F.size("positions") > 0).select("entry", "positions")
+    plan = plan_mix(docs, recipe)
+    second_copies = plan.where("entry.copy = 1").select(F.col("entry").dropFields("copy"))
+    repeated = materialize(second_copies.toDF("content"))
+    rows = docs.select(_content().alias("content"), F.struct("*").alias("row"))
     mixed = (
-        docs.select(_entry().alias("entry"), F.struct("*").alias("row"))
-        .join(plan, "entry")
+        _with_entry(rows, repeated, [F.xxhash64(F.col("row").cast("string"))])
+        .join(plan.where(F.size("positions") > 0).select("entry", "positions"), "entry")
         .select("row", F.explode("positions").alias("position"))
     )
     if position:
@@ -96,10 +96,15 @@ def mix_sources(docs: DataFrame, recipe: Recipe, *, position: str | None = None)
     return mixed.select("row.*")
 
 
-def _entry() -> Column:
+def _content() -> Column:
     return record(doc_id=F.col("doc_id"), source=F.col("source"), text_hash=F.xxhash64("text"))
 
 
+def _with_entry(rows: DataFrame, repeated: DataFrame, order: Sequence[Column]) -> DataFrame:
+    entry = F.col("content").withField("copy", F.coalesce("copy", F.lit(0)))
+    return with_place(rows, repeated, order, "copy").withColumn("entry", entry)
+
+
 def _source_targets(sizes: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
     """Per source: its ``queue`` number, ``source_size`` and ``target`` in words.
 
@@ -143,12 +148,12 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
 def _queue(entries: DataFrame, recipe: Recipe) -> DataFrame:
     """The appearances that begin before their source's target, with their ``finish`` times."""
     epochs = F.ceil(F.col("target") / F.col("source_size"))
-    appearances = entries.where("words > 0 AND target > 0").select(
-        "entry", "words", "queue", "target", F.explode(F.sequence(F.lit(1), epochs)).alias("epoch")
+    appearances = entries.where("size > 0 AND target > 0").select(
+        "entry", "size", "queue", "target", F.explode(F.sequence(F.lit(1), epochs)).alias("epoch")
     )
     shuffled = appearances.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "epoch", "entry"))
-    queued = totals_ahead(shuffled, ["queue"], ["epoch", "lot", "entry"], {"ahead": F.col("words")})
-    finish = (F.col("ahead") + F.col("words")) / F.col("target")
+    queued = totals_ahead(shuffled, ["queue"], ["epoch", "lot", "entry"], {"ahead": F.col("size")})
+    finish = (F.col("ahead") + F.col("size")) / F.col("target")
     return queued.where("ahead < target").select(
-        "entry", "words", "queue", "ahead", finish.alias("finish")
+        "entry", "size", "queue", "ahead", finish.alias("finish")
     )

@@ -54,8 +54,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words ``taken`` from each document, repeats counted, for a mix by ``RECIPE``."""
     repeats = F.size("positions").cast("long")
-    plan = plan_mix(read_table(spark, folder), RECIPE)
-    return plan.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return plan_mix(read_table(spark, folder), RECIPE).select(
         *("doc_id", "size", "source_size", "target"),
         (F.col("size") * repeats).alias("taken"),
         "source",

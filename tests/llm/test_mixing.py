@@ -80,6 +80,16 @@ def test_a_budget_beyond_all_limits_takes_each_row_as_often_as_allowed(corpus):
     assert Counter(in_order(mixed.select("doc_id"))) == {(1,): 4, (None,): 2}
 
 
+def test_one_row_repeated_many_times_does_not_overshoot_its_target(corpus, as_if_large):
+    repeats = [(None, "a b c", f"label {n}", "hot") for n in range(300)]
+    docs = corpus(repeats + [(n, "d e f", None, "rest") for n in range(600)]).docs
+    recipe = Recipe({"hot": 1, "rest": 8}, budget=0.5)
+    mixed = rows(mix_sources(docs, recipe).select("source", "doc_id", "lang"))
+    assert Counter(source for source, *_ in mixed) == {"hot": 50, "rest": 400}
+    assert len(set(mixed)) == len(mixed)
+    assert mixed == rows(mix_sources(docs.repartition(5), recipe)["source", "doc_id", "lang"])
+
+
 def test_a_negative_weight_is_refused(corpus):
     with pytest.raises(ValueError, match="weights"):
         plan_mix(corpus([]).docs, Recipe([1, -1]))
