@@ -6,7 +6,8 @@ restored exactly, while an image, audio clip or document becomes a numbered plac
 ``<image:2>``. The placeholder's entry in ``attachments`` records what it refers to and how many
 tokens it will expand to.
 
-Everything is built-in functions, and the only shuffle brings a conversation's turns together.
+Everything is built-in functions. One shuffle brings a conversation's turns together; only those of
+a very long one are range-sorted first, to be cut into segments.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.columns import array_sum, excerpts, let, or_empty, record, running_sums
+from stockyard.llm.crowds import crowded_keys, with_place
 
 # The fields of a content part. ``type`` is text, image, audio or document; unused ones are null.
 PART_FIELDS = {
@@ -30,7 +32,7 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
-TURNS_PER_SEGMENT = 1024
+_SEGMENT = ("conv_id", "segment", "divided")
 _TURN, _BODY, _END = "<turn>", "<body>", "</turn>\n"
 _ESCAPES = {"&": "&amp;", "<": "&lt;"}
 
@@ -116,7 +118,7 @@ def format_conversations(
     *,
     flattener: PartVisitor = Flattener(),
     loss_roles: Sequence[str] = ("assistant",),
-    turns_per_segment: int = TURNS_PER_SEGMENT,
+    turns_per_segment: int = 1024,
 ) -> DataFrame:
     """Format rows of ``(conv_id, turn, role, parts)``, one result per ``conv_id`` and ``segment``.
 
@@ -124,27 +126,35 @@ def format_conversations(
     ``loss_roles``. ``attachments`` lists ``(placeholder, kind, uri, tokens, start, end)`` in order,
     and ``attachment_tokens`` sums their tokens.
 
-    A segment covers ``turns_per_segment`` turn numbers, so an ordinary conversation is segment 0
-    and an endless one is shared among tasks; its segments in order are the whole conversation.
+    A segment holds at most ``turns_per_segment`` rows, whatever their turn numbers. An ordinary
+    conversation is segment 0. A longer one is ``divided`` among tasks; its segments in order are
+    the whole conversation, and each numbers its placeholders from 1.
+
     Turns go by number, then role and content, and those without a number come last. Repeated rows
     are repeated turns. A null role, text, part or list of parts is empty, and a null ``conv_id`` is
     one conversation. Texts of any length are kept whole. An empty table gives no rows.
     """
-    segment = segment_of_turn(turns_per_segment).alias("segment")
-    turn = record(turn=F.col("turn"), role=or_empty("role"), parts=F.coalesce("parts", F.array()))
+    turn = record(
+        unnumbered=F.isnull("turn"),
+        number=F.col("turn"),
+        role=or_empty("role"),
+        parts=F.coalesce("parts", F.array()),
+    )
+    keyed = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
     gathered = (
-        turns.select("conv_id", segment, turn.alias("turn"))
-        .groupBy("conv_id", "segment")
+        with_place(keyed, crowded_keys(keyed, "key", turns_per_segment), ["turn"], "place")
+        .withColumn("segment", F.expr(f"nvl(place, 0) div {turns_per_segment:d}"))
+        .withColumns({"conv_id": F.col("key.conv_id"), "divided": F.isnotnull("place")})
+        .groupBy(*_SEGMENT)
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     items = F.flatten(F.transform("turns", lambda t: _turn_items(t, flattener, loss_roles)))
-    laid_out = gathered.select("conv_id", "segment", let(items, _lay_out).alias("items"))
+    laid_out = gathered.select(*_SEGMENT, let(items, _lay_out).alias("items"))
 
     attached = F.filter("items", lambda item: item.kind != "text")
     in_loss = F.filter("items", lambda item: item.loss)
     return laid_out.select(
-        "conv_id",
-        "segment",
+        *_SEGMENT,
         F.array_join("items.text", "").alias("formatted"),
         F.transform(in_loss, lambda i: record(start=i.start, end=i.end)).alias("loss_spans"),
         F.transform(attached, _attachment).alias("attachments"),
@@ -152,10 +162,6 @@ def format_conversations(
     )
 
 
-def segment_of_turn(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
-    return F.expr(f"turn div {turns_per_segment:d}")
-
-
 def read_turns(formatted: Column) -> Column:
     """The ``(role, text)`` of every turn in a formatted text; placeholders stay as they are."""
     pattern = f"(?s){_TURN}([^<]*){_BODY}(.*?){_END}"

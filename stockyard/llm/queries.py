@@ -21,7 +21,6 @@ from stockyard.llm.scoring import score_documents
 from stockyard.llm.secret_scan import KNOWN_FORMS, RANDOM, scan_secrets
 from stockyard.llm.simhash import near_duplicate_texts
 from stockyard.llm.vectors import near_duplicate_vectors
-from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import export_path
 
 RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -118,15 +117,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     ``loss_sha256`` all text under the loss mask. SHA-256 cannot be computed in parts, so this
     check, unlike the formatting, has to gather the segments of a conversation that has several.
     """
-    formatted, key = F.col("formatted"), F.struct("conv_id").alias("key")
-    segment = record(
-        last=F.isnull("segment"), at=F.col("segment"), text=formatted, spans=F.col("loss_spans")
-    )
-    segments = chat.format_conversations(chat.as_text_parts(turns)).withColumn("key", key)
-    divided = materialize(turns.where(~chat.segment_of_turn().eqNullSafe(0)).select(key).distinct())
-    whole = segments.join(divided, "key", "left_anti").select("conv_id", F.array(segment))
+    formatted = F.col("formatted")
+    segment = record(at=F.col("segment"), text=formatted, spans=F.col("loss_spans"))
+    segments = chat.format_conversations(chat.as_text_parts(turns))
+    whole = segments.where("NOT divided").select("conv_id", F.array(segment))
     gathered = (
-        segments.join(divided, "key", "left_semi")
+        segments.where("divided")
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
     )

@@ -101,5 +101,16 @@ def test_a_long_conversation_is_formatted_in_segments(plain_turns):
     ]
 
 
+def test_segments_go_by_rows_whatever_the_turn_numbers(plain_turns, as_if_large):
+    same_number = [(None, 7, "user", "again")] * 25
+    far_apart = [(1, 10**n, "user", "later") for n in range(10)]
+    turns = chat.as_text_parts(plain_turns(same_number + far_apart))
+    segments = chat.format_conversations(turns, turns_per_segment=10)
+    sizes = segments.selectExpr("conv_id", "segment", "divided", "regexp_count(formatted, 'user')")
+    assert rows(sizes) == [
+        (1, 0, False, 10), (None, 0, True, 10), (None, 1, True, 10), (None, 2, True, 5)
+    ]
+
+
 def test_no_turns(plain_turns):
     assert chat_digests(plain_turns([])).isEmpty()
