@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.columns import array_sum, let
+from stockyard.llm.crowds import crowded_keys
 from stockyard.operators.components import with_group_id
 from stockyard.operators.joins import attach
 from stockyard.sources.scratch import materialize, materialized
@@ -155,17 +156,15 @@ def near_duplicate_vectors(
         raise ValueError("Expected 0 <= usual_cosine < threshold < 1 and 0 < recall < 1.")
     radius, far = math.sqrt(2 - 2 * threshold), math.sqrt(2 - 2 * usual_cosine)
     limit = math.acos(threshold)
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = F.when(finite & F.exists("embedding", lambda x: x != 0), F.col("embedding"))
     fine = HashTables(1, _BALL_PROJECTIONS, _STEP_PER_RADIUS * radius, seed)
-    rows = materialize(
-        vectors.select("vec_id", usable.alias("vector")).withColumns(
-            {"row": F.monotonically_increasing_id(), "cell": fine.keys(F.col("vector"))[0]}
-        )
-    )
-    members, balls = _gather_balls(rows.where("cell IS NOT NULL"), limit / 4)
+    rows = _with_balls(vectors, fine, limit / 4)
+    members = rows.where("ball IS NOT NULL")
 
-    tables = HashTables.sized(balls.count(), radius, far, recall, bucket_size, seed)
+    centres, vector = _centres(members), F.col("vector")
+    tables = HashTables.sized(centres.count(), radius, far, recall, bucket_size, seed)
+    balls = materialize(
+        centres.withColumns({"keys": tables.keys(vector), "signs": tables.signs(vector)})
+    )
     found = materialize(_compare_balls(balls, tables, limit, tile_size))
     sure = found.where("links IS NOT NULL")
     doubts = found.where("links IS NULL").select("ball", "other")
@@ -185,47 +184,58 @@ def near_duplicate_vectors(
             "vec_id", "weight - 1 + nvl(sure, 0) + nvl(checked, 0) AS n_links", "component_id"
         )
     )
-    alone = rows.where("cell IS NULL").selectExpr("vec_id", "0L", "vec_id AS component_id")
-    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    unusable = rows.where("ball IS NULL").selectExpr("vec_id", "0L", "vec_id AS component_id")
+    return linked.union(unusable).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _gather_balls(rows: DataFrame, max_radius: float) -> tuple[DataFrame, DataFrame]:
-    """Each row with its ``ball``, and each ball's centre ``vector``, ``radius`` and ``weight``.
+@materialized
+def _with_balls(vectors: DataFrame, fine: HashTables, max_radius: float) -> DataFrame:
+    """Each row with its ``ball``, null if it is unusable, and its ``angle`` to the ball's centre.
 
     A cell's first vector is its centre. One too far from that forms a ball with its exact copies.
     """
-    first = F.min_by("vector", F.struct("vec_id", "row")).alias("centre")
-    shared = rows.groupBy("cell").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    usable = F.when(finite & F.exists("embedding", lambda x: x != 0), F.col("embedding"))
+    rows = materialize(
+        vectors.select("vec_id", usable.alias("vector")).withColumns(
+            {"row": F.monotonically_increasing_id(), "cell": fine.keys(F.col("vector"))[0]}
+        )
+    )
+    shared = (
+        rows.join(crowded_keys(rows, "cell", 1), "cell", "left_semi")
+        .groupBy("cell")
+        .agg(F.min_by("vector", F.struct("vec_id", "row")).alias("centre"))
+    )
     angle = F.acos(F.least(cosine(F.col("vector"), F.col("centre")), F.lit(1.0)))
-    is_near = F.col("angle") <= max_radius
-    members = materialize(
+    is_alone, is_near = F.isnull("centre"), F.col("angle") <= max_radius
+    return (
         attach(rows, shared, "cell", "left")
-        .withColumn("angle", F.when(F.col("centre").isNull(), 0.0).otherwise(angle))
+        .withColumn("angle", F.when(is_alone, 0.0).otherwise(angle))
         .select(
             *("row", "vec_id", "vector"),
+            is_alone.alias("alone"),
             F.when(is_near, F.col("cell")).otherwise(F.xxhash64("vector")).alias("ball"),
             F.when(is_near, F.col("angle")).otherwise(0.0).alias("angle"),
         )
     )
-    balls = members.groupBy("ball").agg(
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each ball's centre ``vector``, ``radius`` and ``weight``. A lone vector is not shuffled."""
+    lone = members.where("alone").selectExpr("ball", "vector", "angle", "1L", "vec_id")
+    gathered = members.where("NOT alone").groupBy("ball")
+    return gathered.agg(
         F.min_by("vector", "angle").alias("vector"),
         F.max("angle").alias("radius"),
         F.count("*").alias("weight"),
         F.min("vec_id").alias("lowest_id"),
-    )
-    return members, materialize(balls)
+    ).union(lone)
 
 
 def _compare_balls(balls: DataFrame, tables: HashTables, limit: float, tile_size: int) -> DataFrame:
     """Rows ``(ball, other, links)``: each member of ``ball`` gains ``links``, and is connected with
     ``other``. Where ``links`` is null, the members of the two balls have yet to be compared."""
-    vector = F.col("vector")
-    hashed = materialize(
-        balls.withColumns({"keys": tables.keys(vector), "signs": tables.signs(vector)})
-    )
-    entries = hashed.select(
-        "ball", "radius", "signs", F.posexplode("keys").alias("table", "bucket")
-    )
+    entries = balls.select("ball", "radius", "signs", F.posexplode("keys").alias("table", "bucket"))
     crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
@@ -236,11 +246,11 @@ def _compare_balls(balls: DataFrame, tables: HashTables, limit: float, tile_size
         .withColumns({"tile": tile, "side": F.expr("bigint(signum(block - partner))")})
         .select("tile", "side", "table", "ball", "radius", "signs")
     )
-    calls = hashed.count() * tables.tables // _ROWS_PER_CALL + 1
+    calls = balls.count() * tables.tables // _ROWS_PER_CALL + 1
     suspects = materialize(
         _per_tile(tiled, calls, _screen_tile, limit, ["tile", "side", "table", "ball"])
     )
-    loaded = suspects.join(hashed, "ball").selectExpr(
+    loaded = suspects.join(balls, "ball").selectExpr(
         "tile", "side", "ball", "vector", "radius", "weight", "slice(keys, 1, table) AS earlier"
     )
     calls = suspects.count() // _ROWS_PER_CALL + 1
