@@ -80,7 +80,18 @@ class Subwords:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their offsets. Null is empty."""
         data, offsets = flat_values(texts.fill_null(""), np.uint8)
-        cuts = _safe_cuts(data, offsets)
+        return self._encode_cut(data, offsets, _safe_cuts(data, offsets), end_id)
+
+    def encode_words(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, but every space begins an id, even within a run of no-break spaces."""
+        data, offsets = flat_values(texts.fill_null(""), np.uint8)
+        is_cut = np.append(data == ord(" "), True)
+        is_cut[offsets] = True
+        return self._encode_cut(data, offsets, np.flatnonzero(is_cut), end_id)
+
+    def _encode_cut(
+        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, end_id: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         pieces = binary_values(data, cuts).view(pa.string()).dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         ids, piece_offsets = flat_values(encoded, np.uint32)

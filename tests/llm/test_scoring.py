@@ -62,6 +62,7 @@ def test_word_counts_match_counting_by_hand(corpus, frequent_words):
         return key is None or zlib.crc32(str(key).encode()) % 7 != 2
 
     data = odd_rows() + [(100 + n, prose(n, 40, "de") + " a<|endoftext|>b") for n in range(40)]
+    data += [(200, "a \xa0 \xa0 \xa0 \xa0 b"), (201, "\xa0 \xa0"), (202, "a\u2003 \xa0 \u3000b")]
     tokens = {key: [*lower_words(text), None] for key, text in data}
     counts = Counter(token for key, _ in data if learnt(key) for token in tokens[key])
     scale = counts.total() + len(counts) + 1
