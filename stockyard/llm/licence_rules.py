@@ -36,10 +36,13 @@ def _version(major: int, minor: int = 0) -> str:
     return rf"(?:version |v ?)?{major}" + (f" {minor}" if minor else r"(?: 0|(?! \d\b))")
 
 
+def _gnu_family(kind: str, short: str) -> str:
+    return rf"(?:gnu )?(?:{kind}general public license(?: {short})?|{short})"
+
+
 def _gnu(kind: str, short: str, major: int, minor: int = 0) -> str:
-    name = rf"(?:gnu )?(?:{kind}general public license(?: {short})?|{short})"
     publisher = "(?: as published by the free software foundation)?(?: either)?"
-    return f"{name}{publisher} ?{_version(major, minor)}"
+    return f"{_gnu_family(kind, short)}{publisher} ?{_version(major, minor)}"
 
 
 def _creative_commons(*elements: str) -> str:
@@ -51,14 +54,17 @@ def _creative_commons(*elements: str) -> str:
 _LATER = "(?: of the license)? or(?: at your option)?(?: any)? later"
 _LESSER = "(?:lesser|library) "
 
-# Licences by SPDX identifier, their terms, and the ways in which a sentence names them. Where two
-# names begin alike, the longer comes first.
+# Licences by SPDX identifier, or by family if no version is given, their terms, and the ways in
+# which a sentence names them. Where two names begin alike, the longer comes first.
 NAMED_LICENCES = {
     "AGPL-3.0-or-later": ("copyleft", _gnu("affero ", "agpl", 3) + _LATER),
     "AGPL-3.0-only": ("copyleft", _gnu("affero ", "agpl", 3)),
+    "AGPL": ("copyleft", _gnu_family("affero ", "agpl")),
     "Apache-2.0": ("permissive", rf"apache(?: software)?(?: license)? {_version(2)}"),
+    "Apache": ("permissive", "apache(?: software)? license"),
     "BSD-2-Clause": ("permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
     "BSD-3-Clause": ("permissive", "bsd 3 clause|(?:3 clause|new|modified|revised) bsd"),
+    "BSD": ("permissive", "bsd(?: style)? licenses?"),
     "BSL-1.0": ("permissive", "boost software license|bsl 1 0"),
     "CC-BY-NC-ND": ("non_commercial", _creative_commons("nc", "nd")),
     "CC-BY-NC-SA": ("non_commercial", _creative_commons("nc", "sa")),
@@ -73,14 +79,16 @@ NAMED_LICENCES = {
     "GPL-2.0-only": ("copyleft", _gnu("", "gpl", 2)),
     "GPL-3.0-or-later": ("copyleft", _gnu("", "gpl", 3) + _LATER),
     "GPL-3.0-only": ("copyleft", _gnu("", "gpl", 3)),
-    "GPL": ("copyleft", "(?:gnu )?(?:general public license|gpl)"),
+    "GPL": ("copyleft", _gnu_family("", "gpl")),
     "ISC": ("permissive", "isc"),
     "LGPL-2.1-or-later": ("weak_copyleft", _gnu(_LESSER, "lgpl", 2, 1) + _LATER),
     "LGPL-2.1-only": ("weak_copyleft", _gnu(_LESSER, "lgpl", 2, 1)),
     "LGPL-3.0-or-later": ("weak_copyleft", _gnu(_LESSER, "lgpl", 3) + _LATER),
     "LGPL-3.0-only": ("weak_copyleft", _gnu(_LESSER, "lgpl", 3)),
+    "LGPL": ("weak_copyleft", _gnu_family(_LESSER, "lgpl")),
     "MIT": ("permissive", "mit|expat"),
     "MPL-2.0": ("weak_copyleft", rf"(?:mozilla public license|mpl) {_version(2)}"),
+    "MPL": ("weak_copyleft", "mozilla public license|mpl"),
     "Unlicense": ("public_domain", "unlicense"),
 }
 
@@ -91,9 +99,16 @@ _GRANT = (
     "|spdx license identifier |^license "
 )
 
+
+def _granted(name: str) -> str:
+    """A name right after a grant, or joined to an earlier one as in "under MIT and the GPL"."""
+    further = rf"(?:and|or)(?: under)?(?: the| an?)? (?:{name})(?<=(?:{_GRANT}).{{1,200}})"
+    return f"(?:{_GRANT})(?:{name})|{further}"
+
+
 # Sentence identifiers and the telling words of each sentence in the standard licence texts.
 SENTENCES = {
-    **{f"under_{name}": f"(?:{_GRANT})(?:{said})" for name, (_, said) in NAMED_LICENCES.items()},
+    **{f"under_{name}": _granted(said) for name, (_, said) in NAMED_LICENCES.items()},
     "under_other": r"(?<!not )licensed under|(?<!not )released under(?= .{0,80}\blicense\b)",
     "copyright": r"copyright(?: c)? \d{4}",
     "rights_reserved": "all rights reserved",

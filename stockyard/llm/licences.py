@@ -35,7 +35,8 @@ def scan_licences(
 
     ``findings`` lists the ``(licence, terms, sentences)`` of each rule matched, in the order of the
     text; of rules that match at the same sentence, the first wins. ``licences`` has the distinct
-    names, sorted, and ``terms`` is the strictest found, or null.
+    names, sorted, and ``terms`` is the strictest found, or null. That also holds where a notice
+    offers a choice of licences.
 
     A null or empty text has no findings; long texts are read whole. Repeated rows and null ids are
     scanned like any other row. An empty table gives no rows.

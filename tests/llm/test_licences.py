@@ -34,6 +34,14 @@ NOTICES = {
         "MPL-2.0", "weak_copyleft"
     ),
     "Its use is governed by the GPL.": ("GPL", "copyleft"),
+    "Released under the GNU Lesser General Public License.": ("LGPL", "weak_copyleft"),
+    "Distributed under the GNU Affero General Public License.": ("AGPL", "copyleft"),
+    "Use of this code is governed by a BSD-style license.": ("BSD", "permissive"),
+    "Dual licensed under the MIT and GPL licenses.": ("GPL,MIT", "copyleft"),
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ("Apache-2.0,MIT", "permissive"),
+    "SPDX-License-Identifier: ISC AND CC-BY-NC-4.0": ("CC-BY-NC,ISC", "non_commercial"),
+    "A talk on the MIT License and the GPL.": ("", None),
+    "It is not licensed under the MIT License or the GPL.": ("", None),
     GPL_HEADER: ("GPL-2.0-or-later", "copyleft"),
     MIT_GRANT + MIT_NOTICE: ("MIT", "permissive"),
     BSD_GRANT + BSD_SOURCE + BSD_BINARY: ("BSD-2-Clause", "permissive"),
