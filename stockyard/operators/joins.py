@@ -28,7 +28,15 @@ def attach_lazily(rows: DataFrame, summary: DataFrame, on: str) -> DataFrame:
 
     Joining on a computed key gives the summary a shuffle of its own, so hot keys can be split.
     """
-    return rows.join(summary.withColumn(on, F.shiftleft(on, 0)), on)
+    return rows.join(with_own_shuffle(summary, on), on)
+
+
+def with_own_shuffle(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but the next step on the integer ``key`` cannot reuse their partitions.
+
+    Adaptive execution leaves a join's hot partition whole if a later aggregate relies on it.
+    """
+    return rows.withColumn(key, F.shiftleft(key, 0))
 
 
 def mark_present(few: DataFrame, many: DataFrame, on: Sequence[str], name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.numbers import Number, exact, money, or_zero
 from stockyard.operators.intervals import join_period, timeline
+from stockyard.operators.joins import with_own_shuffle
 from stockyard.operators.relational import overall
 from stockyard.operators.running import totals_ahead
 from stockyard.plans import relations
@@ -58,7 +59,7 @@ def order_values_at_historic_prices(spark: SparkSession, source: Source) -> Data
     t = open_tables(spark, source)
     history = timeline(t.price_history, "product_ref", "sell_price", ["start_date", "history_id"])
     lines = join_period(
-        relations.ordered_lines(t),
+        with_own_shuffle(relations.ordered_lines(t), "order_id"),
         t.products.select("product_ref", "current_sell_price").join(history, "product_ref", "left"),
         key="product_ref",
         day="registration_date",

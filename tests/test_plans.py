@@ -92,10 +92,12 @@ def test_a_hot_key_is_split_when_a_summary_is_attached(spark, settings, attach):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_giant_order_is_split_before_it_is_valued(spark, settings):
+@pytest.fixture
+def giant_order(spark, settings) -> Tables:
+    """Order 0 has a third of all lines."""
     settings(SPLITTING_SMALL_PARTITIONS)
     ids = spark.range(0, 90_000, 1, 4)
-    t = Tables.of(
+    return Tables.of(
         sales_orders=ids.selectExpr(
             "id AS order_id", "id % 7 AS salesperson_id", "DATE'2015-01-01' AS registration_date"
         ),
@@ -108,6 +110,19 @@ def test_a_giant_order_is_split_before_it_is_valued(spark, settings):
             )
         ),
     )
-    orders = relations.big_orders(t, 2015, 2)
+
+
+def test_a_giant_order_is_split_before_it_is_valued(giant_order):
+    orders = relations.big_orders(giant_order, 2015, 2)
     assert orders.collect() == [(0, 0, 60_000)]
     assert "skew=true" in plan_of(orders)
+
+
+def test_a_giant_order_is_split_in_the_backlog(spark, giant_order):
+    t = giant_order.replacing(
+        sales_orders=giant_order.sales_orders.withColumn("status", F.lit("Pendente")),
+        employees=F.broadcast(spark.range(7).selectExpr("id AS employee_id", "1 AS warehouse_id")),
+    )
+    backlog = JOBS["backlog_ageing"](spark, t)
+    assert [row.backlog_value for row in backlog.collect()] == [180_000]
+    assert "skew=true" in plan_of(backlog)
