@@ -96,3 +96,9 @@ class Steps:
             self._current.remove()
         self._current = folder
         return self._spark.read.schema(state.schema).parquet(f"{folder.path}/rows")
+
+    def take(self, step: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """Save the state that ``step`` returns, and free the scratch tables it used on the way."""
+        caller = copy_context()
+        with freeing_scratch():
+            return caller.run(self.save, step(*arguments))

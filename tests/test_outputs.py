@@ -171,3 +171,15 @@ def test_an_operator_frees_its_scratch_tables_and_no_others(spark):
 
     assert rows(doubled(given)) == [(0,), (2,), (4,)]
     assert is_stored(given) and not is_stored(used[0])
+
+
+def test_steps_leave_only_their_latest_state(spark):
+    steps, used = scratch.Steps(spark), []
+
+    def doubled(numbers):
+        used.append(scratch.materialize(numbers.selectExpr("2 * id AS id")))
+        return used[-1]
+
+    first = steps.take(doubled, spark.range(3))
+    assert rows(steps.take(doubled, first)) == [(0,), (4,), (8,)]
+    assert not any(files.exists(spark, table.inputFiles()[0]) for table in [first, *used])
