@@ -78,9 +78,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in the folder ``sf_dir``.
 
     Each result is written as Parquet and read back for the next stage, so a lost executor costs a
-    few tasks of one stage at most.
+    few tasks of one stage at most. All that a stage wrote is freed once it is no longer needed.
     """
     docs, steps = read_table(spark, sf_dir), Steps(spark)
     for _, stage in STAGES:
-        docs = steps.save(stage(spark, docs, sf_dir))
+        docs = steps.take(stage, spark, docs, sf_dir)
     return docs
