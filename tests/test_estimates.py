@@ -226,6 +226,42 @@ def test_recommendations_beat_the_most_popular_products(spark, sample):
     assert count("FROM result WHERE ordered_later") > popular_hits
 
 
+def test_a_weak_partner_of_several_products_is_suggested_first(spark, export, as_if_large):
+    # Products 1 and 2 each have 25 partners of their own that are closer than the shared 900.
+    baskets = [(9, [cause, 100 * cause + n]) for cause in (1, 2) for n in range(25)] * 3
+    baskets += [(9, [1, 900]), (9, [2, 900])] * 2 + [(1, [1]), (1, [2])]
+    baskets += [(2, [ref]) for ref in (1, *range(100, 125))]
+    source = export(
+        sales_orders=[order(n, day="2018-01-01", customer=b[0]) for n, b in enumerate(baskets)],
+        sales_order_lines=[(n, ref, 1) for n, (_, refs) in enumerate(baskets) for ref in refs],
+    )
+    first = recommendations.product_recommendations(spark, source).where("suggestion_rank = 1")
+    assert rows(first.select("customer_id", "product_ref")) == [(1, 900), (2, 900)]
+
+
+def test_recommendations_match_summing_over_all_partners(spark, sample):
+    result = recommendations.product_recommendations(spark, sample, tile_size=9_000)
+    expected = duck(sample).sql(f"""
+        WITH history AS (
+            SELECT order_id, customer_id, product_ref,
+                   count(*) OVER (PARTITION BY order_id) AS size,
+                   count(*) OVER (PARTITION BY product_ref) AS orders
+            FROM {LINES} WHERE registration_date < '{CUTOFF}'),
+        chances AS (
+            SELECT a.product_ref AS cause, b.product_ref,
+                   sum(1000000 // (a.size - 1)) // max(a.orders) AS chance
+            FROM history a JOIN history b USING (order_id)
+            WHERE a.product_ref != b.product_ref GROUP BY ALL),
+        scores AS (
+            SELECT customer_id, chances.product_ref, sum(chance) AS score
+            FROM history JOIN chances ON cause = history.product_ref GROUP BY ALL)
+        SELECT customer_id,
+               row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_ref) AS n,
+               product_ref
+        FROM scores ANTI JOIN history USING (customer_id, product_ref) QUALIFY n <= 5""")
+    assert rows(result.drop("ordered_later")) == sorted(expected.fetchall())
+
+
 def test_popular_products_fill_in_until_candidates_run_out(spark, export, as_if_large):
     bought = {1: range(1, 11), 2: range(1, 9), 3: [1, 3]}
     pairs = [(customer, ref) for customer, refs in bought.items() for ref in refs]
