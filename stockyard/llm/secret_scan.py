@@ -10,6 +10,9 @@ whole corpus holds down the share of truly random tokens among those cleared. Th
 with length, so each band of lengths gets its own cut-off. Every token that is not cleared is
 reported.
 
+A key may be joined to a prefix or lie in a path. So the parts of a token between its separators are
+tested as well as the whole, and the reported ones are merged where they overlap.
+
 The cut-offs come from a histogram of p-values of a fixed size. With them, a scan is a projection of
 built-in functions without a shuffle.
 """
@@ -61,23 +64,32 @@ ENCODINGS = {
     "base64": (ascii_uppercase + ascii_lowercase + digits + "+/", ["[0-9]", "[A-Z]", "[a-z]"]),
     "base64url": (ascii_uppercase + ascii_lowercase + digits + "-_", ["[0-9]", "[A-Z]", "[a-z]"]),
 }
-_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+# The shorter a token is, the less the tests can tell a name with a number in it from a key.
+MIN_LENGTH = 16
+# The signs that one encoding allows besides letters and digits; to it, the others are separators.
+_SIGNS = ("", "+/", "-_")
 # P-values are rounded up to one of this many steps per power of ten, and at least the smallest.
 _STEPS_PER_DECADE, _SMALLEST_P = 100, 1e-30
 
 
-def scan_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, *, false_discovery_rate: float = 0.01, min_length: int = MIN_LENGTH
+) -> DataFrame:
     """Per row of ``(doc_id, text)``: ``doc_id`` and the ``spans`` of ``secret_spans``.
 
     A null text is empty and has no spans; long texts are read whole. Repeated rows and null ids are
     scanned like any other row. An empty table gives no rows.
     """
-    cutoffs = clearing_cutoffs(docs, false_discovery_rate)
-    return docs.select("doc_id", secret_spans(F.col("text"), cutoffs).alias("spans"))
+    cutoffs = clearing_cutoffs(docs, false_discovery_rate, min_length)
+    return docs.select("doc_id", secret_spans(F.col("text"), cutoffs, min_length).alias("spans"))
 
 
 def redact_secrets(
-    docs: DataFrame, *, mask: str = "[SECRET]", false_discovery_rate: float = 0.01
+    docs: DataFrame,
+    *,
+    mask: str = "[SECRET]",
+    false_discovery_rate: float = 0.01,
+    min_length: int = MIN_LENGTH,
 ) -> DataFrame:
     """All rows, with ``mask`` for each secret in ``text``; overlapping spans share one mask.
 
@@ -93,14 +105,15 @@ def redact_secrets(
         clean = F.transform(gaps, lambda g: record(start=F.greatest(g["0"], F.lit(0)), end=g["1"]))
         return F.when(F.size(spans) > 0, F.array_join(excerpts(text, clean), mask)).otherwise(text)
 
-    cutoffs = clearing_cutoffs(docs, false_discovery_rate)
-    return docs.withColumn("text", let(secret_spans(text, cutoffs), masked))
+    cutoffs = clearing_cutoffs(docs, false_discovery_rate, min_length)
+    return docs.withColumn("text", let(secret_spans(text, cutoffs, min_length), masked))
 
 
-def secret_spans(text: Column, cutoffs: Mapping[int, int]) -> Column:
+def secret_spans(text: Column, cutoffs: Mapping[int, int], min_length: int = MIN_LENGTH) -> Column:
     """The ``(kind, start, end)`` of all secrets, by start, then known forms in order, then random.
 
-    Spans of one kind do not overlap, but one secret may be reported under several kinds.
+    Spans of one kind do not overlap, but one secret may be reported under several kinds. Tokens and
+    their parts are tested for randomness if they have at least ``min_length`` characters.
     """
     text = or_empty(text)
     by_band = F.lit([cutoffs.get(band, 0) for band in range(32)])
@@ -109,6 +122,13 @@ def secret_spans(text: Column, cutoffs: Mapping[int, int]) -> Column:
         cutoff = by_band[_length_band(token.value)]
         return let(_evidence(token.value), lambda e: e.isNotNull() & ((cutoff == 0) | (e < cutoff)))
 
+    def random_spans(token: Column) -> Column:
+        parts = [located_matches(token.value, _run_of(signs, min_length)) for signs in _SIGNS]
+        spans = let(F.filter(F.array_distinct(F.concat(*parts)), is_random), _merged)
+        return F.transform(
+            spans, lambda s: record(start=token.start + s.start, end=token.start + s.end)
+        )
+
     def long_enough(form: KnownForm) -> Column:
         matches = located_matches(text, form.pattern, form.group)
         return F.filter(matches, lambda match: match.end - match.start >= form.min_length)
@@ -119,20 +139,28 @@ def secret_spans(text: Column, cutoffs: Mapping[int, int]) -> Column:
         )
 
     found = {form.kind: long_enough(form) for form in KNOWN_FORMS}
-    found[RANDOM] = F.filter(located_matches(text, _TOKEN), is_random)
+    tokens = located_matches(text, _run_of("".join(_SIGNS), min_length))
+    found[RANDOM] = F.flatten(F.transform(tokens, random_spans))
     spans = F.concat(*[tagged(rank, *entry) for rank, entry in enumerate(found.items())])
     return F.transform(F.sort_array(spans), lambda s: record(kind=s.kind, start=s.start, end=s.end))
 
 
-def clearing_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[int, int]:
+def clearing_cutoffs(
+    docs: DataFrame, false_discovery_rate: float, min_length: int = MIN_LENGTH
+) -> dict[int, int]:
     """For each length band that clears any token, the least evidence that does.
 
     A token counts once, however often it occurs, since its repeats are not independent tests.
     """
+
+    def runs(column: str, signs: str) -> Column:
+        return F.regexp_extract_all(column, F.lit(_run_of(signs, min_length)), 0)
+
     token = F.col("token")
-    tokens = docs.select(F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
+    tokens = docs.select(runs("text", "".join(_SIGNS)).alias("tokens"))
     histogram = (
         tokens.select(F.explode_outer("tokens").alias("token"))
+        .select(F.explode_outer(F.concat(*[runs("token", s) for s in _SIGNS])).alias("token"))
         .where(alphabet_of(token).isNotNull())
         .distinct()
         .groupBy(_length_band(token).alias("band"), _evidence(token).alias("evidence"))
@@ -186,6 +214,30 @@ def randomness_p_value(token: Column) -> Column:
     return let(alphabet_of(token), battery)
 
 
+def _run_of(signs: str, min_length: int) -> str:
+    """The pattern of a whole run of ``min_length`` or more letters, digits and ``signs``."""
+    symbol = f"[A-Za-z0-9{re.escape(signs)}]"
+    return f"(?<!{symbol}){symbol}{{{min_length},}}"
+
+
+def _merged(spans: Column) -> Column:
+    """The ``(start, end)`` of each stretch that overlapping spans cover."""
+
+    def stretches(bounds: Column) -> Column:
+        # With starts and ends sorted apart, a stretch goes on while a start precedes the last end.
+        def apart(at: Column) -> Column:
+            return F.coalesce(F.get(bounds, at - 1).end <= F.get(bounds, at).start, F.lit(True))
+
+        firsts = F.filter(bounds, lambda _, at: apart(at))
+        lasts = F.filter(bounds, lambda _, at: apart(at + 1))
+        return paired(firsts.start, lasts.end)
+
+    def paired(starts: Column, ends: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: record(start=start, end=end))
+
+    return let(paired(F.sort_array(spans.start), F.sort_array(spans.end)), stretches)
+
+
 def _normal_tail(z: Column) -> Column:
     """The chance of a standard normal above ``z``, within 0.3% (Börjesson and Sundberg, 1979)."""
 
