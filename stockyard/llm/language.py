@@ -87,9 +87,10 @@ def fit_languages(
     ``unknown_share`` is the share of texts expected to be in none of these languages. The lower it
     is, the worse a text must fit to be rejected.
 
-    A model holds at most ``max_grams`` n-grams of each length: one with less than that fraction of
-    the counts hands its probability to the shorter context. Repeated rows count each time. More
-    than ``max_languages`` labels are an error, since every task holds all models.
+    A model holds all n-grams of a length unless there are more than ``max_grams``. It then keeps
+    that many, the most frequent, and the others hand their probability to the shorter context.
+    Repeated rows count each time. More than ``max_languages`` labels are an error, since every task
+    holds all models.
     """
     left_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     texts = labelled.select("text", "lang", left_out.alias("left_out")).dropna()
@@ -254,13 +255,17 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> list[CharacterMo
 
     once, twice = F.count_if(n == 1) + 1, F.count_if(n == 2) + 1
     levels = grams.groupBy("lang", "length").agg(
-        (once / (once + 2 * twice)).alias("discount"), F.sum(n).alias("total")
+        (once / (once + 2 * twice)).alias("discount"), F.count("*").alias("entries")
     )
     context = Window.partitionBy("lang", F.left("gram", F.col("length") - 1))
+    # Only a level with too many entries is ranked as a whole; the others stay spread over tasks.
+    spread = F.when(F.col("entries") <= max_grams, F.col("gram"))
+    commonest_first = Window.partitionBy("lang", "length", spread).orderBy(n.desc(), "gram")
     table = (
         grams.join(F.broadcast(levels), ["lang", "length"])
         .withColumn("share", (n - F.col("discount")) / F.sum(n).over(context))
-        .where(n >= F.col("total") / max_grams)
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= max_grams)
         .select("lang", "length", "gram", "share")
         .toArrow()
     )

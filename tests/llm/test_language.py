@@ -62,6 +62,17 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(corpus):
         assert (2 ** -model.bits(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("excess", [0, 5])
+def test_only_the_rarest_grams_beyond_the_bound_are_pruned(corpus, excess):
+    text = "the usual words " * 200 + "quick brown fox"
+    counts = Counter(grams_of(text))
+    kept = sorted(counts, key=lambda gram: (-counts[gram], gram))[: len(counts) - excess]
+    [model] = language.fit_languages(corpus([(1, text, "en")]).docs, max_grams=len(kept))
+    codes = np.array([[*map(ord, gram)] for gram in kept], np.uint32)
+    shares, _ = model.levels[-1]
+    assert list(shares.hashes) == sorted(language._hashes(codes))
+
+
 def test_unknown_languages_and_gibberish_are_rejected(corpus, models):
     known = [(n, prose(1000 + n, 5 + n, name)) for n, name in enumerate([*SYLLABLES] * 10)]
     unknown = [(50, "это совсем другой язык"), (51, "xqv jjkx vvxq mxmx kjvq"), (52, None)]
