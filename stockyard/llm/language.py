@@ -38,6 +38,8 @@ _PART_LENGTH = 1_000_000
 # The alphabet over which every model spreads the probability that it keeps for unseen characters.
 _ALPHABET_SIZE = 65_536
 _CALIBRATION_FOLDS = 10
+# The costs of n-grams that a task keeps before it starts afresh.
+_REMEMBERED_COSTS = 2_000_000
 # Bits per character assumed where no left-out text tells, and the least spread and gap believed.
 _DEFAULT_OWN_BITS, _MIN_GAP_BITS, _MIN_VARIANCE = 4.0, 2.0, 0.25
 
@@ -150,10 +152,11 @@ def cross_entropies(text: Column, models: Sequence[CharacterModel]) -> Column:
     @F.arrow_udf("array<double>")
     def bits_per_character(texts: pa.Array) -> pa.Array:
         bits, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts))
+        known = _GramCosts(models)
         for part in _read_grams(texts, len(models[0].levels)):
             np.add.at(lengths, part.rows, np.diff(part.starts, append=len(part.sequence)))
-            for column, model in zip(bits.T, models):
-                costs = model.bits(part.grams).take(part.sequence)
+            for column, by_gram in zip(bits.T, known.of(part.grams)):
+                costs = by_gram.take(part.sequence)
                 np.add.at(column, part.rows, np.add.reduceat(costs, part.starts))
         means = bits / np.maximum(lengths, 1)[:, None]
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(models)
@@ -162,6 +165,25 @@ def cross_entropies(text: Column, models: Sequence[CharacterModel]) -> Column:
     return bits_per_character(text)
 
 
+class _GramCosts:
+    """The bits of n-grams under each model. Most recur in every text, so they are remembered."""
+
+    def __init__(self, models: Sequence[CharacterModel]):
+        self._models = models
+        self._hashes, self._bits = np.empty(0, np.uint64), np.empty((len(models), 0))
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        if self._bits.size > _REMEMBERED_COSTS:
+            self._hashes, self._bits = self._hashes[:0], self._bits[:, :0]
+        hashes = _hashes(grams)
+        places = np.array(pc.index_in(hashes, pa.array(self._hashes)).fill_null(-1))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._hashes) + np.arange(len(new))
+        self._hashes = np.append(self._hashes, hashes[new])
+        self._bits = np.hstack([self._bits, [model.bits(grams[new]) for model in self._models]])
+        return self._bits.take(places, axis=1)
+
+
 class _Grams(NamedTuple):
     """Some texts as a ``sequence`` of indices into their distinct ``grams``.
 

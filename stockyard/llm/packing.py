@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from stockyard.llm.columns import record
 from stockyard.llm.crowds import crowded_keys, with_place
 from stockyard.llm.subwords import Subwords, binary_values, flat_values, small_batches
+from stockyard.operators.tasks import spread
 
 _ID_BYTES = 4
 _SHARD_SHIFT = 32
+# A task sorts the ids of its shards three times over, which has to stay in memory to be quick.
+_SHARDS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -73,12 +76,10 @@ def pack_documents(
     salted = with_place(keyed, crowded, [F.xxhash64("text")], "salt")
     lot = F.xxhash64("doc_id", "doc_tokens", "start", "salt")
     twins = Window.partitionBy("shard", "lot").orderBy("doc_id", "doc_tokens", "start", "ids")
-    pieces = (
-        _cut_pieces(salted.select("key.doc_id", "salt", "text"), Subwords(tokenizer), end_id, bins)
-        .withColumns({"lot": lot, "shard": F.pmod(lot, F.lit(shards))})
-        .repartition("shard")
-        .withColumn("copy", F.row_number().over(twins))
-    )
+    cut = _cut_pieces(salted["key.doc_id", "salt", "text"], Subwords(tokenizer), end_id, bins)
+    pieces = cut.withColumns({"lot": lot, "shard": F.pmod(lot, F.lit(shards))})
+    pieces = spread(pieces, ["shard"], shards, _SHARDS_PER_TASK)
+    pieces = pieces.withColumn("copy", F.row_number().over(twins))
     return _cut_at_capacity(_fill_bins(pieces, bins), bins)
 
 

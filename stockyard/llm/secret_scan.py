@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -32,12 +32,16 @@ from stockyard.llm.columns import array_sum, excerpts, let, located_matches, or_
 
 
 class KnownForm(NamedTuple):
-    """The secret is ``group`` of a match of ``pattern``, if it has ``min_length`` characters."""
+    """The secret is ``group`` of a match of ``pattern``, if it has ``min_length`` characters.
+
+    ``is_possible`` is a quick test that every text with such a secret passes, and few others do.
+    """
 
     kind: str
     pattern: str
     group: int
     min_length: int
+    is_possible: Callable[[Column], Column]
 
 
 KNOWN_FORMS = (
@@ -47,9 +51,24 @@ KNOWN_FORMS = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        is_possible=lambda text: (text.contains(":") | text.contains("="))
+        & text.rlike(r"""[:=](?i)(?<=(?:[\x20"']|word|sswd|cret|oken|key).)"""),
+    ),
+    KnownForm(
+        "access",
+        r"AKIA[A-Z0-9]{16,}",
+        group=0,
+        min_length=20,
+        is_possible=lambda text: text.contains("AKIA"),
+    ),
+    KnownForm(
+        "hex",
+        r"[0-9a-f]{24,}",
+        group=0,
+        min_length=24,
+        # Of a text cut into blocks of 12 characters, such a run fills at least one.
+        is_possible=lambda text: text.rlike(r"(?s)\A(?:.{12})*?[0-9a-f]{12}"),
     ),
-    KnownForm("access", r"AKIA[A-Z0-9]{16,}", group=0, min_length=20),
-    KnownForm("hex", r"[0-9a-f]{24,}", group=0, min_length=24),
 )
 RANDOM = "random"
 
@@ -130,7 +149,7 @@ def secret_spans(text: Column, cutoffs: Mapping[int, int], min_length: int = MIN
         )
 
     def long_enough(form: KnownForm) -> Column:
-        matches = located_matches(text, form.pattern, form.group)
+        matches = located_matches(_only_if(form.is_possible(text), text), form.pattern, form.group)
         return F.filter(matches, lambda match: match.end - match.start >= form.min_length)
 
     def tagged(rank: int, kind: str, matches: Column) -> Column:
@@ -139,7 +158,7 @@ def secret_spans(text: Column, cutoffs: Mapping[int, int], min_length: int = MIN
         )
 
     found = {form.kind: long_enough(form) for form in KNOWN_FORMS}
-    tokens = located_matches(text, _run_of("".join(_SIGNS), min_length))
+    tokens = located_matches(_if_encoded(text, min_length), _run_of("".join(_SIGNS), min_length))
     found[RANDOM] = F.flatten(F.transform(tokens, random_spans))
     spans = F.concat(*[tagged(rank, *entry) for rank, entry in enumerate(found.items())])
     return F.transform(F.sort_array(spans), lambda s: record(kind=s.kind, start=s.start, end=s.end))
@@ -153,11 +172,11 @@ def clearing_cutoffs(
     A token counts once, however often it occurs, since its repeats are not independent tests.
     """
 
-    def runs(column: str, signs: str) -> Column:
+    def runs(column: Column | str, signs: str) -> Column:
         return F.regexp_extract_all(column, F.lit(_run_of(signs, min_length)), 0)
 
-    token = F.col("token")
-    tokens = docs.select(runs("text", "".join(_SIGNS)).alias("tokens"))
+    token, text = F.col("token"), _if_encoded(F.col("text"), min_length)
+    tokens = docs.select(runs(text, "".join(_SIGNS)).alias("tokens"))
     histogram = (
         tokens.select(F.explode_outer("tokens").alias("token"))
         .select(F.explode_outer(F.concat(*[runs("token", s) for s in _SIGNS])).alias("token"))
@@ -220,6 +239,20 @@ def _run_of(signs: str, min_length: int) -> str:
     return f"(?<!{symbol}){symbol}{{{min_length},}}"
 
 
+def _only_if(condition: Column, text: Column) -> Column:
+    return F.when(condition, text).otherwise("")
+
+
+def _if_encoded(text: Column, min_length: int) -> Column:
+    """The text, or an empty one if none of its tokens can have an encoding.
+
+    Every encoding shows a digit, and half of the token lies on one side of that. Looking around the
+    digits is several times quicker than measuring every word.
+    """
+    half = f"[A-Za-z0-9{re.escape(''.join(_SIGNS))}]{{{min_length // 2}}}"
+    return _only_if(text.rlike(f"[0-9](?:{half}|(?<={half}.))"), text)
+
+
 def _merged(spans: Column) -> Column:
     """The ``(start, end)`` of each stretch that overlapping spans cover."""
 

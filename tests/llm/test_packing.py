@@ -109,3 +109,8 @@ def test_sequences_are_padded_unless_at_a_power_of_two(corpus, encode, length, p
 def test_padding_is_low(spark, sample):
     pieces = packed_pieces(spark, sample)
     assert pieces.selectExpr("sum(length) / count(DISTINCT sequence_id) / 2048").first()[0] > 0.97
+
+
+def test_more_shards_get_more_tasks_than_the_session_has_partitions(corpus):
+    docs = corpus([(n, " a" * 9) for n in range(400)]).docs
+    assert pack_documents(docs, documents_per_shard=1).rdd.getNumPartitions() == 13
