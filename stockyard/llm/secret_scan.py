@@ -112,7 +112,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows, with ``mask`` for each secret in ``text``; overlapping spans share one mask.
 
-    A text without secrets, or null, stays as it is, and so do all other columns.
+    Of an assignment only the value is masked. A text without secrets, or null, stays as it is, and
+    so do all other columns.
     """
     text = F.col("text")
 
@@ -125,14 +126,24 @@ def redact_secrets(
         return F.when(F.size(spans) > 0, F.array_join(excerpts(text, clean), mask)).otherwise(text)
 
     cutoffs = clearing_cutoffs(docs, false_discovery_rate, min_length)
-    return docs.withColumn("text", let(secret_spans(text, cutoffs, min_length), masked))
+    spans = secret_spans(text, cutoffs, min_length, values_only=True)
+    return docs.withColumn("text", let(spans, masked))
 
 
-def secret_spans(text: Column, cutoffs: Mapping[int, int], min_length: int = MIN_LENGTH) -> Column:
+def secret_spans(
+    text: Column,
+    cutoffs: Mapping[int, int],
+    min_length: int = MIN_LENGTH,
+    *,
+    values_only: bool = False,
+) -> Column:
     """The ``(kind, start, end)`` of all secrets, by start, then known forms in order, then random.
 
     Spans of one kind do not overlap, but one secret may be reported under several kinds. Tokens and
     their parts are tested for randomness if they have at least ``min_length`` characters.
+
+    The span of a known form is its whole match, so an assignment begins at its name. With
+    ``values_only`` it begins at the secret itself.
     """
     text = or_empty(text)
     by_band = F.lit([cutoffs.get(band, 0) for band in range(32)])
@@ -149,8 +160,15 @@ def secret_spans(text: Column, cutoffs: Mapping[int, int], min_length: int = MIN
         )
 
     def long_enough(form: KnownForm) -> Column:
-        matches = located_matches(_only_if(form.is_possible(text), text), form.pattern, form.group)
-        return F.filter(matches, lambda match: match.end - match.start >= form.min_length)
+        def secret_length(match: Column) -> Column:
+            return F.length(F.regexp_extract(match.value, form.pattern, form.group))
+
+        def span(match: Column) -> Column:
+            start = match.end - secret_length(match) if values_only else match.start
+            return record(start=start, end=match.end)
+
+        matches = located_matches(_only_if(form.is_possible(text), text), form.pattern)
+        return F.transform(F.filter(matches, lambda m: secret_length(m) >= form.min_length), span)
 
     def tagged(rank: int, kind: str, matches: Column) -> Column:
         return F.transform(
