@@ -77,7 +77,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
 def _open_source(spark: SparkSession, name: str, changes: str | None) -> Source:
     source: Source = name
     if name.startswith(_DATABASE_PREFIX):
-        source = Database(spark, name.removeprefix(_DATABASE_PREFIX)).tables().with_implied_rows()
+        database = Database.open(spark, name.removeprefix(_DATABASE_PREFIX))
+        source = database.tables().with_implied_rows()
     if changes is None:
         return source
     editions = Editions(spark, changes)
