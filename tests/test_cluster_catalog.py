@@ -4,6 +4,7 @@ import pytest
 
 from stockyard import Database
 from stockyard.loading.tables import drop_tables
+from stockyard.loading.updates import insert_and_report
 from stockyard.sources import database
 
 
@@ -25,3 +26,8 @@ def test_only_a_new_named_database_needs_the_warehouse(spark):
     assert drop_tables(spark, database=existing.name).where("NOT still_exists").count() == 15
     with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
         Database.open(spark, "not_yet_created")
+
+
+def test_inserts_need_no_warehouse(spark, export):
+    changes = insert_and_report(spark, export(geographic_zones=[(1, "Porto")]))
+    assert changes.where("name = 'geographic_zones'").first().rows_after == 1
