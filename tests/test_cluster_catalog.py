@@ -3,7 +3,7 @@
 import pytest
 
 from stockyard import Database
-from stockyard.loading.tables import drop_tables
+from stockyard.loading.tables import drop_tables, load_parties
 from stockyard.loading.updates import insert_and_report
 from stockyard.sources import database
 
@@ -31,3 +31,7 @@ def test_only_a_new_named_database_needs_the_warehouse(spark):
 def test_inserts_need_no_warehouse(spark, export):
     changes = insert_and_report(spark, export(geographic_zones=[(1, "Porto")]))
     assert changes.where("name = 'geographic_zones'").first().rows_after == 1
+
+
+def test_loading_parties_needs_no_warehouse(spark, empty):
+    assert load_parties(spark, empty).count() == 0
