@@ -3,6 +3,7 @@
 import pytest
 
 from stockyard import Database
+from stockyard.loading.rebuild import rebuild_and_report
 from stockyard.loading.tables import drop_tables, load_parties
 from stockyard.loading.updates import insert_and_report
 from stockyard.sources import database
@@ -35,3 +36,7 @@ def test_inserts_need_no_warehouse(spark, export):
 
 def test_loading_parties_needs_no_warehouse(spark, empty):
     assert load_parties(spark, empty).count() == 0
+
+
+def test_a_rebuild_needs_no_warehouse(spark, empty):
+    assert rebuild_and_report(spark, empty).count() == 12
