@@ -1,11 +1,13 @@
-"""The arithmetic of a one-layer causal self-attention model, for one batch of windows at a time.
+"""The arithmetic of a one-block causal transformer, for one batch of windows at a time.
 
 Inputs are token plus position embeddings. Each position attends to itself and those before it, and
-the result joins the input on a residual path into a rectifier. With a single head, the key and the
-output projection fold into the query and the value matrix.
+the result joins the input on a residual path. Layer normalisation and a feed-forward layer on a
+second residual path follow. With a single head, the key and the output projection fold into the
+query and the value matrix.
 
-The softmax over the vocabulary is factored (Goodman, 2001): the network predicts the class of the
-next token, and a token's share of its class is its share of the counts in the corpus.
+The softmax over the vocabulary is hierarchical (Morin and Bengio, 2005): the network predicts the
+class of the next token, and then every turn on the way to it in that class's binary tree. Counts
+only shape the trees and set the biases, so the probability of every token depends on its context.
 """
 
 from __future__ import annotations
@@ -18,24 +20,25 @@ import numpy as np
 
 # Logits are held within this size, so that their exponentials neither vanish nor overflow.
 _MAX_LOGIT = 30.0
-_SQUARINGS = 10
+_MIN_VARIANCE = 1e-2
 
 
 @dataclass(frozen=True)
 class Architecture:
     """Windows of ``window`` tokens advance by ``stride`` and predict only the tokens they add.
 
-    Every id beyond the ``embeddings`` most frequent ones shares the input vector of a rare one.
-    The defaults are small on purpose: a core trains on about a million ids a second, which makes
-    an epoch over a whole corpus affordable.
+    Every id has its own input vector, unless ``embeddings`` is given: ids beyond that many then
+    share those of rare ones. ``inner`` is the width of the feed-forward layer. The defaults are
+    small on purpose, which makes an epoch over a whole corpus affordable.
     """
 
     window: int = 16
     stride: int = 12
     width: int = 8
     classes: int = 16
-    embeddings: int = 2048
+    embeddings: int | None = None
     batch_windows: int = 512
+    inner: int = 16
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window:
@@ -52,9 +55,12 @@ class Windows(NamedTuple):
 
 class _Layers(NamedTuple):
     tokens: np.ndarray
+    forks: np.ndarray
     positions: np.ndarray
     query: np.ndarray
     value: np.ndarray
+    expand: np.ndarray
+    contract: np.ndarray
     output: np.ndarray
 
 
@@ -64,19 +70,57 @@ class _Activations(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
+    scale: np.ndarray
+    normed: np.ndarray
+    inner: np.ndarray
     hidden: np.ndarray
     chances: np.ndarray
     targets: np.ndarray
 
 
+class _Turns(NamedTuple):
+    """Per fork on the way to a predicted id: the ``chances`` of turning to that id's side."""
+
+    predictions: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray
+    vectors: np.ndarray
+    contexts: np.ndarray
+    chances: np.ndarray
+
+
+class _Trees:
+    """A binary tree over the ids of each class, in which every fork halves the mass."""
+
+    def __init__(self, order: np.ndarray, mass: np.ndarray, class_of: np.ndarray):
+        ahead, classes = np.r_[0, np.cumsum(mass[order])], class_of[order]
+        low, high = (np.searchsorted(classes, classes, side) for side in ("left", "right"))
+        places, turns = np.arange(len(order)), [np.empty((3, 0), np.intp)]
+        self.bias = np.zeros(len(order), np.float32)
+        while (inside := high - low > 1).any():
+            places, low, high = places[inside], low[inside], high[inside]
+            # A fork is known by the place at which its upper half begins.
+            fork = np.searchsorted(ahead, (ahead[low] + ahead[high]) / 2).clip(low + 1, high - 1)
+            self.bias[fork] = np.log((ahead[high] - ahead[fork]) / (ahead[fork] - ahead[low]))
+            upper = places >= fork
+            turns.append([order[places], fork, 2 * upper - 1])
+            low, high = np.where(upper, fork, low), np.where(upper, high, fork)
+        ids, forks, sides = np.hstack(turns)
+        by_id = np.argsort(ids, kind="stable")
+        self.forks, self.sides = forks[by_id].astype(np.int32), sides[by_id].astype(np.int8)
+        self.depths = np.bincount(ids, minlength=len(order))
+        self.ends = np.cumsum(self.depths)
+
+
 class AttentionModel:
     """All trainable numbers lie in the flat array ``weights``. The last id ends a text."""
 
     def __init__(self, shape: Architecture, counts: np.ndarray, begins_word: np.ndarray, seed: int):
         self.shape, self.end_id = shape, len(counts) - 1
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        shared = shape.embeddings - 1 - ranks % (shape.embeddings // 2)
-        self._embedding_of = np.where(ranks < shape.embeddings, ranks, shared)
+        embeddings = shape.embeddings or len(counts)
+        shared = embeddings - 1 - ranks % (embeddings // 2)
+        self._embedding_of = np.where(ranks < embeddings, ranks, shared)
 
         # Classes hold equal shares of the corpus, and keep beginnings of words from the rest.
         mass = counts + (np.count_nonzero(counts) + 1) / len(counts)
@@ -84,14 +128,17 @@ class AttentionModel:
         self._class_of = np.empty(len(counts), np.intp)
         self._class_of[order] = (np.cumsum(mass[order]) - mass[order]) / mass.sum() * shape.classes
         class_mass = np.bincount(self._class_of, mass, shape.classes)
-        self._log_share = np.log(mass / class_mass[self._class_of])
+        self._trees = _Trees(order, mass, self._class_of)
         self._prior = (class_mass / mass.sum()).astype(np.float32)[:, None]
 
         self._mask = np.tri(shape.window, dtype=np.float32)[-shape.stride :]
-        self._rows = np.cumsum([shape.embeddings, shape.window, shape.width, shape.width])
+        self._mean = np.full((shape.width, shape.width), 1 / shape.width, np.float32)
+        block = [shape.width, shape.width, shape.inner, shape.inner]
+        self._rows = np.cumsum([embeddings, len(counts), shape.window, *block])
         size = (self._rows[-1] + shape.classes) * shape.width
         self.weights = np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32)
-        self._layers(self.weights).output[:] = 0
+        layers = self._layers(self.weights)
+        layers.output[:] = layers.forks[:] = 0
 
     def windows(
         self, ids: np.ndarray, offsets: np.ndarray, shuffle: np.random.Generator | None = None
@@ -118,21 +165,49 @@ class AttentionModel:
         """The natural logarithm of each predicted id's probability; 0 where it is not scored."""
         state = self._forward(batch)
         of_class = np.log(state.chances.take(state.targets)).reshape(batch.scored.shape)
-        return (of_class + self._log_share.take(batch.ids[:, -self.shape.stride :])) * batch.scored
+        turns = self._turns(batch, state.hidden)
+        in_class = np.bincount(turns.predictions, np.log(turns.chances), of_class.size)
+        return (of_class + in_class.reshape(of_class.shape)) * batch.scored
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The derivative of the batch's negative log probability by ``weights``."""
+        rows, slopes = self._slopes(batch)
+        gradient = np.zeros_like(self.weights)
+        gradient.reshape(-1, self.shape.width)[rows] = slopes
+        return gradient
+
+    def learn(self, batch: Windows, squares: np.ndarray, rate: float) -> None:
+        """One AdaGrad step on the weights that the batch uses; ``squares`` is its memory."""
+        rows, slopes = self._slopes(batch)
+        weights, squares = (flat.reshape(-1, self.shape.width) for flat in (self.weights, squares))
+        squares[rows] = summed = squares.take(rows, axis=0) + slopes * slopes
+        weights[rows] = weights.take(rows, axis=0) - rate * slopes / np.sqrt(summed)
+
+    def _slopes(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of weights that the batch uses, and the gradient in those rows."""
         layers, state = self._layers(self.weights), self._forward(batch)
         by_window = state.queries.shape
-        gradient = np.empty_like(self.weights)
-        slopes = self._layers(gradient)
+        slopes = _Layers(None, None, *map(np.empty_like, layers[2:]))
 
         d_logits = state.chances
         d_logits.ravel()[state.targets] -= 1
         d_logits *= batch.scored.ravel().astype(d_logits.dtype)
         slopes.output[:] = d_logits @ state.hidden
         d_hidden = d_logits.T @ layers.output
-        d_hidden *= state.hidden > 0
+
+        turns = self._turns(batch, state.hidden)
+        d_turns = ((turns.chances - 1) * turns.sides).astype(np.float64)
+        forks, d_forks = _summed_by(turns.forks, turns.contexts, d_turns)
+        for column, values in zip(d_hidden.T, turns.vectors.T):
+            column += np.bincount(turns.predictions, values * d_turns, len(column))
+
+        slopes.contract[:] = state.inner.T @ d_hidden
+        d_inner = d_hidden @ layers.contract.T
+        d_inner *= state.inner > 0
+        slopes.expand[:] = d_inner.T @ state.normed
+        d_hidden += d_inner @ layers.expand
+        d_hidden -= d_hidden @ self._mean + state.normed * ((d_hidden * state.normed) @ self._mean)
+        d_hidden *= state.scale
         slopes.value[:] = state.attended.T @ d_hidden
 
         d_attended = d_hidden @ layers.value.T
@@ -148,9 +223,10 @@ class AttentionModel:
         d_inputs[:, -self.shape.stride :] += d_hidden.reshape(by_window)
         slopes.positions[:] = d_inputs.sum(axis=0)
         embeddings = self._embedding_of.take(batch.ids[:, :-1]).ravel()
-        for column, values in zip(slopes.tokens.T, d_inputs.reshape(len(embeddings), -1).T):
-            column[:] = np.bincount(embeddings, values, len(column))
-        return gradient
+        tokens, d_tokens = _summed_by(embeddings, d_inputs.reshape(len(embeddings), -1))
+        others = np.arange(self._rows[1], len(self.weights) // self.shape.width)
+        rows = np.r_[tokens, self._rows[0] + forks, others]
+        return rows, np.vstack([d_tokens, d_forks, *slopes[2:]])
 
     def _layers(self, flat: np.ndarray) -> _Layers:
         return _Layers(*np.split(flat.reshape(-1, self.shape.width), self._rows))
@@ -168,25 +244,50 @@ class AttentionModel:
         by_query *= (1 / (by_query @ self._mask[-1]))[:, None]
         attended = (attention @ inputs).reshape(-1, width)
 
-        hidden = attended @ layers.value
-        hidden += latest
-        np.maximum(hidden, 0, out=hidden)
+        normed = attended @ layers.value
+        normed += latest
+        normed -= normed @ self._mean
+        scale = 1 / np.sqrt((normed * normed) @ self._mean + _MIN_VARIANCE)
+        normed *= scale
+        inner = normed @ layers.expand.T
+        inner *= inner > 0
+        hidden = inner @ layers.contract
+        hidden += normed
+
         chances = _exponentials(layers.output @ hidden.T)
         chances *= self._prior
         chances *= 1 / chances.sum(axis=0)
         classes = self._class_of.take(batch.ids[:, -stride:]).ravel()
         targets = classes * len(classes) + np.arange(len(classes))
-        return _Activations(inputs, latest, queries, attention, attended, hidden, chances, targets)
+        attending = inputs, latest, queries, attention, attended
+        return _Activations(*attending, scale, normed, inner, hidden, chances, targets)
+
+    def _turns(self, batch: Windows, hidden: np.ndarray) -> _Turns:
+        trees, ids = self._trees, batch.ids[:, -self.shape.stride :].ravel()
+        depths = trees.depths.take(ids) * batch.scored.ravel()
+        predictions = np.repeat(np.arange(len(ids)), depths)
+        steps = (trees.ends.take(ids) - np.cumsum(depths)).take(predictions)
+        steps += np.arange(len(steps))
+        forks, sides = trees.forks.take(steps).astype(np.intp), trees.sides.take(steps)
+        vectors = self._layers(self.weights).forks.take(forks, axis=0)
+        contexts = hidden.take(predictions, axis=0)
+        logits = np.einsum("nw,nw->n", vectors, contexts) + trees.bias.take(forks)
+        chances = 1 / (1 + _exponentials(logits * -sides))
+        return _Turns(predictions, forks, sides, vectors, contexts, chances)
+
+
+def _summed_by(
+    keys: np.ndarray, rows: np.ndarray, factors: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and for each the sum of its rows times their factors."""
+    places = np.bincount(keys)
+    distinct = np.flatnonzero(places > 0)
+    places[distinct] = np.arange(len(distinct))
+    places, sums = places.take(keys), np.empty((len(distinct), rows.shape[1]), rows.dtype)
+    for column, values in zip(sums.T, rows.T):
+        column[:] = np.bincount(places, values * factors)
+    return distinct, sums
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:
-    """In place, (1 + x / n) ** n for a large n, which costs a third of ``np.exp``.
-
-    The results are divided by their own sum, so the small error still leaves a distribution.
-    """
-    np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
-    logits *= 0.5**_SQUARINGS
-    logits += 1
-    for _ in range(_SQUARINGS):
-        np.square(logits, out=logits)
-    return logits
+    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)

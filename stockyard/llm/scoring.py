@@ -13,6 +13,7 @@ words travel with the tasks; every other word is looked up by a join.
 
 from __future__ import annotations
 
+import copy
 import os
 from collections.abc import Iterator
 from itertools import accumulate
@@ -29,6 +30,9 @@ from stockyard.sources.scratch import materialize, materialized
 
 Batches = Iterator[pa.RecordBatch]
 
+# The weights of all tasks are averaged in this many separate parts.
+_WEIGHT_PARTS = 256
+
 
 @materialized
 def score_documents(
@@ -167,27 +171,34 @@ def _train(model: AttentionModel, encoded: DataFrame, rate: float, seed: int) ->
 
     def improve(batches: Batches) -> Batches:
         shuffle, squares, seen = np.random.default_rng(seed), np.ones_like(model.weights), 0
+        own = copy.copy(model)
+        own.weights = model.weights.copy()
         for batch in small_batches(batches, "ids"):
             ids, offsets = flat_values(batch["ids"], dtype)
             seen += len(ids)
-            for windows in model.windows(ids, offsets, shuffle):
-                gradient = model.gradient(windows)
-                squares += gradient * gradient
-                model.weights -= rate * gradient / np.sqrt(squares)
+            for windows in own.windows(ids, offsets, shuffle):
+                own.learn(windows, squares, rate)
         if seen:
-            places = np.arange(len(model.weights))
-            yield pa.record_batch(
-                {"place": places, "weight": model.weights, "seen": np.full(len(places), seen)}
-            )
+            bounds = np.arange(_WEIGHT_PARTS + 1) * len(own.weights) // _WEIGHT_PARTS
+            change = binary_values(own.weights - model.weights, bounds)
+            parts = np.arange(_WEIGHT_PARTS)
+            yield pa.record_batch({"part": parts, "change": change, "seen": [seen] * len(parts)})
+
+    def average(tasks: pa.Table) -> pa.Table:
+        changes, _ = flat_values(tasks["change"].combine_chunks(), np.float32)
+        mean = np.average(changes.reshape(len(tasks), -1), 0, tasks["seen"].to_numpy())
+        return pa.table({"part": tasks["part"][:1], "change": [mean.astype(np.float32).tobytes()]})
 
     averaged = (
         encoded.select("ids")
-        .mapInArrow(improve, "place long, weight float, seen long")
-        .groupBy("place")
-        .agg(F.expr("sum(double(weight) * seen) / sum(seen)").alias("weight"))
+        .mapInArrow(improve, "part long, change binary, seen long")
+        .groupBy("part")
+        .applyInArrow(average, "part long, change binary")
         .toArrow()
+        .sort_by("part")
     )
-    model.weights[averaged["place"].to_numpy()] = averaged["weight"].to_numpy()
+    if len(averaged):
+        model.weights += flat_values(averaged["change"].combine_chunks(), np.float32)[0]
 
 
 def _score(

@@ -91,3 +91,17 @@ def test_the_model_learns_word_order_that_counts_cannot_see(corpus):
 def test_without_training_rows_all_ids_are_equally_likely(corpus):
     untrained = score_documents(corpus([(1, "a")]).docs, F.lit(None).cast("boolean"))
     assert rows(untrained) == [(1, False, 2, 0, 0, 0.0, pytest.approx(-2 * math.log10(50_258)), 2)]
+
+
+def test_the_network_tells_apart_rare_ids_and_those_of_one_class():
+    shape = Architecture(classes=1, batch_windows=8)
+    made = AttentionModel(shape, np.ones(5000), np.ones(5000, bool), seed=0)
+    # All four are equally frequent, so only the id before it tells which comes next.
+    ids, squares = np.tile([3000, 4024, 1976, 7], 4000), np.ones_like(made.weights)
+    batches = list(made.windows(ids, np.array([0, len(ids)])))
+    for batch in batches:
+        made.learn(batch, squares, 0.1)
+    assert np.exp(made.log_probabilities(batches[1])).min() > 0.8
+    after = [batches[1]._replace(ids=np.full_like(batches[1].ids, 7)) for _ in range(2)]
+    after[0].ids[:, -2], after[1].ids[:, -2] = 1976, 3000
+    assert made.log_probabilities(after[0])[0, -1] > made.log_probabilities(after[1])[0, -1]
