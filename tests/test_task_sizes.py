@@ -46,3 +46,13 @@ def is_gathered(plan: str, key: str) -> bool:
 def test_customer_pairs_are_counted_in_tasks_that_follow_their_number(plans, small_tasks):
     plan = plans("similar_customers")
     assert is_gathered(plan, "customer_id") and max(task_counts(plan, "set_a")) > 4
+
+
+def test_keys_and_references_are_checked_in_tasks_that_follow_the_rows(
+    spark, export, small_tasks, as_if_large
+):
+    t = open_tables(spark, export(sales_order_lines=[(n, n % 3, 1) for n in range(900)]))
+    found = violations(TABLES["sales_order_lines"], t.sales_order_lines, t)
+    plan = plan_of(found)
+    assert task_counts(plan, "order_id") == task_counts(plan, "product_ref") == {9}
+    assert found.count() == 903
