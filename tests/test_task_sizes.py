@@ -56,3 +56,11 @@ def test_keys_and_references_are_checked_in_tasks_that_follow_the_rows(
     plan = plan_of(found)
     assert task_counts(plan, "order_id") == task_counts(plan, "product_ref") == {9}
     assert found.count() == 903
+
+
+def test_a_load_validates_in_tasks_that_follow_the_rows(spark, export, small_tasks, monkeypatch):
+    frame, counts = type(spark.range(0)), set()
+    deal = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda d, n, *by: counts.add(n) or deal(d, n, *by))
+    loaded = JOBS["load_dataset"](spark, export(geographic_zones=[(n, "Z") for n in range(900)]))
+    assert max(counts) == 9 and loaded.where("rows_loaded = 900").count() == 1
