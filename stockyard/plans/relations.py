@@ -11,6 +11,7 @@ from stockyard.functions.dates import in_year
 from stockyard.functions.numbers import Number, exact, or_zero
 from stockyard.functions.text import matches
 from stockyard.operators.relational import overall, top_group
+from stockyard.operators.tasks import gathered
 from stockyard.schema import CANCELLED, PENDING
 from stockyard.sources.tables import Tables
 
@@ -151,9 +152,9 @@ def with_totals(orders: DataFrame, t: Tables, lines: DataFrame | None = None) ->
     """Add each order's ``line_count``, ``units``, ``revenue`` and ``profit``; null with no terms.
 
     ``profit_lines`` counts the lines whose profit is known. Lines are summed before they are
-    shuffled to their order, so an order of any size arrives as one row per task.
+    joined to their order, and those of a giant order in several tasks.
     """
-    totals = priced_lines(t, lines).groupBy("order_id").agg(
+    totals = gathered(priced_lines(t, lines), "order_id").groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.sum("line_value").alias("revenue"),

@@ -58,6 +58,16 @@ def test_keys_and_references_are_checked_in_tasks_that_follow_the_rows(
     assert found.count() == 903
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_order_value_quantiles",
+    ],
+)
+def test_an_orders_lines_meet_before_they_are_summed(plans, name):
+    assert is_gathered(plans(name), "order_id")
+
+
 def test_a_load_validates_in_tasks_that_follow_the_rows(spark, export, small_tasks, monkeypatch):
     frame, counts = type(spark.range(0)), set()
     deal = frame.repartition
