@@ -62,6 +62,7 @@ def test_keys_and_references_are_checked_in_tasks_that_follow_the_rows(
     "name",
     [
         "approx_order_value_quantiles",
+        "order_totals",
     ],
 )
 def test_an_orders_lines_meet_before_they_are_summed(plans, name):
