@@ -65,6 +65,7 @@ def test_keys_and_references_are_checked_in_tasks_that_follow_the_rows(
         "order_totals",
         "staff_against_own_supervisor",
         "monthly_sales_growth",
+        "order_margin_after_transport",
     ],
 )
 def test_an_orders_lines_meet_before_they_are_summed(plans, name):
