@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.operators.tasks import spread
 from stockyard.sources.scratch import materialize
 
 
@@ -43,9 +44,10 @@ def mark_present(few: DataFrame, many: DataFrame, on: Sequence[str], name: str)
     """Add the flag ``name``: whether a row's key occurs in a table that may be far larger.
 
     An outer or anti join from ``few`` would always shuffle ``many``, so that is first cut down to
-    the keys asked for.
+    the keys asked for. If those are too many to broadcast, its size sets the number of tasks.
     """
-    found = attach(many.select(*on), few.select(*on).distinct(), on, "left_semi").distinct()
+    asked = spread(materialize(few.select(*on).distinct()), on, many.count())
+    found = many.select(*on).join(asked, list(on), "left_semi").distinct()
     return attach(few, found.withColumn(name, F.lit(True)), on, "left").fillna(False, [name])
 
 

@@ -72,6 +72,18 @@ def test_an_orders_lines_meet_before_they_are_summed(plans, name):
     assert is_gathered(plans(name), "order_id")
 
 
+def test_a_key_lookup_is_broadcast_or_gets_tasks_for_the_large_side(spark, small_tasks, settings):
+    def lookup_plan():
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(joins, "attach", lambda _, found, *rest: found)
+            return plan_of(joins.mark_present(few, many, ["key"], "found"))
+
+    few, many = (spark.range(n).select(F.hex("id").alias("key")) for n in (5, 1100))
+    assert "BroadcastHashJoin" in lookup_plan()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert task_counts(lookup_plan(), "key") == {11}
+
+
 def test_a_load_validates_in_tasks_that_follow_the_rows(spark, export, small_tasks, monkeypatch):
     frame, counts = type(spark.range(0)), set()
     deal = frame.repartition
