@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.dates import month_start
 from stockyard.operators.joins import absent_from
 from stockyard.operators.relational import latest_per_key
+from stockyard.operators.tasks import gathered
 from stockyard.plans import relations
 from stockyard.quality.incoming import sound_rows
 from stockyard.schema import TABLES
@@ -88,7 +89,8 @@ def refresh_monthly_volume(
     dataset = monthly_volume_dataset(editions)
     if editions.latest() is None:
         with editions.publishing() as edition:
-            dataset.write(edition, _summed(_volume(relations.ordered_lines(t), added=False)))
+            stored = _volume(relations.ordered_lines(t), added=False)
+            dataset.write(edition, _summed(gathered(stored, "month_start", "product_ref")))
 
     counted = {name: _counted_rows(editions, t, name) for name in _COUNTED}
     additions = materialize(_additions(t, *counted.values()))

@@ -84,6 +84,10 @@ def test_a_key_lookup_is_broadcast_or_gets_tasks_for_the_large_side(spark, small
     assert task_counts(lookup_plan(), "key") == {11}
 
 
+def test_stored_lines_meet_by_month_before_they_are_summed(plans):
+    assert re.search(r"month_start#\d+, product_ref#.*REBALANCE", plans("refresh_monthly_volume"))
+
+
 def test_a_load_validates_in_tasks_that_follow_the_rows(spark, export, small_tasks, monkeypatch):
     frame, counts = type(spark.range(0)), set()
     deal = frame.repartition
