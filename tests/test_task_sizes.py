@@ -94,3 +94,7 @@ def test_a_load_validates_in_tasks_that_follow_the_rows(spark, export, small_tas
     monkeypatch.setattr(frame, "repartition", lambda d, n, *by: counts.add(n) or deal(d, n, *by))
     loaded = JOBS["load_dataset"](spark, export(geographic_zones=[(n, "Z") for n in range(900)]))
     assert max(counts) == 9 and loaded.where("rows_loaded = 900").count() == 1
+
+
+def test_batches_meet_the_stored_keys_in_many_tasks(plans, small_tasks):
+    assert max(task_counts(plans("append_batches"), "domain")) > 4
