@@ -88,6 +88,10 @@ def test_stored_lines_meet_by_month_before_they_are_summed(plans):
     assert re.search(r"month_start#\d+, product_ref#.*REBALANCE", plans("refresh_monthly_volume"))
 
 
+def test_the_rollup_does_not_keep_a_group_per_customer_and_level(plans):
+    assert "distinct" not in plans("sales_rollup")
+
+
 def test_a_load_validates_in_tasks_that_follow_the_rows(spark, export, small_tasks, monkeypatch):
     frame, counts = type(spark.range(0)), set()
     deal = frame.repartition
