@@ -17,6 +17,7 @@ from stockyard.functions.dates import hour_of
 from stockyard.functions.numbers import Number, money, or_zero, whole_mean
 from stockyard.functions.text import match_key, matches
 from stockyard.operators.relational import rows_at_peak
+from stockyard.operators.tasks import gathered
 from stockyard.plans import inventory, relations
 from stockyard.plans.logistics import LOGISTICS_CATEGORIES
 from stockyard.schema import PENDING, TABLES
@@ -272,7 +273,8 @@ def orders_per_month_of_year(spark: SparkSession, source: Source) -> DataFrame:
 def seasonal_units(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's ordered units in each of the twelve months, over all years."""
     lines = relations.ordered_lines(open_tables(spark, source))
-    by_month = lines.groupBy("product_ref", F.month("registration_date").alias("month"))
+    lines = lines.withColumn("month", F.month("registration_date"))
+    by_month = gathered(lines, "product_ref", "month").groupBy("product_ref", "month")
     return by_month.agg(F.sum("quantity").alias("units"))
 
 

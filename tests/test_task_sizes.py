@@ -92,6 +92,10 @@ def test_the_rollup_does_not_keep_a_group_per_customer_and_level(plans):
     assert "distinct" not in plans("sales_rollup")
 
 
+def test_a_products_lines_meet_before_they_are_summed_by_season(plans):
+    assert is_gathered(plans("seasonal_units"), "product_ref")
+
+
 def test_a_load_validates_in_tasks_that_follow_the_rows(spark, export, small_tasks, monkeypatch):
     frame, counts = type(spark.range(0)), set()
     deal = frame.repartition
