@@ -106,3 +106,7 @@ def test_a_load_validates_in_tasks_that_follow_the_rows(spark, export, small_tas
 
 def test_batches_meet_the_stored_keys_in_many_tasks(plans, small_tasks):
     assert max(task_counts(plans("append_batches"), "domain")) > 4
+
+
+def test_linked_products_are_counted_in_many_tasks(plans, small_tasks):
+    assert max(task_counts(plans("product_affinity_groups"), "set_a")) > 4
