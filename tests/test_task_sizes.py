@@ -114,3 +114,7 @@ def test_linked_products_are_counted_in_many_tasks(plans, small_tasks):
 
 def test_single_rows_meet_the_stored_keys_in_many_tasks(plans, small_tasks):
     assert max(task_counts(plans("load_with_quarantine"), "domain")) > 4
+
+
+def test_product_pairs_are_counted_in_many_tasks(plans, small_tasks):
+    assert max(task_counts(plans("products_bought_together"), "set_a")) > 4
