@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.text import matches
 from stockyard.operators.relational import union_all
+from stockyard.operators.tasks import gathered
 from stockyard.schema import CANCELLED, PROCESSED, TABLES
 from stockyard.session import concurrently
 from stockyard.sources import files
@@ -93,6 +94,7 @@ def _write_placed(t: Tables, orders: DataFrame, edition: str) -> None:
     def write(name: str) -> None:
         key = _FOLLOWS[name]
         placed = t[name].join(places[key], key, "left").fillna("live", ["place"])
+        placed = gathered(placed, "place", "order_year")
         placed.write.partitionBy("place", "order_year").parquet(f"{edition}/tables/{name}")
 
     concurrently(orders.sparkSession, write, _FOLLOWS)

@@ -96,6 +96,10 @@ def test_a_products_lines_meet_before_they_are_summed_by_season(plans):
     assert is_gathered(plans("seasonal_units"), "product_ref")
 
 
+def test_archived_rows_are_sorted_for_writing_apart_from_their_join(plans):
+    assert is_gathered(plans("archive_closed_orders"), "place")
+
+
 def test_a_load_validates_in_tasks_that_follow_the_rows(spark, export, small_tasks, monkeypatch):
     frame, counts = type(spark.range(0)), set()
     deal = frame.repartition
