@@ -13,6 +13,7 @@ from stockyard.jobs import JOBS
 from stockyard.operators import joins, tasks
 from stockyard.quality.constraints import violations
 from stockyard.schema import TABLES
+from tests import support
 from tests.support import plan_of
 
 
@@ -122,3 +123,10 @@ def test_single_rows_meet_the_stored_keys_in_many_tasks(plans, small_tasks):
 
 def test_product_pairs_are_counted_in_many_tasks(plans, small_tasks):
     assert max(task_counts(plans("products_bought_together"), "set_a")) > 4
+
+
+def test_references_are_dealt_to_tasks_before_repeats_are_dropped(spark, export, small_tasks):
+    t = open_tables(spark, export(sales_order_lines=[(n, n % 3, 1) for n in range(900)]))
+    found = violations(TABLES["sales_order_lines"], t.sales_order_lines, t)
+    assert task_counts(plan_of(found), r"product_ref#\d+L, _reader") == {9}
+    assert found.where("rule LIKE 'foreign_key:%product%'").count() == 3
