@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # The narrow rows that a task can sort or count in about a hundred megabytes.
 ROWS_PER_TASK = 1_000_000
@@ -22,9 +22,28 @@ def spread(
     makes more of them than the session has shuffle partitions. A join with the result follows its
     partitions, or still broadcasts it if it is small. One key is never split.
     """
+    return rows.repartition(task_count(rows.sparkSession, work, per_task), *key)
+
+
+def task_count(spark: SparkSession, work: int, per_task: int | None = None) -> int:
+    """Enough tasks that each gets at most ``per_task`` of the ``work``, and no core is idle."""
     shares = work / (per_task or ROWS_PER_TASK)
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, shares * _MOST_PARTS)
-    return rows.repartition(math.ceil(max(shares, busy, 1)), *key)
+    busy = min(spark.sparkContext.defaultParallelism, shares * _MOST_PARTS)
+    return math.ceil(max(shares, busy, 1))
+
+
+def is_large(stored: DataFrame) -> bool:
+    """Whether a stored table has too many rows to give every task a copy of it."""
+    return stored.count() > ROWS_PER_TASK // 4
+
+
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Let the rows that are joined to a stored table with about one row per key stream past it.
+
+    Once the table outgrows a broadcast, Spark would sort those rows, all of a popular key in one
+    task. This way a task holds only its share of the table.
+    """
+    return lookup.hint("shuffle_hash") if is_large(lookup) else lookup
 
 
 def gathered(rows: DataFrame, *key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from stockyard.functions.dates import in_year
 from stockyard.functions.numbers import Number, exact, or_zero
 from stockyard.functions.text import matches
 from stockyard.operators.relational import overall, top_group
-from stockyard.operators.tasks import gathered
+from stockyard.operators.tasks import gathered, hashed, spread
 from stockyard.schema import CANCELLED, PENDING
 from stockyard.sources.tables import Tables
 
@@ -152,15 +152,18 @@ def with_totals(orders: DataFrame, t: Tables, lines: DataFrame | None = None) ->
     """Add each order's ``line_count``, ``units``, ``revenue`` and ``profit``; null with no terms.
 
     ``profit_lines`` counts the lines whose profit is known. Lines are summed before they are
-    joined to their order, and those of a giant order in several tasks.
+    joined to their order. Pricing, summing and joining each have tasks of their own.
     """
-    totals = gathered(priced_lines(t, lines), "order_id").groupBy("order_id").agg(
+    priced = priced_lines(t.replacing(products=hashed(t.products)), lines)
+    totals = gathered(priced, "order_id").groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.sum("line_value").alias("revenue"),
         F.sum("profit").alias("profit"),
         F.count("profit").alias("profit_lines"),
     )
+    size = t.sales_orders.count()
+    orders, totals = (spread(rows, ["order_id"], size) for rows in (orders, totals))
     return orders.join(totals, "order_id", "left")
 
 

@@ -130,3 +130,24 @@ def test_references_are_dealt_to_tasks_before_repeats_are_dropped(spark, export,
     found = violations(TABLES["sales_order_lines"], t.sales_order_lines, t)
     assert task_counts(plan_of(found), r"product_ref#\d+L, _reader") == {9}
     assert found.where("rule LIKE 'foreign_key:%product%'").count() == 3
+
+
+@pytest.fixture
+def busy_company(export, small_tasks):
+    """Thirty sellers and products, and 900 orders of two lines and one transport each."""
+    trip = (1, "2019-01-01 08:00", 1, 2)
+    return export(
+        warehouses=[support.warehouse(1)],
+        employees=[support.employee(n) for n in range(30)],
+        products=[support.product(n, cost=1, price=2) for n in range(30)],
+        sales_orders=[support.order(n, seller=n % 30) for n in range(900)],
+        sales_order_lines=[(n, (n + k) % 30, 3) for n in range(900) for k in range(2)],
+        dispatch_notes=[support.note(n, n, None, transports=[(n, *trip)]) for n in range(900)],
+    )
+
+
+def test_lines_are_priced_unsorted_and_totals_joined_in_bounded_tasks(spark, busy_company):
+    totals = JOBS["order_totals"](spark, busy_company)
+    plan = plan_of(totals)
+    assert "ShuffledHashJoin" in plan and task_counts(plan, "order_id") == {9}
+    assert support.rows(totals) == [(n, 6, 12) for n in range(900)]
