@@ -18,7 +18,7 @@ def timeline(intervals: DataFrame, key: str, value: str, precedence: Sequence[st
     among those that cover it, or null if none does.
 
     A key's periods are numbered, and an interval is filed under the few aligned runs of 1, 2, 4 and
-    so on periods that make it up. A period then finds its winner among the runs that contain it, so
+    so on periods that make it up. The winner of each run is then offered to that run's periods, so
     intervals and periods are never paired up.
     """
     intervals = intervals.withColumn("day_after", F.date_add("end_date", 1))
@@ -47,12 +47,19 @@ def timeline(intervals: DataFrame, key: str, value: str, precedence: Sequence[st
         .groupBy(key, "length", "run")
         .agg(F.max(F.struct(*precedence, value)).alias("winner"))
     )
+    offers = winners.selectExpr(
+        key, "explode(sequence(run * length, (run + 1) * length - 1)) AS number", "winner"
+    )
     return (
-        periods.withColumn("length", _run_lengths(F.col("total")))
-        .withColumn("run", F.expr("number div length"))
-        .join(winners, [key, "length", "run"], "left")
-        .groupBy(key, "first_day", "last_day")
-        .agg(F.max("winner")[value].alias(value))
+        periods.drop("total")
+        .unionByName(offers, allowMissingColumns=True)
+        .groupBy(key, "number")
+        .agg(
+            F.max("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.max("winner")[value].alias(value),
+        )
+        .drop("number")
     )
 
 

@@ -12,6 +12,7 @@ from stockyard.operators.intervals import join_period, timeline
 from stockyard.operators.joins import with_own_shuffle
 from stockyard.operators.relational import overall
 from stockyard.operators.running import totals_ahead
+from stockyard.operators.tasks import spread
 from stockyard.plans import relations
 from stockyard.sources.tables import Source, open_tables
 
@@ -65,13 +66,14 @@ def order_values_at_historic_prices(spark: SparkSession, source: Source) -> Data
         day="registration_date",
         span=(relations.first_order_date(t), relations.latest_order_date(t)),
     )
-    values = lines.groupBy("order_id").agg(
+    size = t.sales_order_lines.count()
+    values = spread(lines, ["order_id"], size).groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("sell_price").isNull()).alias("unpriced_lines"),
         money(F.sum(F.col("quantity") * F.col("sell_price"))).alias("historic_value"),
         money(F.sum(F.col("quantity") * F.col("current_sell_price"))).alias("current_value"),
     )
-    orders = t.sales_orders.select("order_id")
+    orders = spread(t.sales_orders.select("order_id"), ["order_id"], size)
     return orders.join(values, "order_id", "left").fillna(0, ["line_count", "unpriced_lines"])
 
 

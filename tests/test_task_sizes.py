@@ -151,3 +151,9 @@ def test_lines_are_priced_unsorted_and_totals_joined_in_bounded_tasks(spark, bus
     plan = plan_of(totals)
     assert "ShuffledHashJoin" in plan and task_counts(plan, "order_id") == {9}
     assert support.rows(totals) == [(n, 6, 12) for n in range(900)]
+
+
+def test_the_reports_of_a_merge_share_one_shuffle_of_the_lines(spark, plans, as_if_large):
+    databases = spark.catalog.listDatabases()
+    assert plans("merge_and_report").count("Bucketed: true") == 4
+    assert spark.catalog.listDatabases() == databases
