@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.operators.joins import attach
 from stockyard.operators.relational import union_all
+from stockyard.operators.tasks import hashed, spread
 from stockyard.plans import relations
 from stockyard.sources.scratch import materialize
 from stockyard.sources.tables import Source, open_tables
@@ -15,6 +19,8 @@ _PRIOR_ROWS_FOR_LEVEL = 1.0
 _PRIOR_ROWS_FOR_SPREAD = 20.0
 # The least variance of logarithms, so that a perfectly regular record does not flag small changes.
 _LEAST_VARIANCE = 0.05
+# Room for rounding when a score is compared with its upper bound.
+_ROUNDING = 1e-6
 
 
 def unusual_order_detection(
@@ -33,24 +39,38 @@ def unusual_order_detection(
     the ``expected`` one.
     """
     t = open_tables(spark, source)
-    lines = materialize(
-        relations.priced_lines(t, relations.ordered_lines(t))
-        .where("quantity > 0")
-        .select(
-            "order_id", "customer_id", "product_ref", "quantity", F.col("line_value").cast("double")
-        )
-    )
+    t = t.replacing(sales_order_lines=t.sales_order_lines.where("quantity > 0"))
+    amount = F.log("quantity")
+    products = _Norms(relations.ordered_lines(t), "product_ref", _sums(amount))
+    lines = products.compare(t.sales_order_lines, amount)
+    priced = relations.priced_lines(t.replacing(products=hashed(t.products)), lines)
+
+    size = t.sales_order_lines.count()
+    priced = priced.select("order_id", "deviation", F.col("line_value").cast("double"))
     orders = materialize(
-        lines.groupBy("order_id", "customer_id").agg(
-            F.count("*").alias("line_count"), F.sum("line_value").alias("order_value")
+        spread(priced, ["order_id"], size)
+        .join(spread(t.sales_orders, ["order_id"], size), "order_id")
+        .groupBy("order_id", "customer_id")
+        .agg(
+            *_sums(F.col("deviation")),
+            F.min("deviation").alias("lowest"),
+            F.max("deviation").alias("highest"),
+            F.sum("line_value").alias("order_value"),
         )
+        .withColumnRenamed("count", "line_count")
     )
-    for_product = _deviations(lines, "product_ref", F.log("quantity"))
-    for_both = _deviations(for_product, "customer_id", F.col("deviation"))
+    customers = _Norms(orders, "customer_id", map(F.sum, ["line_count", "total", "squares"]))
+
+    # Only the lines of an order that can pass the threshold have to meet their customer's norm.
+    bounded = customers.bound(orders.drop("total", "squares"), F.col("lowest"), F.col("highest"))
+    suspects = bounded.where(F.col("bound") > threshold - _ROUNDING)
+    suspected = attach(t.sales_order_lines, suspects.select("order_id", "customer_id"), "order_id")
+    for_both = customers.compare(products.compare(suspected, amount), F.col("deviation"))
     findings = [_finding(for_both, "quantity", F.abs("score"))]
-    orders = orders.withColumn("product_ref", F.lit(None).cast("bigint"))
+    orders = orders.drop("total", "squares").withColumn("product_ref", F.lit(None).cast("bigint"))
     for measure in ("line_count", "order_value"):
-        for_customer = _deviations(orders.where(F.col(measure) > 0), "customer_id", F.log(measure))
+        measured, value = orders.where(F.col(measure) > 0), F.log(measure)
+        for_customer = _Norms(measured, "customer_id", _sums(value)).compare(measured, value)
         findings.append(_finding(for_customer, measure, F.col("score")))
     return (
         union_all(findings)
@@ -72,36 +92,55 @@ def _finding(deviations: DataFrame, measure: str, score: Column) -> DataFrame:
     return deviations.select("order_id", "customer_id", finding.alias("finding"))
 
 
-def _deviations(rows: DataFrame, key: str, value: Column) -> DataFrame:
-    """Set each row's ``deviation`` from its key's other rows, and its ``score`` in spreads.
+def _sums(value: Column) -> list[Column]:
+    squares = F.sum(value * value).alias("squares")
+    return [F.count("*").alias("count"), F.sum(value).alias("total"), squares]
+
+
+class _Norms:
+    """What is normal for each key, from the ``sums`` of its values: count, total and squares.
 
     A row is taken out of its key's sums before it is compared with them, so a mistake cannot hide
     by dragging the norm along.
     """
-    rows = rows.withColumn("value", value)
-    x, count, total, squares = F.col("value"), F.col("count"), F.col("total"), F.col("squares")
-    sums = materialize(
-        rows.groupBy(key).agg(
-            F.count("*").alias("count"), F.sum(x).alias("total"), F.sum(x * x).alias("squares")
+
+    def __init__(self, rows: DataFrame, key: str, sums: Iterable[Column]):
+        self._key, self._names = key, ["count", "total", "squares"]
+        summed = materialize(rows.groupBy(key).agg(*sums).toDF(key, *self._names))
+        count, total, squares = map(F.col, self._names)
+        self._level, self._variance = summed.agg(
+            F.coalesce(F.try_divide(F.sum(total), F.sum(count)), F.lit(0.0)),
+            F.coalesce(
+                F.try_divide(F.sum(squares - total * total / count), F.sum(count - 1)), F.lit(1.0)
+            ),
+        ).first()
+        self._sums = hashed(summed)
+
+    def compare(self, rows: DataFrame, value: Column) -> DataFrame:
+        """Set each row's ``deviation`` from its key's other rows, and its ``score`` in spreads."""
+        deviation, width = self._deviation_and_spread(F.col("value"))
+        joined = rows.withColumn("value", value).join(self._sums, self._key)
+        scored = joined.withColumns({"deviation": deviation, "score": deviation / width})
+        return scored.drop("value", *self._names)
+
+    def bound(self, rows: DataFrame, lowest: Column, highest: Column) -> DataFrame:
+        """Add a ``bound`` on the size of the score of any value from ``lowest`` to ``highest``.
+
+        The deviation is linear in the value and the variance concave, so the largest deviation and
+        the least spread each lie at one of the two ends.
+        """
+        deviations, widths = zip(*map(self._deviation_and_spread, (lowest, highest)))
+        bound = F.greatest(*map(F.abs, deviations)) / F.least(*widths)
+        return rows.join(self._sums, self._key).withColumn("bound", bound).drop(*self._names)
+
+    def _deviation_and_spread(self, x: Column) -> tuple[Column, Column]:
+        count, total, squares = map(F.col, self._names)
+        others = count - 1
+        level = (total - x + _PRIOR_ROWS_FOR_LEVEL * self._level) / (others + _PRIOR_ROWS_FOR_LEVEL)
+        scatter = squares - x * x - F.pow(total - x, 2) / F.greatest(others, F.lit(1))
+        variance = (scatter + _PRIOR_ROWS_FOR_SPREAD * self._variance) / (
+            F.greatest(others - 1, F.lit(0)) + _PRIOR_ROWS_FOR_SPREAD
         )
-    )
-    usual_level, usual_variance = sums.agg(
-        F.coalesce(F.try_divide(F.sum(total), F.sum(count)), F.lit(0.0)),
-        F.coalesce(
-            F.try_divide(F.sum(squares - total * total / count), F.sum(count - 1)), F.lit(1.0)
-        ),
-    ).first()
-
-    others = count - 1
-    level = (total - x + _PRIOR_ROWS_FOR_LEVEL * usual_level) / (others + _PRIOR_ROWS_FOR_LEVEL)
-    scatter = squares - x * x - F.pow(total - x, 2) / F.greatest(others, F.lit(1))
-    variance = (scatter + _PRIOR_ROWS_FOR_SPREAD * usual_variance) / (
-        F.greatest(others - 1, F.lit(0)) + _PRIOR_ROWS_FOR_SPREAD
-    )
-    # The level is itself an estimate, and a poor one for a key with few rows.
-    doubt = 1 + 1 / (others + _PRIOR_ROWS_FOR_LEVEL)
-    spread = F.sqrt(F.greatest(variance, F.lit(_LEAST_VARIANCE)) * doubt)
-    scored = rows.join(sums, key).withColumns(
-        {"deviation": x - level, "score": (x - level) / spread}
-    )
-    return scored.drop("value", "count", "total", "squares")
+        # The level is itself an estimate, and a poor one for a key with few rows.
+        doubt = 1 + 1 / (others + _PRIOR_ROWS_FOR_LEVEL)
+        return x - level, F.sqrt(F.greatest(variance, F.lit(_LEAST_VARIANCE)) * doubt)

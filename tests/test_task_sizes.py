@@ -157,3 +157,32 @@ def test_the_reports_of_a_merge_share_one_shuffle_of_the_lines(spark, plans, as_
     databases = spark.catalog.listDatabases()
     assert plans("merge_and_report").count("Bucketed: true") == 4
     assert spark.catalog.listDatabases() == databases
+
+
+def test_unusual_orders_are_found_without_a_copy_of_the_lines(spark, busy_company, monkeypatch):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def counting(writer, folder):
+        write(writer, folder)
+        sizes.append(spark.read.schema(writer._df.schema).parquet(folder).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    assert JOBS["unusual_order_detection"](spark, busy_company).count() == 0
+    assert max(sizes) == 900
+
+
+def test_screening_orders_loses_no_unusual_one(spark, export):
+    source = export(
+        products=[support.product(n, price=n + 1) for n in range(9)],
+        sales_orders=[support.order(n, customer=n * n % 41) for n in range(200)],
+        sales_order_lines=[
+            (n, k, 1 + (n * 7 + k * k) % 23) for n in range(200) for k in range(1 + n % 9)
+        ],
+    )
+    every, screened = (
+        JOBS["unusual_order_detection"](spark, source, threshold=threshold)
+        .where("score > 1.5")
+        .select("order_id", "reason", "product_ref")
+        for threshold in (-1.0, 1.5)
+    )
+    assert support.rows(screened) == support.rows(every) != []
