@@ -186,3 +186,8 @@ def test_screening_orders_loses_no_unusual_one(spark, export):
         for threshold in (-1.0, 1.5)
     )
     assert support.rows(screened) == support.rows(every) != []
+
+
+def test_sellers_are_summed_apart_from_their_join_with_the_staff(plans, small_tasks):
+    plan = plans("staff_against_own_supervisor")
+    assert "ReadSchema: struct<employee_id:bigint,order_count:bigint,revenue" in plan
