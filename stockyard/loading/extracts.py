@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators.relational import union_all
+from stockyard.operators.tasks import hashed, spread, task_count
 from stockyard.schema import TABLES, Table, generations
 from stockyard.session import concurrently
 from stockyard.sources import files
@@ -45,16 +46,14 @@ def publish_warehouse_extracts(
     """
     t = open_tables(spark, source)
     with Editions(spark, output).publishing() as edition, freeing_scratch():
-        extracts = _with_borrowed(spark, t, _own_rows(spark, t))
-
-        def write(name: str) -> DataFrame:
-            folder = f"{edition}/extracts/{name}"
-            extracts[name].hint("rebalance", "extract").write.partitionBy("extract").parquet(folder)
-            written = spark.read.schema("is_own boolean, extract bigint").parquet(folder)
-            return written.withColumn("table_name", F.lit(name))
-
-        written = union_all(concurrently(spark, write, _EXTRACTED))
+        root = f"{edition}/extracts"
+        _write_borrowed(spark, t, root, _write_own(spark, t, root))
 
+    written = union_all(
+        _written(spark, root, TABLES[name])
+        .select("extract", "is_own", F.lit(name).alias("table_name"))
+        for name in _EXTRACTED
+    )
     counts = written.groupBy(F.col("extract").alias("warehouse_id"), "table_name").agg(
         F.count_if("is_own").alias("own_rows"), F.count_if(~F.col("is_own")).alias("borrowed_rows")
     )
@@ -75,41 +74,63 @@ def read_extract(editions: Editions, warehouse_id: int) -> Tables:
     return Tables(read, is_listed=lambda name: False)
 
 
-def _own_rows(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
+def _add(root: str, table: Table, rows: DataFrame, size: int) -> DataFrame:
+    """Write rows into their extracts from the tasks that hold them; return all written so far."""
+    # Every task writes a file per extract, so there are no more tasks than ``size`` rows need.
+    tasks = task_count(rows.sparkSession, size)
+    rows = rows.select(*table.columns, "is_own", "extract").coalesce(tasks)
+    writer = rows.sortWithinPartitions("extract", *table.key).write.partitionBy("extract")
+    # Sorted keys compress better as they are than through a dictionary.
+    writer = writer.options(**{f"parquet.enable.dictionary#{table.key[0]}": "false"})
+    writer.parquet(f"{root}/{table.name}", mode="append", compression="zstd")
+    return _written(rows.sparkSession, root, table)
+
+
+def _written(spark: SparkSession, root: str, table: Table) -> DataFrame:
+    schema = f"{table.ddl}, is_own boolean, extract bigint"
+    return spark.read.schema(schema).parquet(f"{root}/{table.name}")
+
+
+def _write_own(spark: SparkSession, t: Tables, root: str) -> dict[str, DataFrame]:
     """Per table that has owners: its owned rows, each with its warehouse as ``extract``."""
-    own = {"warehouses": t.warehouses.withColumn("extract", F.col("warehouse_id"))}
+    warehouses = t.warehouses.withColumns({"extract": F.col("warehouse_id"), "is_own": F.lit(True)})
+    own = {"warehouses": _add(root, TABLES["warehouses"], warehouses, warehouses.count())}
 
     def inherit(table: Table) -> DataFrame:
         parent = TABLES[_OWNED_THROUGH[table.name]]
         [columns] = [link.columns for link in table.foreign_keys if link.parent == parent.name]
         owners = own[parent.name].select(*parent.key, "extract").toDF(*columns, "extract")
-        return materialize(t[table.name].select(*table.columns).join(owners, list(columns)))
+        rows = t[table.name].select(*table.columns).join(hashed(owners), list(columns))
+        return _add(root, table, rows.withColumn("is_own", F.lit(True)), t[table.name].count())
 
     for generation in generations():
         owned = [table for table in generation if table.name in _OWNED_THROUGH]
         own |= zip([table.name for table in owned], concurrently(spark, inherit, owned))
-    return {name: rows.withColumn("is_own", F.lit(True)) for name, rows in own.items()}
+    return own
 
 
-def _with_borrowed(
-    spark: SparkSession, t: Tables, own: dict[str, DataFrame]
-) -> dict[str, DataFrame]:
+def _write_borrowed(spark: SparkSession, t: Tables, root: str, own: dict[str, DataFrame]) -> None:
     """Complete the tables children first, so that all references to one are known by its turn."""
     wanted: dict[str, list[DataFrame]] = defaultdict(list)
 
+    def lend(table: Table, keys: DataFrame) -> DataFrame:
+        # A row is copied for every extract that wants it, so the keys tell how large tasks get.
+        rows, key = t[table.name].select(*table.columns), keys.drop("extract").columns
+        size = max(keys.count(), rows.count())
+        copies = spread(rows, key, size).join(spread(keys, key, size), key)
+        return _add(root, table, copies.withColumn("is_own", F.lit(False)), size)
+
     def complete(table: Table) -> DataFrame:
         if not wanted[table.name]:
             return own[table.name]
-        rows, key = t[table.name].select(*table.columns), list(table.key)
         keys = union_all(wanted[table.name]).dropna().distinct()
         if table.points_at_itself:
             keys = _with_ancestors(
-                keys.unionByName(own[table.name].select(*keys.columns)), rows, table
+                keys.unionByName(own[table.name].select(*keys.columns)), t[table.name], table
             )
         if table.name in own:
             keys = keys.join(own[table.name], keys.columns, "left_anti")
-        borrowed = materialize(rows.join(keys, key).withColumn("is_own", F.lit(False)))
-        return own[table.name].unionByName(borrowed) if table.name in own else borrowed
+        return lend(table, materialize(keys))
 
     extracts = {}
     for generation in reversed(generations()):
@@ -117,12 +138,14 @@ def _with_borrowed(
         for table, rows in zip(tables, concurrently(spark, complete, tables)):
             extracts[table.name] = rows
             for link in table.foreign_keys:
-                references = rows.select(*link.columns, "extract")
+                # The parent through which a row is owned is in the extract already.
+                is_owner = link.parent == _OWNED_THROUGH.get(table.name)
+                if is_owner and not wanted[table.name]:
+                    continue
+                referring = rows.where("NOT is_own") if is_owner else rows
+                references = referring.select(*link.columns, "extract")
                 wanted[link.parent].append(references.toDF(*TABLES[link.parent].key, "extract"))
-
-    products = extracts["products"].select("product_ref", "extract", "is_own")
-    history = t.price_history.select(*_HISTORY.columns).join(products, "product_ref")
-    return extracts | {_HISTORY.name: history}
+    lend(_HISTORY, extracts["products"].select("product_ref", "extract"))
 
 
 def _with_ancestors(keys: DataFrame, rows: DataFrame, table: Table) -> DataFrame:

@@ -191,3 +191,7 @@ def test_screening_orders_loses_no_unusual_one(spark, export):
 def test_sellers_are_summed_apart_from_their_join_with_the_staff(plans, small_tasks):
     plan = plans("staff_against_own_supervisor")
     assert "ReadSchema: struct<employee_id:bigint,order_count:bigint,revenue" in plan
+
+
+def test_extracts_are_written_without_a_shuffle_by_warehouse(plans):
+    assert not is_gathered(plans("publish_warehouse_extracts"), "extract")
