@@ -195,3 +195,9 @@ def test_sellers_are_summed_apart_from_their_join_with_the_staff(plans, small_ta
 
 def test_extracts_are_written_without_a_shuffle_by_warehouse(plans):
     assert not is_gathered(plans("publish_warehouse_extracts"), "extract")
+
+
+def test_orders_find_their_warehouse_without_being_sorted(spark, busy_company):
+    growth = JOBS["monthly_sales_growth"](spark, busy_company)
+    assert re.search(r"ShuffledHashJoin\nLeft keys \[1\]: \[salesperson_id", plan_of(growth))
+    assert [row.revenue for row in growth.collect()] == [10_800]
