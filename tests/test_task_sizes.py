@@ -201,3 +201,9 @@ def test_orders_find_their_warehouse_without_being_sorted(spark, busy_company):
     growth = JOBS["monthly_sales_growth"](spark, busy_company)
     assert re.search(r"ShuffledHashJoin\nLeft keys \[1\]: \[salesperson_id", plan_of(growth))
     assert [row.revenue for row in growth.collect()] == [10_800]
+
+
+def test_transport_costs_are_summed_in_bounded_tasks(spark, busy_company, as_if_large):
+    margins = JOBS["order_margin_after_transport"](spark, busy_company)
+    assert not re.search(r"hashpartitioning\(order_id#.*ENSURE_REQUIREMENTS", plan_of(margins))
+    assert support.rows(margins) == [(n, 6, 2, 4, True) for n in range(900)]
