@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.operators.tasks import spread
+from stockyard.operators.tasks import is_large, spread
 from stockyard.sources.scratch import materialize
 
 
@@ -46,8 +46,10 @@ def mark_present(few: DataFrame, many: DataFrame, on: Sequence[str], name: str)
     An outer or anti join from ``few`` would always shuffle ``many``, so that is first cut down to
     the keys asked for. If those are too many to broadcast, its size sets the number of tasks.
     """
-    asked = spread(materialize(few.select(*on).distinct()), on, many.count())
-    found = many.select(*on).join(asked, list(on), "left_semi").distinct()
+    asked, size = materialize(few.select(*on).distinct()), many.count()
+    keys = spread(many.select(*on), on, size) if is_large(asked) else many.select(*on)
+    # Spark would move a semi join ahead of the dealing and into each part of a union.
+    found = keys.join(spread(asked, on, size), list(on)).distinct()
     return attach(few, found.withColumn(name, F.lit(True)), on, "left").fillna(False, [name])
 
 

@@ -207,3 +207,17 @@ def test_transport_costs_are_summed_in_bounded_tasks(spark, busy_company, as_if_
     margins = JOBS["order_margin_after_transport"](spark, busy_company)
     assert not re.search(r"hashpartitioning\(order_id#.*ENSURE_REQUIREMENTS", plan_of(margins))
     assert support.rows(margins) == [(n, 6, 2, 4, True) for n in range(900)]
+
+
+def test_keys_of_several_tables_are_looked_up_in_one_join(
+    spark, small_tasks, as_if_large, monkeypatch
+):
+    def keys(domain, count):
+        return spark.range(count).select(F.lit(domain).alias("domain"), F.hex("id").alias("key"))
+
+    monkeypatch.setattr(joins, "attach", lambda _, found, *rest: found)
+    many = keys("a", 600).union(keys("b", 500))
+    found = joins.mark_present(keys("b", 700), many, ["domain", "key"], "found")
+    plan = plan_of(found)
+    assert task_counts(plan, "domain") == {11} and "ENSURE_REQUIREMENTS" not in plan
+    assert found.count() == 500
