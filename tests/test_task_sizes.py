@@ -221,3 +221,7 @@ def test_keys_of_several_tables_are_looked_up_in_one_join(
     plan = plan_of(found)
     assert task_counts(plan, "domain") == {11} and "ENSURE_REQUIREMENTS" not in plan
     assert found.count() == 500
+
+
+def test_products_are_profiled_in_many_tasks(plans, small_tasks):
+    assert max(task_counts(plans("product_affinity_groups"), "set"), default=0) > 4
