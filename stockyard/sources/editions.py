@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stockyard.operators.tasks import spread
 from stockyard.schema import TABLES
 from stockyard.sources import files
 from stockyard.sources.frames import small_frame
@@ -27,6 +28,8 @@ from stockyard.sources.tables import Tables
 
 _PREFIX = "edition-"
 _MARKER = "_PUBLISHED"
+# A row with the columns of all tables takes as much memory as this many narrow ones.
+_TYPED_ROW_WEIGHT = 5
 
 
 class Editions:
@@ -174,7 +177,8 @@ class WorkingCopy:
         """Append typed rows of any mix of tables, each to its ``table_name``, in a single pass."""
         declared = {name for table in TABLES.values() for name in table.columns}
         typed = rows.select("table_name", *[name for name in rows.columns if name in declared])
-        balanced = typed.hint("rebalance", "table_name")
+        # The rows are mostly nulls: small in a shuffle, but not while they are sorted for writing.
+        balanced = spread(typed, typed.columns, typed.count() * _TYPED_ROW_WEIGHT)
         balanced.write.partitionBy("table_name").parquet(f"{edition}/rows")
 
     def appended(self) -> dict[str, DataFrame]:

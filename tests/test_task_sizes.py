@@ -225,3 +225,8 @@ def test_keys_of_several_tables_are_looked_up_in_one_join(
 
 def test_products_are_profiled_in_many_tasks(plans, small_tasks):
     assert max(task_counts(plans("product_affinity_groups"), "set"), default=0) > 4
+
+
+def test_loaded_rows_are_written_in_tasks_that_follow_their_number(plans, small_tasks, settings):
+    settings({"spark.sql.debug.maxToStringFields": "100"})
+    assert max(task_counts(plans("load_with_quarantine"), "table_name"), default=0) > 4
