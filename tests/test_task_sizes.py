@@ -230,3 +230,8 @@ def test_products_are_profiled_in_many_tasks(plans, small_tasks):
 def test_loaded_rows_are_written_in_tasks_that_follow_their_number(plans, small_tasks, settings):
     settings({"spark.sql.debug.maxToStringFields": "100"})
     assert max(task_counts(plans("load_with_quarantine"), "table_name"), default=0) > 4
+
+
+def test_lines_stream_past_the_sizes_of_their_orders(plans, small_tasks):
+    plan = plans("products_bought_together")
+    assert re.search(r"ShuffledHashJoin\nLeft keys \[1\]: \[item", plan)
