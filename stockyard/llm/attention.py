@@ -8,12 +8,16 @@ query and the value matrix.
 The softmax over the vocabulary is hierarchical (Morin and Bengio, 2005): the network predicts the
 class of the next token, and then every turn on the way to it in that class's binary tree. Counts
 only shape the trees and set the biases, so the probability of every token depends on its context.
+
+Activations are laid out as (width, position, window). The model is narrow and a batch has many
+windows, so this gives NumPy long runs to work on, and the masked future is never computed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -74,20 +78,36 @@ class _Activations(NamedTuple):
     normed: np.ndarray
     inner: np.ndarray
     hidden: np.ndarray
-    chances: np.ndarray
+    odds: np.ndarray
     targets: np.ndarray
 
 
 class _Turns(NamedTuple):
-    """Per fork on the way to a predicted id: the ``chances`` of turning to that id's side."""
+    """Per fork on the way to a predicted id: the ``chances`` of turning to that id's side.
+
+    The turns are listed level by level. Each level has the first of ``deepest_first``, as many
+    predictions as ``per_level`` says.
+    """
 
-    predictions: np.ndarray
+    deepest_first: np.ndarray
+    per_level: list[int]
     forks: np.ndarray
     sides: np.ndarray
     vectors: np.ndarray
     contexts: np.ndarray
     chances: np.ndarray
 
+    def per_prediction(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """Combine a value per turn over the turns of each prediction."""
+        shape = len(self.deepest_first), *values.shape[1:]
+        combined, start = np.full(shape, combine.identity, values.dtype), 0
+        for count in self.per_level:
+            own = combined[:count]
+            combine(own, values[start : (start := start + count)], out=own)
+        places = np.empty_like(self.deepest_first)
+        places[self.deepest_first] = np.arange(len(places))
+        return combined.take(places, axis=0)
+
 
 class _Trees:
     """A binary tree over the ids of each class, in which every fork halves the mass."""
@@ -107,9 +127,10 @@ class _Trees:
             low, high = np.where(upper, fork, low), np.where(upper, high, fork)
         ids, forks, sides = np.hstack(turns)
         by_id = np.argsort(ids, kind="stable")
-        self.forks, self.sides = forks[by_id].astype(np.int32), sides[by_id].astype(np.int8)
-        self.depths = np.bincount(ids, minlength=len(order))
-        self.ends = np.cumsum(self.depths)
+        # A turn is its fork, negated on the way to the lower half.
+        self.turns = (forks * sides)[by_id].astype(np.int32)
+        self.depths = np.bincount(ids, minlength=len(order)).astype(np.int16)
+        self.firsts = np.cumsum(self.depths) - self.depths
 
 
 class AttentionModel:
@@ -131,10 +152,8 @@ class AttentionModel:
         self._trees = _Trees(order, mass, self._class_of)
         self._prior = (class_mass / mass.sum()).astype(np.float32)[:, None]
 
-        self._mask = np.tri(shape.window, dtype=np.float32)[-shape.stride :]
-        self._mean = np.full((shape.width, shape.width), 1 / shape.width, np.float32)
         block = [shape.width, shape.width, shape.inner, shape.inner]
-        self._rows = np.cumsum([embeddings, len(counts), shape.window, *block])
+        self._rows = np.cumsum([embeddings, len(counts), shape.window, *block]).tolist()
         size = (self._rows[-1] + shape.classes) * shape.width
         self.weights = np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32)
         layers = self._layers(self.weights)
@@ -164,10 +183,11 @@ class AttentionModel:
     def log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural logarithm of each predicted id's probability; 0 where it is not scored."""
         state = self._forward(batch)
-        of_class = np.log(state.chances.take(state.targets)).reshape(batch.scored.shape)
         turns = self._turns(batch, state.hidden)
-        in_class = np.bincount(turns.predictions, np.log(turns.chances), of_class.size)
-        return (of_class + in_class.reshape(of_class.shape)) * batch.scored
+        of_class = state.odds.take(state.targets) / state.odds.sum(axis=0)
+        in_class = turns.per_prediction(np.multiply, turns.chances.astype(np.float64))
+        logs = np.log(of_class * in_class + np.finfo(np.float64).tiny)
+        return logs.reshape(self.shape.stride, -1).T * batch.scored
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The derivative of the batch's negative log probability by ``weights``."""
@@ -186,108 +206,154 @@ class AttentionModel:
     def _slopes(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of weights that the batch uses, and the gradient in those rows."""
         layers, state = self._layers(self.weights), self._forward(batch)
-        by_window = state.queries.shape
+        width, by_position = self.shape.width, state.queries.shape
         slopes = _Layers(None, None, *map(np.empty_like, layers[2:]))
 
-        d_logits = state.chances
-        d_logits.ravel()[state.targets] -= 1
-        d_logits *= batch.scored.ravel().astype(d_logits.dtype)
-        slopes.output[:] = d_logits @ state.hidden
-        d_hidden = d_logits.T @ layers.output
+        d_logits, totals = state.odds, state.odds.sum(axis=0)
+        d_logits.ravel()[state.targets] -= totals
+        d_logits *= batch.scored.T.ravel() / totals
+        slopes.output[:] = d_logits @ state.hidden.T
+        d_hidden = layers.output.T @ d_logits
 
         turns = self._turns(batch, state.hidden)
-        d_turns = ((turns.chances - 1) * turns.sides).astype(np.float64)
-        forks, d_forks = _summed_by(turns.forks, turns.contexts, d_turns)
-        for column, values in zip(d_hidden.T, turns.vectors.T):
-            column += np.bincount(turns.predictions, values * d_turns, len(column))
+        d_turns = np.repeat((turns.chances - 1) * turns.sides, width).reshape(-1, width)
+        forks, d_forks = _summed_by(turns.forks, turns.contexts * d_turns)
+        d_turns *= turns.vectors
+        d_hidden += turns.per_prediction(np.add, d_turns).T
 
-        slopes.contract[:] = state.inner.T @ d_hidden
-        d_inner = d_hidden @ layers.contract.T
+        slopes.contract[:] = state.inner @ d_hidden.T
+        d_inner = layers.contract @ d_hidden
         d_inner *= state.inner > 0
-        slopes.expand[:] = d_inner.T @ state.normed
-        d_hidden += d_inner @ layers.expand
-        d_hidden -= d_hidden @ self._mean + state.normed * ((d_hidden * state.normed) @ self._mean)
+        slopes.expand[:] = d_inner @ state.normed.T
+        d_hidden += layers.expand.T @ d_inner
+        along = np.einsum("wn,wn->n", d_hidden, state.normed) / width
+        d_hidden -= d_hidden.sum(axis=0) / width
+        d_hidden -= state.normed * along
         d_hidden *= state.scale
-        slopes.value[:] = state.attended.T @ d_hidden
-
-        d_attended = d_hidden @ layers.value.T
-        d_scores = d_attended.reshape(by_window) @ state.inputs.mT
-        d_scores -= np.einsum("nw,nw->n", d_attended, state.attended).reshape(*by_window[:2], 1)
-        d_scores *= state.attention
-        d_queries = (d_scores @ state.inputs).reshape(d_hidden.shape)
-        slopes.query[:] = state.latest.T @ d_queries
-
-        d_inputs = state.attention.mT @ d_attended.reshape(by_window)
-        d_inputs += d_scores.mT @ state.queries
-        d_hidden += d_queries @ layers.query.T
-        d_inputs[:, -self.shape.stride :] += d_hidden.reshape(by_window)
-        slopes.positions[:] = d_inputs.sum(axis=0)
-        embeddings = self._embedding_of.take(batch.ids[:, :-1]).ravel()
-        tokens, d_tokens = _summed_by(embeddings, d_inputs.reshape(len(embeddings), -1))
+        slopes.value[:] = state.attended @ d_hidden.T
+
+        d_attended = layers.value @ d_hidden
+        expected = np.einsum("wn,wn->n", d_attended, state.attended).reshape(by_position[1:])
+        d_attended, d_queries = d_attended.reshape(by_position), np.empty_like(state.queries)
+        d_scores, d_inputs = np.empty_like(state.attention), np.empty_like(state.inputs)
+        for at, seen in self._visible():
+            past, d_own = state.inputs[:, :seen], d_scores[at, :seen]
+            np.einsum("wb,wkb->kb", d_attended[:, at], past, out=d_own)
+            d_own -= expected[at]
+            d_own *= state.attention[at, :seen]
+            np.einsum("kb,wkb->wb", d_own, past, out=d_queries[:, at])
+        for at in range(self.shape.window):
+            later = slice(max(0, at - self.shape.window + self.shape.stride), None)
+            as_value = np.einsum("qb,wqb->wb", state.attention[later, at], d_attended[:, later])
+            as_key = np.einsum("qb,wqb->wb", d_scores[later, at], state.queries[:, later])
+            np.add(as_value, as_key, out=d_inputs[:, at])
+        d_queries = d_queries.reshape(width, -1)
+        slopes.query[:] = state.latest @ d_queries.T
+
+        d_hidden += layers.query @ d_queries
+        d_inputs[:, -self.shape.stride :] += d_hidden.reshape(by_position)
+        slopes.positions[:] = d_inputs.sum(axis=2).T
+        embeddings = self._embedding_of.take(batch.ids.T[:-1]).ravel()
+        tokens, d_tokens = _summed_by(embeddings, d_inputs.reshape(width, -1).T)
         others = np.arange(self._rows[1], len(self.weights) // self.shape.width)
         rows = np.r_[tokens, self._rows[0] + forks, others]
         return rows, np.vstack([d_tokens, d_forks, *slopes[2:]])
 
     def _layers(self, flat: np.ndarray) -> _Layers:
-        return _Layers(*np.split(flat.reshape(-1, self.shape.width), self._rows))
+        rows = flat.reshape(-1, self.shape.width)
+        return _Layers(*[rows[first:end] for first, end in pairwise([0, *self._rows, None])])
+
+    def _visible(self) -> Iterator[tuple[int, int]]:
+        """Each prediction of a window, and the number of positions that it may attend to."""
+        return enumerate(range(self.shape.window - self.shape.stride + 1, self.shape.window + 1))
 
     def _forward(self, batch: Windows) -> _Activations:
         layers, stride, width = self._layers(self.weights), self.shape.stride, self.shape.width
-        inputs = layers.tokens.take(self._embedding_of.take(batch.ids[:, :-1]), axis=0)
-        inputs += layers.positions
-        latest = inputs[:, -stride:].reshape(-1, width)
-        queries = (latest @ layers.query).reshape(-1, stride, width)
-
-        attention = _exponentials(queries @ inputs.mT)
-        attention *= self._mask
-        by_query = attention.reshape(len(latest), -1)
-        by_query *= (1 / (by_query @ self._mask[-1]))[:, None]
-        attended = (attention @ inputs).reshape(-1, width)
-
-        normed = attended @ layers.value
+        tokens = layers.tokens.take(self._embedding_of.take(batch.ids.T[:-1]), axis=0)
+        inputs = np.ascontiguousarray(tokens.transpose(2, 0, 1))
+        inputs += layers.positions.T[:, :, None]
+        latest = inputs[:, -stride:].reshape(width, -1)
+        queries = (layers.query.T @ latest).reshape(width, stride, -1)
+
+        scores = np.empty((sum(seen for _, seen in self._visible()), len(batch.ids)), inputs.dtype)
+        by_prediction, start = [], 0
+        for at, seen in self._visible():
+            by_prediction.append(scores[start : (start := start + seen)])
+            np.einsum("wb,wkb->kb", queries[:, at], inputs[:, :seen], out=by_prediction[at])
+        _exponentials(scores)
+        attention = np.empty((stride, *inputs.shape[1:]), inputs.dtype)
+        attended = np.empty_like(queries)
+        for (at, seen), own in zip(self._visible(), by_prediction):
+            shares = np.divide(own, np.add.reduce(own), out=attention[at, :seen])
+            np.einsum("kb,wkb->wb", shares, inputs[:, :seen], out=attended[:, at])
+        attended = attended.reshape(width, -1)
+
+        normed = layers.value.T @ attended
         normed += latest
-        normed -= normed @ self._mean
-        scale = 1 / np.sqrt((normed * normed) @ self._mean + _MIN_VARIANCE)
+        normed -= normed.sum(axis=0) / width
+        scale = 1 / np.sqrt(np.einsum("wn,wn->n", normed, normed) / width + _MIN_VARIANCE)
         normed *= scale
-        inner = normed @ layers.expand.T
-        inner *= inner > 0
-        hidden = inner @ layers.contract
+        inner = layers.expand @ normed
+        np.maximum(inner, np.zeros_like(scale), out=inner)
+        hidden = layers.contract.T @ inner
         hidden += normed
 
-        chances = _exponentials(layers.output @ hidden.T)
-        chances *= self._prior
-        chances *= 1 / chances.sum(axis=0)
-        classes = self._class_of.take(batch.ids[:, -stride:]).ravel()
+        odds = _exponentials(layers.output @ hidden)
+        odds *= self._prior
+        classes = self._class_of.take(batch.ids.T[-stride:]).ravel()
         targets = classes * len(classes) + np.arange(len(classes))
         attending = inputs, latest, queries, attention, attended
-        return _Activations(*attending, scale, normed, inner, hidden, chances, targets)
+        return _Activations(*attending, scale, normed, inner, hidden, odds, targets)
 
     def _turns(self, batch: Windows, hidden: np.ndarray) -> _Turns:
-        trees, ids = self._trees, batch.ids[:, -self.shape.stride :].ravel()
-        depths = trees.depths.take(ids) * batch.scored.ravel()
-        predictions = np.repeat(np.arange(len(ids)), depths)
-        steps = (trees.ends.take(ids) - np.cumsum(depths)).take(predictions)
-        steps += np.arange(len(steps))
-        forks, sides = trees.forks.take(steps).astype(np.intp), trees.sides.take(steps)
+        trees, ids = self._trees, batch.ids.T[-self.shape.stride :].ravel()
+        depths = trees.depths.take(ids) * batch.scored.T.ravel()
+        deepest_first = np.argsort(-depths, kind="stable")
+        per_level = (len(ids) - np.cumsum(np.bincount(depths))).tolist()
+        firsts = trees.firsts.take(ids.take(deepest_first))
+        turns = np.concatenate(
+            [trees.turns[level:].take(firsts[:count]) for level, count in enumerate(per_level)]
+        )
+        forks, sides = np.abs(turns).astype(np.intp), turns.astype(hidden.dtype).clip(-1, 1)
         vectors = self._layers(self.weights).forks.take(forks, axis=0)
-        contexts = hidden.take(predictions, axis=0)
-        logits = np.einsum("nw,nw->n", vectors, contexts) + trees.bias.take(forks)
+        in_order = hidden.T.take(deepest_first, axis=0)
+        contexts = np.concatenate([in_order[:count] for count in per_level])
+        logits = np.einsum("nw,nw->n", vectors, contexts)
+        logits += trees.bias.take(forks)
         chances = 1 / (1 + _exponentials(logits * -sides))
-        return _Turns(predictions, forks, sides, vectors, contexts, chances)
+        return _Turns(deepest_first, per_level, forks, sides, vectors, contexts, chances)
 
 
-def _summed_by(
-    keys: np.ndarray, rows: np.ndarray, factors: np.ndarray | float = 1.0
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and for each the sum of its rows times their factors."""
-    places = np.bincount(keys)
-    distinct = np.flatnonzero(places > 0)
+def _summed_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and for each the sum of its rows."""
+    used = np.zeros(keys.max(initial=0) + 1, bool)
+    used[keys] = True
+    distinct, places = np.flatnonzero(used), np.empty(len(used), np.intp)
     places[distinct] = np.arange(len(distinct))
-    places, sums = places.take(keys), np.empty((len(distinct), rows.shape[1]), rows.dtype)
-    for column, values in zip(sums.T, rows.T):
-        column[:] = np.bincount(places, values * factors)
+    places, sums = places.take(keys), np.zeros((len(distinct), rows.shape[1]), rows.dtype)
+    # Seen as complex numbers, two columns are summed for the price of one.
+    kind = rows.dtype if rows.shape[1] % 2 else np.result_type(rows, np.complex64)
+    for column, values in zip(sums.view(kind).T, np.ascontiguousarray(rows).view(kind).T):
+        np.add.at(column, places, values)
     return distinct, sums
 
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    """The exponentials to about five digits, overwriting ``logits``.
+
+    Where NumPy has no vectorised ``exp``, as on ARM, plain arithmetic is over twice as fast. This
+    is the (3, 3) Pade approximant of exp(x / 64), squared six times. Like exp, it gives
+    reciprocals for opposite logits, so the two chances of a fork still add up to 1.
+    """
+    x = logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    even = np.square(x)
+    odd = even * (1 / 768)
+    odd += 320
+    odd *= x
+    even += 40_960
+    np.add(even, odd, out=x)
+    even -= odd
+    x /= even
+    for _ in range(6):
+        np.square(x, out=x)
+    return x

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockyard.llm.attention import Architecture, AttentionModel, Windows
+from stockyard.llm.attention import Architecture, AttentionModel, Windows, _exponentials
 from stockyard.llm.queries import in_fold
 from stockyard.llm.scoring import score_documents
 from tests.llm.support import lower_words, odd_rows, prose
@@ -105,3 +105,10 @@ def test_the_network_tells_apart_rare_ids_and_those_of_one_class():
     after = [batches[1]._replace(ids=np.full_like(batches[1].ids, 7)) for _ in range(2)]
     after[0].ids[:, -2], after[1].ids[:, -2] = 1976, 3000
     assert made.log_probabilities(after[0])[0, -1] > made.log_probabilities(after[1])[0, -1]
+
+
+def test_exponentials_are_accurate_by_arithmetic_alone(monkeypatch):
+    logits = np.linspace(-30, 30, 10_001, dtype=np.float32)
+    expected = np.exp(logits.astype(np.float64))
+    monkeypatch.setattr(np, "exp", None)
+    assert np.abs(_exponentials(logits) / expected - 1).max() < 3e-5
