@@ -162,8 +162,10 @@ def with_totals(orders: DataFrame, t: Tables, lines: DataFrame | None = None) ->
         F.sum("profit").alias("profit"),
         F.count("profit").alias("profit_lines"),
     )
-    size = t.sales_orders.count()
-    orders, totals = (spread(rows, ["order_id"], size) for rows in (orders, totals))
+    # Dealing a selection of orders would keep Spark from splitting the join that finds its lines.
+    if lines is None:
+        size = t.sales_orders.count()
+        orders, totals = (spread(rows, ["order_id"], size) for rows in (orders, totals))
     return orders.join(totals, "order_id", "left")
 
 
